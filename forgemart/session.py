@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates several hundred classes, which the next delivery can use again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # No session adds classes of its own, and a class loader per session defeats that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -39,9 +39,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_statement(actual: pa.Table, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL statement called ``name``."""
-    actual, expected = result.toArrow(), run_sql(statement(name), data_dir)
+    expected = run_sql(statement(name), data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(actual, expected)
 
