@@ -1,6 +1,6 @@
 """Reports built on sketches, which shuffle a fixed amount per group however many rows it has."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgemart.functions.dates import utc_day
@@ -16,28 +16,28 @@ MERGE_GROUPS = 256
 
 
 def active_authors(commits: DataFrame, window_days: int = 28) -> DataFrame:
-    """For each day with commits, the distinct authors and repositories of the days up to it."""
-    counted = {f"authors_{window_days}d": "author_name", f"repos_{window_days}d": "repo_name"}
-
-    def sketch(column):
-        # Sketches skip the empty text, but not its hash.
-        return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), HLL_PRECISION)
+    """For each day with commits, the distinct authors and repositories of the days up to it.
 
-    daily = (
-        commits.where(F.isnotnull("committed_at"))
-        .groupBy(utc_day("committed_at").alias("day"))
-        .agg(F.count("*").alias("commits"), *(sketch(of).alias(name) for name, of in counted.items()))
+    Every day gets a sketch, and the trailing sketches are united. That happens block by block of
+    the calendar, each block seeing its own days and those of the block before.
+    """
+    counted = {f"authors_{window_days}d": "author_name", f"repos_{window_days}d": "repo_name"}
+    # Sketches skip the empty text, but not its hash.
+    sketches = (
+        F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), HLL_PRECISION).alias(name)
+        for name, column in counted.items()
     )
-    seen_from = F.explode(F.sequence("day", F.date_add("day", window_days - 1)))
-    own_commits = F.max(F.when(F.col("day") == F.col("date_day"), F.col("commits")))
+    own_block = F.floor(F.col("day") / window_days)
+    trailing = Window.partitionBy("block").orderBy("day").rangeBetween(1 - window_days, 0)
+    united = {name: F.hll_sketch_estimate(F.hll_union_agg(name).over(trailing)) for name in counted}
     return (
-        daily.withColumn("date_day", seen_from)
-        .groupBy("date_day")
-        .agg(
-            own_commits.alias("num_commits"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
-        )
-        .where(F.isnotnull("num_commits"))
+        commits.where(F.isnotnull("committed_at"))
+        .groupBy(F.unix_date(utc_day("committed_at")).alias("day"))
+        .agg(F.count("*").alias("num_commits"), *sketches)
+        .withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+        .withColumns(united)
+        .where(F.col("block") == own_block)
+        .select(F.date_from_unix_date("day").alias("date_day"), "num_commits", *counted)
     )
 
 
@@ -70,11 +70,12 @@ def heavy_hitters(commits: DataFrame, min_share: float = 0.002) -> DataFrame:
     names = commits.select(
         (F.spark_partition_id() % MERGE_GROUPS).alias("part"), "repo_name", "author_name"
     ).unpivot("part", None, "column_name", "name")
+    sketch = F.expr(f"approx_top_k_accumulate(name, {counters})")
     merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {int(2 / cutoff)})"
     return (
         names.where(F.isnotnull("name"))
         .groupBy("column_name", "part")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(name, {counters}) sketch"))
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("column_name")
         .agg(F.sum("rows").alias("total_commits"), F.expr(merged).alias("top"))
         .select("column_name", F.inline("top").alias("name", "est_commits"), "total_commits")

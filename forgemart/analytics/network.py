@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgemart.analytics.commits import by_people
 from forgemart.operators.components import connected_components
 from forgemart.operators.joins import lookup
-from forgemart.operators.propagation import Adjacency, iterate
+from forgemart.operators.propagation import Bipartite
 from forgemart.operators.similarity import similar_sets
 from forgemart.runtime import checkpoint, spool
 
@@ -55,38 +55,32 @@ def fork_families(sightings: DataFrame) -> DataFrame:
 
 def influence(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of repositories for a walk that goes to an author and on to one of their own."""
-    repos = checkpoint(links.groupBy(REPO).agg(F.count("*").alias("authors")))
-    authors = links.groupBy(AUTHOR).agg(F.count("*").alias("repos"))
-    # A link carries the degree of its target, which thus arrives together with what it receives.
-    weighted = checkpoint(lookup(lookup(links, repos, REPO), authors, AUTHOR))
-    even_share = 1 / max(repos.count(), 1)
+    graph = Bipartite.of(links)
+    even_share = 1 / max(graph.left.count(), 1)
+    received = F.sum(F.col("value") / F.col("degree"))
+    damped = (1 - damping) * even_share + damping * received
+    score = F.when(F.bool_or("is_left"), damped).otherwise(received).alias("value")
 
-    with (
-        Adjacency(weighted.drop("authors"), REPO, AUTHOR) as to_authors,
-        Adjacency(weighted.drop("repos"), AUTHOR, REPO) as to_repos,
-    ):
-
-        def step(scores):
-            sent = to_authors.send(scores.selectExpr(REPO, "score / authors AS share"))
-            received = sent.groupBy(AUTHOR).agg(F.expr("sum(share) / max(repos) AS share"))
-            score = (1 - damping) * even_share + damping * F.sum("share")
-            returned = to_repos.send(received).groupBy(REPO)
-            return returned.agg(F.max("authors").alias("authors"), score.alias("score"))
-
-        return iterate(repos.withColumn("score", F.lit(even_share)), step, steps)
+    start = graph.left.select("node", F.lit(even_share).alias("value"))
+    scores = graph.round_trips(start, lambda shares: shares.groupBy("node").agg(score), steps)
+    named = graph.left.join(scores, "node")
+    return named.selectExpr(f"name AS {REPO}", "degree AS authors", "value AS score")
 
 
 def communities(links: DataFrame, steps: int = 10) -> DataFrame:
-    """Label propagation: authors, then repositories, take their neighbours' commonest label."""
-    with Adjacency(links, REPO, AUTHOR) as to_authors, Adjacency(links, AUTHOR, REPO) as to_repos:
-
-        def step(labels):
-            return _elect(to_repos.send(_elect(to_authors.send(labels), AUTHOR)), REPO)
+    """Label propagation: authors, then repositories, take their neighbours' commonest label.
 
-        own_names = links.select(REPO).distinct().withColumn("community", F.col(REPO))
-        labels = iterate(own_names, step, steps)
-    sizes = labels.groupBy("community").agg(F.count("*").alias("community_size"))
-    return lookup(labels, sizes, "community")
+    A label is the number of a repository, so the lowest one stands for the first name.
+    """
+    graph = Bipartite.of(links)
+    labels = graph.round_trips(graph.left.selectExpr("node", "node AS value"), _elect, steps)
+    groups = (
+        labels.groupBy("value")
+        .agg(F.count("*").alias("community_size"))
+        .join(graph.left.selectExpr("node AS value", "name AS community"), "value")
+    )
+    members = lookup(graph.left.join(labels, "node"), groups, "value")
+    return members.select(F.col("name").alias(REPO), "community", "community_size")
 
 
 def similar_repos(
@@ -97,7 +91,7 @@ def similar_repos(
     return pairs.toDF("repo_a", "repo_b", "shared_authors", "similarity")
 
 
-def _elect(votes: DataFrame, voter: str) -> DataFrame:
-    """The commonest label per node, and of equally common ones the first."""
-    winner = F.expr("min(struct(-count, community)).community AS community")
-    return votes.groupBy(voter, "community").count().groupBy(voter).agg(winner)
+def _elect(votes: DataFrame) -> DataFrame:
+    """The commonest value per node, and of equally common ones the lowest."""
+    winner = F.expr("min(struct(-count, value)).value AS value")
+    return votes.groupBy("node", "value").count().groupBy("node").agg(winner)

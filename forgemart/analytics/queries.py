@@ -24,9 +24,7 @@ def trending_repos(
 def commit_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits per day over all repositories, in calendar order."""
     staged = stg_commits(spark, data_dir), stg_repos(spark, data_dir)
-    # There is one row per day, few enough to sort without sampling the whole plan for ranges.
-    days = cards.commits_per_day_from_staging(*staged).repartition(1)
-    return days.sortWithinPartitions(*cards.by_day())
+    return cards.commits_per_day_from_staging(*staged).orderBy(*cards.by_day())
 
 
 def issue_closure_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def scorecard(repositories: DataFrame, commits: DataFrame, issues: DataFrame) ->
 
 
 def star_growth(records: DataFrame) -> DataFrame:
-    """The stars each repository gained from its first sighting to its last, and its rank by them."""
+    """The stars each repository gained from its first sighting to its last, and its rank."""
     sighting = F.struct("name", "stars", "loaded_at")
     ends = (
         records.dropna(subset=["id", "stars"])

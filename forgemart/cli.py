@@ -20,7 +20,7 @@ from forgemart.plans.build import JobResult
 from forgemart.plans.dashboard import refresh_dashboard
 from forgemart.quality.freshness import Freshness, table_freshness
 from forgemart.quality.suite import run_suite
-from forgemart.schemas import LEGACY_COMMITS
+from forgemart.schemas import LEGACY_COMMITS, TableSpec
 from forgemart.session import build_session
 from forgemart.sources.datasets import FORMATS, read_dataset, stream_dataset
 from forgemart.sources.landing import Landing
@@ -85,10 +85,10 @@ class Arguments(argparse.Namespace):
     def freshness(self) -> Freshness:
         return Freshness(self.clock(), self.warn_after, self.error_after)
 
-    def read(self, spec) -> DataFrame:
+    def read(self, spec: TableSpec) -> DataFrame:
         return read_dataset(self.spark, self.input, spec, self.format)
 
-    def read_stream(self, spec) -> DataFrame:
+    def read_stream(self, spec: TableSpec) -> DataFrame:
         return stream_dataset(self.spark, self.input, spec, self.format, self.files_per_delivery)
 
 
@@ -218,7 +218,7 @@ def parser() -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for option in options:
             own.add_argument(option, **OPTIONS[option])
-        own.add_argument("--rows", type=int, default=50, help="how many rows of the result to print")
+        own.add_argument("--rows", type=int, default=50, help="how many result rows to print")
         own.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return main_parser
 
@@ -233,9 +233,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     args.spark = spark or build_session()
     result = COMMANDS[args.command][0](args)
-    report, failed = (result.report, result.failed) if isinstance(result, JobResult) else (result, False)
+    if not isinstance(result, JobResult):
+        result = JobResult(result, failed=False)
+    report = result.report
     if args.output:
         report.write.parquet(args.output)
         report = args.spark.read.parquet(args.output)
     report.show(args.rows, truncate=60)
-    return int(failed)
+    return int(result.failed)

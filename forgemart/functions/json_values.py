@@ -47,17 +47,13 @@ def is_int(value: Column) -> Column:
     return is_long(value) & value.try_cast("int").isNotNull()
 
 
-def is_time(value: Column) -> Column:
-    return as_time(value).isNotNull()
-
-
 def as_text(value: Column) -> Column:
     return value.try_cast("string")
 
 
 def as_time(value: Column) -> Column:
     """The instant named by ISO 8601 text with seconds and a zone; null for anything else."""
-    return F.regexp_substr(as_text(value), F.lit(_TIME)).try_cast("timestamp")
+    return F.regexp_extract(as_text(value), _TIME, 0).try_cast("timestamp")
 
 
 def author_or_unknown(name: Column) -> Column:

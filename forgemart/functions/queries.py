@@ -61,7 +61,8 @@ def fn_days_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fn_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UTC day of every commit."""
-    return stg_commits(spark, data_dir).select("sha", dates.utc_day("committed_at").alias("date_day"))
+    day = dates.utc_day("committed_at")
+    return stg_commits(spark, data_dir).select("sha", day.alias("date_day"))
 
 
 def fn_date_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from forgemart.functions.dates import instant
 from forgemart.functions.text import words
 from forgemart.operators.joins import lookup
+from forgemart.runtime import checkpoint, spread
 
 HORIZON_DAYS = 30
 
@@ -35,11 +36,12 @@ def closure_probabilities(issues: DataFrame, start: datetime, end: datetime) ->
     """
     created_at = F.col("created_at")
     closed_in_time = (F.col("days_to_close") <= HORIZON_DAYS).eqNullSafe(True)
-    rows = _with_features(issues).withColumn("label", closed_in_time.cast("double"))
-    known = rows.where(created_at < instant(start - timedelta(days=HORIZON_DAYS)))
-    wanted = rows.where((created_at >= instant(start)) & (created_at < instant(end)))
+    is_decided = created_at < instant(start - timedelta(days=HORIZON_DAYS))
+    is_wanted = (created_at >= instant(start)) & (created_at < instant(end))
+    known = _training_set(issues.where(is_decided), closed_in_time.cast("double"))
+    wanted = _with_features(issues.where(is_wanted))
 
-    total, closed = known.select(F.count("*"), F.count_if(closed_in_time)).first()
+    total, closed = known.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < closed < total:
         model = LogisticRegression(family="binomial", **TRAINING).fit(known)
         expected = vector_to_array("probability")[1]
@@ -64,26 +66,33 @@ def closing_times(issues: DataFrame, start: datetime) -> DataFrame:
     rather than at a mean that a few very old issues dominate.
     """
     days = F.col("days_to_close")
-    rows = _with_features(issues).withColumn("label", F.log1p(days))
-    known = rows.where((F.col("closed_at") < instant(start)) & (days >= 0))
-    wanted = rows.where(F.col("created_at") >= instant(start))
+    is_decided = (F.col("closed_at") < instant(start)) & (days >= 0)
+    known = _training_set(issues.where(is_decided), F.log1p(days))
+    wanted = _with_features(issues.where(F.col("created_at") >= instant(start)))
 
-    shortest, longest = known.select(F.min(days), F.max(days)).first()
-    if shortest != longest:
+    lowest, highest = known.select(F.min("label"), F.max("label")).first()
+    if lowest != highest:
         model = LinearRegression(solver="l-bfgs", **TRAINING).fit(known)
         offset = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + PRIOR_ISSUES)
         wanted = _with_offsets(model.transform(wanted), model.transform(known), offset)
         expected = F.greatest(F.expm1(F.col("prediction") + F.col("offset")), F.lit(0.0))
     else:
-        expected = F.lit(shortest or 0.0)
+        expected = F.expm1(F.lit(lowest or 0.0))
     return wanted.select(
         "issue_id", days.alias("actual_days"), F.round(expected, DECIMALS).alias("predicted_days")
     )
 
 
 def _with_features(issues: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
-    return hashing.transform(issues.withColumn("words", words("title")))
+    hashing = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True
+    )
+    return hashing.transform(spread(issues).withColumn("words", words("title")))
+
+
+def _training_set(issues: DataFrame, label: Column) -> DataFrame:
+    """Training passes over these rows several times, and their titles are split only once."""
+    return checkpoint(_with_features(issues).select("repo_name", "features", label.alias("label")))
 
 
 def _with_offsets(wanted: DataFrame, known: DataFrame, offset: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from forgemart.analytics.commits import by_people
 from forgemart.functions.dates import instant
 from forgemart.operators.joins import lookup
 from forgemart.operators.ordering import numbered, scan_in_order, top_per_group
-from forgemart.runtime import spool, union_all
+from forgemart.runtime import checkpoint, spool, union_all
 
 
 def next_repos(commits: DataFrame, before: datetime, limit: int = 5) -> DataFrame:
@@ -24,7 +24,7 @@ def next_repos(commits: DataFrame, before: datetime, limit: int = 5) -> DataFram
     An author with n repositories can rule out only n neighbours of each, so their best lie among
     the first n + ``limit`` and the result is that of scoring every candidate.
     """
-    joined = (
+    joined = checkpoint(
         by_people(commits)
         .where(F.col("committed_at") < instant(before))
         .groupBy("author_name", "repo_name")
@@ -35,7 +35,7 @@ def next_repos(commits: DataFrame, before: datetime, limit: int = 5) -> DataFram
     )
 
     best_first = [F.desc("affinity"), F.desc("authors"), "repo_name"]
-    ranked = numbered(_neighbours(history), ["source"], best_first, "rank")
+    ranked = numbered(checkpoint(_neighbours(history)), ["source"], best_first, "rank")
     offers = ranked.withColumn("tier", _tier(F.col("rank")))
     own = history.select("author_name", "total", F.col("repo_name").alias("source"))
     anywhere = history.where(F.col("running") == 1).select("author_name", "total")

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from forgemart.functions.text import words
 from forgemart.operators.ordering import quantile, rank_values, top_per_group
+from forgemart.runtime import spool, spread
 
 NO_TOPIC = "(other)"
 TERMS_SHOWN = 5
+MEASURED = ("issue_id", "is_closed", "days_to_close")
 
 
 def title_topics(issues: DataFrame, topics: int = 20) -> DataFrame:
@@ -22,16 +24,16 @@ def title_topics(issues: DataFrame, topics: int = 20) -> DataFrame:
 
     Every issue counts once: under the first keyword in its title, or else under ``(other)``.
     """
-    stop_words = F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english")))
-    titled = issues.withColumn("words", F.array_except(words("title"), F.split(stop_words, " ")))
-    total = issues.count()
-    keywords = F.lit(_keywords(titled, total, topics)).cast("array<string>")
-    topic = F.coalesce(F.get(F.array_intersect("words", keywords), 0), F.lit(NO_TOPIC))
-    filed = titled.withColumn("topic", topic)
+    tokens = spread(issues).withColumn("tokens", F.array_distinct(words("title")))
+    remover = StopWordsRemover(inputCol="tokens", outputCol="words", caseSensitive=True)
+    titled = spool(remover.transform(tokens).select("words", *MEASURED))
+    total = titled.count()
+    keywords = _keywords(titled, total, topics)
+    first_keyword = F.get(F.filter("words", lambda word: word.isin(keywords)), 0)
+    filed = titled.withColumn("topic", F.coalesce(first_keyword, F.lit(NO_TOPIC)))
 
-    timed = filed.select("topic", "days_to_close", "is_closed", "issue_id")
     figures = (
-        rank_values(timed, ["topic"], "days_to_close", ["issue_id"])
+        rank_values(filed.select("topic", *MEASURED), ["topic"], "days_to_close", ["issue_id"])
         .groupBy("topic")
         .agg(
             F.count("*").alias("issues"),
@@ -62,7 +64,7 @@ def _keywords(titled: DataFrame, total: int, limit: int) -> list[str]:
 
 
 def _top_terms(filed: DataFrame) -> DataFrame:
-    counts = filed.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    counts = filed.withColumn("word", F.explode("words")).groupBy("topic", "word").count()
     best = top_per_group(counts, ["topic"], [F.desc("count"), "word"], TERMS_SHOWN, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return best.groupBy("topic").agg(F.array_join(in_order, ", ").alias("top_terms"))

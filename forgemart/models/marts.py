@@ -68,7 +68,9 @@ def shared_names(repositories: DataFrame) -> DataFrame:
     return name_matches(repositories).where(F.col("matches") > 1)
 
 
-def as_fact_counts(counts: DataFrame, repositories: DataFrame, measures: Sequence[str]) -> DataFrame:
+def as_fact_counts(
+    counts: DataFrame, repositories: DataFrame, measures: Sequence[str]
+) -> DataFrame:
     """Scale counts of staging rows per ``repo_name`` to the counts of their facts.
 
     This lets a report count first and join afterwards, so that no single commit or issue has to

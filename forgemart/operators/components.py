@@ -37,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose(edges: DataFrame, seed: int) -> DataFrame:
-    lowest = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in "ab"))
+    hashed = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in "ab")
+    lowest = F.least(*hashed)
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
     return ends.groupBy("node").agg(F.min("lowest")["end"].alias("component"))
 

@@ -1,7 +1,8 @@
 """Ranks, running totals, predecessors and exact quantiles for groups of any size.
 
-A window puts a whole group into one task. These operators cut the sorted rows into ranges of
-about equal size instead, work inside each range, and hand a one-row summary across each cut.
+A window puts a whole group into one task, which will not do for a hot group. So the sorted rows of
+hot groups are cut into ranges of about equal size, the window works inside each range, and a
+one-row summary is handed across each cut.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgemart.operators.joins import lookup
+from forgemart.operators.skew import HotKeys, find_hot_keys
 from forgemart.runtime import checkpoint
 
 Order = Sequence[Column | str]
@@ -21,6 +23,7 @@ def scan_in_order(
     order: Order,
     weight: Column | None = None,
     carry: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Walk through each group in ``order`` and add to every row what came before it.
 
@@ -28,55 +31,66 @@ def scan_in_order(
     the group. Without a weight they are the row's number and the group's size. If ``carry`` names
     columns, ``previous`` is a struct of them from the row before, null on a group's first row.
 
-    Rows that tie in ``group`` and ``order`` share a range, so the order should end in a column
-    that tells rows apart. The sorted rows are checkpointed, because the cuts are sampled and both
-    passes must see the same ones.
+    Rows that tie in ``group`` and ``order`` are never split, so the order should end in a column
+    that tells rows apart. Finding the ``hot`` groups takes a pass over the rows, unless the caller
+    has found them in something cheaper.
+    """
+    walk = group, order, (F.lit(1) if weight is None else weight).cast("bigint"), carry
+    if not group:
+        return _walk_in_ranges(rows, *walk)
+    if hot is None:
+        hot = find_hot_keys(rows, group)
+    if not hot:
+        return _walk(rows, *walk)
+    usual = _walk(rows.where(~hot.match()), *walk)
+    return usual.unionByName(_walk_in_ranges(rows.where(hot.match()), *walk))
+
+
+def _walk(
+    rows: DataFrame, group: Sequence[str], order: Order, weight: Column, carry: Sequence[str]
+) -> DataFrame:
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    added = {"running": F.sum(weight).over(so_far), "total": F.sum(weight).over(whole)}
+    if carry:
+        added["previous"] = F.lag(F.struct(*carry)).over(in_order)
+    return rows.withColumns(added)
+
+
+def _walk_in_ranges(
+    rows: DataFrame, group: Sequence[str], order: Order, weight: Column, carry: Sequence[str]
+) -> DataFrame:
+    """Walk through each piece of a group, then through the pieces, and add the two up.
+
+    The ranges are checkpointed, because Spark draws their bounds anew for every plan.
     """
-    marks = {
-        "_range": F.spark_partition_id(),
-        "_place": F.monotonically_increasing_id(),
-        "_weight": (F.lit(1) if weight is None else weight).cast("bigint"),
-    }
     ranged = checkpoint(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
-        .withColumns(marks)
+        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    piece = ["_range", *group]
+    last_row = (F.max_by(name, "_place").alias(name) for name in carry if name not in group)
+    pieces = ranged.groupBy(*piece).agg(F.sum(weight).alias("_weight"), *last_row)
+    handed_over = F.struct("_weight", "running", "total", *(["previous"] if carry else []))
+    cut = (
+        _walk(pieces, group, ["_range"], F.col("_weight"), carry)
+        .withColumn("_pieces", F.count("*").over(Window.partitionBy(*group)))
+        .where("_pieces > 1")
+        .select(*piece, handed_over.alias("_cut"))
     )
 
-    # Only a range's first and last group can be cut, so there are at most two rows per range.
-    cuts = F.broadcast(_cut_groups(ranged, group, carry))
-    piece = Window.partitionBy("_range", *group).orderBy("_place")
-    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    added = [
-        (F.coalesce("_before", F.lit(0)) + F.sum("_weight").over(so_far)).alias("running"),
-        F.coalesce("_total", F.sum("_weight").over(whole)).alias("total"),
-    ]
-    if carry:
-        added.append(F.coalesce(F.lag(F.struct(*carry)).over(piece), "_last").alias("previous"))
-    return lookup(ranged, cuts, ["_range", *group], match_nulls=True).select(*rows.columns, *added)
-
-
-def _cut_groups(ranged: DataFrame, group: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """For each piece of a group that spans several ranges, a summary of the other pieces."""
-    pieces = Window.partitionBy(*group).orderBy("_range")
-    earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
-    whole = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summaries = [F.sum("_weight").alias("_weight")]
-    handed_over = [
-        F.sum("_weight").over(earlier).alias("_before"),
-        F.sum("_weight").over(whole).alias("_total"),
-        F.count("*").over(whole).alias("_pieces"),
-    ]
+    across_cuts = {
+        "running": F.expr("running + coalesce(_cut.running - _cut._weight, 0)"),
+        "total": F.coalesce("_cut.total", "total"),
+    }
     if carry:
-        summaries.append(F.max_by(F.struct(*carry), "_place").alias("_last"))
-        handed_over.append(F.lag("_last").over(pieces).alias("_last"))
-    return (
-        ranged.groupBy("_range", *group)
-        .agg(*summaries)
-        .select("_range", *group, *handed_over)
-        .where(F.col("_pieces") > 1)
-    )
+        across_cuts["previous"] = F.coalesce("previous", "_cut.previous")
+    inside = _walk(ranged, piece, ["_place"], weight, carry)
+    # Only a range's first and last group can be cut, so there are at most two rows per range.
+    joined = lookup(inside, F.broadcast(cut), piece, match_nulls=True)
+    return joined.withColumns(across_cuts).drop("_range", "_place", "_cut")
 
 
 def numbered(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:

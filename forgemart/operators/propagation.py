@@ -1,68 +1,116 @@
-"""Repeated passing of values along the links of a graph, without shuffling the links again."""
+"""Pass values to and fro along the links of a two-sided graph, many times over.
+
+Nodes are numbered and the links laid out once. From then on only numbers are shuffled, and only
+the values: the links stay where they are.
+"""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgemart.runtime import checkpoint
+from forgemart.operators.joins import lookup
+from forgemart.operators.skew import find_hot_keys
+from forgemart.runtime import checkpoint, in_parallel, session_with, spool
 
-# A node with fewer links than this is never worth splitting.
-MIN_HOT_LINKS = 100_000
-STEPS_PER_CHECKPOINT = 5
+TRIPS_PER_CHECKPOINT = 4
+MIN_LINKS_PER_TASK = 20_000
 
 
-class Adjacency:
-    """Links that stay partitioned and sorted by their ``source`` while values are sent along them.
+@dataclass(frozen=True)
+class Bipartite:
+    """Two tables of nodes, each with ``name``, ``degree`` and a number ``node``, and the links.
 
-    A source with more links than an average partition holds is *hot*: its links are salted over
-    all partitions, and its value is sent to each. Fewer sources than partitions can be hot, which
-    bounds the list kept here. The links are cached; should an executor be lost, its share is
-    rebuilt from ``links``, which are best checkpointed. Use it in a ``with`` block.
+    The numbers of the left nodes rise with their names.
     """
 
-    def __init__(
-        self, links: DataFrame, source: str, target: str, min_hot_links: int = MIN_HOT_LINKS
-    ):
-        self._source = source
-        self._partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._hot = self._hot_sources(links, min_hot_links)
-        self._key = [source, "_salt"] if self._hot else [source]
-        if self._hot:
-            spread = F.pmod(F.xxhash64(target), F.lit(self._partitions)).cast("int")
-            links = links.withColumn("_salt", F.when(self._is_hot(), spread).otherwise(0))
-        self._links = links.repartition(self._partitions, *self._key)
-        self._links = self._links.sortWithinPartitions(*self._key).persist()
-
-    def __enter__(self) -> "Adjacency":
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._links.unpersist()
-
-    def send(self, values: DataFrame) -> DataFrame:
-        """Every link with the columns of its source's row in ``values``."""
-        if self._hot:
-            last = F.when(self._is_hot(), self._partitions - 1).otherwise(0)
-            values = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
-        return self._links.join(values.hint("merge"), self._key).drop("_salt")
-
-    def _is_hot(self):
-        return F.col(self._source).isin(self._hot)
-
-    def _hot_sources(self, links: DataFrame, min_hot_links: int) -> list:
-        total = links.count()
-        if total <= min_hot_links:
-            return []
-        limit = max(min_hot_links, total // self._partitions)
-        busiest = links.groupBy(self._source).count().where(F.col("count") > limit)
-        return [row[0] for row in busiest.collect()]
-
-
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply ``step`` repeatedly, with a checkpoint every few steps and after the last."""
-    for done in range(1, times + 1):
-        state = step(state)
-        if done % STEPS_PER_CHECKPOINT == 0 or done == times:
-            state = checkpoint(state)
-    return state
+    left: DataFrame
+    right: DataFrame
+    links: DataFrame
+
+    @classmethod
+    def of(cls, pairs: DataFrame) -> "Bipartite":
+        """The graph of distinct pairs of a left and a right name, which are best checkpointed."""
+        left_names, right_names = (
+            pairs.groupBy(F.col(side).alias("name")).agg(F.count("*").alias("degree"))
+            for side in pairs.columns
+        )
+        # Sorted rows get the same numbers if a task runs again, and writing them fixes the rest.
+        numbered = (
+            names.withColumn("node", F.monotonically_increasing_id())
+            for names in (left_names.orderBy("name"), right_names.sortWithinPartitions("name"))
+        )
+        left, right = in_parallel(pairs.sparkSession, (partial(spool, rows) for rows in numbered))
+
+        links = pairs.toDF("left_name", "right_name")
+        for side, nodes in (("left", left), ("right", right)):
+            ends = nodes.toDF(f"{side}_name", f"{side}_degree", side)
+            links = lookup(links, ends, f"{side}_name", "inner").drop(f"{side}_name")
+        return cls(left, right, links)
+
+    def round_trips(
+        self, values: DataFrame, combine: Callable[[DataFrame], DataFrame], trips: int
+    ) -> DataFrame:
+        """The ``value`` of each left ``node`` after ``trips`` to the right side and back.
+
+        On each leg every link delivers one message: the receiving ``node``, whether that
+        ``is_left``, and the sender's ``value`` and ``degree``. ``combine`` aggregates the messages
+        to one ``value`` per ``node``.
+        """
+        home = values.sparkSession
+        loop = _loop_session(home, self.left.agg(F.sum("degree")).first()[0] or 0)
+        moves = (partial(spool, rows, loop) for rows in (self.links, values))
+        links, values = in_parallel(home, moves)
+        legs = [_Leg(links, "left", "right"), _Leg(links, "right", "left")]
+        try:
+            for trip in range(trips):
+                if trip and trip % TRIPS_PER_CHECKPOINT == 0:
+                    values = checkpoint(values)
+                for leg in legs:
+                    values = combine(leg.messages(values))
+            return spool(values, home)
+        finally:
+            for leg in legs:
+                leg.links.unpersist()
+
+
+class _Leg:
+    """The links in one direction, cached in partitions that are sorted by sender.
+
+    The links of a hot sender are salted over all partitions, and its value goes to each of them.
+    What an executor takes down with it is rebuilt from the written links.
+    """
+
+    def __init__(self, links: DataFrame, sender: str, receiver: str):
+        links = links.selectExpr(
+            f"`{sender}` AS node", f"`{receiver}` AS receiver", f"{sender}_degree AS degree"
+        )
+        self._key, self._salts = ["node"], None
+        if hot := find_hot_keys(links, self._key):
+            partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            salts = F.when(hot.match(), partitions).otherwise(1)
+            links = links.withColumn("salt", F.pmod(F.hash("receiver"), salts))
+            self._key, self._salts = ["node", "salt"], F.sequence(F.lit(0), salts - 1)
+        self._is_left = receiver == "left"
+        self.links = links.repartition(*self._key).sortWithinPartitions(*self._key).persist()
+
+    def messages(self, values: DataFrame) -> DataFrame:
+        if self._salts is not None:
+            values = values.withColumn("salt", F.explode(self._salts))
+        return self.links.join(values, self._key).selectExpr(
+            "receiver AS node", f"{self._is_left} AS is_left", "value", "degree"
+        )
+
+
+def _loop_session(spark: SparkSession, links: int) -> SparkSession:
+    """A session in which all trips have one fixed plan, and so share their compiled code."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = {
+        "spark.sql.shuffle.partitions": str(min(partitions, 2 + links // MIN_LINKS_PER_TASK)),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    return session_with(spark, settings)

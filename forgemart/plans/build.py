@@ -94,7 +94,8 @@ def build_with_quarantine(warehouse: Warehouse) -> JobResult:
     }
 
     def set_aside(kind):
-        return warehouse.save(f"quarantine_{kind}", judged[kind].where("reason IS NOT NULL")).count()
+        refused = judged[kind].where("reason IS NOT NULL")
+        return warehouse.save(f"quarantine_{kind}", refused).count()
 
     counts = in_parallel(warehouse.spark, (partial(set_aside, kind) for kind in judged))
     quarantined = F.lit(0)

@@ -48,11 +48,11 @@ def load_and_build(
     return JobResult(union_all(stages), built.failed)
 
 
-def merge_and_build(warehouse: Warehouse, records: Mapping[Feed, DataFrame]) -> JobResult:
-    """Merge a delivery of flat records and build on the result, with one row per table and model.
+def merge_delivery(warehouse: Warehouse, records: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Merge flat records into the raw tables, which are created if need be.
 
-    A raw table's ``failures`` are the records that were quarantined. After a stop the job is
-    started again: the merges that had finished find nothing left to change.
+    Returns each table's rows and, as ``failures``, the records that were quarantined. After a stop
+    the job is started again: the merges that had finished find nothing left to change.
     """
 
     def merge(feed):
@@ -66,10 +66,15 @@ def merge_and_build(warehouse: Warehouse, records: Mapping[Feed, DataFrame]) ->
 
     prepare_raw_tables(warehouse)
     merged = in_parallel(warehouse.spark, (partial(merge, feed) for feed in records))
-    built = build(warehouse)
     schema = "subject string, status string, row_count bigint, failures bigint"
-    report = summary_frame(warehouse.spark, merged, schema).union(built.report)
-    return JobResult(report, built.failed)
+    return summary_frame(warehouse.spark, merged, schema)
+
+
+def merge_and_build(warehouse: Warehouse, records: Mapping[Feed, DataFrame]) -> JobResult:
+    """Merge a delivery and build on the result, with one report row per table and model."""
+    merged = merge_delivery(warehouse, records)
+    built = build(warehouse)
+    return JobResult(merged.union(built.report), built.failed)
 
 
 def _stage(name: str, rows: DataFrame, subject: str, amount: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Refresh the stored results that the dashboard shows."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,40 +10,46 @@ from forgemart.analytics import cards
 from forgemart.operators.ordering import numbered
 from forgemart.plans.build import build_untested
 from forgemart.runtime import in_parallel, union_all
+from forgemart.schemas import TableSpec
+from forgemart.sources.tables import with_columns_of
 from forgemart.sources.warehouse import Warehouse
 
+# All cards have one shape: numbered labels with one or two amounts.
+CARD = TableSpec(
+    "card", "card string, ordinal bigint, label string, amount bigint, second_amount bigint"
+)
 
-def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
-    """Rebuild the marts once, and store each card's rows in a table ``card_<name>``.
 
-    All cards have one shape: a numbered label with one or two amounts.
-    """
+def _trending_repos(marts: Mapping[str, DataFrame]) -> DataFrame:
+    leaders = cards.trending_repos(marts["dim_repositories"])
+    return leaders.withColumnsRenamed({"repo_name": "label", "stars": "amount"})
+
+
+def _commit_velocity(marts: Mapping[str, DataFrame]) -> DataFrame:
+    days = numbered(cards.commits_per_day(marts["fact_commits"]), [], cards.by_day(), "ordinal")
+    return days.withColumnsRenamed({"date_day": "label", "num_commits": "amount"})
+
+
+def _issue_closure(marts: Mapping[str, DataFrame]) -> DataFrame:
+    names = numbered(cards.closure_counts(marts["fact_issues"]), [], cards.by_closed(), "ordinal")
+    return names.withColumnsRenamed(
+        {"repo_name": "label", "closed_issues": "amount", "open_issues": "second_amount"}
+    )
+
+
+CARDS = {
+    "trending_repos": _trending_repos,
+    "commit_velocity": _commit_velocity,
+    "issue_closure_by_repo": _issue_closure,
+}
+
+
+def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
+    """Rebuild the marts once, and store each card's rows in a table ``card_<name>``."""
     marts = build_untested(warehouse)
 
-    def trending_repos():
-        return cards.trending_repos(marts["dim_repositories"]), "repo_name", "stars", "NULL"
-
-    def commit_velocity():
-        days = cards.commits_per_day(marts["fact_commits"])
-        return numbered(days, [], cards.by_day(), "ordinal"), "date_day", "num_commits", "NULL"
-
-    def issue_closure_by_repo():
-        names = cards.closure_counts(marts["fact_issues"])
-        ranked = numbered(names, [], cards.by_closed(), "ordinal")
-        return ranked, "repo_name", "closed_issues", "open_issues"
-
-    def store(card):
-        rows, label, amount, second_amount = card()
-        shown = rows.select(
-            F.lit(card.__name__).alias("card"),
-            F.col("ordinal").cast("bigint"),
-            F.col(label).cast("string").alias("label"),
-            F.col(amount).cast("bigint").alias("amount"),
-            F.expr(second_amount).cast("bigint").alias("second_amount"),
-        )
-        return warehouse.save(f"card_{card.__name__}", shown)
-
-    refreshes = [
-        partial(store, card) for card in (trending_repos, commit_velocity, issue_closure_by_repo)
-    ]
-    return union_all(in_parallel(warehouse.spark, refreshes))
+    def store(name):
+        rows = CARDS[name](marts).withColumn("card", F.lit(name))
+        return warehouse.save(f"card_{name}", with_columns_of(rows, CARD))
+
+    return union_all(in_parallel(warehouse.spark, (partial(store, name) for name in CARDS)))

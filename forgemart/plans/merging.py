@@ -1,4 +1,4 @@
-"""Merge records into stored tables. Each table changes whole or not at all, and repeats are safe."""
+"""Merge records into stored tables. Each changes whole or not at all, and repeats are safe."""
 
 from functools import partial
 

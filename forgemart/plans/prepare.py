@@ -36,7 +36,7 @@ def prepare_table(warehouse: Warehouse, spec: TableSpec, now: datetime) -> None:
 
 
 def describe_raw_tables(warehouse: Warehouse) -> DataFrame:
-    """One row per stored column, with its type, its nulls and, for a timestamp, its newest value."""
+    """One row per stored column, with its type, its nulls and, for a time, its newest value."""
     return union_all(
         _describe(spec.name, warehouse.read(warehouse.written_spec(spec))) for spec in RAW_TABLES
     )

@@ -13,6 +13,7 @@ from forgemart.operators.joins import KeyFilter
 from forgemart.plans import build, daily, incremental, load, prepare
 from forgemart.plans.dashboard import refresh_dashboard
 from forgemart.plans.merging import merge_into, merge_records, with_positions
+from forgemart.quality.audits import row_counts
 from forgemart.quality.changes import version_diff
 from forgemart.quality.freshness import Freshness
 from forgemart.runtime import in_parallel, union_all
@@ -49,6 +50,13 @@ def full_elt_run(
     return daily.load_and_build(landing, warehouse, Freshness(as_of)).report
 
 
+def create_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a warehouse from nothing but the flat records, and count the rows of its tables."""
+    warehouse = Warehouse.temporary(spark)
+    daily.merge_delivery(warehouse, _all_records(spark, data_dir))
+    return row_counts({feed.name: warehouse.read(feed.table) for feed in FEEDS})
+
+
 def prepare_raw_tables(
     spark: SparkSession, data_dir: str, now: datetime = clocks.MIGRATION
 ) -> DataFrame:
@@ -118,8 +126,8 @@ def issue_version_diff(
 
 def merge_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all flat records, then build and test, with one row per table and model."""
-    records = {feed: read_dataset(spark, data_dir, feed.records) for feed in FEEDS}
-    return daily.merge_and_build(Warehouse.temporary(spark, data_dir), records).report
+    warehouse = Warehouse.temporary(spark, data_dir)
+    return daily.merge_and_build(warehouse, _all_records(spark, data_dir)).report
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +193,10 @@ def backfill_commit_days(
     return incremental.backfill_commits(Warehouse.temporary(spark, data_dir), commits)
 
 
+def _all_records(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
+    return {feed: read_dataset(spark, data_dir, feed.records) for feed in FEEDS}
+
+
 def _merged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = Warehouse.temporary(spark, data_dir)
     merge_records(warehouse, feed, read_dataset(spark, data_dir, feed.records))

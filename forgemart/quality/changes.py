@@ -1,6 +1,6 @@
 """What the merges hide: the effect of each record, and the values that are never updated."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,28 +9,28 @@ from forgemart.feeds import Feed
 from forgemart.functions.dates import utc_day
 from forgemart.operators.joins import KeyFilter
 from forgemart.operators.ordering import scan_in_order
-from forgemart.runtime import union_all
+from forgemart.operators.skew import find_hot_keys
+from forgemart.runtime import checkpoint, union_all
 
 EFFECTS = ("inserted", "updated", "unchanged", "rejected")
 VERSIONED_ATTRIBUTES = ("name", "owner", "language", "description")
 FROZEN_ATTRIBUTES = (*VERSIONED_ATTRIBUTES, "url")
 
 
-def merge_effects(inputs: Mapping[Feed, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Replay each feed's records on its stored table, and count their effects per load day."""
-    steps = union_all(_replay_steps(feed, *tables) for feed, tables in inputs.items())
-    keys = list(dict.fromkeys(feed.rule.key for feed in inputs))
-    watched = [name for feed in inputs for name in _watched(feed)]
-    replayed = scan_in_order(steps, ["table_name", *keys], ["seq"], carry=["table_name", *watched])
+def merge_effects(feed: Feed, stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Replay a feed's records on its stored table, and count their effects per load day."""
+    key = feed.rule.key
+    # A new load time alone is no update.
+    watched = [key, *(name for name in feed.rule.updated if name != "fetched_at")]
     effect = (
-        F.when(~F.col("has_key"), "rejected")
+        F.when(F.isnull(key), "rejected")
         .when(F.isnull("previous"), "inserted")
-        .when(F.col("previous") == F.struct("table_name", *watched), "unchanged")
+        .when(F.col("previous") == F.struct(*watched), "unchanged")
         .otherwise("updated")
     )
     return (
-        replayed.where(F.isnotnull("seq"))
-        .groupBy("table_name", "load_day")
+        _replayed(stored, records.select(*watched, "seq", "loaded_at"), key, watched)
+        .groupBy(F.lit(feed.table.name).alias("table_name"), utc_day("loaded_at").alias("load_day"))
         .agg(
             F.count("*").alias("submitted"),
             *(F.count_if(effect == name).alias(name) for name in EFFECTS),
@@ -42,8 +42,9 @@ def repo_versions(records: DataFrame) -> DataFrame:
     """One row per stretch of sightings in which a repository's attributes stayed the same."""
     attributes = list(VERSIONED_ATTRIBUTES)
     sightings = records.where(F.isnotnull("id")).select("id", "seq", "loaded_at", *attributes)
-    starts = (
-        scan_in_order(sightings.distinct(), ["id"], ["seq"], carry=attributes)
+    hot = find_hot_keys(sightings, ["id"])
+    starts = checkpoint(
+        scan_in_order(sightings.distinct(), ["id"], ["seq"], carry=attributes, hot=hot)
         .where(~F.col("previous").eqNullSafe(F.struct(*attributes)))
         .withColumnsRenamed({"running": "start", "total": "seen"})
         .drop("previous")
@@ -64,12 +65,12 @@ def repo_versions(records: DataFrame) -> DataFrame:
 def attribute_drift(raw_repos: DataFrame, records: DataFrame) -> DataFrame:
     """The never-updated columns in which a stored repository differs from its last sighting."""
     last = F.max_by(F.struct("loaded_at", *FROZEN_ATTRIBUTES), "seq").alias("last")
-    pairs = ", ".join(f"'{name}', {name}, last.{name}" for name in FROZEN_ATTRIBUTES)
+    pairs = [f"'{name}', {name}, last.{name}" for name in FROZEN_ATTRIBUTES]
     return (
         raw_repos.join(records.groupBy("id").agg(last), "id")
         .selectExpr(
             "id AS repo_id",
-            f"stack({len(FROZEN_ATTRIBUTES)}, {pairs}) AS (column_name, stored_value, latest_value)",
+            f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_name, stored_value, latest_value)",
             "last.loaded_at AS seen_at",
         )
         .where("stored_value IS DISTINCT FROM latest_value")
@@ -79,12 +80,10 @@ def attribute_drift(raw_repos: DataFrame, records: DataFrame) -> DataFrame:
 def closure_changes(raw_issues: DataFrame, records: DataFrame) -> DataFrame:
     """The records that close or reopen an issue, judged by its record or stored row before."""
     sightings = records.where(F.isnotnull("id"))
-    sightings = sightings.select("id", "seq", "repo_name", "closed_at", "loaded_at").distinct()
-    # A stored row has no seq, which puts it first.
-    steps = union_all([sightings, raw_issues.select("id", "closed_at")])
+    sightings = sightings.select("id", "seq", "repo_name", "closed_at", "loaded_at")
     is_closed = F.isnotnull("closed_at")
     return (
-        scan_in_order(steps, ["id"], ["seq"], carry=["closed_at"])
+        _replayed(raw_issues, sightings, "id", ["id", "closed_at"])
         .where(F.isnotnull("previous") & (is_closed != F.isnotnull("previous.closed_at")))
         .select(
             F.col("id").alias("issue_id"),
@@ -107,20 +106,19 @@ def version_diff(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str
         .select(
             key,
             F.when(F.isnull("old"), "added").otherwise("changed").alias("change_type"),
-            *(F.col(age)[name].alias(f"{age}_{name}") for age in ("old", "new") for name in columns),
+            *(F.col("old")[name].alias(f"old_{name}") for name in columns),
+            *(F.col("new")[name].alias(f"new_{name}") for name in columns),
         )
     )
 
 
-def _watched(feed: Feed) -> list[str]:
-    """The columns whose change is an update. A new load time alone is none."""
-    return [name for name in feed.rule.updated if name != "fetched_at"]
-
+def _replayed(stored: DataFrame, records: DataFrame, key: str, watched: Sequence[str]) -> DataFrame:
+    """The distinct records, each with the ``watched`` columns it finds in place as ``previous``.
 
-def _replay_steps(feed: Feed, stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The distinct records, and with a null ``seq`` the stored rows that come before them."""
-    key, watched = feed.rule.key, _watched(feed)
-    steps = records.select(key, *watched, "seq", utc_day("loaded_at").alias("load_day")).distinct()
-    starts = KeyFilter(records, [key]).candidates(stored.select(key, *watched))
-    labels = {"table_name": F.lit(feed.table.name), "has_key": F.isnotnull(key)}
-    return union_all([steps, starts]).withColumns(labels)
+    These are of the key's record before it, or else of its stored row. They include the key.
+    """
+    # A stored row has no seq, which puts it first.
+    starts = KeyFilter(records, [key]).candidates(stored.select(*watched))
+    steps = union_all([records.distinct(), starts])
+    hot = find_hot_keys(records, [key])
+    return scan_in_order(steps, [key], ["seq"], carry=watched, hot=hot).where(F.isnotnull("seq"))

@@ -1,4 +1,4 @@
-"""Whether loads are still arriving: the age of tables and repositories, and daily volumes."""
+"""Whether loads are still arriving: the age of tables and repositories, volumes and delays."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -7,7 +7,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgemart.functions.dates import MICROS_PER_SECOND, instant, micros_between, utc_day
+from forgemart.functions.dates import (
+    MICROS_PER_SECOND,
+    days_between,
+    instant,
+    micros_between,
+    utc_day,
+    utc_month,
+)
 from forgemart.operators.joins import lookup
 from forgemart.runtime import union_all
 
@@ -98,3 +105,45 @@ def volume_alerts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     median = F.when(F.size(week) == BASELINE_DAYS, F.get(week, BASELINE_DAYS // 2))
     return every_day.withColumn("baseline", median).withColumn("status", status)
+
+
+def load_lag(raw_commits: DataFrame, raw_issues: DataFrame) -> DataFrame:
+    """Per table and month of loading: how many whole days after their event the rows came.
+
+    This tells how far back a daily figure can still change. The windows see one row per number of
+    days, so the calendar bounds them.
+    """
+    events = union_all(
+        rows.select(
+            F.lit(name).alias("table_name"),
+            utc_month("fetched_at").alias("load_month"),
+            F.floor(days_between(time, "fetched_at")).alias("days"),
+        )
+        for name, rows, time in (
+            ("raw_commits", raw_commits, "committed_at"),
+            ("raw_issues", raw_issues, "created_at"),
+        )
+    )
+    group, days, count = ["table_name", "load_month"], F.col("days"), F.col("count")
+    month = Window.partitionBy(*group)
+    totals = {"so_far": F.sum(count).over(month.orderBy(days)), "total": F.sum(count).over(month)}
+
+    def percentile(percent):
+        is_reached = F.col("so_far") * 100 >= F.col("total") * percent
+        return F.min(F.when(is_reached, days)).alias(f"p{percent}_days")
+
+    return (
+        events.where(days.isNotNull())
+        .groupBy(*group, days)
+        .count()
+        .withColumns(totals)
+        .groupBy(*group)
+        .agg(
+            F.sum(count).alias("new_rows"),
+            F.sum(F.when(days < 0, count).otherwise(0)).alias("ahead_of_load"),
+            F.sum(F.when(days == 0, count).otherwise(0)).alias("within_a_day"),
+            percentile(50),
+            percentile(99),
+            F.max(days).alias("max_days"),
+        )
+    )

@@ -1,8 +1,9 @@
 """Tests and audits of the tables in an input folder."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgemart import clocks
@@ -11,10 +12,10 @@ from forgemart.functions.dates import date_key, utc_day
 from forgemart.models import queries as models
 from forgemart.models.catalog import derive_models
 from forgemart.operators import checks
-from forgemart.quality import audits, changes, freshness
+from forgemart.quality import audits, changes, freshness, identities
 from forgemart.quality.freshness import Freshness
 from forgemart.quality.suite import run_suite
-from forgemart.runtime import union_all
+from forgemart.runtime import in_parallel, union_all
 from forgemart.schemas import (
     COMMIT_RECORDS,
     ISSUE_RECORDS,
@@ -119,6 +120,12 @@ def load_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after they happened the commits and issues of each month were loaded."""
+    _, commits, issues = read_raw_tables(spark, data_dir).values()
+    return freshness.load_lag(commits, issues)
+
+
 def raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the three raw tables."""
     return audits.row_counts(
@@ -132,6 +139,18 @@ def repo_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.name_problems(models.stg_repos(spark, data_dir), commits, issues)
 
 
+def renamed_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names whose activity has lost its repository, and which repository that was."""
+    _, commits, issues = read_raw_tables(spark, data_dir).values()
+    repos, seen = models.stg_repos(spark, data_dir), read_dataset(spark, data_dir, REPO_RECORDS)
+    return identities.renamed_activity(repos, commits, issues, seen)
+
+
+def author_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The author names that are spellings of one another, and the usual one among them."""
+    return identities.author_spellings(read_dataset(spark, data_dir, RAW_COMMITS))
+
+
 def record_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored commits and issues whose states and times contradict each other."""
     _, commits, issues = read_raw_tables(spark, data_dir).values()
@@ -145,13 +164,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each day's load inserted, updated, left unchanged and rejected."""
-    raw = read_raw_tables(spark, data_dir)
-    return changes.merge_effects(
-        {
-            feed: (raw[feed.table.name], read_dataset(spark, data_dir, feed.records))
-            for feed in FEEDS
-        }
-    )
+
+    def audit(feed):
+        inputs = (read_dataset(spark, data_dir, spec) for spec in (feed.table, feed.records))
+        return changes.merge_effects(feed, *inputs)
+
+    return union_all(in_parallel(spark, (partial(audit, feed) for feed in FEEDS)))
 
 
 def repo_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,5 +185,5 @@ def repo_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _name_of(spec: TableSpec):
+def _name_of(spec: TableSpec) -> Column:
     return F.lit(spec.name).alias("table_name")

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgemart.files import Location
 
+# The usual size of a Parquet row group, and the stored bytes that are worth a task of their own.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+MIN_BYTES_PER_TASK = 128 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which all executors reach and none takes down with it.
@@ -22,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="forgemart-")
     if not context.getCheckpointDir():
@@ -43,12 +48,38 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: later plans prune its columns and know its size."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+def spool(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: later plans prune its columns and know its size.
+
+    The result belongs to the session ``reader``, by default the one that ``rows`` belong to.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a small scan to all cores, ahead of costly work on each row.
+
+    A scan keeps one task busy per row group, and one row group of compressed text can hold
+    minutes of parsing. Input that is large enough to occupy the cluster is left where it is.
+    """
+    spark = rows.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if len(files) >= cores:
+        return rows
+    size = sum(Location(spark, unquote(file)).size() for file in files)
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    is_short_of_tasks = len(files) < tasks and size < cores * ROW_GROUP_BYTES
+    return rows.repartition(tasks) if is_short_of_tasks else rows
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster, so that ``settings`` affect nobody else's queries."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable]) -> list:

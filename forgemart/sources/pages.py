@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from forgemart.functions import json_values as json
 from forgemart.functions.text import first_line
+from forgemart.runtime import spread
 
 BAD_BODY = "bad_body"
 BAD_KEY = "bad_key"
@@ -112,11 +113,12 @@ def commit_entries(pages: DataFrame) -> DataFrame:
         has_good_values=json.is_text(message)
         & (json.is_blank(given_author) | F.isnotnull("author"))
         & _blank_or(json.is_text, [name])
-        & _blank_or(json.is_time, [date]),
+        & (F.isnotnull("committed_at") | json.is_blank(date)),
     )
     return (
         elements_of(listing_items(pages, COMMIT_ELEMENT))
         .withColumn("author", given_author.try_cast(COMMIT_AUTHOR))
+        .withColumn("committed_at", json.as_time(date))
         .select(
             *LISTING_PAGE,
             "elements",
@@ -125,7 +127,7 @@ def commit_entries(pages: DataFrame) -> DataFrame:
             json.as_text(sha).alias("sha"),
             json.author_or_unknown(name).alias("author_name"),
             first_line(json.as_text(message)).alias("message"),
-            json.as_time(date).alias("committed_at"),
+            "committed_at",
         )
     )
 
@@ -134,13 +136,15 @@ def issue_entries(pages: DataFrame) -> DataFrame:
     """The issue listing includes pull requests. They are flagged, and loaded like issues."""
     item = F.col("item")
     texts = [item["title"], item["state"]]
-    times = [item["created_at"], item["closed_at"]]
+    times = {name: json.as_time(item[name]) for name in ("created_at", "closed_at")}
+    good_times = (F.isnotnull(name) | json.is_blank(item[name]) for name in times)
     fault = _fault(
         has_key=json.is_long(item["id"]),
         required=[*texts, item["created_at"]],
-        has_good_values=_blank_or(json.is_text, texts) & _blank_or(json.is_time, times),
+        has_good_values=reduce(and_, good_times, _blank_or(json.is_text, texts)),
     )
-    return elements_of(listing_items(pages, ISSUE_ELEMENT)).select(
+    elements = elements_of(listing_items(pages, ISSUE_ELEMENT))
+    return elements.withColumns(times).select(
         *LISTING_PAGE,
         "elements",
         "pos",
@@ -148,8 +152,7 @@ def issue_entries(pages: DataFrame) -> DataFrame:
         item["id"].try_cast("bigint").alias("id"),
         json.as_text(item["title"]).alias("title"),
         json.as_text(item["state"]).alias("state"),
-        json.as_time(item["created_at"]).alias("created_at"),
-        json.as_time(item["closed_at"]).alias("closed_at"),
+        *times,
         (~json.is_blank(item["pull_request"])).alias("is_pull_request"),
     )
 
@@ -178,7 +181,8 @@ def _parsed(pages: DataFrame) -> DataFrame:
     # JSON allows an object to repeat a key, and the last value counts. Spark needs telling.
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
-    return pages.withColumns({"failed": body.isNull(), "document": json.parse_document(body)})
+    parsed = {"failed": body.isNull(), "document": json.parse_document(body)}
+    return spread(pages).withColumns(parsed)
 
 
 def _measured(items: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ NEW_COMMIT_DAYS = TableSpec(
     "new_commit_days", "sha string, date_day date, first_seq bigint", ("sha",)
 )
 ISSUE_SIGHTINGS = TableSpec(
-    "issue_sightings", "id bigint, seq bigint, repo_name string, closed_at timestamp, loaded_at timestamp"
+    "issue_sightings",
+    "id bigint, seq bigint, repo_name string, closed_at timestamp, loaded_at timestamp",
 )
 SEEN_RECORDS = TableSpec("seen_records", "table_name string, seq bigint", ("table_name", "seq"))
 
@@ -154,9 +155,8 @@ def keep_issue_changes(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def handle(delivered: DataFrame, _: int) -> None:
         arrived = delivered.where(F.isnotnull("id")).select(*ISSUE_SIGHTINGS.columns)
-        touched = KeyFilter(arrived, ["id"])
-        history = touched.candidates(sightings.read()).unionByName(arrived)
-        log.patch(closure_changes(touched.candidates(warehouse.read(RAW_ISSUES)), history))
+        earlier = KeyFilter(arrived, ["id"]).candidates(sightings.read())
+        log.patch(closure_changes(warehouse.read(RAW_ISSUES), earlier.unionByName(arrived)))
         sightings.append(arrived)
 
     drain(records, warehouse, ISSUE_CHANGES.name, handle)

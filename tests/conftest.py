@@ -2,9 +2,10 @@ import os
 
 import pytest
 
+from forgemart.runtime import session_with
 from forgemart.session import build_session
 from forgemart.sources.warehouse import Warehouse
-from tests.sessions import AS_IF_LARGE, configured
+from tests.sessions import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # No test runs long enough for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # No result may depend on the session's zone, so the tests run in one far from UTC.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
@@ -24,7 +27,7 @@ def spark():
 @pytest.fixture(scope="session")
 def large(spark):
     """A session that plans a few rows the way it would plan very many."""
-    return configured(spark, AS_IF_LARGE)
+    return session_with(spark, AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

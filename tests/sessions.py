@@ -1,22 +1,18 @@
-"""Sessions with other settings, and a look at the plans they ran."""
+"""Settings that make a few rows take the paths of very many, and a look at the plans that ran."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-# Nothing is small enough to be broadcast or merged into one partition.
+from forgemart.operators.skew import MIN_ROWS_SETTING
+
+# Nothing is small enough to be broadcast or merged into one partition, or too small to be hot.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",
+    MIN_ROWS_SETTING: "0",
 }
 
 
-def configured(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    session = spark.newSession()
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    return session
-
-
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

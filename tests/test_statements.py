@@ -7,10 +7,11 @@ import pytest
 
 import forgemart
 from forgemart.catalog import named_queries
+from forgemart.runtime import session_with
 from tests.comparing import assert_matches_statement
 from tests.odd_data import odd_tables
 from tests.samples import write_inputs
-from tests.sessions import AS_IF_LARGE, configured
+from tests.sessions import AS_IF_LARGE
 
 QUERIES = named_queries()
 STATED = {path.stem for path in Path(forgemart.__file__).parent.glob("*/sql/*.sql")}
@@ -27,9 +28,10 @@ def outcomes(request, spark, data_root, tmp_path_factory):
         folder = write_inputs(tmp_path_factory.mktemp(request.param), tables)
 
     def compute(name):
-        return QUERIES[name](configured(spark, settings), folder).toArrow()
+        return QUERIES[name](session_with(spark, settings), folder).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if test.module is request.module]
     with ThreadPoolExecutor(max_workers=4) as pool:
         names = [params["name"] for params in selected if params["outcomes"] == request.param]
         yield folder, {name: pool.submit(compute, name) for name in names}
