@@ -1,5 +1,6 @@
 import os
 
+import hypothesis
 import pytest
 
 from forgemart.runtime import session_with
@@ -7,6 +8,10 @@ from forgemart.session import build_session
 from forgemart.sources.warehouse import Warehouse
 from tests.sessions import AS_IF_LARGE
 
+# Every example is a Spark job, so there are few, and the same ones each time.
+hypothesis.settings.register_profile("spark", max_examples=8, deadline=None, derandomize=True)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
