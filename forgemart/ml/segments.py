@@ -40,7 +40,8 @@ def segment_repos(
         .sortWithinPartitions("repo_id")
         .withColumn("features", array_to_vector(F.array(*standardized)))
     )
-    model = KMeans(k=segments, seed=SEED, maxIter=60, tol=0.01).fit(points)
+    # Unlike the default solver, this one copes with fewer distinct points than segments.
+    model = KMeans(k=segments, seed=SEED, maxIter=60, tol=0.01, solver="row").fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     cluster_id = F.get(numbers, F.col("prediction")).alias("cluster_id")

@@ -7,7 +7,7 @@ formed around the words that come often and early, after frequent-term clusterin
 """
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgemart.functions.text import words
@@ -15,12 +15,14 @@ from forgemart.operators.ordering import quantile, rank_values, top_per_group
 from forgemart.runtime import spool, spread
 
 NO_TOPIC = "(other)"
+# A topic shows this many words at most, if they are at least this common next to its commonest.
 TERMS_SHOWN = 5
+MIN_TERM_SHARE = 0.2
 MEASURED = ("issue_id", "is_closed", "days_to_close")
 
 
 def title_topics(issues: DataFrame, topics: int = 20) -> DataFrame:
-    """One row per theme of the staged issues: its commonest words, its volume and its closure.
+    """One row per theme of the staged issues: its typical words, its volume and its closure.
 
     Every issue counts once: under the first keyword in its title, or else under ``(other)``.
     """
@@ -66,5 +68,7 @@ def _keywords(titled: DataFrame, total: int, limit: int) -> list[str]:
 def _top_terms(filed: DataFrame) -> DataFrame:
     counts = filed.withColumn("word", F.explode("words")).groupBy("topic", "word").count()
     best = top_per_group(counts, ["topic"], [F.desc("count"), "word"], TERMS_SHOWN, "place")
+    share = F.col("count") / F.max("count").over(Window.partitionBy("topic"))
+    typical = best.withColumn("share", share).where(F.col("share") >= MIN_TERM_SHARE)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    return best.groupBy("topic").agg(F.array_join(in_order, ", ").alias("top_terms"))
+    return typical.groupBy("topic").agg(F.array_join(in_order, ", ").alias("top_terms"))

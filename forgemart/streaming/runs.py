@@ -9,7 +9,7 @@ from forgemart.ingest.reading import Reading
 from forgemart.plans.load import LOAD_FAULTS, merge_steps
 from forgemart.plans.merging import with_positions
 from forgemart.plans.prepare import prepare_raw_tables
-from forgemart.runtime import in_parallel
+from forgemart.runtime import checkpoint, in_parallel
 from forgemart.schemas import FETCH_RUNS
 from forgemart.sources.datasets import stream_dataset
 from forgemart.sources.landing import Landing
@@ -33,7 +33,8 @@ def load_new_runs(
         for feed in FEEDS
     }
 
-    def merge_runs(runs: DataFrame, _: int) -> None:
+    def merge_runs(announced: DataFrame, _: int) -> None:
+        runs = checkpoint(announced.distinct())
         reading = Reading.stored(runs, *landing.pages_of(runs))
         report = partial(warehouse.table(LOAD_FAULTS).patch, reading.faults())
         in_parallel(warehouse.spark, [*merge_steps(tables, reading.submissions()), report])
