@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgemart.analytics.repos import with_language
+from forgemart.analytics.repos import sums_over_facts, with_language
 from forgemart.functions.dates import day_of_week, utc_day, utc_hour, utc_month
 from forgemart.functions.text import is_named_author
 
@@ -56,7 +56,7 @@ def weekday_activity(commits: DataFrame, repositories: DataFrame) -> DataFrame:
     return (
         with_language(per_repo, repositories)
         .groupBy(*slot)
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .agg(*sums_over_facts(measures))
         .select(
             *slot,
             "num_commits",

@@ -14,21 +14,23 @@ def closure_rates(issues: DataFrame, repositories: DataFrame) -> DataFrame:
     """Per language and month of creation: the share of issue facts closed, and how fast."""
     group = ["language", "created_month"]
     dated = issues.where(F.isnotnull("created_at"))
-    facts = with_language(dated, repositories).select(
+    timed = with_language(dated, repositories).select(
         "language",
         utc_month("created_at").alias("created_month"),
         "days_to_close",
         "issue_id",
+        "facts",
     )
-    closed = F.count("days_to_close")
+    facts, days = F.col("facts"), F.col("days_to_close")
+    closed = F.sum(F.when(days.isNotNull(), facts).otherwise(0))
     return (
-        rank_values(facts, group, "days_to_close", ["issue_id"])
+        rank_values(timed, group, "days_to_close", ["issue_id"], copies=facts)
         .groupBy(*group)
         .agg(
-            F.count("*").alias("issues"),
+            F.sum(facts).alias("issues"),
             closed.alias("closed_issues"),
-            (closed / F.count("*")).alias("closure_rate"),
-            F.avg("days_to_close").alias("avg_days"),
+            (closed / F.sum(facts)).alias("closure_rate"),
+            F.try_divide(F.sum(days * facts), closed).alias("avg_days"),
             quantile("days_to_close", 0.5).alias("median_days"),
             quantile("days_to_close", 0.9).alias("p90_days"),
         )

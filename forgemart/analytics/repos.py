@@ -1,6 +1,8 @@
 """Reports on whole repositories and their languages."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.functions.dates import days_between, utc_month
@@ -10,9 +12,19 @@ from forgemart.runtime import checkpoint
 
 
 def with_language(activity: DataFrame, repositories: DataFrame) -> DataFrame:
-    """Add the lower-case language of every repository that bears a row's name, as facts do."""
-    languages = repositories.select("repo_name", F.lower("language").alias("language"))
-    return lookup(activity, languages, "repo_name")
+    """Add each lower-case ``language`` of the repositories that bear a row's name.
+
+    ``facts`` is how many of them have it, and so how many times the fact tables would repeat the
+    row. A row without a repository counts once, under a null language.
+    """
+    language = F.lower("language").alias("language")
+    bearers = repositories.groupBy("repo_name", language).agg(F.count("*").alias("facts"))
+    return lookup(activity, bearers, "repo_name").fillna(1, ["facts"])
+
+
+def sums_over_facts(measures: Iterable[str]) -> list[Column]:
+    """The sums of ``with_language`` rows that the fact tables would give."""
+    return [F.sum(F.col(name) * F.col("facts")).alias(name) for name in measures]
 
 
 def commit_figures(commits: DataFrame) -> DataFrame:
@@ -86,5 +98,5 @@ def activity_rollup(repositories: DataFrame, commits: DataFrame, issues: DataFra
     )
     grain = F.get(F.lit(["month", "year", "language", "total"]), F.bit_count(F.grouping_id()))
     levels = ["language", "year", "month"]
-    totals = months.rollup(*levels).agg(grain.alias("grain"), *sums)
+    totals = months.rollup(*levels).agg(grain.alias("grain"), *sums_over_facts(measures))
     return totals.select("grain", *levels, *measures)

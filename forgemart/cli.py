@@ -129,9 +129,9 @@ def _load_stepwise(args: Arguments) -> DataFrame:
 
 @command("load-new", *LANDING, *WAREHOUSE, "--files-per-delivery")
 def _load_new(args: Arguments) -> DataFrame:
-    """Merge the runs announced since the last start, and list the faults of rejected runs."""
+    """Merge the runs announced since the last start, and tell how all runs have fared."""
     load_new_runs(args.open_landing(), args.open_warehouse(), args.files_per_delivery)
-    return args.open_warehouse().read(load.LOAD_FAULTS)
+    return args.open_warehouse().read(load.LOAD_RUNS).orderBy("batch_id", ascending=False)
 
 
 @command("merge", *INPUT, *WAREHOUSE)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgemart.feeds import COMMITS
 from forgemart.ingest import paging, selection
 from forgemart.ingest.activity import submitted_activity
 from forgemart.ingest.reading import Reading
@@ -42,7 +43,7 @@ def tracked_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commits of all loadable runs and repositories as one ordered batch, repeats included."""
     landing = Landing(spark, data_dir)
-    commits = Reading.stored(landing.runs(), *landing.pages()).submissions()[RAW_COMMITS]
+    commits = Reading.stored(landing.runs(), *landing.pages()).submissions(COMMITS)
     return commits.select("submission.*", *RAW_COMMITS.columns).distinct()
 
 

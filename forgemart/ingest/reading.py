@@ -12,24 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgemart.feeds import stamped
+from forgemart.feeds import COMMITS, REPOS, Feed, stamped
 from forgemart.ingest import paging
 from forgemart.ingest.paging import COMMIT, ISSUE
 from forgemart.operators.joins import lookup
 from forgemart.runtime import checkpoint, in_parallel, spool, union_all
-from forgemart.schemas import (
-    COMMIT_PAGES,
-    ISSUE_PAGES,
-    RAW_COMMITS,
-    RAW_ISSUES,
-    RAW_REPOS,
-    REPO_PAGES,
-    TableSpec,
-)
+from forgemart.schemas import COMMIT_PAGES, ISSUE_PAGES, REPO_PAGES
 from forgemart.sources import pages
 from forgemart.sources.pages import LISTING_PAGE
 
 COUNTS = ("repos", "commits", "issues")
+SUBMISSION_TYPE = "struct<batch_id:bigint,repo_rank:int,page:int,pos:int>"
 
 
 @dataclass(frozen=True)
@@ -64,7 +57,7 @@ class Reading:
                 lambda: spool(pages.issue_entries(issue_pages)),
             ],
         )
-        visits = checkpoint(_visits(runs, search, commits, issues))
+        visits = spool(_visits(runs, search, commits, issues))
         return cls(runs, search, commits, issues, visits)
 
     def summary(self) -> DataFrame:
@@ -93,23 +86,18 @@ class Reading:
             )
         )
 
-    def submissions(self, stepwise: bool = False) -> dict[TableSpec, DataFrame]:
-        """The records for each raw table, stamped with their run's load time.
+    def submissions(self, feed: Feed, stepwise: bool = False) -> DataFrame:
+        """The records for a feed's raw table, stamped with their run's load time.
 
         A run with a fault submits nothing or, if ``stepwise``, the units before the fault.
         """
-        repos = self._saved(self.search.withColumn("unit", F.lit(0)), stepwise)
-        visits = self._saved(self.visits, stepwise)
-        entries = {
-            RAW_REPOS: repos,
-            RAW_COMMITS: _on_pages(self.commits, visits, COMMIT),
-            RAW_ISSUES: _on_pages(self.issues, visits, ISSUE),
-        }
+        if feed == REPOS:
+            entries = self._saved(self.search.withColumn("unit", F.lit(0)), stepwise)
+        else:
+            listed, kind = (self.commits, COMMIT) if feed == COMMITS else (self.issues, ISSUE)
+            entries = _on_pages(listed, self._saved(self.visits, stepwise), kind)
         submission = F.struct("batch_id", "repo_rank", "page", "pos").alias("submission")
-        return {
-            spec: stamped(pages.records_of(rows)).select(*spec.columns, submission)
-            for spec, rows in entries.items()
-        }
+        return stamped(pages.records_of(entries)).select(*feed.table.columns, submission)
 
     def faults(self) -> DataFrame:
         """The faults that the runs meet. Those on pages that no run reads do not matter."""
@@ -144,10 +132,8 @@ class Reading:
         return faulty.groupBy("batch_id").agg(F.min("unit").alias("stop_unit"))
 
     def _saved(self, rows: DataFrame, stepwise: bool) -> DataFrame:
-        if not stepwise:
-            return lookup(rows, self._stops(), "batch_id", "left_anti")
-        in_time = F.isnull("stop_unit") | (F.col("unit") < F.col("stop_unit"))
-        return lookup(rows, self._stops(), "batch_id").where(in_time).drop("stop_unit")
+        is_lost = F.col("unit") >= F.col("stop_unit") if stepwise else None
+        return lookup(rows, self._stops(), "batch_id", "left_anti", condition=is_lost)
 
 
 def _visits(runs: DataFrame, search: DataFrame, commits: DataFrame, issues: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key filter never has more rows than this, whatever it is built from.
@@ -15,6 +15,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join on equally named columns, in a form in which Spark can always split a hot key.
 
@@ -22,14 +23,17 @@ def lookup(
     and nothing later depends on the join's partitioning. A plain join next to an aggregation on
     the same key meets neither condition. A null-safe join partitions by derived expressions,
     which no aggregation shares, and so meets both. Spark still broadcasts ``other`` if its size
-    allows. Null keys match nothing unless ``match_nulls`` is set.
+    allows. Null keys match nothing unless ``match_nulls`` is set, and rows with equal keys match
+    only if they meet the ``condition``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not match_nulls:
         other = other.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     aliases = {key: f"_other_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(other.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+    match = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    if condition is not None:
+        match &= condition
+    return rows.join(other.withColumnsRenamed(aliases), match, how).drop(*aliases.values())
 
 
 class KeyFilter:

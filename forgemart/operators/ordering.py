@@ -121,10 +121,15 @@ def top_per_group(
     return ranked.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
 
 
-def rank_values(rows: DataFrame, group: Sequence[str], value: str, tie_break: Order) -> DataFrame:
-    """Rank the non-null values of each group, so that ``quantile`` can aggregate them."""
+def rank_values(
+    rows: DataFrame, group: Sequence[str], value: str, tie_break: Order, copies: Column | int = 1
+) -> DataFrame:
+    """Rank the non-null values of each group, so that ``quantile`` can aggregate them.
+
+    Each row stands for ``copies`` of its value.
+    """
     order = [F.asc_nulls_last(value), *tie_break]
-    return scan_in_order(rows, group, order, weight=F.col(value).isNotNull())
+    return scan_in_order(rows, group, order, weight=F.when(F.isnull(value), 0).otherwise(copies))
 
 
 def quantile(value: str, share: float) -> Column:
@@ -134,7 +139,6 @@ def quantile(value: str, share: float) -> Column:
     the wanted position.
     """
     position = (F.col("total") - 1) * share
-    index = F.col("running") - 1
-    below = F.max(F.when(index == F.floor(position), F.col(value)))
-    above = F.max(F.when(index == F.ceil(position), F.col(value)))
+    below = F.min(F.when(F.col("running") > F.floor(position), F.col(value)))
+    above = F.min(F.when(F.col("running") > F.ceil(position), F.col(value)))
     return below + (above - below) * F.max(position - F.floor(position))

@@ -7,16 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.feeds import FEEDS, Feed
-from forgemart.ingest.reading import Reading
-from forgemart.operators.joins import unseen
-from forgemart.plans.merging import merge_into
+from forgemart.ingest.reading import SUBMISSION_TYPE, Reading
+from forgemart.plans.merging import merge_into, with_positions
 from forgemart.plans.prepare import prepare_raw_tables
-from forgemart.runtime import in_parallel, spool, union_all
+from forgemart.runtime import in_parallel, union_all
 from forgemart.schemas import TableSpec
 from forgemart.sources.landing import Landing
-from forgemart.sources.tables import Table, with_columns_of
+from forgemart.sources.tables import with_columns_of
 from forgemart.sources.warehouse import Warehouse
 
+# The raw tables with further columns that tell which submissions each row comes from.
+TRACED_TABLES = {
+    feed: with_positions(feed.table, feed.rule, "submission", SUBMISSION_TYPE) for feed in FEEDS
+}
+
+LOAD_RUNS = TableSpec(
+    "load_runs",
+    "batch_id bigint, status string, repos bigint, commits bigint, issues bigint",
+    ("batch_id",),
+)
 LOAD_FAULTS = TableSpec(
     "load_faults",
     "table_name string, batch_id bigint, owner string, repo string, page int, pos int, "
@@ -48,14 +57,18 @@ _COMMON_NAMES = {
 def load(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Merge every run that is free of faults, and return each run's status and record counts.
 
-    A run with a fault changes nothing, and its faults are written to ``load_faults``. Merging
-    the same runs again has no effect, so a load that was stopped is simply started again.
+    These are kept in ``load_runs``. A run with a fault changes nothing, and its faults go to
+    ``load_faults``. Merging the same runs again has no effect, so a load that was stopped is
+    simply started again.
     """
     reading = _prepare_and_read(warehouse, landing.runs(), landing.pages())
-    tables = {feed: warehouse.table(feed.table) for feed in FEEDS}
-    report = partial(warehouse.table(LOAD_FAULTS).replace, reading.faults())
-    in_parallel(warehouse.spark, [*merge_steps(tables, reading.submissions()), report])
-    return reading.summary()
+    merges = merge_steps(warehouse, {feed: feed.table for feed in FEEDS}, reading)
+    reports = [
+        lambda: warehouse.table(LOAD_RUNS).replace(reading.summary()),
+        lambda: warehouse.table(LOAD_FAULTS).replace(reading.faults()),
+    ]
+    in_parallel(warehouse.spark, merges + reports)
+    return warehouse.read(LOAD_RUNS)
 
 
 def load_stepwise(
@@ -68,19 +81,19 @@ def load_stepwise(
     """Load the runs of one language under common limits, keeping what precedes a run's fault.
 
     A run saves its repositories first, then the commits and the issues of each in turn. Returns
-    where each run stopped, how many records it saved, and how many rows these added.
+    where each run stopped, how many records it saved, and how many stored rows it brought in.
     """
     limits = {"num_repos": F.lit(num_repos), "max_commit_pages": F.lit(max_commit_pages)}
     runs = landing.runs().where(F.col("language") == language).withColumns(limits)
-    reading = _prepare_and_read(warehouse, runs, landing.pages())
-
-    submissions = reading.submissions(stepwise=True)
-    stored = in_parallel(warehouse.spark, (partial(spool, rows) for rows in submissions.values()))
-    submissions = dict(zip(submissions, stored))
-    tables = {feed: warehouse.table(feed.table) for feed in FEEDS}
-    inserted = _inserted_per_run(tables, submissions)
-    report = partial(warehouse.table(LOAD_FAULTS).replace, reading.faults())
-    in_parallel(warehouse.spark, [*merge_steps(tables, submissions), report])
+    reading = _prepare_and_read(warehouse, runs, landing.pages_of(runs))
+    merges = merge_steps(warehouse, TRACED_TABLES, reading, stepwise=True)
+    reports = [lambda: warehouse.table(LOAD_FAULTS).replace(reading.faults())]
+    in_parallel(warehouse.spark, merges + reports)
+
+    origins = union_all(
+        warehouse.read(spec).select("first_submission.batch_id") for spec in TRACED_TABLES.values()
+    )
+    inserted = origins.groupBy("batch_id").agg(F.count("*").alias("inserted"))
     return reading.stepwise_summary().join(inserted, "batch_id", "left").fillna(0, ["inserted"])
 
 
@@ -95,29 +108,17 @@ def stored_records(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_steps(
-    tables: Mapping[Feed, Table], submissions: Mapping[TableSpec, DataFrame]
+    warehouse: Warehouse, tables: Mapping[Feed, TableSpec], reading: Reading, stepwise: bool = False
 ) -> list[Callable[[], None]]:
     """The three merges of a load, which do not depend on each other."""
-    return [
-        partial(merge_into, table, submissions[feed.table], feed.rule, "submission")
-        for feed, table in tables.items()
-    ]
+
+    def merge(feed):
+        records = reading.submissions(feed, stepwise)
+        merge_into(warehouse.table(tables[feed]), records, feed.rule, "submission")
+
+    return [partial(merge, feed) for feed in tables]
 
 
 def _prepare_and_read(warehouse: Warehouse, runs: DataFrame, pages: list[DataFrame]) -> Reading:
     steps = [partial(Reading.stored, runs, *pages), partial(prepare_raw_tables, warehouse)]
     return in_parallel(warehouse.spark, steps)[0]
-
-
-def _inserted_per_run(
-    tables: Mapping[Feed, Table], submissions: Mapping[TableSpec, DataFrame]
-) -> DataFrame:
-    """Credit each key that the tables lack now to the first run that submits it."""
-
-    def first_runs(table):
-        key = table.spec.key
-        new = unseen(submissions[table.spec], table.read(), key)
-        return new.groupBy(*key).agg(F.min("submission.batch_id").alias("batch_id")).drop(*key)
-
-    credited = union_all(map(first_runs, tables.values()))
-    return credited.groupBy("batch_id").agg(F.count("*").alias("inserted"))

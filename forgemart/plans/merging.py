@@ -14,11 +14,12 @@ from forgemart.sources.warehouse import Warehouse
 
 
 def merge_into(table: Table, records: DataFrame, rule: MergeRule, position: str) -> None:
-    """Apply records to a table, writing only the rows that change unless a rewrite is due."""
-    if table.is_due_for_rewrite():
-        table.replace(merge(table.read(), records, rule, position))
+    """Apply records to a table. Once it has rows of its own, only those that change are written."""
+    stored = table.read()
+    if not table.versions() or stored.isEmpty():
+        table.replace(merge(stored, records, rule, position))
     else:
-        store_changes(table, checkpoint(changes(table.read(), records, rule, position)))
+        store_changes(table, checkpoint(changes(stored, records, rule, position)))
 
 
 def store_changes(table: Table, changed: DataFrame) -> None:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from forgemart.models.marts import name_matches
 from forgemart.operators.checks import stack_columns
-from forgemart.operators.joins import lookup
 from forgemart.runtime import summary_frame, union_all
 
 

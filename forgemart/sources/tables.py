@@ -1,13 +1,13 @@
 """Parquet tables that change all at once or not at all.
 
 Spark cannot overwrite the Parquet files it is reading, and a failed overwrite leaves nothing. So
-every write goes to a new numbered folder, which counts once a marker file is put into it. A folder
+every write goes to a new numbered partition, which counts once a marker file is put into it. It
 holds the whole table (``full``), new rows (``append``), or rows that take the place of those with
 their key (``patch``). Nothing is ever deleted. A table may have only one writer at a time.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 from forgemart.files import Location
 from forgemart.operators.joins import KeyFilter
-from forgemart.runtime import union_all
 from forgemart.schemas import TableSpec
 
-MARKER = "_PUBLISHED"
-# After this many appends and patches, the next change writes the whole table again.
-MAX_INCREMENTS = 16
+# A table is written whole again once its patches make up this share of its bytes, so the cost of
+# that is in proportion to what has changed; or once it is scattered over this many increments.
+MAX_PATCHED_SHARE = 0.2
+MAX_INCREMENTS = 256
 # Patches up to this size on disk have their keys broadcast when the table is read.
 BROADCAST_BYTES = 16 * 1024 * 1024
 
-_FOLDER_NAME = re.compile(r"/v(\d+)-(full|append|patch)(?:-d(\d+))?$")
+_NUMBER = "table_version"
+_MARKER = re.compile(rf"(.+/{_NUMBER}=(\d+))/_PUBLISHED-(full|append|patch)(?:-(\d+))?")
 
 
 @dataclass(frozen=True, order=True)
@@ -37,10 +38,15 @@ class Version:
     path: str
 
     @classmethod
-    def at(cls, path: str) -> "Version":
-        number, kind, delivery = _FOLDER_NAME.search(path).groups()
+    def marked_by(cls, marker: str) -> "Version":
+        path, number, kind, delivery = _MARKER.fullmatch(marker).groups()
         return cls(int(number), kind, int(delivery) if delivery else None, path)
 
+    @property
+    def marker(self) -> str:
+        delivery = "" if self.delivery is None else f"-{self.delivery}"
+        return f"{self.path}/_PUBLISHED-{self.kind}{delivery}"
+
 
 class Table:
     """A table in ``folder``. Until its first write it holds what ``initial`` gives, or nothing."""
@@ -59,15 +65,19 @@ class Table:
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        markers = Location(self.spark, f"{self.folder}/v[0-9]*/{MARKER}").matches()
-        return sorted(Version.at(path.removesuffix(f"/{MARKER}")) for path in markers)
+        markers = Location(self.spark, f"{self.folder}/{_NUMBER}=*/_PUBLISHED-*").matches()
+        return sorted(map(Version.marked_by, markers))
 
     def exists(self) -> bool:
         return bool(self._initial or self.versions())
 
     def is_due_for_rewrite(self) -> bool:
         """Whether the next change will write the whole table rather than an increment."""
-        return not 0 < len(self._parts()) <= MAX_INCREMENTS
+        parts = self._parts()
+        if not parts or len(parts) > MAX_INCREMENTS:
+            return True
+        patches = [part for part in parts if part.kind == "patch"]
+        return bool(patches) and self._size(patches) > MAX_PATCHED_SHARE * self._size(parts)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or was at ``version``. Later writes do not affect the result."""
@@ -75,18 +85,18 @@ class Table:
 
     def stage(self, rows: DataFrame, kind: str = "full", delivery: int | None = None) -> Version:
         """Write a version that readers do not see until it is published."""
-        attempts = Location(self.spark, f"{self.folder}/v[0-9]*").matches()
-        number = max((Version.at(path).number for path in attempts), default=0) + 1
-        path = f"{self.folder}/v{number:06d}-{kind}" + ("" if delivery is None else f"-d{delivery}")
-        rows.select(*self.spec.columns).write.parquet(path)
-        return Version.at(path)
+        attempts = Location(self.spark, f"{self.folder}/{_NUMBER}=*").matches()
+        number = max((int(path.rpartition("=")[2]) for path in attempts), default=0) + 1
+        version = Version(number, kind, delivery, f"{self.folder}/{_NUMBER}={number}")
+        rows.select(*self.spec.columns).write.parquet(version.path)
+        return version
 
     def scan(self, version: Version) -> DataFrame:
         """The rows in one version's own folder, published or not."""
         return self.spark.read.schema(self.spec.ddl).parquet(version.path)
 
     def publish(self, version: Version) -> Version:
-        Location(self.spark, f"{version.path}/{MARKER}").touch()
+        Location(self.spark, version.marker).touch()
         return version
 
     def replace(self, rows: DataFrame, delivery: int | None = None) -> Version:
@@ -95,16 +105,15 @@ class Table:
 
     def append(self, rows: DataFrame) -> Version:
         """Add rows whose keys the table lacks."""
-        return self._add(rows, "append")
+        if self.is_due_for_rewrite():
+            return self.replace(rows.select(*self.spec.columns).union(self.read()))
+        return self.publish(self.stage(rows, "append"))
 
     def patch(self, rows: DataFrame) -> Version:
         """Add rows in place of all stored rows that have one of their keys."""
-        return self._add(rows, "patch")
-
-    def _add(self, rows: DataFrame, kind: str) -> Version:
         if not self.exists():
             return self.replace(rows)
-        increment = self.stage(rows, kind)
+        increment = self.stage(rows, "patch")
         if self.is_due_for_rewrite():
             return self.replace(self._combine([*self._parts(), increment]))
         return self.publish(increment)
@@ -115,28 +124,35 @@ class Table:
         start = max((at for at, part in enumerate(parts) if part.kind == "full"), default=0)
         return parts[start:]
 
-    def _combine(self, parts: list[Version]) -> DataFrame:
-        layers = {part.number: self.scan(part) for part in parts}
-        if not parts or parts[0].kind != "full":
-            layers[0] = self._before_first_write()
+    def _combine(self, parts: Sequence[Version]) -> DataFrame:
+        """The rows of ``parts``, without those whose key a later patch has."""
+        if not parts:
+            return self._before_first_write()
+        rows = self._scan_numbered(parts)
+        if parts[0].kind != "full":
+            rows = rows.unionByName(self._before_first_write().withColumn(_NUMBER, F.lit(0)))
         patches = [part for part in parts if part.kind == "patch"]
         if not patches:
-            return union_all(layers.values())
+            return rows.drop(_NUMBER)
 
-        key = self.spec.key
-        layers = {at: rows.withColumn("_written", F.lit(at)) for at, rows in layers.items()}
-        rows = union_all(layers.values())
-        patched = union_all(layers[part.number] for part in patches)
+        key, patched = self.spec.key, self._scan_numbered(patches)
         newest = patched.groupBy(*(F.col(name).alias(f"_{name}") for name in key)).agg(
-            F.max("_written").alias("_patched")
+            F.max(_NUMBER).alias("_patched")
         )
         outdated = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
-        outdated.append(F.col("_written") < F.col("_patched"))
-        if sum(Location(self.spark, part.path).size() for part in patches) <= BROADCAST_BYTES:
-            return rows.join(F.broadcast(newest), outdated, "left_anti").drop("_written")
+        outdated.append(F.col(_NUMBER) < F.col("_patched"))
+        if self._size(patches) <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(newest), outdated, "left_anti").drop(_NUMBER)
         keys = KeyFilter(patched, key)
         current = keys.candidates(rows).join(newest, outdated, "left_anti")
-        return keys.others(rows).unionByName(current).drop("_written")
+        return keys.others(rows).unionByName(current).drop(_NUMBER)
+
+    def _scan_numbered(self, parts: Sequence[Version]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.spec.ddl}, {_NUMBER} int")
+        return reader.option("basePath", self.folder).parquet(*(part.path for part in parts))
+
+    def _size(self, parts: Sequence[Version]) -> int:
+        return sum(Location(self.spark, part.path).size() for part in parts)
 
     def _before_first_write(self) -> DataFrame:
         rows = self._initial() if self._initial else self.spark.range(1).select().limit(0)

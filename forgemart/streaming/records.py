@@ -168,7 +168,10 @@ def monitor_loads(streams: Mapping[Feed, DataFrame], warehouse: Warehouse) -> Da
     seen, counters = warehouse.table(SEEN_RECORDS), warehouse.table(LOAD_COUNTERS)
 
     def handle(delivered: DataFrame, delivery: int) -> None:
-        new = checkpoint(unseen(delivered.distinct(), seen.read(), SEEN_RECORDS.key))
+        # The range of a delivery lets the scan skip most of what was seen before it.
+        lowest, highest = delivered.select(F.min("seq"), F.max("seq")).first()
+        nearby = seen.read().where(F.col("seq").between(lowest, highest))
+        new = checkpoint(unseen(delivered.distinct(), nearby, SEEN_RECORDS.key))
         slot = LOAD_COUNTERS.key
         # Every row counts as redelivered, and the first of its kind takes that back.
         gains = delivered.selectExpr(*slot, "1", "0", "1", "0", "0").union(

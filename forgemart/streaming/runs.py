@@ -1,13 +1,9 @@
 """The load job as a stream of finished fetch runs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from forgemart.feeds import FEEDS
 from forgemart.ingest.reading import Reading
-from forgemart.plans.load import LOAD_FAULTS, merge_steps
-from forgemart.plans.merging import with_positions
+from forgemart.plans.load import LOAD_FAULTS, LOAD_RUNS, TRACED_TABLES, merge_steps
 from forgemart.plans.prepare import prepare_raw_tables
 from forgemart.runtime import checkpoint, in_parallel
 from forgemart.schemas import FETCH_RUNS
@@ -16,8 +12,6 @@ from forgemart.sources.landing import Landing
 from forgemart.sources.warehouse import Warehouse
 from forgemart.streaming.deliveries import drain
 
-SUBMISSION = "struct<batch_id:bigint,repo_rank:int,page:int,pos:int>"
-
 
 def load_new_runs(
     landing: Landing, warehouse: Warehouse, files_per_delivery: int | None = None
@@ -28,16 +22,15 @@ def load_new_runs(
     twice, takes the place that its ``batch_id`` gives it and rolls nothing back.
     """
     prepare_raw_tables(warehouse)
-    tables = {
-        feed: warehouse.table(with_positions(feed.table, feed.rule, "submission", SUBMISSION))
-        for feed in FEEDS
-    }
 
     def merge_runs(announced: DataFrame, _: int) -> None:
         runs = checkpoint(announced.distinct())
         reading = Reading.stored(runs, *landing.pages_of(runs))
-        report = partial(warehouse.table(LOAD_FAULTS).patch, reading.faults())
-        in_parallel(warehouse.spark, [*merge_steps(tables, reading.submissions()), report])
+        reports = [
+            lambda: warehouse.table(LOAD_RUNS).patch(reading.summary()),
+            lambda: warehouse.table(LOAD_FAULTS).patch(reading.faults()),
+        ]
+        in_parallel(warehouse.spark, merge_steps(warehouse, TRACED_TABLES, reading) + reports)
 
     announcements = stream_dataset(
         landing.spark, landing.folder, FETCH_RUNS, landing.file_format, files_per_delivery

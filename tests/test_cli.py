@@ -24,7 +24,8 @@ def run(spark, tmp_path, capsys):
 
 def test_load_then_build_then_ask(run, inputs):
     write_inputs(inputs, TWO_DAYS)
-    assert run("load-new", "--landing", inputs) == (0, [])
+    runs = [["2", "loaded", "2", "2", "2"], ["1", "loaded", "3", "6", "5"]]
+    assert run("load-new", "--landing", inputs) == (0, runs)
     assert run("build")[0] == 0
 
     question = "SELECT count(*) FROM fact_commits JOIN dim_dates USING (date_key) WHERE month = 3"

@@ -31,6 +31,7 @@ def test_a_table_that_was_never_written_is_empty_but_has_its_columns(table):
 @pytest.mark.parametrize("broadcast_bytes", [tables.BROADCAST_BYTES, 0], ids=["small", "large"])
 def test_a_patch_replaces_all_rows_of_its_keys(table, scores, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(tables, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(tables, "MAX_PATCHED_SHARE", 1)
     table.replace(scores(("a", 1), ("a", 2), ("b", 1), (None, 1)))
     table.append(scores(("c", 1)))
     table.patch(scores(("a", 3), ("c", 3), ("c", 4), (None, 3)))
@@ -60,12 +61,22 @@ def test_neither_a_failed_nor_an_unpublished_write_shows(table, scores):
 
 def test_increments_are_folded_into_a_new_full_version(table, scores, monkeypatch):
     monkeypatch.setattr(tables, "MAX_INCREMENTS", 2)
+    monkeypatch.setattr(tables, "MAX_PATCHED_SHARE", 1)
     for score in range(5):
         table.patch(scores(("a", score), (str(score), 0)))
     assert [part.kind for part in table.versions()] == ["full", "patch", "patch", "full", "patch"]
     assert_same_rows(table.read(), [("a", 4), *((str(score), 0) for score in range(5))])
 
 
+def test_a_table_is_rewritten_only_after_a_good_part_of_it_has_changed(spark, table, scores):
+    many = spark.range(5000).selectExpr("sha1(string(id)) AS name", "0 AS score")
+    table.replace(many)
+    for rows in (scores(("a", 1)), scores(("a", 2)), many, scores(("a", 3))):
+        table.patch(rows)
+    assert [part.kind for part in table.versions()] == ["full", "patch", "patch", "patch", "full"]
+    assert table.read().selectExpr("count(*)", "sum(score)").first() == (5001, 3)
+
+
 def test_a_warehouse_starts_from_its_origin_and_never_changes_it(spark, warehouse, inputs):
     add_file(inputs, RAW_REPOS, [(1, "alpha")])
     warehouse.table(RAW_REPOS).append(frame(spark, RAW_REPOS, [(2, "beta")]))
