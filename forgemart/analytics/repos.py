@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgemart.functions.dates import days_between, utc_month
 from forgemart.operators.joins import lookup
 from forgemart.operators.ordering import quantile, rank_values, scan_in_order
-from forgemart.runtime import checkpoint
+from forgemart.runtime import checkpoint, union_all
 
 
 def with_language(activity: DataFrame, repositories: DataFrame) -> DataFrame:
@@ -85,18 +85,31 @@ def star_growth(records: DataFrame) -> DataFrame:
 def activity_rollup(repositories: DataFrame, commits: DataFrame, issues: DataFrame) -> DataFrame:
     """Commit and issue facts per language and month, with totals per year, language and overall."""
     measures = ["commits", "issues", "closed_issues"]
-    sums = [F.sum(name).alias(name) for name in measures]
-    events = commits.select("repo_name", utc_month("committed_at"), F.lit(1), F.lit(0), F.lit(0))
-    events = events.toDF("repo_name", "start", *measures).union(
-        issues.select(
-            "repo_name", utc_month("created_at"), F.lit(0), F.lit(1), F.col("is_closed").cast("int")
-        )
+    made = commits.select(
+        "repo_name", utc_month("committed_at").alias("start"), F.lit(1).alias("commits")
+    )
+    opened = issues.select(
+        "repo_name",
+        utc_month("created_at").alias("start"),
+        F.lit(1).alias("issues"),
+        F.col("is_closed").cast("int").alias("closed_issues"),
+    )
+    per_repo = (
+        union_all([made, opened])
+        .fillna(0, measures)
+        .groupBy("repo_name", "start")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+    )
+    grain = (
+        F.when(F.grouping("month") == 0, "month")
+        .when(F.grouping("year") == 0, "year")
+        .when(F.grouping("language") == 0, "language")
+        .otherwise("total")
     )
-    per_repo = events.groupBy("repo_name", "start").agg(*sums)
-    months = with_language(per_repo, repositories).withColumns(
-        {"year": F.year("start"), "month": F.month("start")}
+    return (
+        with_language(per_repo, repositories)
+        .withColumns({"year": F.year("start"), "month": F.month("start")})
+        .rollup("language", "year", "month")
+        .agg(grain.alias("grain"), *sums_over_facts(measures))
+        .select("grain", "language", "year", "month", *measures)
     )
-    grain = F.get(F.lit(["month", "year", "language", "total"]), F.bit_count(F.grouping_id()))
-    levels = ["language", "year", "month"]
-    totals = months.rollup(*levels).agg(grain.alias("grain"), *sums_over_facts(measures))
-    return totals.select("grain", *levels, *measures)

@@ -10,11 +10,11 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgemart.files import Location
 
-# The usual size of a Parquet row group, and the stored bytes that are worth a task of their own.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
+# The stored bytes that are worth a task of their own when every row is costly.
 MIN_BYTES_PER_TASK = 128 * 1024
 
 
@@ -57,25 +57,28 @@ def spool(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out the rows of a small scan to all cores, ahead of costly work on each row.
+    """Deal out the rows of a scan that leaves most cores idle, ahead of costly work on each row.
 
     A scan keeps one task busy per row group, and one row group of compressed text can hold
-    minutes of parsing. Input that is large enough to occupy the cluster is left where it is.
+    minutes of parsing. Input with enough files or row groups is left where it is.
     """
     spark = rows.sparkSession
     cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
-    if len(files) >= cores:
+    if 2 * len(files) > cores:
         return rows
     size = sum(Location(spark, unquote(file)).size() for file in files)
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    is_short_of_tasks = len(files) < tasks and size < cores * ROW_GROUP_BYTES
-    return rows.repartition(tasks) if is_short_of_tasks else rows
+    if tasks < 2:
+        return rows
+    busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
+    return rows if 2 * busy_tasks > tasks else rows.repartition(tasks)
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A second session on the same cluster, so that ``settings`` affect nobody else's queries."""
+    """A copy of the session with some other ``settings``, which affect nobody else's queries."""
     session = spark.newSession()
-    for key, value in settings.items():
+    changed_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**changed_since_start, **settings}.items():
         session.conf.set(key, value)
     return session
 

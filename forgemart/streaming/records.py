@@ -116,7 +116,9 @@ def keep_commit_velocity(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     def handle(delivered: DataFrame, delivery: int) -> None:
         won = changes(days.read(), delivered.select("sha", date_day, "seq"), COMMITS.rule, "seq")
         changed = checkpoint(_not_in_raw_commits(won, delivered, warehouse))
-        gains = signed_rows(changed).selectExpr("date_day", "sign num_commits", "sign new_commits")
+        gains = signed_rows(changed).selectExpr(
+            "date_day", "sign AS num_commits", "sign AS new_commits"
+        )
         add_to_counters(counters, gains, delivery)
         store_changes(days, changed)
 
@@ -172,12 +174,16 @@ def monitor_loads(streams: Mapping[Feed, DataFrame], warehouse: Warehouse) -> Da
         lowest, highest = delivered.select(F.min("seq"), F.max("seq")).first()
         nearby = seen.read().where(F.col("seq").between(lowest, highest))
         new = checkpoint(unseen(delivered.distinct(), nearby, SEEN_RECORDS.key))
-        slot = LOAD_COUNTERS.key
         # Every row counts as redelivered, and the first of its kind takes that back.
-        gains = delivered.selectExpr(*slot, "1", "0", "1", "0", "0").union(
-            new.selectExpr(*slot, "0", "1", "-1", "int(has_null_key)", "int(has_bad_state)")
+        arrivals = delivered.selectExpr(*LOAD_COUNTERS.key, "1 AS delivered", "1 AS redelivered")
+        firsts = new.selectExpr(
+            *LOAD_COUNTERS.key,
+            "1 AS records",
+            "-1 AS redelivered",
+            "int(has_null_key) AS null_keys",
+            "int(has_bad_state) AS bad_states",
         )
-        add_to_counters(counters, gains.toDF(*LOAD_COUNTERS.columns), delivery)
+        add_to_counters(counters, union_all([arrivals, firsts]).fillna(0), delivery)
         seen.append(new)
 
     flagged = union_all(_flagged(feed, records) for feed, records in streams.items())

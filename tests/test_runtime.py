@@ -1,7 +1,10 @@
 """Intermediate data goes where the cluster says, and concurrent steps fail cleanly."""
 
+import random
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from forgemart import runtime
@@ -41,11 +44,18 @@ def test_a_failing_step_lets_the_others_finish(spark):
     assert finished == [3]
 
 
-def test_only_a_scan_that_is_short_of_tasks_is_spread(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("row_groups, is_spread", [(1, True), (64, False)])
+def test_only_a_scan_that_is_short_of_tasks_is_spread(spark, tmp_path, row_groups, is_spread):
     path = str(tmp_path / "one file")
-    spark.range(30_000, numPartitions=1).selectExpr("sha1(string(id)) AS sha").write.parquet(path)
-    rows = spark.read.parquet(path)
-    assert runtime.spread(rows).rdd.getNumPartitions() > 1
-
-    monkeypatch.setattr(runtime, "ROW_GROUP_BYTES", 1024)
-    assert runtime.spread(rows) is rows
+    texts = pa.table({"text": [random.Random(seed).randbytes(200).hex() for seed in range(6400)]})
+    pq.write_table(texts, path, row_group_size=len(texts) // row_groups)
+    small_splits = runtime.session_with(spark, {"spark.sql.files.openCostInBytes": "1"})
+    rows = small_splits.read.parquet(path)
+    assert (runtime.spread(rows) is not rows) == is_spread
+
+
+def test_a_copied_session_inherits_settings_and_keeps_its_own(spark):
+    first = runtime.session_with(spark, {"team.colour": "red", "team.size": "3"})
+    second = runtime.session_with(first, {"team.size": "4"})
+    assert (second.conf.get("team.colour"), second.conf.get("team.size")) == ("red", "4")
+    assert first.conf.get("team.size") == "3"
