@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgemart.feeds import COMMITS, REPOS, Feed, stamped
+from forgemart.feeds import COMMITS, ISSUES, REPOS, Feed, stamped
 from forgemart.ingest import paging
 from forgemart.ingest.paging import COMMIT, ISSUE
 from forgemart.operators.joins import lookup
@@ -86,6 +86,10 @@ class Reading:
             )
         )
 
+    def entries(self, feed: Feed) -> DataFrame:
+        """All that was parsed for a feed, whether or not it is submitted."""
+        return {REPOS: self.search, COMMITS: self.commits, ISSUES: self.issues}[feed]
+
     def submissions(self, feed: Feed, stepwise: bool = False) -> DataFrame:
         """The records for a feed's raw table, stamped with their run's load time.
 
@@ -94,8 +98,8 @@ class Reading:
         if feed == REPOS:
             entries = self._saved(self.search.withColumn("unit", F.lit(0)), stepwise)
         else:
-            listed, kind = (self.commits, COMMIT) if feed == COMMITS else (self.issues, ISSUE)
-            entries = _on_pages(listed, self._saved(self.visits, stepwise), kind)
+            kind = COMMIT if feed == COMMITS else ISSUE
+            entries = _on_pages(self.entries(feed), self._saved(self.visits, stepwise), kind)
         submission = F.struct("batch_id", "repo_rank", "page", "pos").alias("submission")
         return stamped(pages.records_of(entries)).select(*feed.table.columns, submission)
 

@@ -10,6 +10,7 @@ from forgemart.operators.joins import lookup
 from forgemart.runtime import checkpoint
 
 MEASURES = ("commits", "authors", "issues", "closure_rate")
+MIN_TASKS = 4
 REPOS_PER_TASK = 500_000
 SEED = 1
 
@@ -36,7 +37,7 @@ def segment_repos(
     # The starting centres are sampled by position, so a layout that depends on nothing but the
     # rows makes the outcome repeatable on any cluster.
     points = (
-        measures.repartition(1 + size // REPOS_PER_TASK, "repo_id")
+        measures.repartition(MIN_TASKS + size // REPOS_PER_TASK, "repo_id")
         .sortWithinPartitions("repo_id")
         .withColumn("features", array_to_vector(F.array(*standardized)))
     )

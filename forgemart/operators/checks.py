@@ -1,5 +1,6 @@
 """Four kinds of column test: as lists of what violates them, and counted together in one pass."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -81,32 +82,28 @@ def count_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Da
     with no rows. So there is a single shuffle and no join, and a hot value is summed before it.
     """
     columns = list(dict.fromkeys((check.table, check.column) for check in checks))
-    roles: dict[tuple[str, bool], dict[int, str]] = {}
-    for check in checks:
-        slot = columns.index((check.table, check.column))
-        roles.setdefault((check.table, False), {})[slot] = check.column
+    slots = {check: columns.index((check.table, check.column)) for check in checks}
+    roles: dict[tuple[str, bool], dict[int, str]] = defaultdict(dict)
+    for check, slot in slots.items():
+        roles[check.table, False][slot] = check.column
         if check.parent:
-            roles.setdefault((check.parent, True), {})[slot] = check.column
+            roles[check.parent, True][slot] = check.column
 
     values = union_all(
-        stack_columns(tables[name], slots).withColumn("in_parent", F.lit(is_parent))
-        for (name, is_parent), slots in roles.items()
+        stack_columns(tables[name], stacked).withColumn("in_parent", F.lit(is_parent))
+        for (name, is_parent), stacked in roles.items()
     )
-    counts = values.groupBy("slot", "number", "text").agg(
-        F.count_if(~F.col("in_parent")).alias("rows"), F.max("in_parent").alias("in_parent")
+    sums, lines = [], []
+    for at, (check, slot) in enumerate(slots.items()):
+        sums.append(F.sum(F.when(F.expr(f"slot = {slot}"), _found(check))).alias(f"sum_{at}"))
+        lines.append(f"'{check.table}', '{check.column}', '{check.kind}', coalesce(sum_{at}, 0)")
+    return (
+        values.groupBy("slot", "number", "text")
+        .agg(F.expr("count_if(NOT in_parent) AS rows"), F.expr("any(in_parent) AS in_parent"))
+        .agg(*sums)
+        .selectExpr(f"stack({len(lines)}, {', '.join(lines)}) AS (table, column, kind, found)")
     )
 
-    def result(check):
-        in_slot = F.col("slot") == columns.index((check.table, check.column))
-        return F.struct(
-            F.lit(check.table).alias("table"),
-            F.lit(check.column).alias("column"),
-            F.lit(check.kind).alias("kind"),
-            F.coalesce(F.sum(F.when(in_slot, _found(check))), F.lit(0)).alias("found"),
-        )
-
-    return counts.agg(F.array(*map(result, checks)).alias("results")).select(F.inline("results"))
-
 
 def _found(check: Check) -> Column:
     """What one distinct value of the checked column adds to the check's number."""

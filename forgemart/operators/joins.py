@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key filter never has more rows than this, whatever it is built from.
-FILTER_WORDS = 1 << 22
+# A key filter takes one 64-bit word for this many keys, and is built for no more keys than this.
+KEYS_PER_WORD = 8
+MAX_FILTER_KEYS = 32_000_000
 
 
 def lookup(
@@ -39,27 +40,31 @@ def lookup(
 class KeyFilter:
     """Tells, without shuffling a large table, which of its rows may have one of some keys.
 
-    The keys are hashed into a blocked Bloom filter whose size is fixed by ``FILTER_WORDS``, so
-    it is safe to broadcast however many they are. A row with one of the keys is always a
-    candidate. Of the other rows about 3% are at 30 million keys, and more beyond that, so an
-    exact join must follow. Key columns must have the same names and types on both sides.
+    The keys are counted and, if they are few enough, hashed into a small Bloom filter that is
+    broadcast. A row with one of the keys is always a candidate, and so are up to 4% of the others.
+    With too many keys all rows are. Either way an exact join must follow.
+
+    ``keys`` are read twice. Their columns must have the same names and types in the large table.
     """
 
     def __init__(self, keys: DataFrame, columns: Sequence[str]):
-        digest = f"xxhash64({', '.join(f'`{column}`' for column in columns)})"
-        word = F.expr(f"({digest} >>> 18) % {FILTER_WORDS}")
-        bits = F.expr(" | ".join(f"(1L << int(({digest} >> {at}) & 63))" for at in (0, 6, 12)))
-        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        self._words = F.broadcast(words)
-        self._hit = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        self._words = None
+        if (size := keys.count()) <= MAX_FILTER_KEYS:
+            digest = f"xxhash64({', '.join(f'`{column}`' for column in columns)})"
+            # A power of two, so that batches of like size share their generated code.
+            word = f"({digest} >>> 18) % {1 << (size // KEYS_PER_WORD).bit_length()}"
+            bits = " | ".join(f"(1L << int(({digest} >> {at}) & 63))" for at in (0, 6, 12))
+            words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+            self._words = F.broadcast(words)
+            self._hit = F.expr(f"{word} = _word AND (~_bits & ({bits})) = 0")
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """The rows that may have one of the keys."""
-        return rows.join(self._words, self._hit, "left_semi")
+        return rows if self._words is None else rows.join(self._words, self._hit, "semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows that certainly have none of the keys."""
-        return rows.join(self._words, self._hit, "left_anti")
+        return rows.limit(0) if self._words is None else rows.join(self._words, self._hit, "anti")
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -41,20 +41,36 @@ def fold(records: DataFrame, rule: MergeRule, position: str) -> DataFrame:
     )
 
 
-def merge(stored: DataFrame, records: DataFrame, rule: MergeRule, position: str) -> DataFrame:
-    """The whole table after the merge. Rows that no record can touch are not shuffled."""
+def merge(
+    stored: DataFrame,
+    records: DataFrame,
+    rule: MergeRule,
+    position: str,
+    keys: KeyFilter | None = None,
+) -> DataFrame:
+    """The whole table after the merge. Rows that no record can touch are not shuffled.
+
+    Where ``records`` are costly to compute, ``keys`` may be made from anything that has all of
+    their keys.
+    """
     batch = fold(records, rule, position)
-    keys = KeyFilter(records, [rule.key])
+    keys = keys or KeyFilter(records, [rule.key])
     if _only_inserts(stored, rule, position):
         return stored.unionByName(_inserted(stored, batch, keys, rule))
     touched = _apply(keys.candidates(stored), batch, rule, position, "full")
     return keys.others(stored).unionByName(touched.drop("before"))
 
 
-def changes(stored: DataFrame, records: DataFrame, rule: MergeRule, position: str) -> DataFrame:
+def changes(
+    stored: DataFrame,
+    records: DataFrame,
+    rule: MergeRule,
+    position: str,
+    keys: KeyFilter | None = None,
+) -> DataFrame:
     """The rows that the merge inserts or alters, each with the row it replaces as ``before``."""
     batch = fold(records, rule, position)
-    keys = KeyFilter(records, [rule.key])
+    keys = keys or KeyFilter(records, [rule.key])
     if _only_inserts(stored, rule, position):
         nothing = F.lit(None).cast(stored.schema)
         return _inserted(stored, batch, keys, rule).withColumn("before", nothing)

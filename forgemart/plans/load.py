@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forgemart.feeds import FEEDS, Feed
 from forgemart.ingest.reading import SUBMISSION_TYPE, Reading
+from forgemart.operators.joins import KeyFilter
 from forgemart.plans.merging import merge_into, with_positions
 from forgemart.plans.prepare import prepare_raw_tables
 from forgemart.runtime import in_parallel, union_all
@@ -114,7 +115,8 @@ def merge_steps(
 
     def merge(feed):
         records = reading.submissions(feed, stepwise)
-        merge_into(warehouse.table(tables[feed]), records, feed.rule, "submission")
+        keys = KeyFilter(reading.entries(feed), [feed.rule.key])
+        merge_into(warehouse.table(tables[feed]), records, feed.rule, "submission", keys)
 
     return [partial(merge, feed) for feed in tables]
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.feeds import Feed, stamped
+from forgemart.operators.joins import KeyFilter
 from forgemart.operators.merge import MergeRule, changes, merge
 from forgemart.runtime import checkpoint, in_parallel
 from forgemart.schemas import TableSpec
@@ -13,13 +14,15 @@ from forgemart.sources.tables import Table
 from forgemart.sources.warehouse import Warehouse
 
 
-def merge_into(table: Table, records: DataFrame, rule: MergeRule, position: str) -> None:
+def merge_into(
+    table: Table, records: DataFrame, rule: MergeRule, position: str, keys: KeyFilter | None = None
+) -> None:
     """Apply records to a table. Once it has rows of its own, only those that change are written."""
     stored = table.read()
     if not table.versions() or stored.isEmpty():
-        table.replace(merge(stored, records, rule, position))
+        table.replace(merge(stored, records, rule, position, keys))
     else:
-        store_changes(table, checkpoint(changes(stored, records, rule, position)))
+        store_changes(table, checkpoint(changes(stored, records, rule, position, keys)))
 
 
 def store_changes(table: Table, changed: DataFrame) -> None:

@@ -94,8 +94,7 @@ def keep_commit_facts(records: DataFrame, warehouse: Warehouse) -> DataFrame:
         measured = delivered.withColumn("message_length", F.length("message"))
         known = facts.read().select(*columns, "first_seq")
         # A shared repository name repeats a commit's facts, and with them its change.
-        won = changes(known, measured.select(*columns, "seq"), COMMITS.rule, "seq").distinct()
-        new = _not_in_raw_commits(won, delivered, warehouse)
+        new = _added_commits(known, measured.select(*columns, "seq"), warehouse).distinct()
         repos = staging.stg_repos(warehouse.read(RAW_REPOS))
         store_changes(facts, checkpoint(marts.with_dimension_keys(new, repos, "committed_at")))
 
@@ -114,8 +113,8 @@ def keep_commit_velocity(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     days, counters = warehouse.table(NEW_COMMIT_DAYS), warehouse.table(VELOCITY, first_counts)
 
     def handle(delivered: DataFrame, delivery: int) -> None:
-        won = changes(days.read(), delivered.select("sha", date_day, "seq"), COMMITS.rule, "seq")
-        changed = checkpoint(_not_in_raw_commits(won, delivered, warehouse))
+        dated = delivered.select("sha", date_day, "seq")
+        changed = checkpoint(_added_commits(days.read(), dated, warehouse))
         gains = signed_rows(changed).selectExpr(
             "date_day", "sign AS num_commits", "sign AS new_commits"
         )
@@ -202,6 +201,8 @@ def _flagged(feed: Feed, records: DataFrame) -> DataFrame:
     )
 
 
-def _not_in_raw_commits(rows: DataFrame, delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
-    stored = KeyFilter(delivered, ["sha"]).candidates(warehouse.read(RAW_COMMITS).select("sha"))
-    return rows.join(stored, "sha", "left_anti")
+def _added_commits(known: DataFrame, records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """What records change among the ``known`` additions, leaving out the raw table's commits."""
+    keys = KeyFilter(records, ["sha"])
+    stored = keys.candidates(warehouse.read(RAW_COMMITS).select("sha"))
+    return changes(known, records, COMMITS.rule, "seq", keys).join(stored, "sha", "left_anti")

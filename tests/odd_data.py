@@ -62,7 +62,7 @@ def odd_tables(seed: int, unique_names: bool = False) -> dict:
         distinct = list(dict.fromkeys(NAMES))
         if not unique_names:
             return pick(NAMES[3:-2] + [None])
-        return distinct[repo_id] if 0 <= repo_id < len(distinct) else f"r{repo_id}"
+        return distinct[repo_id] if repo_id in range(len(distinct)) else f"r{repo_id}"
 
     def repo(key):
         numbers = pick(COUNTS), pick(COUNTS)

@@ -6,6 +6,7 @@ import pytest
 
 from forgemart.analytics import cards
 from forgemart.plans.daily import load_and_build
+from forgemart.plans.queries import full_elt_run
 from forgemart.quality.freshness import Freshness, table_freshness
 from forgemart.schemas import (
     DIM_DATES,
@@ -17,7 +18,8 @@ from forgemart.schemas import (
 )
 from forgemart.sources.landing import Landing
 from forgemart.sources.warehouse import Warehouse
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_statement, assert_same_rows, rows_of
+from tests.odd_data import odd_tables
 from tests.samples import at, write_inputs
 from tests.two_days import MONDAY, TWO_DAYS, WEDNESDAY
 
@@ -133,3 +135,9 @@ def test_a_limit_is_exceeded_one_microsecond_after_it(built):
         ages.select("table_name", "status"),
         [("raw_repos", "warn"), ("raw_commits", "warn"), ("raw_issues", "error")],
     )
+
+
+def test_awkward_tables_without_shared_names_reach_the_freshness_stage(large, inputs):
+    report = full_elt_run(large, write_inputs(inputs, odd_tables(8, unique_names=True))).toArrow()
+    assert "skipped" not in report["status"].to_pylist()
+    assert_matches_statement(report, "full_elt_run", inputs)

@@ -56,17 +56,23 @@ def test_a_hot_key_is_split_next_to_an_aggregation_where_a_plain_join_keeps_it_w
     assert "skew=true" not in final_plan_of(skewed.join(counts, "repo_name", "left"))
 
 
-def test_key_filter_lets_few_other_rows_through(spark):
-    candidates = KeyFilter(spark.range(1000), ["id"]).candidates(spark.range(100_000))
-    assert 1000 <= candidates.count() < 1010
+def test_key_filter_lets_few_other_rows_through_even_when_it_is_full(spark):
+    keys = spark.range(128 * joins.KEYS_PER_WORD - 1)
+    strangers = spark.range(10_000, 110_000)
+    assert KeyFilter(keys, ["id"]).candidates(strangers).count() < 0.04 * strangers.count()
 
 
-def test_an_overfull_key_filter_stays_exact(spark, monkeypatch):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 8)
-    keys, rows = spark.range(0, 600, 3), spark.range(300)
+@pytest.mark.parametrize("limit", [200, 199], ids=["few keys", "too many keys"])
+def test_key_filter_loses_no_row_and_is_broadcast_only_within_its_limit(large, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_FILTER_KEYS", limit)
+    monkeypatch.setattr(joins, "KEYS_PER_WORD", 32)
+    keys, rows = large.range(0, 600, 3), large.range(300)
     key_filter = KeyFilter(keys, ["id"])
     candidates = [row.id for row in key_filter.candidates(rows).collect()]
     others = [row.id for row in key_filter.others(rows).collect()]
     assert set(candidates) > set(range(0, 300, 3))
     assert sorted(candidates + others) == list(range(300))
-    assert_same_rows(unseen(keys, rows, ["id"]), [(key,) for key in range(300, 600, 3)])
+
+    new = unseen(keys, rows, ["id"])
+    assert_same_rows(new, [(key,) for key in range(300, 600, 3)])
+    assert ("Broadcast" in final_plan_of(new)) == (limit == 200)

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
+from forgemart.operators import joins
 from forgemart.operators.merge import MergeRule, changes, merge
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import frame
@@ -71,3 +72,12 @@ def test_changes_are_the_new_and_altered_rows_with_what_they_replace(large):
         changes(stored, frame(large, RECORDS, records), UPSERT, "seq"),
         [(2, "altered", None, {"id": 2, "name": "altered", "stars": 1}), (4, "new", 4, None)],
     )
+
+
+@pytest.mark.parametrize("rule", [UPSERT, INSERT_ONLY], ids=["upsert", "insert only"])
+def test_a_batch_with_too_many_keys_for_a_filter_merges_alike(large, monkeypatch, rule):
+    monkeypatch.setattr(joins, "MAX_FILTER_KEYS", 0)
+    table, records = {1: ("a", 1), 2: ("b", 1)}, {5: (2, ("x", None)), 6: (3, ("c", 2))}
+    stored = frame(large, STORED, stored_rows(table))
+    merged = merge(stored, frame(large, RECORDS, record_rows(records)), rule, "seq")
+    assert_same_rows(merged, one_at_a_time(table, records, rule))
