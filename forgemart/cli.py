@@ -51,9 +51,10 @@ OPTIONS = {
     "--warn-after": {"type": hours, "default": Freshness.warn_after, "metavar": "HOURS"},
     "--error-after": {"type": hours, "default": Freshness.error_after, "metavar": "HOURS"},
     "--load-only": {"action": "store_true", "help": "stop after the load"},
-    "--language": {"default": "python"},
-    "--num-repos": {"type": int, "default": 50},
-    "--max-commit-pages": {"type": int, "default": 1},
+    "--new-only": {"action": "store_true", "help": "load as the load-new command does"},
+    "--language": {"default": "python", "help": "load the runs that searched for this one"},
+    "--num-repos": {"type": int, "default": 50, "help": "repositories to track per run"},
+    "--max-commit-pages": {"type": int, "default": 1, "help": "per repository"},
     "--quarantine": {"action": "store_true", "help": "set aside rows that would fail a test"},
     "--files-per-delivery": {"type": int, "help": "split a backlog into smaller deliveries"},
     "stream": {"choices": [*RECORD_STREAMS, "monitor"]},
@@ -85,6 +86,9 @@ class Arguments(argparse.Namespace):
     def freshness(self) -> Freshness:
         return Freshness(self.clock(), self.warn_after, self.error_after)
 
+    def build_job(self) -> Callable[[Warehouse], JobResult]:
+        return build.build_with_quarantine if self.quarantine else build.build
+
     def read(self, spec: TableSpec) -> DataFrame:
         return read_dataset(self.spark, self.input, spec, self.format)
 
@@ -100,11 +104,17 @@ def command(name: str, *options: str) -> Callable:
     return register
 
 
-@command("run", *LANDING, *WAREHOUSE, *FRESHNESS, "--load-only")
+@command("run", *LANDING, *WAREHOUSE, *FRESHNESS, "--load-only", "--new-only", "--quarantine")
 def _run(args: Arguments) -> JobResult:
     """Load landed pages, build and test the star schema, and judge freshness."""
-    places = args.open_landing(), args.open_warehouse()
-    return daily.load_and_build(*places, args.freshness(), transform=not args.load_only)
+    return daily.load_and_build(
+        args.open_landing(),
+        args.open_warehouse(),
+        args.freshness(),
+        transform=not args.load_only,
+        load_job=load_new_runs if args.new_only else load.load,
+        build_job=args.build_job(),
+    )
 
 
 @command("prepare", *WAREHOUSE, "--now")
@@ -130,8 +140,8 @@ def _load_stepwise(args: Arguments) -> DataFrame:
 @command("load-new", *LANDING, *WAREHOUSE, "--files-per-delivery")
 def _load_new(args: Arguments) -> DataFrame:
     """Merge the runs announced since the last start, and tell how all runs have fared."""
-    load_new_runs(args.open_landing(), args.open_warehouse(), args.files_per_delivery)
-    return args.open_warehouse().read(load.LOAD_RUNS).orderBy("batch_id", ascending=False)
+    runs = load_new_runs(args.open_landing(), args.open_warehouse(), args.files_per_delivery)
+    return runs.orderBy("batch_id", ascending=False)
 
 
 @command("merge", *INPUT, *WAREHOUSE)
@@ -144,8 +154,7 @@ def _merge(args: Arguments) -> JobResult:
 @command("build", *WAREHOUSE, "--quarantine")
 def _build(args: Arguments) -> JobResult:
     """Build the models and publish those that pass their tests."""
-    job = build.build_with_quarantine if args.quarantine else build.build
-    return job(args.open_warehouse())
+    return args.build_job()(args.open_warehouse())
 
 
 @command("rebuild", *WAREHOUSE)
@@ -206,7 +215,7 @@ def _sql(args: Arguments) -> DataFrame:
 
 @command("query", "name", "--input")
 def _query(args: Arguments) -> DataFrame:
-    """Run a ready-made query on a folder of Parquet tables."""
+    """Run a ready-made query on a folder of Parquet tables, or on a warehouse."""
     return named_queries()[args.name](args.spark, args.input)
 
 

@@ -1,6 +1,6 @@
 """The whole day's work, from landed pages or from flat records to a tested star schema."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,14 +18,20 @@ from forgemart.sources.warehouse import Warehouse
 
 
 def load_and_build(
-    landing: Landing, warehouse: Warehouse, freshness: Freshness, transform: bool = True
+    landing: Landing,
+    warehouse: Warehouse,
+    freshness: Freshness,
+    transform: bool = True,
+    load_job: Callable[[Landing, Warehouse], DataFrame] = load,
+    build_job: Callable[[Warehouse], JobResult] = build,
 ) -> JobResult:
     """Load, build and judge freshness, with one report row per stage and table.
 
     A failed build leaves the load in place and skips the freshness stage. Stale data is reported
-    but never fails the job. Without ``transform``, the job ends after the load.
+    but never fails the job. Without ``transform``, the job ends after the load. Other jobs to
+    choose are ``load_new_runs``, which reads no run twice, and ``build_with_quarantine``.
     """
-    totals = load(landing, warehouse).agg(
+    totals = load_job(landing, warehouse).agg(
         *(F.coalesce(F.sum(feed.name), F.lit(0)).alias(feed.table.name) for feed in FEEDS)
     )
     submitted = totals.unpivot([], None, "subject", "amount").withColumn("status", F.lit("done"))
@@ -33,7 +39,7 @@ def load_and_build(
     if not transform:
         return JobResult(loaded, failed=False)
 
-    built = build(warehouse)
+    built = build_job(warehouse)
     if built.failed:
         skipped = [{"table_name": feed.table.name, "status": "skipped"} for feed in FEEDS]
         ages = summary_frame(warehouse.spark, skipped, "table_name string, status string")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgemart.files import Location
 from forgemart.schemas import RAW_TABLES, TableSpec
+from forgemart.sources.tables import Table
 
 # Reader options per format. A damaged JSON line stops the job rather than turning into nulls,
 # and a page body may be as long as a string can be.
@@ -20,9 +21,13 @@ def dataset_path(folder: str, name: str, file_format: str = "parquet") -> str:
 def read_dataset(
     spark: SparkSession, folder: str, spec: TableSpec, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read a table by name with its declared schema."""
+    """Read a table by name with its declared schema. The folder may also be a warehouse."""
+    path = dataset_path(folder, spec.name, file_format)
+    stored = Table(spark, f"{folder}/{spec.name}", spec)
+    if not Location(spark, path).exists() and stored.exists():
+        return stored.read()
     reader = spark.read.format(file_format).options(**FORMATS[file_format]).schema(spec.ddl)
-    return reader.load(dataset_path(folder, spec.name, file_format))
+    return reader.load(path)
 
 
 def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

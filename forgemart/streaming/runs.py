@@ -15,8 +15,8 @@ from forgemart.streaming.deliveries import drain
 
 def load_new_runs(
     landing: Landing, warehouse: Warehouse, files_per_delivery: int | None = None
-) -> None:
-    """Merge the runs that were announced since the last start, then end.
+) -> DataFrame:
+    """Merge the runs announced since the last start, and return how all runs have fared so far.
 
     Each stored row remembers the submissions it comes from. So a run that is announced late, or
     twice, takes the place that its ``batch_id`` gives it and rolls nothing back.
@@ -36,3 +36,4 @@ def load_new_runs(
         landing.spark, landing.folder, FETCH_RUNS, landing.file_format, files_per_delivery
     )
     drain(announcements, warehouse, "fetch_runs", merge_runs)
+    return warehouse.read(LOAD_RUNS)

@@ -4,9 +4,19 @@ import pytest
 
 from forgemart.catalog import named_queries
 from forgemart.cli import main
-from forgemart.schemas import ISSUE_RECORDS, LEGACY_COMMITS, RAW_COMMITS, RAW_REPOS, REPO_RECORDS
+from forgemart.quality.queries import raw_row_counts
+from forgemart.schemas import (
+    FETCH_RUNS,
+    ISSUE_RECORDS,
+    LEGACY_COMMITS,
+    PAGE_TABLES,
+    RAW_COMMITS,
+    RAW_REPOS,
+    REPO_RECORDS,
+)
+from forgemart.sources.datasets import dataset_path
 from tests.comparing import assert_same_rows
-from tests.samples import write_inputs
+from tests.samples import add_file, frame, write_inputs
 from tests.two_days import MONDAY, TWO_DAYS
 
 
@@ -22,7 +32,7 @@ def run(spark, tmp_path, capsys):
     return run_command
 
 
-def test_load_then_build_then_ask(run, inputs):
+def test_load_then_build_then_ask(spark, run, inputs, tmp_path):
     write_inputs(inputs, TWO_DAYS)
     runs = [["2", "loaded", "2", "2", "2"], ["1", "loaded", "3", "6", "5"]]
     assert run("load-new", "--landing", inputs) == (0, runs)
@@ -32,6 +42,20 @@ def test_load_then_build_then_ask(run, inputs):
     assert run("sql", question) == (0, [["4"]])
     code, ages = run("freshness", "--now", "2024-03-06T08:00", "--warn-after", "1")
     assert code == 0 and {row[-1] for row in ages} == {"warn"}
+    assert_same_rows(raw_row_counts(spark, str(tmp_path / "warehouse")), [(3, 5, 3)])
+
+
+def test_the_daily_job_on_partitioned_pages_with_a_shared_name(spark, run, inputs):
+    add_file(inputs, RAW_REPOS, [(7, "alpha", "somebody else")])
+    add_file(inputs, FETCH_RUNS, TWO_DAYS[FETCH_RUNS])
+    for spec in PAGE_TABLES:
+        writer = frame(spark, spec, TWO_DAYS[spec]).write.partitionBy("batch_id")
+        writer.parquet(dataset_path(inputs, spec.name))
+
+    code, report = run("run", "--landing", inputs, "--origin", inputs, "--new-only", "--quarantine")
+    assert code == 0
+    assert ["load", "raw_commits", "done", "8"] in report
+    assert ["build", "fact_commits", "pass", "3"] in report
 
 
 def test_a_failed_data_test_fails_the_command_but_still_reports(run, inputs):
