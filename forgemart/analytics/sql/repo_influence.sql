@@ -6,12 +6,14 @@ WITH RECURSIVE links AS (
 ), scores (step, repo_name, authors, score) AS (
     SELECT DISTINCT 0, repo_name, authors, 1 / n FROM links
     UNION ALL
-    SELECT step + 1, back.repo_name, back.authors,
-           0.15 / back.n + 0.85 * sum(score / forth.authors / back.repos)
-    FROM scores
-    JOIN links AS forth ON forth.repo_name = scores.repo_name
-    JOIN links AS back ON back.author_name = forth.author_name
-    WHERE step < 20
-    GROUP BY step, back.repo_name, back.authors, back.n
+    SELECT step + 1, repo_name, authors, 0.15 / n + 0.85 * sum(received / repos)
+    FROM (
+        SELECT step, author_name, sum(score / links.authors) AS received
+        FROM scores JOIN links USING (repo_name)
+        WHERE step < 20
+        GROUP BY step, author_name
+    )
+    JOIN links USING (author_name)
+    GROUP BY step, repo_name, authors, n
 )
 SELECT repo_name, authors, score FROM scores WHERE step = 20
