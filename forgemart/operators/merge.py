@@ -9,9 +9,10 @@ A stored table may remember positions in the columns ``first_<position>`` and
 outcome. Without these columns, or where they are null, the stored row precedes every record.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.operators.joins import KeyFilter
@@ -55,10 +56,11 @@ def merge(
     """
     batch = fold(records, rule, position)
     keys = keys or KeyFilter(records, [rule.key])
-    if _only_inserts(stored, rule, position):
-        return stored.unionByName(_inserted(stored, batch, keys, rule))
-    touched = _apply(keys.candidates(stored), batch, rule, position, "full")
-    return keys.others(stored).unionByName(touched.drop("before"))
+    if not rule.updated and f"first_{position}" not in stored.columns:
+        inserted = batch.join(keys.candidates(stored), rule.key, "left_anti")
+        return stored.unionByName(inserted.select(*stored.columns))
+    pairs = _paired(batch, keys.candidates(stored), rule, "full")
+    return keys.others(stored).unionByName(pairs.select(*_outcome(stored.columns, rule, position)))
 
 
 def changes(
@@ -67,45 +69,52 @@ def changes(
     rule: MergeRule,
     position: str,
     keys: KeyFilter | None = None,
+    before: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows that the merge inserts or alters, each with the row it replaces as ``before``."""
-    batch = fold(records, rule, position)
+    """The rows that the merge inserts or alters.
+
+    In a struct ``before``, each has the key and these further columns of the row it replaces.
+    """
     keys = keys or KeyFilter(records, [rule.key])
-    if _only_inserts(stored, rule, position):
-        nothing = F.lit(None).cast(stored.schema)
-        return _inserted(stored, batch, keys, rule).withColumn("before", nothing)
-    touched = _apply(keys.candidates(stored), batch, rule, position, "left")
-    return touched.where(~F.struct(*stored.columns).eqNullSafe(F.col("before")))
+    batch, columns = fold(records, rule, position), stored.columns
+    replaced = F.struct(*(F.col("_old")[name].alias(name) for name in (rule.key, *before)))
+    replaced = F.when(F.isnotnull("_old"), replaced).alias("before")
+    if rule.updated:
+        outcome = _outcome(columns, rule, position)
+        pairs = _paired(batch, keys.candidates(stored), rule, "left")
+        return pairs.where(~F.struct(*outcome).eqNullSafe(F.col("_old"))).select(*outcome, replaced)
 
+    # A row is taken whole or not at all, so the bulk of the stored table need not be read.
+    needed = [name for name in columns if name in (rule.key, f"first_{position}", *before)]
+    pairs = _paired(batch, keys.candidates(stored.select(*needed)), rule, "left")
+    winners = pairs.where(_comes_first(columns, position))
+    return winners.select(*(f"_new.{name}" for name in columns), replaced)
 
-def _only_inserts(stored: DataFrame, rule: MergeRule, position: str) -> bool:
-    return not rule.updated and f"first_{position}" not in stored.columns
 
+def _paired(batch: DataFrame, stored: DataFrame, rule: MergeRule, how: str) -> DataFrame:
+    """Each key with its folded records as ``_new`` and its stored row as ``_old``."""
+    new = batch.select(rule.key, F.struct("*").alias("_new"))
+    return new.join(stored.select(rule.key, F.struct("*").alias("_old")), rule.key, how)
 
-def _inserted(stored: DataFrame, batch: DataFrame, keys: KeyFilter, rule: MergeRule) -> DataFrame:
-    known = keys.candidates(stored.select(rule.key))
-    return batch.join(known, rule.key, "left_anti").select(*stored.columns)
 
+def _comes_first(columns: Sequence[str], position: str) -> Column:
+    first = f"first_{position}"
+    is_earlier = f"_new.{first} < _old.{first}" if first in columns else "false"
+    return F.expr(f"_old IS NULL OR {is_earlier}")
 
-def _apply(
-    stored: DataFrame, batch: DataFrame, rule: MergeRule, position: str, how: str
-) -> DataFrame:
-    """Pair folded records with stored rows, and take each column from the side that wins it."""
-    first, last = f"first_{position}", f"last_{position}"
-    old, new = F.col("before"), F.col("_new")
-    comes_first, comes_last = old.isNull(), new.isNotNull()
-    if first in stored.columns:
-        comes_first |= new[first] < old[first]
-    if last in stored.columns:
-        comes_last &= old[last].isNull() | (new[last] > old[last])
+
+def _comes_last(columns: Sequence[str], position: str) -> Column:
+    last = f"last_{position}"
+    is_later = f"_old.{last} IS NULL OR _new.{last} > _old.{last}" if last in columns else "true"
+    return F.expr(f"_new IS NOT NULL AND ({is_later})")
+
+
+def _outcome(columns: Sequence[str], rule: MergeRule, position: str) -> list[Column]:
+    """The merged row of a pair, with each column from the side that wins it."""
+    comes_first, comes_last = _comes_first(columns, position), _comes_last(columns, position)
 
     def value(name):
-        if name == rule.key:
-            return F.col(name)
-        wins = comes_last if name in (*rule.updated, last) else comes_first
-        return F.when(wins, new[name]).otherwise(old[name]).alias(name)
+        wins = comes_last if name in (*rule.updated, f"last_{position}") else comes_first
+        return F.when(wins, F.col(f"_new.{name}")).otherwise(F.col(f"_old.{name}")).alias(name)
 
-    pairs = batch.select(rule.key, F.struct(*stored.columns).alias("_new")).join(
-        stored.select(rule.key, F.struct(*stored.columns).alias("before")), rule.key, how
-    )
-    return pairs.select(*map(value, stored.columns), old)
+    return [value(name) for name in columns]

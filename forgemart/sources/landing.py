@@ -9,6 +9,8 @@ from forgemart.runtime import union_all
 from forgemart.schemas import FETCH_RUNS, PAGE_DDL, PAGE_TABLES, TableSpec
 from forgemart.sources.datasets import dataset_path, read_dataset
 
+MAX_BROADCAST_RUNS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -30,11 +32,16 @@ class Landing:
         return [self.read(spec) for spec in PAGE_TABLES]
 
     def pages_of(self, runs: DataFrame) -> list[DataFrame]:
-        """The pages of a few runs. Their range of ids lets the scan skip the files of others."""
-        lowest, highest = runs.agg(F.min("batch_id"), F.max("batch_id")).first()
-        in_range = F.col("batch_id").between(lowest, highest)
-        ids = runs.select("batch_id")
-        return [pages.where(in_range).join(ids, "batch_id", "left_semi") for pages in self.pages()]
+        """The pages of these runs, and of no others unless the runs are too many to broadcast.
+
+        Their range of ids lets the scan skip the partitions and row groups of other runs.
+        """
+        count, lowest, highest = runs.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).head()
+        in_range = [pages.where(pages.batch_id.between(lowest, highest)) for pages in self.pages()]
+        if count > MAX_BROADCAST_RUNS:
+            return in_range
+        ids = F.broadcast(runs.select("batch_id"))
+        return [pages.join(ids, "batch_id", "left_semi") for pages in in_range]
 
     def add(self, spec: TableSpec, rows: DataFrame) -> None:
         """Land more rows in one of the tables."""

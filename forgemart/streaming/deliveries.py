@@ -48,7 +48,10 @@ def add_to_counters(counters: Table, gains: DataFrame, delivery: int) -> None:
 
 
 def signed_rows(changed: DataFrame) -> DataFrame:
-    """Merge ``changes`` as the rows that come, with ``sign`` 1, and those that go, with -1."""
-    coming = changed.drop("before").withColumn("sign", F.lit(1))
-    going = changed.where(F.isnotnull("before")).select("before.*", F.lit(-1).alias("sign"))
-    return coming.unionByName(going)
+    """Merge ``changes`` as the rows that come, with ``sign`` 1, and those that go, with -1.
+
+    Both have the columns that were kept in ``before``.
+    """
+    going = changed.where(F.isnotnull("before")).select("before.*")
+    coming = changed.select(*going.columns)
+    return coming.withColumn("sign", F.lit(1)).union(going.withColumn("sign", F.lit(-1)))

@@ -5,7 +5,7 @@ The result depends on ``seq`` alone, not on the order or the grouping in which r
 The warehouse's raw tables are where these streams start from; they read them and never write them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,7 +114,7 @@ def keep_commit_velocity(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def handle(delivered: DataFrame, delivery: int) -> None:
         dated = delivered.select("sha", date_day, "seq")
-        changed = checkpoint(_added_commits(days.read(), dated, warehouse))
+        changed = checkpoint(_added_commits(days.read(), dated, warehouse, before=["date_day"]))
         gains = signed_rows(changed).selectExpr(
             "date_day", "sign AS num_commits", "sign AS new_commits"
         )
@@ -133,7 +133,10 @@ def keep_issue_closure(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
     def handle(delivered: DataFrame, delivery: int) -> None:
-        changed = checkpoint(changes(issues.read(), stamped(delivered), ISSUES.rule, "seq"))
+        counted = ["repo_name", "closed_at"]
+        changed = checkpoint(
+            changes(issues.read(), stamped(delivered), ISSUES.rule, "seq", before=counted)
+        )
         gains = signed_rows(changed).selectExpr(
             "repo_name",
             "IF(closed_at IS NULL, 0, sign) AS closed_issues",
@@ -201,8 +204,10 @@ def _flagged(feed: Feed, records: DataFrame) -> DataFrame:
     )
 
 
-def _added_commits(known: DataFrame, records: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _added_commits(
+    known: DataFrame, records: DataFrame, warehouse: Warehouse, before: Sequence[str] = ()
+) -> DataFrame:
     """What records change among the ``known`` additions, leaving out the raw table's commits."""
     keys = KeyFilter(records, ["sha"])
-    stored = keys.candidates(warehouse.read(RAW_COMMITS).select("sha"))
-    return changes(known, records, COMMITS.rule, "seq", keys).join(stored, "sha", "left_anti")
+    changed = changes(known, records, COMMITS.rule, "seq", keys, before)
+    return changed.join(keys.candidates(warehouse.read(RAW_COMMITS)), "sha", "left_anti")

@@ -69,7 +69,7 @@ def test_changes_are_the_new_and_altered_rows_with_what_they_replace(large):
     stored = frame(large, STORED, [(1, "same", 1), (2, "altered", 1), (3, "untouched", 1)])
     records = [(1, 1, "x", 9), (2, 1, "x", 1), (3, 2, "x", None), (4, 4, "new", 4)]
     assert_same_rows(
-        changes(stored, frame(large, RECORDS, records), UPSERT, "seq"),
+        changes(stored, frame(large, RECORDS, records), UPSERT, "seq", before=["name", "stars"]),
         [(2, "altered", None, {"id": 2, "name": "altered", "stars": 1}), (4, "new", 4, None)],
     )
 

@@ -8,6 +8,7 @@ from forgemart.catalog import named_queries
 from forgemart.feeds import COMMITS, stamped
 from forgemart.operators.merge import changes
 from forgemart.sources.datasets import read_dataset
+from forgemart.sources.landing import Landing
 from tests.sessions import plan_of
 
 QUERIES = named_queries()
@@ -73,9 +74,19 @@ def test_a_body_is_parsed_once(plan):
     assert plan("scan_commit_pages").count("parseJson") == 1
 
 
-def test_finding_new_commits_folds_the_records_and_reads_only_stored_shas(large, data_root):
-    stored = read_dataset(large, f"{data_root}/sf0.001", COMMITS.table)
+@pytest.mark.parametrize("positions", [False, True], ids=["plain", "with positions"])
+def test_new_commits_are_folded_and_found_without_reading_stored_text(large, data_root, positions):
+    spec = COMMITS.table.extended("first_seq bigint") if positions else COMMITS.table
+    stored = read_dataset(large, f"{data_root}/sf0.001", spec)
     records = stamped(read_dataset(large, f"{data_root}/sf0.001", COMMITS.records))
     plan = plan_of(changes(stored, records, COMMITS.rule, "seq"))
     assert "partial_min_by" in plan
-    assert columns_read("\n".join(re.findall(".*raw_commits.*", plan))) == [{"sha"}]
+    expected = {"sha", "first_seq"} if positions else {"sha"}
+    assert columns_read("\n".join(re.findall(".*raw_commits.*", plan))) == [expected]
+
+
+def test_the_range_of_new_runs_reaches_the_scan_of_their_pages(large, data_root):
+    landing = Landing(large, f"{data_root}/sf0.001")
+    for pages in landing.pages_of(large.range(3, 6).toDF("batch_id")):
+        assert "GreaterThanOrEqual(batch_id,3), LessThanOrEqual(batch_id,5)" in plan_of(pages)
+        assert not re.search(r"\bExchange ", plan_of(pages))
