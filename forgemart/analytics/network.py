@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from forgemart.analytics.commits import by_people
 from forgemart.operators.components import connected_components
-from forgemart.operators.joins import lookup
+from forgemart.operators.joins import KeyFilter, lookup
 from forgemart.operators.propagation import Bipartite
 from forgemart.operators.similarity import similar_sets
-from forgemart.runtime import checkpoint, spool
+from forgemart.runtime import checkpoint, spool, union_all
 
 REPO, AUTHOR = "repo_name", "author_name"
 
@@ -27,23 +27,26 @@ def fork_families(sightings: DataFrame) -> DataFrame:
     tying every two of them would.
     """
     sightings = sightings.select("sha", REPO).dropna()
-    shared = (
+    shared = spool(
         sightings.groupBy("sha")
         .agg(F.min(REPO).alias("first"), F.max(REPO).alias("last"))
         .where("first < last")
+        .drop("last")
     )
-    shared_sha = F.when(F.isnotnull("first"), F.col("sha"))
     ties = spool(
-        lookup(sightings, spool(shared), "sha")
+        lookup(KeyFilter(shared, ["sha"]).candidates(sightings), shared, "sha", "inner")
         .groupBy(REPO, "first")
-        .agg(F.count_distinct(shared_sha).alias("commits"))
+        .agg(F.count_distinct("sha").alias("commits"))
     )
     edges = ties.where(F.col("first") < F.col(REPO)).selectExpr("first AS a", f"{REPO} AS b")
+    components = connected_components(edges).toDF(REPO, "component")
 
-    names = ties.groupBy(REPO).agg(F.sum("commits").alias("shared_commits"))
     members = checkpoint(
-        names.join(connected_components(edges).toDF(REPO, "component"), REPO, "left").withColumn(
-            "component", F.coalesce("component", REPO)
+        union_all([sightings.select(REPO).distinct(), ties, components])
+        .groupBy(REPO)
+        .agg(
+            F.coalesce(F.sum("commits"), F.lit(0)).alias("shared_commits"),
+            F.coalesce(F.max("component"), REPO).alias("component"),
         )
     )
     families = members.groupBy("component").agg(

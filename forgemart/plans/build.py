@@ -14,7 +14,7 @@ from forgemart.models.marts import shared_names
 from forgemart.operators.checks import Check, count_checks
 from forgemart.operators.joins import lookup
 from forgemart.quality.suite import CHECKS
-from forgemart.runtime import in_parallel, summary_frame, union_all
+from forgemart.runtime import in_parallel, spool, summary_frame, union_all
 from forgemart.schemas import ISSUE_STATES
 from forgemart.sources.tables import Version
 from forgemart.sources.warehouse import Warehouse
@@ -80,7 +80,7 @@ def build_with_quarantine(warehouse: Warehouse) -> JobResult:
     them, so they return to the marts as soon as the cause is gone.
     """
     raw = warehouse.read_raw_tables()
-    shared = shared_names(staging.stg_repos(raw["raw_repos"]))
+    shared = spool(shared_names(staging.stg_repos(raw["raw_repos"])))
     ambiguous = F.when(F.isnotnull("matches"), "shared_repo_name")
     reasons = {
         "commits": ambiguous,

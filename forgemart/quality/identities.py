@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forgemart.functions.text import is_named_author
 from forgemart.operators.joins import lookup
 from forgemart.quality.audits import name_problems
+from forgemart.runtime import checkpoint
 
 
 def renamed_activity(
@@ -38,12 +39,9 @@ def author_spellings(commits: DataFrame) -> DataFrame:
     Reports count such spellings as different people. Each row gives the ``usual_name`` to use
     instead: the spelling with the most commits, and of several the first.
     """
-    names = (
-        commits.where(is_named_author(F.col("author_name")))
-        .groupBy("author_name")
-        .agg(F.count("*").alias("commits"))
-        .withColumn("person", F.collate(F.trim("author_name"), "UNICODE_CI"))
-    )
+    named = commits.where(is_named_author(F.col("author_name")))
+    names = checkpoint(named.groupBy("author_name").agg(F.count("*").alias("commits")))
+    names = names.withColumn("person", F.collate(F.trim("author_name"), "UNICODE_CI"))
     people = names.groupBy("person").agg(
         F.expr("min(struct(-commits, author_name)).author_name AS usual_name"),
         F.count("*").alias("spellings"),

@@ -16,6 +16,8 @@ from forgemart.files import Location
 
 # The stored bytes that are worth a task of their own when every row is costly.
 MIN_BYTES_PER_TASK = 128 * 1024
+# Up to this size, dealing out a scan's rows costs less than finding out whether that is needed.
+SMALL_SCAN_BYTES = 8 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,8 +72,10 @@ def spread(rows: DataFrame) -> DataFrame:
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
     if tasks < 2:
         return rows
-    busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
-    return rows if 2 * busy_tasks > tasks else rows.repartition(tasks)
+    busy_tasks = rows.select(F.spark_partition_id()).distinct()
+    if size > SMALL_SCAN_BYTES and 2 * busy_tasks.count() > tasks:
+        return rows
+    return rows.repartition(tasks)
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

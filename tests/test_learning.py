@@ -1,8 +1,10 @@
 """Learned models beat plain guesses on held-out data, never look ahead, and bear odd rows."""
 
 import math
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -85,6 +87,23 @@ def test_closing_times_beat_the_median(spark, usual):
     assert error(scored.predicted_days) <= 0.9 * error(median)
 
 
+def test_words_and_repositories_both_tell_how_fast_an_issue_closes(spark, inputs):
+    opened = at("2023-01-01")
+    past = [("keen", "typo", 1), ("keen", "idea", 20), ("idle", "typo", 20), ("idle", "idea", 300)]
+    issues = [
+        (key, repo, title, "closed", opened, opened + timedelta(days))
+        for key, (repo, title, days) in enumerate(past * 20, start=10)
+    ]
+    new = [("keen", "Typo!"), ("unseen", "typo"), (None, None), (None, "idea"), ("idle", "idea")]
+    issues += [(key, *issue, "open", HOLDOUT_START) for key, issue in enumerate(new)]
+    write_inputs(inputs, {RAW_ISSUES: issues})
+
+    chances = [row[2] for row in sorted(rows_of(queries.predict_issue_closure(spark, inputs)))]
+    days = [row[2] for row in sorted(rows_of(queries.predict_days_to_close(spark, inputs)))]
+    assert len(chances) == len(days) == len(new)
+    assert (np.diff(chances) < 0).all() and (np.diff(days) > 0).all()
+
+
 def test_every_new_issue_gets_a_finite_closing_time(large, odd):
     found = rows_of(queries.predict_days_to_close(large, odd))
     new = [row[0] for row in ODD[RAW_ISSUES] if row[4] is not None and row[4] >= HOLDOUT_START]
@@ -104,6 +123,15 @@ def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, usual):
     assert error(forecast) <= 0.7 * error(np.mean(counts[:28]))
 
 
+def test_the_forecast_continues_a_steady_week(spark, inputs):
+    week, start = [5, 4, 3, 0, 0, 1, 2], at(f"{FORECAST_START} 23:59:59")
+    times = [start + timedelta(day) for day in range(-140, 0) for _ in range(week[day % 7])]
+    times += [None, at("1970-01-01"), at("2036-01-01")]
+    write_inputs(inputs, {RAW_COMMITS: [{"committed_at": time} for time in times]})
+    forecast = [row[2] for row in sorted(rows_of(queries.forecast_commit_velocity(spark, inputs)))]
+    assert forecast == pytest.approx(week * 4, abs=0.01)
+
+
 def test_the_forecast_and_the_suggestions_use_only_the_past(spark, odd, inputs):
     later = [(f"later {day}", "z", "busy", "", at(f"2025-01-0{day}")) for day in range(1, 9)]
     write_inputs(inputs, {RAW_COMMITS: ODD[RAW_COMMITS] + later})
@@ -132,6 +160,28 @@ def test_every_author_gets_five_new_repositories_or_all_there_are(large, odd):
         assert len(suggested[author]) == min(5, len(known - own))
 
 
+def test_suggestions_are_those_of_scoring_every_candidate(large, inputs):
+    rng, repos = random.Random(9), [f"r{number}" for number in range(60)]
+    paths = {f"a{number}": rng.sample(repos, rng.choice([1, 2, 9, 30, 58])) for number in range(50)}
+    commits = [
+        (f"{author} {repo}", repo, author, "", at("2024-01-01") + timedelta(day))
+        for author, path in paths.items()
+        for day, repo in enumerate(path)
+    ]
+    authors = Counter(repo for path in paths.values() for repo in path)
+    moves = Counter(frozenset(move) for path in paths.values() for move in pairwise(path))
+
+    def best_for(path):
+        def merit(repo):
+            affinity = max(moves[frozenset((own, repo))] / authors[own] for own in path)
+            return -affinity, -authors[repo], repo
+
+        return sorted(set(authors) - set(path), key=merit)[:5]
+
+    found = suggestions(large, write_inputs(inputs, {RAW_COMMITS: commits}))
+    assert found == {author: best_for(path) for author, path in paths.items()}
+
+
 def test_segments_are_tight_and_repeatable(spark, large, usual):
     found = queries.cluster_repos(spark, usual).toArrow()
     assert_same_rows(queries.cluster_repos(large, usual), found)

@@ -47,7 +47,7 @@ def test_a_failing_step_lets_the_others_finish(spark):
 @pytest.mark.parametrize("row_groups, is_spread", [(1, True), (64, False)])
 def test_only_a_scan_that_is_short_of_tasks_is_spread(spark, tmp_path, row_groups, is_spread):
     path = str(tmp_path / "one file")
-    texts = pa.table({"text": [random.Random(seed).randbytes(200).hex() for seed in range(6400)]})
+    texts = pa.table({"text": [random.Random(seed).randbytes(800).hex() for seed in range(6400)]})
     pq.write_table(texts, path, row_group_size=len(texts) // row_groups)
     small_splits = runtime.session_with(spark, {"spark.sql.files.openCostInBytes": "1"})
     rows = small_splits.read.parquet(path)
