@@ -43,7 +43,7 @@ def hours(text: str) -> timedelta:
 
 OPTIONS = {
     "--warehouse": {"required": True, "help": "the warehouse folder"},
-    "--origin": {"help": "a folder with raw tables for the warehouse to start from"},
+    "--origin": {"help": "a folder or another warehouse with raw tables to start from"},
     "--landing": {"required": True, "help": "the folder with the pages and fetch_runs"},
     "--input": {"required": True, "help": "the folder with the input tables"},
     "--format": {"choices": list(FORMATS), "default": "parquet", "help": "of the input files"},
@@ -106,7 +106,7 @@ def command(name: str, *options: str) -> Callable:
 
 @command("run", *LANDING, *WAREHOUSE, *FRESHNESS, "--load-only", "--new-only", "--quarantine")
 def _run(args: Arguments) -> JobResult:
-    """Load landed pages, build and test the star schema, and judge freshness."""
+    """Load landed pages, build and test the star schema, and check freshness."""
     return daily.load_and_build(
         args.open_landing(),
         args.open_warehouse(),

@@ -14,7 +14,7 @@ MID_LOADS = datetime(2025, 3, 16, tzinfo=UTC)
 # When the earlier warehouse was upgraded.
 MIGRATION = datetime(2024, 3, 1, 6, tzinfo=UTC)
 
-# Models learn from the time before these, and are judged on the time after.
+# Models learn from the time before these, and are scored on the time after.
 HOLDOUT_START = datetime(2024, 7, 1, tzinfo=UTC)
 HOLDOUT_END = datetime(2025, 1, 1, tzinfo=UTC)
 FORECAST_START = date(2025, 1, 1)

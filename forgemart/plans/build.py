@@ -86,7 +86,7 @@ def build_with_quarantine(warehouse: Warehouse) -> JobResult:
         "commits": ambiguous,
         "issues": ambiguous.when(~F.col("state").isin(*ISSUE_STATES), "unaccepted_state"),
     }
-    judged = {
+    screened = {
         kind: lookup(raw[f"raw_{kind}"], shared, "repo_name")
         .withColumn("reason", reason)
         .drop("matches")
@@ -94,13 +94,13 @@ def build_with_quarantine(warehouse: Warehouse) -> JobResult:
     }
 
     def set_aside(kind):
-        refused = judged[kind].where("reason IS NOT NULL")
+        refused = screened[kind].where("reason IS NOT NULL")
         return warehouse.save(f"quarantine_{kind}", refused).count()
 
-    counts = in_parallel(warehouse.spark, (partial(set_aside, kind) for kind in judged))
+    counts = in_parallel(warehouse.spark, (partial(set_aside, kind) for kind in screened))
     quarantined = F.lit(0)
-    for kind, count in zip(judged, counts):
-        raw[f"raw_{kind}"] = judged[kind].where("reason IS NULL").drop("reason")
+    for kind, count in zip(screened, counts):
+        raw[f"raw_{kind}"] = screened[kind].where("reason IS NULL").drop("reason")
         of_kind = F.col("model").isin(f"stg_{kind}", f"fact_{kind}")
         quarantined = F.when(of_kind, count).otherwise(quarantined)
     result = build(warehouse, raw)

@@ -25,7 +25,7 @@ def load_and_build(
     load_job: Callable[[Landing, Warehouse], DataFrame] = load,
     build_job: Callable[[Warehouse], JobResult] = build,
 ) -> JobResult:
-    """Load, build and judge freshness, with one report row per stage and table.
+    """Load, build and check freshness, with one report row per stage and table.
 
     A failed build leaves the load in place and skips the freshness stage. Stale data is reported
     but never fails the job. Without ``transform``, the job ends after the load. Other jobs to

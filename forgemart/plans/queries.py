@@ -45,7 +45,7 @@ def standalone_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_elt_run(
     spark: SparkSession, data_dir: str, as_of: datetime = clocks.AFTER_LOADS
 ) -> DataFrame:
-    """Load, build, test and judge freshness, with one row per stage and table."""
+    """Load, build, test and check freshness, with one row per stage and table."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.temporary(spark, data_dir)
     return daily.load_and_build(landing, warehouse, Freshness(as_of)).report
 

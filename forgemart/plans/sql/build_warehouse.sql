@@ -4,7 +4,7 @@ WITH upstream (model, models) AS (
            ('dim_dates', ['stg_commits', 'stg_issues']),
            ('fact_commits', ['stg_repos', 'stg_commits', 'stg_issues', 'dim_repositories']),
            ('fact_issues', ['stg_repos', 'stg_commits', 'stg_issues', 'dim_repositories'])
-), judged AS (
+), rated AS (
     SELECT model, row_count AS n,
            (SELECT coalesce(sum(failures), 0) FROM quality_report WHERE model = built.model) AS found,
            EXISTS (FROM quality_report WHERE failures > 0 AND list_contains(models, model)) AS skipped
@@ -13,4 +13,4 @@ WITH upstream (model, models) AS (
 )
 SELECT model, CASE WHEN skipped THEN 'skipped' WHEN found > 0 THEN 'fail' ELSE 'pass' END AS status,
        if(skipped, NULL, n) AS row_count, if(skipped, NULL, found)::BIGINT AS failures
-FROM judged
+FROM rated

@@ -78,7 +78,7 @@ def attribute_drift(raw_repos: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def closure_changes(raw_issues: DataFrame, records: DataFrame) -> DataFrame:
-    """The records that close or reopen an issue, judged by its record or stored row before."""
+    """The records that close or reopen an issue, compared with its record or stored row before."""
     sightings = records.where(F.isnotnull("id"))
     sightings = sightings.select("id", "seq", "repo_name", "closed_at", "loaded_at")
     is_closed = F.isnotnull("closed_at")

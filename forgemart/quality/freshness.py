@@ -63,14 +63,14 @@ def repo_freshness(
     loads = union_all(
         rows.select("repo_name", F.col("fetched_at").alias(name)) for name, rows in sources.items()
     )
-    judged = repos.select(
+    rated = repos.select(
         F.col("id").alias("repo_id"),
         F.col("name").alias("repo_name"),
         "fetched_at",
         freshness.status("fetched_at").alias("status"),
     )
     newest = loads.groupBy("repo_name").agg(*(F.max(name).alias(name) for name in sources))
-    return lookup(judged, newest, "repo_name")
+    return lookup(rated, newest, "repo_name")
 
 
 def volume_alerts(tables: Mapping[str, DataFrame]) -> DataFrame:

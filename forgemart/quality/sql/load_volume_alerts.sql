@@ -8,11 +8,11 @@ WITH loaded (table_name, load_day) AS (
 ), volumes AS (
     SELECT table_name, load_day, count(loaded.load_day) AS new_rows
     FROM calendar LEFT JOIN loaded USING (table_name, load_day) GROUP BY ALL
-), judged AS (
+), rated AS (
     SELECT *, if(count(*) OVER week = 7, median(new_rows) OVER week, NULL)::BIGINT AS baseline
     FROM volumes
     WINDOW week AS (PARTITION BY table_name ORDER BY load_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 )
 SELECT *, CASE WHEN baseline IS NULL THEN 'no_baseline' WHEN new_rows < baseline / 2 THEN 'low'
                WHEN new_rows > baseline * 2 THEN 'high' ELSE 'normal' END AS status
-FROM judged
+FROM rated

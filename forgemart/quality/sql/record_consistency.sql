@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH rated AS (
     SELECT 'raw_commits' AS table_name, sha AS record_key, repo_name,
            committed_at IS NULL AS no_event_time, committed_at > fetched_at AS event_after_fetch
     FROM raw_commits
@@ -12,7 +12,7 @@ WITH judged AS (
 )
 SELECT table_name, record_key, rule_name, repo_name
 FROM (
-    UNPIVOT judged ON COLUMNS(* EXCLUDE (table_name, record_key, repo_name))
+    UNPIVOT rated ON COLUMNS(* EXCLUDE (table_name, record_key, repo_name))
     INTO NAME rule_name VALUE is_broken
 )
 WHERE is_broken

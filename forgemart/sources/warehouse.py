@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgemart.files import Location
 from forgemart.runtime import scratch_folder
 from forgemart.schemas import RAW_TABLES, TableSpec
-from forgemart.sources.datasets import dataset_path
+from forgemart.sources.datasets import dataset_path, read_dataset
 from forgemart.sources.tables import Table, spec_of
 
 
@@ -16,8 +17,9 @@ from forgemart.sources.tables import Table, spec_of
 class Warehouse:
     """The tables under ``root``.
 
-    ``origin`` names an input folder with raw tables to start from. Such a table is read where it
-    lies until the first change writes it into the warehouse. The origin itself is never changed.
+    ``origin`` names an input folder or another warehouse with raw tables to start from. Such a
+    table is read where it lies until the first change writes it into this warehouse. The origin
+    itself is never changed.
     """
 
     spark: SparkSession
@@ -35,11 +37,9 @@ class Warehouse:
 
     def table(self, spec: TableSpec, initial: Callable[[], DataFrame] | None = None) -> Table:
         """A table, which holds what ``initial`` returns for as long as it was never written."""
-        folder = f"{self.root}/{spec.name}"
-        if not initial and (path := self._in_origin(spec)):
-            reader = self.spark.read.schema(spec.ddl)
-            return Table(self.spark, folder, spec, lambda: reader.parquet(path))
-        return Table(self.spark, folder, spec, initial)
+        if not initial and self._files_in_origin(spec):
+            initial = partial(read_dataset, self.spark, self.origin, spec)
+        return Table(self.spark, f"{self.root}/{spec.name}", spec, initial)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
@@ -50,8 +50,7 @@ class Warehouse:
 
     def written_spec(self, spec: TableSpec) -> TableSpec | None:
         """The columns that a table's files really have; None if there is no such table."""
-        full = [version.path for version in self.table(spec).versions() if version.kind == "full"]
-        path = full[-1] if full else self._in_origin(spec)
+        path = self._last_full_version(self.root, spec) or self._files_in_origin(spec)
         return spec_of(spec.name, self.spark.read.parquet(path), spec.key) if path else None
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
@@ -63,8 +62,14 @@ class Warehouse:
         """Where a stream records what it has read, next to the tables it has written."""
         return f"{self.root}/_progress/{stream}"
 
-    def _in_origin(self, spec: TableSpec) -> str | None:
+    def _files_in_origin(self, spec: TableSpec) -> str | None:
         if not self.origin or all(spec.name != raw.name for raw in RAW_TABLES):
             return None
         path = dataset_path(self.origin, spec.name)
-        return path if Location(self.spark, path).exists() else None
+        if Location(self.spark, path).exists():
+            return path
+        return self._last_full_version(self.origin, spec)
+
+    def _last_full_version(self, root: str, spec: TableSpec) -> str | None:
+        versions = Table(self.spark, f"{root}/{spec.name}", spec).versions()
+        return next((part.path for part in reversed(versions) if part.kind == "full"), None)

@@ -84,6 +84,14 @@ def test_a_warehouse_starts_from_its_origin_and_never_changes_it(spark, warehous
     assert Warehouse.temporary(spark, inputs).read(RAW_REPOS).count() == 1
 
 
+def test_the_origin_may_be_another_warehouse(spark, warehouse):
+    for key in (1, 2):
+        warehouse.table(RAW_REPOS).append(frame(spark, RAW_REPOS, [(key,)]))
+    branch = Warehouse.temporary(spark, warehouse.root)
+    assert branch.written_spec(RAW_REPOS) == RAW_REPOS
+    assert_same_rows(branch.read(RAW_REPOS).select("id"), [(1,), (2,)])
+
+
 def test_a_mistyped_origin_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Warehouse(spark, str(tmp_path), str(tmp_path / "nowhere"))
