@@ -1,7 +1,7 @@
 """Default instants of the ready-made queries, fixed so that their results can be reproduced.
 
-Every query takes its instant as an argument, and the jobs and the command line have no part in
-these: they use the time they are given, or the current one.
+Every query also takes its instant as an argument. The jobs have no such defaults: they use the time
+they are given, or the current one.
 """
 
 from datetime import UTC, date, datetime

@@ -4,13 +4,16 @@ A variant keeps what ``from_json`` blurs: an absent key is SQL null while a JSON
 and ``"7"``, ``7`` and ``7.0`` have three different types. The tests never return null.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forgemart.functions.text import UNKNOWN_AUTHOR
 
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
-_END_MARK = "end of document"
+# No document can end in this text by chance or by design.
+_END_MARK = uuid.uuid4().hex
 
 
 def parse_document(text: Column) -> Column:

@@ -2,12 +2,16 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.operators.joins import lookup
 from forgemart.runtime import spool
 
+# The first passes go by the nodes themselves rather than by a hash. That takes no more than one to
+# contract a star around its lowest node, however large it is.
+PASSES_WITHOUT_HASH = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` at an end (``a`` or ``b``) of an edge, one node of its ``component``.
@@ -37,12 +41,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose(edges: DataFrame, seed: int) -> DataFrame:
-    hashed = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in "ab")
-    lowest = F.least(*hashed)
+    lowest = F.least(*(_ranked(end, seed) for end in "ab"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
     return ends.groupBy("node").agg(F.min("lowest")["end"].alias("component"))
 
 
+def _ranked(end: str, seed: int) -> Column:
+    rank = F.lit(0) if seed < PASSES_WITHOUT_HASH else F.xxhash64(F.lit(seed), end)
+    return F.struct(rank.alias("rank"), F.col(end).alias("end"))
+
+
 def _contract(edges: DataFrame, chosen: DataFrame) -> DataFrame:
     for end in "ab":
         edges = lookup(edges, chosen.toDF(end, f"new_{end}"), end, "inner")

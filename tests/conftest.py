@@ -26,7 +26,8 @@ def spark():
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")
