@@ -1,5 +1,6 @@
 """The whole day's work, from landed pages or from flat records to a tested star schema."""
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgemart.feeds import FEEDS, Feed
 from forgemart.plans.build import JobResult, build
-from forgemart.plans.load import load
+from forgemart.plans.load import LOAD_FAULTS, load
 from forgemart.plans.merging import merge_records
 from forgemart.plans.prepare import prepare_raw_tables
 from forgemart.quality.freshness import Freshness, table_freshness
@@ -16,6 +17,8 @@ from forgemart.runtime import in_parallel, summary_frame, union_all
 from forgemart.sources.landing import Landing
 from forgemart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def load_and_build(
     landing: Landing,
@@ -31,7 +34,10 @@ def load_and_build(
     but never fails the job. Without ``transform``, the job ends after the load. Other jobs to
     choose are ``load_new_runs``, which reads no run twice, and ``build_with_quarantine``.
     """
-    totals = load_job(landing, warehouse).agg(
+    runs = load_job(landing, warehouse)
+    if rejected := runs.where(F.col("status") == "rejected").count():
+        log.warning("rejected fetch runs: %d; the table %s tells why", rejected, LOAD_FAULTS.name)
+    totals = runs.agg(
         *(F.coalesce(F.sum(feed.name), F.lit(0)).alias(feed.table.name) for feed in FEEDS)
     )
     submitted = totals.unpivot([], None, "subject", "amount").withColumn("status", F.lit("done"))

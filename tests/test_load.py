@@ -1,5 +1,7 @@
 """Loads and merges that meet faults, stop halfway or run twice. The damaged pages are made up."""
 
+from unittest.mock import patch
+
 import pytest
 
 from forgemart.feeds import FEEDS
@@ -57,6 +59,20 @@ def test_a_run_with_a_fault_changes_nothing_and_is_reported(spark, inputs, wareh
     assert_same_rows(warehouse.read(LOAD_FAULTS), [fault])
 
 
+def test_the_daily_job_warns_of_a_rejected_run_and_goes_on(spark, inputs, warehouse, caplog):
+    landing = Landing(spark, write_inputs(inputs, FAULTY_RUN))
+    assert not load_and_build(landing, warehouse, Freshness(MONDAY), transform=False).failed
+    assert "rejected fetch runs: 1" in caplog.text
+
+
+@pytest.mark.parametrize("limit, expected", [(2, [1, 3]), (1, [1, 2, 3])])
+def test_runs_pick_their_pages_by_id_if_few_else_by_range(spark, inputs, limit, expected):
+    landing = Landing(spark, write_inputs(inputs, {REPO_PAGES: [(run, 1) for run in range(5)]}))
+    with patch("forgemart.sources.landing.MAX_BROADCAST_RUNS", limit):
+        searches, _, _ = landing.pages_of(frame(spark, FETCH_RUNS, [(1,), (3,)]))
+    assert sorted(page.batch_id for page in searches.collect()) == expected
+
+
 def test_a_stepwise_load_keeps_what_precedes_the_fault(spark, inputs, warehouse):
     summary = load_stepwise(Landing(spark, write_inputs(inputs, FAULTY_RUN)), warehouse)
     assert_same_rows(summary, [(1, "stopped", 2, 3, 2, 1, 6)])
