@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from forgemart.files import Location
 
-# The stored bytes that are worth a task of their own when every row is costly.
-MIN_BYTES_PER_TASK = 128 * 1024
 # Up to this size, dealing out a scan's rows costs less than finding out whether that is needed.
 SMALL_SCAN_BYTES = 8 * 1024 * 1024
 
@@ -58,18 +56,19 @@ def spool(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_task: int = 2 * 1024 * 1024) -> DataFrame:
     """Deal out the rows of a scan that leaves most cores idle, ahead of costly work on each row.
 
     A scan keeps one task busy per row group, and one row group of compressed text can hold
     minutes of parsing. Input with enough files or row groups is left where it is.
+    ``bytes_per_task`` is how much stored input is worth a task of its own.
     """
     spark = rows.sparkSession
     cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
     if 2 * len(files) > cores:
         return rows
     size = sum(Location(spark, unquote(file)).size() for file in files)
-    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    tasks = min(cores, size // bytes_per_task)
     if tasks < 2:
         return rows
     busy_tasks = rows.select(F.spark_partition_id()).distinct()

@@ -40,6 +40,9 @@ ISSUE_ELEMENT = (
 )
 ANY_ELEMENT = "struct<>"
 
+# JSON compresses so well that even this much of it is worth a task of its own.
+BYTES_PER_TASK = 128 * 1024
+
 # The columns that tell pages apart.
 SEARCH_PAGE = ("batch_id", "page")
 LISTING_PAGE = ("batch_id", "owner", "repo", "page")
@@ -182,7 +185,7 @@ def _parsed(pages: DataFrame) -> DataFrame:
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
     parsed = {"failed": body.isNull(), "document": json.parse_document(body)}
-    return spread(pages).withColumns(parsed)
+    return spread(pages, BYTES_PER_TASK).withColumns(parsed)
 
 
 def _measured(items: DataFrame) -> DataFrame:
