@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from forgemart.files import Location
 
@@ -104,4 +106,5 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def summary_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A job's few status lines as a DataFrame. Going through Arrow starts no Python workers."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows), schema)
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, None if rows else columns), schema)
