@@ -25,15 +25,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_totals(numbers: Column) -> Column:
-    """The cumulative sums of an array, in a logarithmic number of passes over it."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sums or maxima of an array of numbers from 0 up, in log n passes over it."""
 
-    def add_earlier(sums: Column, power: Column) -> Column:
+    def with_earlier(so_far: Column, power: Column) -> Column:
         gap = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - gap), F.lit(0)))
+        return F.transform(
+            so_far, lambda own, at: combine(own, F.coalesce(F.get(so_far, at - gap), F.lit(0)))
+        )
 
-    def totals(values: Column) -> Column:
+    def scanned(values: Column) -> Column:
         passes = F.sequence(F.lit(0), F.length(F.bin(F.size(values))) - 1)
-        return F.aggregate(passes, values, add_earlier)
+        return F.aggregate(passes, values, with_earlier)
 
-    return let(numbers, totals)
+    return let(numbers, scanned)

@@ -1,10 +1,12 @@
 """Ready-made queries that apply the corpus operators to the tables of an input folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgemart.llm import bpe, packing, quality
-from forgemart.llm.inputs import read_documents, tokenizer_file
+from forgemart.llm import bpe, language, near_dedup, packing, pii, quality, toxicity
+from forgemart.llm.inputs import held_out, read_documents, tokenizer_file, training_labels
+from forgemart.llm.pii_labelers import KINDS
+from forgemart.llm.superminhash import Similarity
 
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -18,6 +20,13 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score and toxic spans, by a model of the labels not held out."""
+    documents = read_documents(spark, folder)
+    model = toxicity.fit_toxicity(documents, training_labels(spark, folder))
+    return _with_fold(toxicity.score_documents(documents, model))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality counts, and whether it and its source are good enough to keep."""
     return quality.judge_documents(read_documents(spark, folder))
@@ -27,3 +36,40 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = Non
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizers)
     return packing.pack_documents(read_documents(spark, folder), tokenizer, with_ids=False)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the base kinds."""
+
+    def listed(spans: Column) -> Column:
+        def entry(span: Column) -> Column:
+            return F.format_string("%s:%d:%d", span["kind"], span["start"], span["end"])
+
+        return F.array_join(F.transform(spans, entry), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    return pii.find_personal_data(read_documents(spark, folder)).select(
+        "doc_id",
+        *(count(kind.name).alias(f"n_{kind.name}") for kind in KINDS if kind.is_base),
+        F.sha2(listed(F.filter("spans", lambda span: span["is_base"])), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by n-gram filters built from the documents not held out."""
+    documents = read_documents(spark, folder)
+    filters = language.fit_languages(documents.where(~held_out()))
+    return _with_fold(language.identify_languages(documents, filters))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, at a similarity of 0.85 on three-word shingles."""
+    similarity = Similarity(shingle_words=3, threshold=0.85)
+    return near_dedup.near_duplicate_groups(read_documents(spark, folder), similarity)
+
+
+def _with_fold(predictions: DataFrame) -> DataFrame:
+    return predictions.select("doc_id", held_out().alias("held_out"), *predictions.columns[1:])
