@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,8 @@ CANDIDATE_TYPE = pa.struct(
     | {name: pa.string() for name in ("value", "before", "after")}
 )
 CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
+# Pairs of those classes by number, where -1 is any other character.
+TRANSITIONS = list(product(range(-1, len(CHARACTER_CLASSES)), repeat=2))
 MIN_WORD_LENGTH = 4
 # Words of which stand-ins for credentials are usually made.
 PLACEHOLDER_WORDS = (
@@ -106,6 +108,7 @@ def fit_secret_model(
         return SecretModel(dictionary, None)
     stages = [
         CountVectorizer(inputCol="words", outputCol="word_flags", vocabSize=96, binary=True),
+        VectorSizeHint(inputCol="shape", size=3 + len(TRANSITIONS)),
         VectorAssembler(inputCols=["shape", "word_flags"], outputCol="features"),
         RandomForestClassifier(
             numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=1
@@ -189,5 +192,4 @@ def value_shape(value: str, dictionary: ahocorasick.Automaton) -> list[float]:
         for character in value
     ]
     steps = Counter(pairwise(classes))
-    transitions = (steps[step] / size for step in product(range(-1, 3), repeat=2))
-    return [len(value), entropy, len(covered) / size, *transitions]
+    return [len(value), entropy, len(covered) / size, *(steps[step] / size for step in TRANSITIONS)]
