@@ -15,6 +15,12 @@ _TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\
 # No document can end in this text by chance or by design.
 _END_MARK = uuid.uuid4().hex
 
+# Strict JSON, without the parser's default limits on strings, numbers and nesting.
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS |= dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+# A variant is built by recursion, and a thread's stack is safe for this many levels.
+_VARIANT_OPTIONS = _OPTIONS | {"maxNestingDepth": "2000"}
+
 
 def parse_document(text: Column) -> Column:
     """Parse JSON text once, for ``document_as`` to read.
@@ -22,13 +28,30 @@ def parse_document(text: Column) -> Column:
     Spark stops at the end of the first value and ignores what follows it. Parsing the text in an
     array, with a mark after it, shows whether there was anything.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    return F.from_json(marked, "array<variant>", _VARIANT_OPTIONS)
 
 
 def document_as(document: Column, schema: str) -> Column:
     """The content of a parsed document; null unless it is one whole value of that shape."""
-    is_whole = F.try_variant_get(document, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.try_variant_get(document, "$[0]", schema))
+    is_whole = as_text(F.get(document, 1)) == _END_MARK
+    return F.when(is_whole, F.get(document, 0).try_cast(schema))
+
+
+def oversized_as(text: Column, schema: str) -> Column:
+    """Read a document that is too large or too deep for one variant, skipping unwanted keys.
+
+    The result is null unless the text is one whole value whose objects and arrays fit the schema.
+    """
+    marked = F.concat(F.lit('{"content":['), text, F.lit(f'],"end":"{_END_MARK}"}}'))
+    fields = f"content array<{schema}>, end string, error string"
+    parsed = F.from_json(marked, fields, _OPTIONS | {"columnNameOfCorruptRecord": "error"})
+
+    def is_whole(found: Column) -> Column:
+        is_one_value = F.size(found["content"]) == 1
+        return found["error"].isNull() & (found["end"] == _END_MARK) & is_one_value
+
+    return F.get(F.filter(F.array(parsed), is_whole), 0)["content"][0]
 
 
 def is_blank(value: Column) -> Column:

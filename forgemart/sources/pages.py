@@ -50,22 +50,20 @@ LISTING_PAGE = ("batch_id", "owner", "repo", "page")
 
 def search_items(pages: DataFrame, element: str = ANY_ELEMENT) -> DataFrame:
     """Search pages with their ``items``. An object that has none is an empty page."""
-    found = _parsed(pages).select(
-        *SEARCH_PAGE,
-        "failed",
-        json.document_as(F.col("document"), "struct<items: variant>").alias("result"),
-    )
-    items = F.col("result.items")
-    array = f"array<{element}>"
+    result = json.document_as(F.col("document"), "struct<items: variant>")
+    items, array = F.col("result.items"), f"array<{element}>"
     listed = F.when(json.is_blank(items), F.array().cast(array)).otherwise(items.try_cast(array))
-    return found.select(
-        *SEARCH_PAGE, "failed", F.when(F.isnotnull("result"), listed).alias("items")
-    )
+    oversized = F.array_compact(F.array(json.oversized_as(F.col("body"), f"struct<items: {array}>")))
+    rescued = F.transform(oversized, lambda found: F.coalesce(found["items"], F.array().cast(array)))
+    items = F.when(F.isnotnull("result"), listed).otherwise(F.get(rescued, 0)).alias("items")
+    return _parsed(pages).withColumn("result", result).select(*SEARCH_PAGE, "failed", items)
 
 
 def listing_items(pages: DataFrame, element: str = ANY_ELEMENT) -> DataFrame:
     """Commit or issue pages with the array that is their body as ``items``."""
-    items = json.document_as(F.col("document"), f"array<{element}>")
+    array = f"array<{element}>"
+    usual = json.document_as(F.col("document"), array)
+    items = F.coalesce(usual, json.oversized_as(F.col("body"), array))
     return _parsed(pages).select(*LISTING_PAGE, "failed", items.alias("items"))
 
 

@@ -153,6 +153,26 @@ def test_a_message_keeps_its_whole_first_line(spark):
     assert parsed(spark, COMMIT_PAGES, [body], "message") == [(line,) for line in lines.values()]
 
 
+def with_extra(element: dict, value: str) -> str:
+    return f'{{"extra": {value}, {json.dumps(element)[1:]}'
+
+
+def test_long_strings_long_numbers_and_deep_nesting_lose_no_element(spark):
+    values = [json.dumps("x" * 20_100_000), "9" * 1100, "[" * 1900 + "]" * 1900]
+    bodies = [f"[{with_extra(commit_json('a'), value)}, 7]" for value in values]
+    assert parsed(spark, COMMIT_PAGES, bodies, "sha", "fault") == [("a", None), (None, BAD_KEY)] * 3
+
+
+def test_an_ignored_key_may_nest_deeper_than_any_stack(spark):
+    deep = "[" * 200_000 + "]" * 200_000
+    commit, repo = with_extra(commit_json("a", name=None), deep), with_extra(repo_json(1, "a"), deep)
+    bodies = [f"[{commit}]", f"[{commit}] trailing", f"[{commit}],[]", f"[{commit}"]
+    found = parsed(spark, COMMIT_PAGES, bodies, "sha", "fault")
+    assert found == [("a", None)] + [(None, BAD_BODY)] * 3
+    found = parsed(spark, REPO_PAGES, [f'{{"items": [{repo}]}}', repo], "elements", "name", "fault")
+    assert found == [(1, "a", None), (0, None, None)]
+
+
 def test_the_last_value_of_a_repeated_key_counts(spark):
     body = '[{"id": 1, "id": 2, "title": "a", "state": "open", "created_at": null}]'
     assert parsed(spark, ISSUE_PAGES, [body], "id", "fault") == [(2, None)]
