@@ -22,14 +22,18 @@ from forgemart.runtime import checkpoint, spread
 HORIZON_DAYS = 30
 
 WORD_BUCKETS = 1 << 15
-TRAINING = {"regParam": 0.02, "maxIter": 10}
+TRAINING = {"regParam": 0.02, "tol": 1e-6}
+# Training stops at the tolerance. This guards only against a run that never gets there.
+MAX_ITERATIONS = 1000
 # A repository's offset is shrunk as if this many issues had shown it to be average.
 PRIOR_ISSUES = 5
 # Sums over tasks differ in their last bits from run to run; this many decimals do not.
 DECIMALS = 6
 
 
-def closure_probabilities(issues: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def closure_probabilities(
+    issues: DataFrame, start: datetime, end: datetime, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """For the staged issues created from ``start`` to before ``end``, the chance of a quick close.
 
     It learns from the issues whose 30 days had run out by ``start``.
@@ -43,7 +47,7 @@ def closure_probabilities(issues: DataFrame, start: datetime, end: datetime) ->
 
     total, closed = known.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < closed < total:
-        model = LogisticRegression(family="binomial", **TRAINING).fit(known)
+        model = LogisticRegression(family="binomial", maxIter=max_iterations, **TRAINING).fit(known)
         expected = vector_to_array("probability")[1]
         # One Newton step on the log odds; an issue at even odds carries information 1/4.
         information = F.sum(expected * (1 - expected)) + PRIOR_ISSUES / 4
@@ -59,7 +63,9 @@ def closure_probabilities(issues: DataFrame, start: datetime, end: datetime) ->
     )
 
 
-def closing_times(issues: DataFrame, start: datetime) -> DataFrame:
+def closing_times(
+    issues: DataFrame, start: datetime, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """For the staged issues created from ``start`` on, the days they are expected to take.
 
     It learns ln(1 + days) from the issues closed before ``start``, so it aims at a typical time
@@ -72,7 +78,7 @@ def closing_times(issues: DataFrame, start: datetime) -> DataFrame:
 
     lowest, highest = known.select(F.min("label"), F.max("label")).first()
     if lowest != highest:
-        model = LinearRegression(solver="l-bfgs", **TRAINING).fit(known)
+        model = LinearRegression(solver="l-bfgs", maxIter=max_iterations, **TRAINING).fit(known)
         offset = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + PRIOR_ISSUES)
         wanted = _with_offsets(model.transform(wanted), model.transform(known), offset)
         expected = F.greatest(F.expm1(F.col("prediction") + F.col("offset")), F.lit(0.0))

@@ -1,52 +1,43 @@
 """Forecast the commits per day from the recent level and the weekly rhythm."""
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgemart.functions.dates import utc_day
+from forgemart.functions.dates import instant, utc_day
 
 # The weeks after which a week's weight has halved: the level moves fast, the rhythm slowly.
 LEVEL_HALF_LIFE = 2
 RHYTHM_HALF_LIFE = 13
-# By then a week's weight in the rhythm has fallen below a thousandth.
-HISTORY_WEEKS = 10 * RHYTHM_HALF_LIFE
 
 
 def daily_forecast(commits: DataFrame, start: date, days: int = 28) -> DataFrame:
     """The ``days`` from ``start`` on, with their actual commits and a forecast made before them.
 
     The forecast is the exponentially smoothed number of commits per week, times the weekday's
-    smoothed share of a week. Commits are counted per day first; the model works on these counts,
-    whose number is fixed by the length of the history and the horizon.
+    smoothed share of a week. Every past commit takes part, however old it is.
     """
-    first = -7 * HISTORY_WEEKS
-    offset = F.datediff(utc_day("committed_at"), F.lit(start)).cast("bigint")
-    counts = commits.where(offset.between(first, days - 1)).groupBy(offset.alias("id")).count()
-    calendar = commits.sparkSession.range(first, days, numPartitions=1)
-    series = calendar.join(F.broadcast(counts), "id", "left").fillna(0, ["count"])
+    end = datetime.combine(start + timedelta(days), time.min)
+    day = F.datediff(utc_day("committed_at"), F.lit(start)).alias("day")
+    counts = commits.where(F.col("committed_at") < instant(end)).groupBy(day).count()
 
-    def smoothed(half_life):
+    def smoothed(half_life: int, counted: Column) -> Column:
         decay = 0.5 ** (1 / half_life)
-        weeks_ago = F.floor((-F.col("id") - 1) / 7)
-        weight = (1 - decay) * F.pow(F.lit(decay), weeks_ago)
-        return F.sum(F.when(F.col("id") < 0, F.col("count") * weight))
-
-    def over(*group):
-        ordered = Window.partitionBy(*group).orderBy("id")
-        return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    weekday = F.pmod("id", F.lit(7))
-    rhythm = smoothed(RHYTHM_HALF_LIFE)
-    share = F.coalesce(F.try_divide(rhythm.over(over(weekday)), rhythm.over(over())), F.lit(0.0))
-    forecast = smoothed(LEVEL_HALF_LIFE).over(over()) * share
-    return (
-        series.withColumn("forecast_commits", forecast)
-        .where(F.col("id") >= 0)
-        .select(
-            F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day"),
-            F.col("count").alias("actual_commits"),
-            "forecast_commits",
-        )
+        weight = (1 - decay) * F.pow(F.lit(decay), F.floor((-F.col("day") - 1) / 7))
+        weighted = F.when((F.col("day") < 0) & counted, F.col("count") * weight)
+        return F.coalesce(F.sum(weighted), F.lit(0.0))
+
+    weekdays = (smoothed(RHYTHM_HALF_LIFE, F.pmod("day", F.lit(7)) == at) for at in range(7))
+    ahead = F.when(F.col("day") >= 0, F.struct("day", "count"))
+    model = counts.agg(
+        smoothed(LEVEL_HALF_LIFE, F.lit(True)).alias("level"),
+        smoothed(RHYTHM_HALF_LIFE, F.lit(True)).alias("week"),
+        F.array(*weekdays).alias("weekdays"),
+        F.map_from_entries(F.collect_list(ahead)).alias("actual"),
+    )
+    return model.withColumn("day", F.explode(F.lit(list(range(days))))).select(
+        F.date_add(F.lit(start), "day").alias("date_day"),
+        F.expr("coalesce(try_element_at(actual, day), 0) AS actual_commits"),
+        F.expr("level * coalesce(try_divide(weekdays[day % 7], week), 0) AS forecast_commits"),
     )

@@ -46,6 +46,6 @@ def recommend_repos(
     return recommend.next_repos(stg_commits(spark, data_dir), before)
 
 
-def issue_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def issue_topics(spark: SparkSession, data_dir: str, vocabulary_size: int = 1000) -> DataFrame:
     """The recurring themes of issue titles, with their volume and their time to close."""
-    return topics.title_topics(stg_issues(spark, data_dir))
+    return topics.title_topics(stg_issues(spark, data_dir), vocabulary_size)

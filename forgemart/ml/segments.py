@@ -16,11 +16,16 @@ SEED = 1
 
 
 def segment_repos(
-    repositories: DataFrame, commits: DataFrame, issues: DataFrame, segments: int = 5
+    repositories: DataFrame,
+    commits: DataFrame,
+    issues: DataFrame,
+    segments: int = 5,
+    max_iterations: int = 1000,
 ) -> DataFrame:
     """K-means on the standardized measures of staged repositories, counts on a log scale.
 
-    Segments are numbered from the one with the fewest commits to the one with the most.
+    Segments are numbered from the one with the fewest commits to the one with the most. Training
+    stops when the centres settle; ``max_iterations`` guards only against a run in which they never do.
     """
     measures = checkpoint(_measures(repositories, commits, issues))
     features = [F.log1p(name) for name in ("commits", "authors", "issues", "stars")]
@@ -42,7 +47,8 @@ def segment_repos(
         .withColumn("features", array_to_vector(F.array(*standardized)))
     )
     # Unlike the default solver, this one copes with fewer distinct points than segments.
-    model = KMeans(k=segments, seed=SEED, maxIter=60, tol=0.01, solver="row").fit(points)
+    kmeans = KMeans(k=segments, seed=SEED, maxIter=max_iterations, tol=0.01, solver="row")
+    model = kmeans.fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     cluster_id = F.get(numbers, F.col("prediction")).alias("cluster_id")

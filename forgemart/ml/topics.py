@@ -1,18 +1,19 @@
 """Find the recurring themes of issue titles.
 
-Titles have a handful of words, too few for mixture models such as LDA to tell themes apart. They
-do tend to open with what they are about ("Crash with ...", "Feature request: ..."), so themes are
-formed around the words that come often and early, after frequent-term clustering (Beil et al.,
-2002).
+Titles have a handful of words, too few for mixture models such as LDA to tell themes apart. So the
+words are clustered instead: Spark counts which of them meet in titles, and those that do so beyond
+chance form a theme, whatever word a title opens with. The number of themes follows from the data.
 """
 
+import numpy as np
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgemart.functions.text import words
+from forgemart.ml.themes import coherence, group_words
 from forgemart.operators.ordering import quantile, rank_values, top_per_group
-from forgemart.runtime import spool, spread
+from forgemart.runtime import spool, spread, summary_frame
 
 NO_TOPIC = "(other)"
 # A topic shows this many words at most, if they are at least this common next to its commonest.
@@ -21,18 +22,31 @@ MIN_TERM_SHARE = 0.2
 MEASURED = ("issue_id", "is_closed", "days_to_close")
 
 
-def title_topics(issues: DataFrame, topics: int = 20) -> DataFrame:
-    """One row per theme of the staged issues: its typical words, its volume and its closure.
+def title_topics(issues: DataFrame, vocabulary_size: int = 1000) -> DataFrame:
+    """One row per theme of the staged issues: its typical words, coherence, volume and closure.
 
-    Every issue counts once: under the first keyword in its title, or else under ``(other)``.
+    Themes are made of the ``vocabulary_size`` most salient words, and named after their most
+    salient one. Every issue counts once: under the theme with most words in its title, in a tie
+    the one with the more salient word, or else under ``(other)``.
     """
     tokens = spread(issues).withColumn("tokens", F.array_distinct(words("title")))
     remover = StopWordsRemover(inputCol="tokens", outputCol="words", caseSensitive=True)
     titled = spool(remover.transform(tokens).select("words", *MEASURED))
     total = titled.count()
-    keywords = _keywords(titled, total, topics)
-    first_keyword = F.get(F.filter("words", lambda word: word.isin(keywords)), 0)
-    filed = titled.withColumn("topic", F.coalesce(first_keyword, F.lit(NO_TOPIC)))
+    vocabulary = _vocabulary(titled, vocabulary_size)
+    known = F.split(F.lit(" ".join(vocabulary)), " ")
+    numbers = F.transform("words", lambda word: F.array_position(known, word).cast("int") - 1)
+    numbered = titled.withColumn("numbers", F.sort_array(F.array_remove(numbers, -1)))
+
+    together = _meetings(numbered, len(vocabulary))
+    theme_of = group_words(together, total)
+    filed = numbered.withColumn("topic", F.coalesce(F.get(known, _theme(theme_of)), F.lit(NO_TOPIC)))
+    members = {vocabulary[theme]: theme_of == theme for theme in np.unique(theme_of)}
+    qualities = [
+        {"topic": topic, "coherence": coherence(together[np.ix_(own, own)], total)}
+        for topic, own in members.items()
+    ]
+    quality = summary_frame(issues.sparkSession, qualities, "topic string, coherence double")
 
     figures = (
         rank_values(filed.select("topic", *MEASURED), ["topic"], "days_to_close", ["issue_id"])
@@ -46,25 +60,43 @@ def title_topics(issues: DataFrame, topics: int = 20) -> DataFrame:
             quantile("days_to_close", 0.9).alias("p90_days_to_close"),
         )
     )
-    return _top_terms(filed).join(figures, "topic", "right")
-
+    described = _top_terms(filed).join(figures, "topic", "right")
+    return described.join(F.broadcast(quality), "topic", "left")
 
-def _keywords(titled: DataFrame, total: int, limit: int) -> list[str]:
-    """The most salient words, where the nth word of a title counts 1/n.
 
-    A word in a single title does not recur, and one in most titles tells none apart.
-    """
+def _vocabulary(titled: DataFrame, size: int) -> list[str]:
+    """The words of two titles or more, most salient first. The nth word of a title counts 1/n."""
     best = (
         titled.select(F.posexplode("words").alias("place", "word"))
         .groupBy("word")
         .agg(F.count("*").alias("titles"), F.expr("sum(1000000 DIV (place + 1)) AS salience"))
-        .where(F.col("titles").between(2, total / 2))
+        .where("titles > 1")
         .orderBy(F.desc("salience"), "word")
-        .take(limit)
+        .take(size)
     )
     return [row.word for row in best]
 
 
+def _meetings(numbered: DataFrame, size: int) -> np.ndarray:
+    """How many titles have each two words of the vocabulary, whose size bounds the result."""
+    pairs = numbered.withColumn("a", F.explode("numbers")).withColumn("b", F.explode("numbers"))
+    a, b, count = pairs.where("a <= b").groupBy("a", "b").count().toArrow().columns
+    together = np.zeros((size, size), np.int64)
+    together[a, b] = together[b, a] = count
+    return together
+
+
+def _theme(theme_of: np.ndarray) -> Column:
+    listed = F.from_json(F.lit(str(theme_of.tolist())), "array<int>")
+    themes = F.transform("numbers", lambda number: listed[number])
+
+    def support(theme: Column, at: Column) -> Column:
+        n_words = F.size(themes) - F.size(F.array_remove(themes, theme))
+        return F.struct(n_words.alias("words"), (-at).alias("salience"), theme.alias("theme"))
+
+    return F.array_max(F.transform(themes, support))["theme"]
+
+
 def _top_terms(filed: DataFrame) -> DataFrame:
     counts = filed.withColumn("word", F.explode("words")).groupBy("topic", "word").count()
     best = top_per_group(counts, ["topic"], [F.desc("count"), "word"], TERMS_SHOWN, "place")

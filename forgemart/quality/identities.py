@@ -36,12 +36,16 @@ def renamed_activity(
 def author_spellings(commits: DataFrame) -> DataFrame:
     """The author names that differ from another only in case, outer blanks or Unicode form.
 
+    Forms are equal if Unicode collation finds no difference in letter, accent or variant. So
+    composed and decomposed accents are one spelling, and invisible control characters do not
+    count, but hiragana differs from katakana and a wide letter from a narrow one.
+
     Reports count such spellings as different people. Each row gives the ``usual_name`` to use
     instead: the spelling with the most commits, and of several the first.
     """
     named = commits.where(is_named_author(F.col("author_name")))
     names = checkpoint(named.groupBy("author_name").agg(F.count("*").alias("commits")))
-    names = names.withColumn("person", F.collate(F.trim("author_name"), "UNICODE_CI"))
+    names = names.withColumn("person", F.collate(F.lower(F.trim("author_name")), "UNICODE"))
     people = names.groupBy("person").agg(
         F.expr("min(struct(-commits, author_name)).author_name AS usual_name"),
         F.count("*").alias("spellings"),

@@ -7,9 +7,10 @@ from tests.samples import frame
 COMPOSED, DECOMPOSED = "René", "René"
 
 
-def test_spellings_differ_in_case_blanks_or_unicode_form_but_not_in_accents(large):
+def test_spellings_differ_in_case_blanks_or_unicode_form_but_not_in_accents_or_script(large):
     names = [DECOMPOSED, DECOMPOSED, COMPOSED, f"{COMPOSED.upper()} ", "Rene", "bo", "Bo", "cy"]
     names += [None, None, "", " ", "unknown", "Unknown", "tidy[bot]", "Tidy[bot]"]
+    names += ["さとう", "サトウ", "ｃｙ"]
     assert_same_rows(
         author_spellings(frame(large, "author_name string", [(name,) for name in names])),
         [

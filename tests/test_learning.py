@@ -222,3 +222,22 @@ def test_topics_recover_planted_themes(spark, inputs):
         topics.select("topic", "issues", "closed_issues", "median_days_to_close"),
         [("crash", 5, 5, 1.0), ("docs", 5, 5, 20.0), ("(other)", 3, 1, 3.0)],
     )
+
+
+def test_a_theme_is_one_topic_whatever_word_opens_it_and_however_common_it_is(spark, inputs):
+    rng = random.Random(3)
+    titles = [f"{rng.choice(['Crash', 'Error', 'Regression'])} in parser" for _ in range(180)]
+    for theme in ("typo docs guide readme wording", "slow memory latency cpu profile"):
+        titles += [" ".join(rng.sample(theme.split(), 3)) for _ in range(60)]
+    issues = [(key, "a", f"{title} please") for key, title in enumerate(titles)]
+    topics = queries.issue_topics(spark, write_inputs(inputs, {RAW_ISSUES: issues})).collect()
+    assert sorted(topic.issues for topic in topics) == [60, 60, 180]
+    assert "parser" in {topic.topic for topic in topics}
+    assert all(topic.coherence > 0.25 for topic in topics)
+
+
+def test_commits_of_any_age_reach_the_forecast(spark, inputs):
+    long_ago = at(f"{FORECAST_START}") - timedelta(weeks=300)
+    write_inputs(inputs, {RAW_COMMITS: [{"committed_at": long_ago}]})
+    forecast = [row[2] for row in sorted(rows_of(queries.forecast_commit_velocity(spark, inputs)))]
+    assert [day for day, commits in enumerate(forecast) if commits > 0] == [0, 7, 14, 21]
