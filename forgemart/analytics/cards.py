@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.functions.dates import utc_day
-from forgemart.models.marts import as_fact_counts
+from forgemart.models.marts import as_fact_counts, shared_names
+from forgemart.operators.joins import KeyFilter, lookup
 from forgemart.operators.ordering import top
 
 # How many repositories the two top lists show.
@@ -40,10 +41,18 @@ def closure_counts(issues: DataFrame) -> DataFrame:
 
 
 def commits_per_day_from_staging(stg_commits: DataFrame, repositories: DataFrame) -> DataFrame:
-    """What ``commits_per_day`` finds in the commit facts, without building them."""
-    counts = stg_commits.groupBy("repo_name", utc_day("committed_at").alias("date_day")).count()
-    facts = as_fact_counts(counts, repositories, ["count"])
-    return facts.groupBy("date_day").agg(F.sum("count").alias("num_commits"))
+    """What ``commits_per_day`` finds in the commit facts, without building them.
+
+    Commits are counted by day alone. Only the few under a shared name are also counted by name, to
+    add their further facts.
+    """
+    dated = stg_commits.select("repo_name", utc_day("committed_at").alias("date_day"))
+    shared = shared_names(repositories)
+    by_name = KeyFilter(shared, ["repo_name"]).candidates(dated).groupBy(dated.columns).count()
+    further = lookup(by_name, shared, "repo_name", "inner")
+    facts = dated.selectExpr("date_day", "1L AS facts")
+    facts = facts.union(further.selectExpr("date_day", "count * (matches - 1)"))
+    return facts.groupBy("date_day").agg(F.sum("facts").alias("num_commits"))
 
 
 def closure_counts_from_staging(stg_issues: DataFrame, repositories: DataFrame) -> DataFrame:

@@ -40,17 +40,18 @@ def lookup(
 class KeyFilter:
     """Tells, without shuffling a large table, which of its rows may have one of some keys.
 
-    The keys are counted and, if they are few enough, hashed into a small Bloom filter that is
-    broadcast. A row with one of the keys is always a candidate, and so are up to 4% of the others.
-    With too many keys all rows are. Either way an exact join must follow.
+    The distinct keys are estimated and, if they are few enough, hashed into a small Bloom filter
+    that is broadcast. A row with one of the keys is always a candidate, and so are up to 4% of the
+    others. With too many keys all rows are. Either way an exact join must follow.
 
     ``keys`` are read twice. Their columns must have the same names and types in the large table.
     """
 
     def __init__(self, keys: DataFrame, columns: Sequence[str]):
         self._words = None
-        if (size := keys.count()) <= MAX_FILTER_KEYS:
-            digest = f"xxhash64({', '.join(f'`{column}`' for column in columns)})"
+        digest = f"xxhash64({', '.join(f'`{column}`' for column in columns)})"
+        (size,) = keys.selectExpr(f"approx_count_distinct({digest}, 0.1)").first()
+        if size <= MAX_FILTER_KEYS:
             # A power of two, so that batches of like size share their generated code.
             word = f"({digest} >>> 18) % {1 << (size // KEYS_PER_WORD).bit_length()}"
             bits = " | ".join(f"(1L << int(({digest} >> {at}) & 63))" for at in (0, 6, 12))

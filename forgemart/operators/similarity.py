@@ -1,6 +1,7 @@
 """An exact similarity join of sets, by prefix and position filters (Xiao et al., 2008)."""
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from forgemart.operators.joins import lookup
 from forgemart.operators.ordering import scan_in_order
 from forgemart.runtime import spool
 
+# Sets up to this size meet on two members at once, of which they have at most a few hundred pairs.
+SMALL_SET = 24
+
 
 def similar_sets(members: DataFrame, min_similarity: Fraction, min_shared: int) -> DataFrame:
     """All pairs of sets with at least ``min_shared`` common members and that Jaccard similarity.
@@ -16,48 +20,69 @@ def similar_sets(members: DataFrame, min_similarity: Fraction, min_shared: int)
     ``members`` has one row per ``set`` and ``member``. The result has ``set_a`` before ``set_b``,
     their ``shared`` members and their ``similarity``. No pair is missed.
 
-    Each set lists its members rarest first. Two sets can share no more than what is left of
-    either list from their first common member on, so only the front of each list has to be
-    joined. A member that is in very many sets comes last in them, and so pairs up nothing. The
-    remaining candidates are counted by joins; no set is ever gathered into one row.
+    Candidates are counted by joins; no set is ever gathered into one row.
     """
-    low, high = min_similarity.numerator, min_similarity.denominator
+    listed = rarest_first(members)
+    candidates = candidate_pairs(listed, min_similarity, min_shared).distinct()
+    of_smaller = lookup(candidates, listed.selectExpr("set AS a", "member"), "a", "inner")
+    common = lookup(of_smaller, listed.selectExpr("set AS b", "member"), ["b", "member"], "semi")
+    shared, sizes = F.col("count"), (F.col("size_a"), F.col("size_b"))
+    return (
+        common.groupBy(candidates.columns)
+        .count()
+        .where(_is_enough(min_similarity, min_shared, shared, *sizes))
+        .select(
+            F.least("a", "b").alias("set_a"),
+            F.greatest("a", "b").alias("set_b"),
+            shared.alias("shared"),
+            (shared / (sizes[0] + sizes[1] - shared)).alias("similarity"),
+        )
+    )
 
-    def is_enough(shared: Column, size: Column, other_size: Column) -> Column:
-        return (shared >= min_shared) & (shared * high >= (size + other_size - shared) * low)
 
+def rarest_first(members: DataFrame) -> DataFrame:
+    """The members that sets share, with the set's ``size`` and the ``rest`` from the member on."""
     sets = members.groupBy("member").agg(F.count("*").alias("sets"))
-    listed = spool(
+    return spool(
         scan_in_order(lookup(members, sets, "member", "inner"), ["set"], ["sets", "member"])
         .where("sets > 1")
         .selectExpr("member", "set", "total AS size", "total - running + 1 AS rest")
     )
 
-    # At best the smaller set meets one of its own size, and the larger one meets a subset.
+
+def candidate_pairs(listed: DataFrame, min_similarity: Fraction, min_shared: int) -> DataFrame:
+    """Sets ``a`` and no smaller ``b`` that may be similar, once for each way in which they meet.
+
+    Two sets can share no more than what is left of either list from their first common member on,
+    so only the front of each list is joined. Where two members must be shared, small sets meet on
+    their first two: a member of very many sets then pairs up none of them by itself. Only a pair
+    with a large set meets on a single member.
+    """
+    is_enough = partial(_is_enough, min_similarity, min_shared)
     rest, size = F.col("rest"), F.col("size")
-    smaller = listed.where(is_enough(rest, size, size)).toDF("member", "a", "size_a", "rest_a")
-    larger = listed.where(is_enough(rest, size, rest)).toDF("member", "b", "size_b", "rest_b")
-    sizes = F.col("size_a"), F.col("size_b")
-    pair = ["a", "b", "size_a", "size_b"]
-    candidates = (
-        lookup(smaller, larger, "member", "inner")
-        .where("size_a < size_b OR (size_a = size_b AND a < b)")
-        .where(is_enough(F.least("rest_a", "rest_b"), *sizes))
-        .select(*pair)
-        .distinct()
-    )
+    limit = SMALL_SET if min_shared > 1 else 0
+    small = listed.where(size <= limit)
+    seconds = small.selectExpr("set", "member AS second", "rest AS later")
+    twos = small.join(seconds, "set").where("later < rest").withColumn("rest", F.col("later") + 1)
+    may_meet_large = size * min_similarity.denominator > limit * min_similarity.numerator
 
-    of_smaller = lookup(candidates, listed.selectExpr("set AS a", "member"), "a", "inner")
-    common = lookup(of_smaller, listed.selectExpr("set AS b", "member"), ["b", "member"], "semi")
-    shared = F.col("count")
+    def entries(singly: Column, best_partner: Column, side: str) -> DataFrame:
+        both = twos.drop("later").unionByName(listed.where(singly), allowMissingColumns=True)
+        names = {"set": side, "size": f"size_{side}", "rest": f"rest_{side}"}
+        return both.where(is_enough(rest, size, best_partner)).withColumnsRenamed(names)
+
+    # At best the smaller set meets one of its own size, and the larger one meets a subset.
+    smaller, larger = entries(may_meet_large, size, "a"), entries(size > limit, rest, "b")
     return (
-        common.groupBy(*pair)
-        .count()
-        .where(is_enough(shared, *sizes))
-        .select(
-            F.least("a", "b").alias("set_a"),
-            F.greatest("a", "b").alias("set_b"),
-            shared.alias("shared"),
-            (shared / (sizes[0] + sizes[1] - shared)).alias("similarity"),
-        )
+        lookup(smaller, larger, ["member", "second"], "inner", match_nulls=True)
+        .where("size_a < size_b OR (size_a = size_b AND a < b)")
+        .where(is_enough(F.least("rest_a", "rest_b"), F.col("size_a"), F.col("size_b")))
+        .select("a", "b", "size_a", "size_b")
     )
+
+
+def _is_enough(
+    min_similarity: Fraction, min_shared: int, shared: Column, size: Column, other_size: Column
+) -> Column:
+    low, high = min_similarity.as_integer_ratio()
+    return (shared >= min_shared) & (shared * high >= (size + other_size - shared) * low)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forgemart.operators.components import connected_components
 from forgemart.operators.propagation import Bipartite
-from forgemart.operators.similarity import similar_sets
+from forgemart.operators.similarity import candidate_pairs, rarest_first, similar_sets
 from tests.comparing import assert_same_rows
 from tests.samples import frame
 
@@ -29,7 +29,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 
 
 @pytest.mark.parametrize("threshold, min_shared", [(Fraction(1, 5), 2), (Fraction(1, 2), 1)])
-def test_similar_sets_misses_no_pair(large, threshold, min_shared):
+def test_similar_sets_misses_no_pair(large, monkeypatch, threshold, min_shared):
+    monkeypatch.setattr("forgemart.operators.similarity.SMALL_SET", 5)
     rng = random.Random(5)
     sets = {
         name: {int(rng.paretovariate(0.6)) % 40 for _ in range(rng.randint(1, 14))}
@@ -55,6 +56,13 @@ def test_a_member_of_all_sets_does_not_pair_them_up(spark):
     assert similar_sets(members, Fraction(1, 5), 2).count() == 50_000
 
 
+def test_busy_members_pair_up_only_sets_that_share_two_of_them(spark):
+    busy = list(combinations(range(40), 2))
+    members = [(name, member) for name, own in enumerate(busy * 2) for member in own]
+    listed = rarest_first(frame(spark, "set int, member int", members))
+    assert candidate_pairs(listed, Fraction(1, 5), 2).count() == len(busy)
+
+
 def test_round_trips_deliver_every_message_once_when_hot_nodes_are_salted(large):
     pairs = {("hub", f"p{number}") for number in range(40)}
     pairs |= {(f"r{number}", person) for number in range(40) for person in ("p0", f"p{number % 7}")}
