@@ -7,19 +7,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgemart.catalog import named_queries
-from forgemart.feeds import COMMITS, FEEDS, ISSUES, REPOS
+from forgemart.feeds import COMMITS, FEEDS, ISSUES, REPOS, Feed
 from forgemart.functions.dates import instant
-from forgemart.models.catalog import derive_models
-from forgemart.plans import build, daily, incremental, load, prepare
+from forgemart.plans import attribution, build, daily, incremental, load, prepare, snapshots
 from forgemart.plans.build import JobResult
 from forgemart.plans.dashboard import refresh_dashboard
 from forgemart.quality.freshness import Freshness, table_freshness
-from forgemart.quality.suite import run_suite
+from forgemart.runtime import summary_frame
 from forgemart.schemas import LEGACY_COMMITS, TableSpec
 from forgemart.session import build_session
 from forgemart.sources.datasets import FORMATS, read_dataset, stream_dataset
@@ -48,6 +47,9 @@ OPTIONS = {
     "--input": {"required": True, "help": "the folder with the input tables"},
     "--format": {"choices": list(FORMATS), "default": "parquet", "help": "of the input files"},
     "--now": {"type": datetime.fromisoformat, "help": "the clock; by default the current time"},
+    "--load-time": {"type": datetime.fromisoformat, "help": "in place of the records' own"},
+    "--first-day": {"type": date.fromisoformat, "default": date.min},
+    "--last-day": {"type": date.fromisoformat, "default": date.max},
     "--warn-after": {"type": hours, "default": Freshness.warn_after, "metavar": "HOURS"},
     "--error-after": {"type": hours, "default": Freshness.error_after, "metavar": "HOURS"},
     "--load-only": {"action": "store_true", "help": "stop after the load"},
@@ -92,6 +94,9 @@ class Arguments(argparse.Namespace):
     def read(self, spec: TableSpec) -> DataFrame:
         return read_dataset(self.spark, self.input, spec, self.format)
 
+    def read_records(self) -> dict[Feed, DataFrame]:
+        return {feed: self.read(feed.records) for feed in FEEDS}
+
     def read_stream(self, spec: TableSpec) -> DataFrame:
         return stream_dataset(self.spark, self.input, spec, self.format, self.files_per_delivery)
 
@@ -144,11 +149,23 @@ def _load_new(args: Arguments) -> DataFrame:
     return runs.orderBy("batch_id", ascending=False)
 
 
-@command("merge", *INPUT, *WAREHOUSE)
+@command("merge", *INPUT, *WAREHOUSE, "--load-time")
 def _merge(args: Arguments) -> JobResult:
     """Merge flat records into the raw tables, then build and test."""
-    delivery = {feed: args.read(feed.records) for feed in FEEDS}
-    return daily.merge_and_build(args.open_warehouse(), delivery)
+    return daily.merge_and_build(args.open_warehouse(), args.read_records(), args.load_time)
+
+
+@command("attribute", *LANDING, *WAREHOUSE)
+def _attribute(args: Arguments) -> JobResult:
+    """Load, and build facts in which a shared name gets the repository it was fetched for."""
+    return attribution.load_and_attribute(args.open_landing(), args.open_warehouse())
+
+
+@command("snapshot", *INPUT, *WAREHOUSE, "--first-day", "--last-day")
+def _snapshot(args: Arguments) -> DataFrame:
+    """Store every repository's figures as of each load day of the flat records."""
+    days = args.first_day, args.last_day
+    return snapshots.snapshot_repos(args.open_warehouse(), args.read_records(), *days)
 
 
 @command("build", *WAREHOUSE, "--quarantine")
@@ -166,9 +183,15 @@ def _rebuild(args: Arguments) -> DataFrame:
 
 @command("test", *WAREHOUSE)
 def _test(args: Arguments) -> JobResult:
-    """Run all data tests on the models of the raw tables, writing nothing."""
-    report = run_suite(derive_models(args.open_warehouse().read_raw_tables())).persist()
-    return JobResult(report, failed=not report.where("status = 'fail'").isEmpty())
+    """Run all data tests on the staging views and the published marts, changing nothing."""
+    return build.check_published(args.open_warehouse())
+
+
+@command("expired", *WAREHOUSE)
+def _expired(args: Arguments) -> DataFrame:
+    """List the folders of old and abandoned table versions, which may be deleted."""
+    folders = [{"folder": folder} for folder in args.open_warehouse().expired_versions()]
+    return summary_frame(args.spark, folders, "folder string")
 
 
 @command("freshness", *WAREHOUSE, *FRESHNESS)
@@ -179,7 +202,7 @@ def _freshness(args: Arguments) -> DataFrame:
 
 @command("dashboard", *WAREHOUSE)
 def _dashboard(args: Arguments) -> DataFrame:
-    """Rebuild the marts and store the results of the dashboard's cards."""
+    """Answer the dashboard's cards from the published marts, and store the results."""
     return refresh_dashboard(args.open_warehouse())
 
 

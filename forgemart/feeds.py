@@ -1,9 +1,11 @@
 """The three kinds of record that are loaded, and how each is merged into its raw table."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from forgemart.functions.dates import instant
 from forgemart.operators.merge import MergeRule
 from forgemart.schemas import (
     COMMIT_RECORDS,
@@ -34,6 +36,12 @@ ISSUES = Feed("issues", RAW_ISSUES, ISSUE_RECORDS, MergeRule("id", ("state", "cl
 FEEDS = (REPOS, COMMITS, ISSUES)
 
 
-def stamped(records: DataFrame) -> DataFrame:
-    """Records as they are stored: the time of their load becomes their ``fetched_at``."""
-    return records.withColumnRenamed("loaded_at", "fetched_at")
+def stamped(records: DataFrame, load_time: datetime | None = None) -> DataFrame:
+    """Records as they are stored, with the time of their load as ``fetched_at``.
+
+    That is the caller's ``load_time``, else each record's ``loaded_at``, else the current time.
+    """
+    if load_time is None and "loaded_at" in records.columns:
+        return records.withColumnRenamed("loaded_at", "fetched_at")
+    fetched_at = instant(load_time or datetime.now(UTC))
+    return records.drop("loaded_at").withColumn("fetched_at", fetched_at)

@@ -1,7 +1,13 @@
 """The few file operations that DataFrames lack, on any file system Spark can reach."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+# This process puts a file of this name into the folders that it creates, and removes no others.
+_OWN_MARK = f"_MADE-BY-{uuid.uuid4().hex}"
+
 
 class Location:
     """A file or folder on HDFS, an object store or a local disk."""
@@ -10,6 +16,9 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -29,9 +38,33 @@ class Location:
         """Create an empty file, failing if there is one already."""
         self._system.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Create a small file, failing if there is one already."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def make_folder(self) -> None:
+        """Create a folder that did not exist before."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self._system.create(self._path.suffix(f"/{_OWN_MARK}"), False).close()
+
     def make_temporary(self) -> None:
         """Create a folder that did not exist before and goes away with the application."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
-        self._system.mkdirs(self._path)
+        self.make_folder()
         self._system.deleteOnExit(self._path)
+
+    def move_to(self, target: "Location") -> None:
+        """Give this folder a name that is not in use."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self} to {target}")
+
+    def remove_if_own(self) -> None:
+        """Remove this folder if this process created it, and otherwise leave it alone."""
+        if self._system.exists(self._path.suffix(f"/{_OWN_MARK}")):
+            self._system.delete(self._path, True)

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgemart.operators.joins import lookup
+from forgemart.schemas import MAX_ISSUE_PAGES
 from forgemart.sources.pages import LISTING_PAGE, SEARCH_PAGE, is_record
 
 COMMIT, ISSUE = "commit", "issue"
 
-# The elements on a full page of each listing, and the issue pages that a run reads.
+# The elements on a full page of each listing.
 COMMITS_PER_PAGE = 100
 ISSUES_PER_PAGE = 50
-MAX_ISSUE_PAGES = 1
 
 REPOSITORY = ("batch_id", "owner", "repo")
 REQUEST = ("kind", *REPOSITORY)
@@ -74,8 +74,8 @@ def kept_pages(runs: DataFrame, pages: DataFrame) -> DataFrame:
 
 def visited_pages(search: DataFrame, kept: DataFrame) -> DataFrame:
     """The kept pages of tracked repositories, once for each ``repo_rank`` they are listed at."""
-    tracked = _tracked(search).select(*REPOSITORY, "repo_rank", "loaded_at")
-    return lookup(kept, tracked, REPOSITORY, "inner")
+    ranks = tracked(search).select(*REPOSITORY, "repo_rank", "loaded_at")
+    return lookup(kept, ranks, REPOSITORY, "inner")
 
 
 def unfinished_requests(runs: DataFrame, search: DataFrame, pages: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def unfinished_requests(runs: DataFrame, search: DataFrame, pages: DataFrame) ->
     page, elements, limit = F.col("page"), F.col("elements"), F.col("limit")
     last = F.max_by(F.struct("page", "elements", "malformed"), "page")
     ends = _reached_listings(runs, pages).groupBy(*REQUEST).agg(last.alias("last"))
-    repos = _tracked(search).select(*REPOSITORY).dropna().distinct()
+    repos = tracked(search).select(*REPOSITORY).dropna().distinct()
     requests = _with_limit(runs, repos.withColumn("kind", F.explode(F.lit([COMMIT, ISSUE]))))
 
     was_followed = elements > 0
@@ -107,7 +107,8 @@ def unfinished_requests(runs: DataFrame, search: DataFrame, pages: DataFrame) ->
     )
 
 
-def _tracked(search: DataFrame) -> DataFrame:
+def tracked(search: DataFrame) -> DataFrame:
+    """The valid search entries, with the repository named as on its pages."""
     return search.where(is_record()).withColumnRenamed("name", "repo")
 
 

@@ -37,20 +37,20 @@ def tracked_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracked_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commits and issues of each run's tracked repositories, in the order of submission."""
     landing = Landing(spark, data_dir)
-    return submitted_activity(Reading.stored(landing.runs(), *landing.pages()))
+    return submitted_activity(Reading.stored(landing, landing.runs(), with_texts=False))
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commits of all loadable runs and repositories as one ordered batch, repeats included."""
     landing = Landing(spark, data_dir)
-    commits = Reading.stored(landing.runs(), *landing.pages()).submissions(COMMITS)
+    commits = Reading.stored(landing, landing.runs()).submissions(COMMITS)
     return commits.select("submission.*", *RAW_COMMITS.columns).distinct()
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run can be loaded, and how many records of each kind it submits."""
     landing = Landing(spark, data_dir)
-    return Reading.lazy(landing.runs(), *landing.pages()).summary()
+    return Reading.lazy(landing, landing.runs()).summary()
 
 
 def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:

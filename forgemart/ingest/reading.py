@@ -8,6 +8,7 @@ repository at rank r are units 2r and 2r + 1.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +16,16 @@ from pyspark.sql import functions as F
 from forgemart.feeds import COMMITS, ISSUES, REPOS, Feed, stamped
 from forgemart.ingest import paging
 from forgemart.ingest.paging import COMMIT, ISSUE
-from forgemart.operators.joins import lookup
-from forgemart.runtime import checkpoint, in_parallel, spool, union_all
+from forgemart.operators.joins import KeyFilter, lookup
+from forgemart.runtime import in_parallel, spool, spread, union_all
 from forgemart.schemas import COMMIT_PAGES, ISSUE_PAGES, REPO_PAGES
 from forgemart.sources import pages
+from forgemart.sources.landing import Landing
 from forgemart.sources.pages import LISTING_PAGE
 
 COUNTS = ("repos", "commits", "issues")
 SUBMISSION_TYPE = "struct<batch_id:bigint,repo_rank:int,page:int,pos:int>"
+TEXTS = ("author_name", "message", "title", "state")
 
 
 @dataclass(frozen=True)
@@ -36,29 +39,18 @@ class Reading:
     visits: DataFrame
 
     @classmethod
-    def lazy(
-        cls, runs: DataFrame, repo_pages: DataFrame, commit_pages: DataFrame, issue_pages: DataFrame
-    ) -> "Reading":
-        """A reading that is good for one question: every use parses the pages."""
-        search = paging.ranked_search(runs, pages.repo_entries(repo_pages))
-        commits, issues = pages.commit_entries(commit_pages), pages.issue_entries(issue_pages)
+    def lazy(cls, landing: Landing, runs: DataFrame) -> "Reading":
+        """A reading that is good for one question: every use parses the listings."""
+        search, commits, issues = _parsed(landing, runs)
         return cls(runs, search, commits, issues, _visits(runs, search, commits, issues))
 
     @classmethod
-    def stored(
-        cls, runs: DataFrame, repo_pages: DataFrame, commit_pages: DataFrame, issue_pages: DataFrame
-    ) -> "Reading":
+    def stored(cls, landing: Landing, runs: DataFrame, with_texts: bool = True) -> "Reading":
         """A reading for repeated use: listings are parsed once, into the shared folder."""
-        search, commits, issues = in_parallel(
-            runs.sparkSession,
-            [
-                lambda: checkpoint(paging.ranked_search(runs, pages.repo_entries(repo_pages))),
-                lambda: spool(pages.commit_entries(commit_pages)),
-                lambda: spool(pages.issue_entries(issue_pages)),
-            ],
-        )
-        visits = spool(_visits(runs, search, commits, issues))
-        return cls(runs, search, commits, issues, visits)
+        search, *listings = _parsed(landing, runs)
+        kept = (entries if with_texts else entries.drop(*TEXTS) for entries in listings)
+        commits, issues = in_parallel(landing.spark, (partial(spool, entries) for entries in kept))
+        return cls(runs, search, commits, issues, spool(_visits(runs, search, commits, issues)))
 
     def summary(self) -> DataFrame:
         """Per run: whether it is free of faults, and if so how many records it submits."""
@@ -140,6 +132,18 @@ class Reading:
         return lookup(rows, self._stops(), "batch_id", "left_anti", condition=is_lost)
 
 
+def _parsed(landing: Landing, runs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The runs' ranked search entries, and the commit and issue entries that they may read.
+
+    Pages are picked by run, page limit and tracked repository before their bodies are parsed.
+    """
+    searches, *listings = (spread(found, pages.BYTES_PER_TASK) for found in landing.pages_of(runs))
+    search = spool(paging.ranked_search(runs, spool(pages.repo_entries(searches))))
+    tracked = KeyFilter(paging.tracked(search), paging.REPOSITORY)
+    commit_pages, issue_pages = map(tracked.candidates, listings)
+    return search, pages.commit_entries(commit_pages), pages.issue_entries(issue_pages)
+
+
 def _visits(runs: DataFrame, search: DataFrame, commits: DataFrame, issues: DataFrame) -> DataFrame:
     index = paging.both_kinds(paging.page_index(commits), paging.page_index(issues))
     unit = F.col("repo_rank").cast("bigint") * 2 + paging.by_kind(0, 1)

@@ -1,7 +1,7 @@
 """The transform jobs: publish the staging views and the star schema, with or without tests."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -9,18 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgemart.models import staging
-from forgemart.models.catalog import LAYERS, MODELS, STAGING, Model
+from forgemart.models.catalog import FACTS, LAYERS, MODELS, Model
 from forgemart.models.marts import shared_names
 from forgemart.operators.checks import Check, count_checks
 from forgemart.operators.joins import lookup
-from forgemart.quality.suite import CHECKS
+from forgemart.quality.suite import CHECKS, as_report
 from forgemart.runtime import in_parallel, spool, summary_frame, union_all
-from forgemart.schemas import ISSUE_STATES
-from forgemart.sources.tables import Version
+from forgemart.schemas import ISSUE_STATES, MARTS
 from forgemart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Marks the marts that were built without the rows set aside.
+SCREENED = "_SCREENED"
+
+# By model name, another way to derive it from the tables before it.
+Recipes = Mapping[str, Callable[[Mapping[str, DataFrame]], DataFrame]]
+
 
 @dataclass(frozen=True)
 class ModelResult:
@@ -40,7 +45,13 @@ class JobResult:
     failed: bool
 
 
-def build(warehouse: Warehouse, raw: Mapping[str, DataFrame] | None = None) -> JobResult:
+def build(
+    warehouse: Warehouse,
+    raw: Mapping[str, DataFrame] | None = None,
+    checks: Sequence[Check] = CHECKS,
+    recipes: Recipes | None = None,
+    mark: str | None = None,
+) -> JobResult:
     """Build and test the models layer by layer, from ``raw`` or the warehouse's own raw tables.
 
     A mart is written, tested as read back, and published only if it passes. So readers keep the
@@ -51,26 +62,27 @@ def build(warehouse: Warehouse, raw: Mapping[str, DataFrame] | None = None) -> J
     sound = set(tables)
     for layer in LAYERS:
         ready = [model for model in layer if sound.issuperset(model.depends_on)]
-        staged = _stage_layer(warehouse, ready, tables)
-        results |= _test_layer(ready, tables)
+        staged = _stage_layer(warehouse, ready, tables, recipes or {})
+        results |= _test_layer(ready, tables, checks)
         for model in ready:
             if results[model.name].status == "pass":
                 sound.add(model.name)
             if model.name in sound or not model.table:
-                _publish(warehouse, model, tables[model.name], staged.get(model.name))
+                _publish(warehouse, model, tables, staged.get(model.name), mark)
+            else:
+                warehouse.published(model.table).discard(staged[model.name])
 
     in_order = [results.get(model.name, ModelResult(model.name, "skipped")) for model in MODELS]
     return _job_result(warehouse.spark, in_order)
 
 
-def build_untested(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Build and publish all models as they come out, and return them by name."""
+def build_untested(warehouse: Warehouse) -> None:
+    """Build and publish all models as they come out."""
     tables = warehouse.read_raw_tables()
     for layer in LAYERS:
-        staged = _stage_layer(warehouse, layer, tables)
+        staged = _stage_layer(warehouse, layer, tables, {})
         for model in layer:
-            _publish(warehouse, model, tables[model.name], staged.get(model.name))
-    return {model.name: tables[model.name] for model in MODELS}
+            _publish(warehouse, model, tables, staged.get(model.name))
 
 
 def build_with_quarantine(warehouse: Warehouse) -> JobResult:
@@ -79,48 +91,72 @@ def build_with_quarantine(warehouse: Warehouse) -> JobResult:
     They go to ``quarantine_commits`` and ``quarantine_issues`` with a reason. The raw tables keep
     them, so they return to the marts as soon as the cause is gone.
     """
-    raw = warehouse.read_raw_tables()
-    shared = spool(shared_names(staging.stg_repos(raw["raw_repos"])))
-    ambiguous = F.when(F.isnotnull("matches"), "shared_repo_name")
-    reasons = {
-        "commits": ambiguous,
-        "issues": ambiguous.when(~F.col("state").isin(*ISSUE_STATES), "unaccepted_state"),
-    }
-    screened = {
-        kind: lookup(raw[f"raw_{kind}"], shared, "repo_name")
-        .withColumn("reason", reason)
-        .drop("matches")
-        for kind, reason in reasons.items()
-    }
+    raw, refused = screen(warehouse.read_raw_tables())
 
     def set_aside(kind):
-        refused = screened[kind].where("reason IS NOT NULL")
-        return warehouse.save(f"quarantine_{kind}", refused).count()
+        return warehouse.publish(f"quarantine_{kind}", refused[kind]).count()
 
-    counts = in_parallel(warehouse.spark, (partial(set_aside, kind) for kind in screened))
+    counts = in_parallel(warehouse.spark, (partial(set_aside, kind) for kind in refused))
     quarantined = F.lit(0)
-    for kind, count in zip(screened, counts):
-        raw[f"raw_{kind}"] = screened[kind].where("reason IS NULL").drop("reason")
+    for kind, count in zip(refused, counts):
         of_kind = F.col("model").isin(f"stg_{kind}", f"fact_{kind}")
         quarantined = F.when(of_kind, count).otherwise(quarantined)
-    result = build(warehouse, raw)
+    result = build(warehouse, raw, mark=SCREENED)
     report = result.report.withColumn("quarantined", quarantined.cast("bigint"))
     return JobResult(report, result.failed)
 
 
+def screen(raw: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The raw tables without the rows that would fail a test, and those with their ``reason``."""
+    shared = spool(shared_names(staging.stg_repos(raw["raw_repos"])))
+    ambiguous = F.when(F.isnotnull("matches"), "shared_repo_name")
+    reasons = {
+        "commits": ambiguous,
+        "issues": ambiguous.when(~F.col("state").isin(*ISSUE_STATES), "unaccepted_state"),
+    }
+    kept, refused = dict(raw), {}
+    for kind, reason in reasons.items():
+        matched = lookup(raw[f"raw_{kind}"], shared, "repo_name")
+        judged = matched.withColumn("reason", reason).drop("matches")
+        kept[f"raw_{kind}"] = judged.where("reason IS NULL").drop("reason")
+        refused[kind] = judged.where("reason IS NOT NULL")
+    return kept, refused
+
+
 def open_views(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Make the raw tables, staging models and published marts readable by name in SQL."""
+    """Make the raw tables, staging models and published marts readable by name in SQL.
+
+    Marts are read as stored, and are empty if never published. If they were built with a
+    quarantine, the staging models leave out what it refuses.
+    """
     tables = warehouse.read_raw_tables()
+    is_screened = all(warehouse.published(model.table).has_mark(SCREENED) for model in FACTS)
+    staged_from = screen(tables)[0] if is_screened else tables
     for model in MODELS:
-        if model in STAGING:
-            tables[model.name] = model.derive(tables)
-        elif warehouse.table(model.table).exists():
-            tables[model.name] = warehouse.read(model.table)
+        tables[model.name] = warehouse.read(model.table) if model.table else model.derive(staged_from)
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     return tables
 
 
+def check_published(warehouse: Warehouse) -> JobResult:
+    """Run all data tests on a warehouse as it is stored, without building or changing anything.
+
+    This finds marts that are damaged or out of step with each other. One that was never published
+    is tested as empty, and fails the job as well.
+    """
+    tables = open_views(warehouse)
+    counted = spool(count_checks(tables, [*_row_counts(MODELS, tables), *CHECKS]))
+    sizes = counted.where("kind = 'row_count'").selectExpr("table AS model", "found AS row_count")
+    report = as_report(counted.where("kind <> 'row_count'")).join(sizes, "model")
+    failed = {row.table for row in counted.where("kind <> 'row_count' AND found > 0").collect()}
+    failed |= {spec.name for spec in MARTS if not warehouse.published(spec).exists()}
+    if failed:
+        log.error("the stored warehouse fails in %s", ", ".join(sorted(failed)))
+    columns = ["model", "column_name", "check_name", "row_count", "failures", "status"]
+    return JobResult(report.select(*columns), bool(failed))
+
+
 def describe_published(spark: SparkSession) -> DataFrame:
     """The rows and keys of each model as SQL finds it, and the facts that lack a dimension."""
 
@@ -140,23 +176,28 @@ def describe_published(spark: SparkSession) -> DataFrame:
 
 
 def _stage_layer(
-    warehouse: Warehouse, models: Sequence[Model], tables: dict[str, DataFrame]
-) -> dict[str, Version]:
+    warehouse: Warehouse, models: Sequence[Model], tables: dict[str, DataFrame], recipes: Recipes
+) -> dict[str, str]:
     """Add models to ``tables``. Marts are written side by side, and added as read back."""
-    tables |= {model.name: model.derive(tables) for model in models}
-    marts = {model.name: warehouse.table(model.table) for model in models if model.table}
+    tables |= {model.name: recipes.get(model.name, model.derive)(tables) for model in models}
+    marts = {model.name: warehouse.published(model.table) for model in models if model.table}
     writes = [partial(table.stage, tables[name]) for name, table in marts.items()]
     staged = dict(zip(marts, in_parallel(warehouse.spark, writes)))
-    tables |= {name: marts[name].scan(version) for name, version in staged.items()}
+    tables |= {name: marts[name].read(version) for name, version in staged.items()}
     return staged
 
 
-def _test_layer(models: Sequence[Model], tables: Mapping[str, DataFrame]) -> dict[str, ModelResult]:
+def _row_counts(models: Sequence[Model], tables: Mapping[str, DataFrame]) -> list[Check]:
+    return [Check(model.name, tables[model.name].columns[0], "row_count") for model in models]
+
+
+def _test_layer(
+    models: Sequence[Model], tables: Mapping[str, DataFrame], checks: Sequence[Check]
+) -> dict[str, ModelResult]:
     names = [model.name for model in models]
     if not names:
         return {}
-    checks = [Check(name, tables[name].columns[0], "row_count") for name in names]
-    checks += [check for check in CHECKS if check.table in names]
+    checks = _row_counts(models, tables) + [check for check in checks if check.table in names]
     sizes, failures = {}, dict.fromkeys(names, 0)
     for name, column, kind, found in count_checks(tables, checks).collect():
         if kind == "row_count":
@@ -170,10 +211,16 @@ def _test_layer(models: Sequence[Model], tables: Mapping[str, DataFrame]) -> dic
     }
 
 
-def _publish(warehouse: Warehouse, model: Model, rows: DataFrame, staged: Version | None) -> None:
+def _publish(
+    warehouse: Warehouse,
+    model: Model,
+    tables: dict[str, DataFrame],
+    staged: str | None,
+    mark: str | None = None,
+) -> None:
     if staged:
-        warehouse.table(model.table).publish(staged)
-    rows.createOrReplaceTempView(model.name)
+        tables[model.name] = warehouse.published(model.table).publish(staged, mark)
+    tables[model.name].createOrReplaceTempView(model.name)
 
 
 def _job_result(spark: SparkSession, results: Sequence[ModelResult]) -> JobResult:

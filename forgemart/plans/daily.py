@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -60,15 +61,18 @@ def load_and_build(
     return JobResult(union_all(stages), built.failed)
 
 
-def merge_delivery(warehouse: Warehouse, records: Mapping[Feed, DataFrame]) -> DataFrame:
+def merge_delivery(
+    warehouse: Warehouse, records: Mapping[Feed, DataFrame], load_time: datetime | None = None
+) -> DataFrame:
     """Merge flat records into the raw tables, which are created if need be.
 
     Returns each table's rows and, as ``failures``, the records that were quarantined. After a stop
-    the job is started again: the merges that had finished find nothing left to change.
+    the job is started again: the merges that had finished find nothing left to change. A
+    ``load_time`` takes the place of the records' own.
     """
 
     def merge(feed):
-        quarantined = merge_records(warehouse, feed, records[feed])
+        quarantined = merge_records(warehouse, feed, records[feed], load_time)
         return {
             "subject": feed.table.name,
             "status": "merged",
@@ -82,9 +86,11 @@ def merge_delivery(warehouse: Warehouse, records: Mapping[Feed, DataFrame]) -> D
     return summary_frame(warehouse.spark, merged, schema)
 
 
-def merge_and_build(warehouse: Warehouse, records: Mapping[Feed, DataFrame]) -> JobResult:
+def merge_and_build(
+    warehouse: Warehouse, records: Mapping[Feed, DataFrame], load_time: datetime | None = None
+) -> JobResult:
     """Merge a delivery and build on the result, with one report row per table and model."""
-    merged = merge_delivery(warehouse, records)
+    merged = merge_delivery(warehouse, records, load_time)
     built = build(warehouse)
     return JobResult(merged.union(built.report), built.failed)
 

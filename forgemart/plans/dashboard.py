@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from forgemart.analytics import cards
 from forgemart.operators.ordering import numbered
-from forgemart.plans.build import build_untested
 from forgemart.runtime import in_parallel, union_all
-from forgemart.schemas import TableSpec
+from forgemart.schemas import MARTS, TableSpec
 from forgemart.sources.tables import with_columns_of
 from forgemart.sources.warehouse import Warehouse
 
@@ -45,11 +44,13 @@ CARDS = {
 
 
 def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
-    """Rebuild the marts once, and store each card's rows in a table ``card_<name>``."""
-    marts = build_untested(warehouse)
+    """Answer the cards from the published marts, and publish each as a table ``card_<name>``."""
+    if missing := [spec.name for spec in MARTS if not warehouse.published(spec).exists()]:
+        raise FileNotFoundError(f"no build has published {', '.join(missing)} yet")
+    marts = {spec.name: warehouse.read(spec) for spec in MARTS}
 
     def store(name):
         rows = CARDS[name](marts).withColumn("card", F.lit(name))
-        return warehouse.save(f"card_{name}", with_columns_of(rows, CARD))
+        return warehouse.publish(f"card_{name}", with_columns_of(rows, CARD))
 
     return union_all(in_parallel(warehouse.spark, (partial(store, name) for name in CARDS)))

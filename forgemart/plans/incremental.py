@@ -1,49 +1,60 @@
 """Jobs that correct derived tables where they changed, instead of rebuilding them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.feeds import ISSUES
-from forgemart.functions.dates import utc_day
+from forgemart.functions.dates import MICROS_PER_DAY, utc_day
 from forgemart.models import marts, staging
-from forgemart.operators.joins import lookup, unseen
-from forgemart.operators.merge import changes
-from forgemart.runtime import checkpoint, in_parallel
-from forgemart.schemas import DIM_DATES, FACT_ISSUES, RAW_COMMITS, RAW_ISSUES, RAW_REPOS, TableSpec
+from forgemart.operators.joins import KeyFilter, lookup, unseen
+from forgemart.plans.build import SCREENED, screen
+from forgemart.plans.merging import merge_records
+from forgemart.runtime import checkpoint, spool
+from forgemart.schemas import (
+    DIM_DATES,
+    DIM_REPOSITORIES,
+    FACT_ISSUES,
+    RAW_COMMITS,
+    RAW_ISSUES,
+    RAW_REPOS,
+    TableSpec,
+)
 from forgemart.sources.tables import with_columns_of
 from forgemart.sources.warehouse import Warehouse
 
+QUARANTINED_ISSUES = RAW_ISSUES.extended("reason string", "quarantine_issues")
 DAILY_COMMITS = TableSpec("daily_commits", "date_day date, num_commits bigint", ("date_day",))
 
 
 def update_issue_facts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Apply issue records to the stored facts and date dimension, and return all the facts.
+    """Merge issue records into the raw table, bring their facts up to date, and return all facts.
 
-    Both tables are first built from the raw issues if they are missing. After that, only the
-    facts of issues that a record adds or alters are derived and written.
+    Facts that are missing are first built from the raw issues. After that, only those of issues
+    with a record are derived, against the published repositories if there are any. If the facts
+    were built with a quarantine, issues that it refuses go there instead.
     """
-    facts, dates = warehouse.table(FACT_ISSUES), warehouse.table(DIM_DATES)
-    repos = staging.stg_repos(warehouse.read(RAW_REPOS))
-    first = marts.fact_issues(staging.stg_issues(warehouse.read(RAW_ISSUES)), repos)
-    contents = {facts: first, dates: marts.calendar(_creation_days(warehouse.read(RAW_ISSUES)))}
-    in_parallel(
-        warehouse.spark,
-        [partial(table.replace, rows) for table, rows in contents.items() if not table.exists()],
-    )
-
-    # The facts hold all that a merge needs. A shared name repeats them, and so their changes.
-    columns = ["id", "repo_name", "state", "created_at", "closed_at"]
-    known = facts.read().withColumnRenamed("issue_id", "id").select(*columns)
-    altered = changes(known, records.select(*columns, "seq"), ISSUES.rule, "seq")
-    issues = checkpoint(with_columns_of(altered, RAW_ISSUES).distinct())
-
-    # Days go first, so that no stop leaves a fact pointing to a day that the dimension lacks.
-    days = lookup(_creation_days(issues), dates.read(), "date_day", "left_anti", match_nulls=True)
-    dates.append(marts.calendar(days))
-    facts.patch(marts.fact_issues(staging.stg_issues(issues), repos))
-    return facts.read()
+    facts, dates = warehouse.published(FACT_ISSUES), warehouse.published(DIM_DATES)
+    raw_repos, dimension = warehouse.read(RAW_REPOS), warehouse.published(DIM_REPOSITORIES)
+    repos = dimension.read() if dimension.exists() else staging.stg_repos(raw_repos)
+
+    def facts_of(issues: DataFrame) -> DataFrame:
+        # Days go first, so that no stop leaves a fact pointing to a day that the dimension lacks.
+        known = dates.read().select("date_day")
+        dates.replace(marts.calendar(_creation_days(issues).union(known).distinct()))
+        return marts.fact_issues(staging.stg_issues(issues), repos)
+
+    if not facts.exists():
+        facts.replace(facts_of(warehouse.read(RAW_ISSUES)))
+    merge_records(warehouse, ISSUES, records)
+    nearby = KeyFilter(records, ["id"]).candidates(warehouse.read(RAW_ISSUES))
+    issues = spool(lookup(nearby, records.select("id").distinct(), "id", "left_semi"))
+
+    ids, mark = issues.select("id"), SCREENED if facts.has_mark(SCREENED) else None
+    if mark:
+        kept, refused = screen(warehouse.read_raw_tables() | {RAW_ISSUES.name: issues})
+        warehouse.published(QUARANTINED_ISSUES).replace_keys(ids, refused["issues"])
+        issues = kept[RAW_ISSUES.name]
+    return facts.replace_keys(ids.toDF("issue_id"), facts_of(issues), mark)
 
 
 def backfill_commits(warehouse: Warehouse, commits: DataFrame) -> DataFrame:
@@ -53,16 +64,12 @@ def backfill_commits(warehouse: Warehouse, commits: DataFrame) -> DataFrame:
     gain commits. They are written before the commits and as totals, not as gains, so a job that
     stopped in between writes the same numbers again.
     """
-    stored, counts = warehouse.table(RAW_COMMITS), warehouse.table(DAILY_COMMITS)
-
-    def count_stored():
-        per_day = _commits_per_day(stored.read())
-        return checkpoint(per_day) if counts.exists() else counts.scan(counts.replace(per_day))
-
-    def find_missing():
-        return checkpoint(unseen(commits, stored.read(), RAW_COMMITS.key))
-
-    before, missing = in_parallel(warehouse.spark, [count_stored, find_missing])
+    stored, counts = warehouse.table_to_change(RAW_COMMITS), warehouse.table(DAILY_COMMITS)
+    missing = checkpoint(unseen(commits, stored.read(), RAW_COMMITS.key))
+    if counts.exists():
+        before = checkpoint(_commits_per_day(on_days_of(stored.read(), missing)))
+    else:
+        before = counts.scan(counts.replace(_commits_per_day(stored.read())))
     added = _commits_per_day(missing).withColumnRenamed("num_commits", "commits_added")
     touched = lookup(added, before, "date_day", match_nulls=True).selectExpr(
         "date_day",
@@ -72,10 +79,24 @@ def backfill_commits(warehouse: Warehouse, commits: DataFrame) -> DataFrame:
     )
     if not missing.isEmpty():
         counts.patch(touched.withColumnRenamed("commits_after", "num_commits"))
-        stored.append(missing)
+        stored.append(with_columns_of(missing, stored.spec))
     return touched
 
 
+def on_days_of(commits: DataFrame, others: DataFrame) -> DataFrame:
+    """The commits of the days on which ``others`` has some. The scan skips all outside their span."""
+    time = F.col("committed_at")
+    day_start = F.unix_micros(time) - F.pmod(F.unix_micros(time), F.lit(MICROS_PER_DAY))
+    extent = F.min(day_start), F.max(day_start) + MICROS_PER_DAY, F.bool_or(time.isNull())
+    *span, undated = others.agg(*extent).head()
+    start, end = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
+    in_span = (time >= start) & (time < end)
+    # The calendar bounds the days.
+    days = F.broadcast(others.select(day_start.alias("day_start")).distinct())
+    nearby = commits.where(in_span | time.isNull() if undated else in_span)
+    return nearby.join(days, day_start.eqNullSafe(F.col("day_start")), "left_semi")
+
+
 def _creation_days(issues: DataFrame) -> DataFrame:
     return issues.select(utc_day("created_at").alias("date_day")).distinct()
 

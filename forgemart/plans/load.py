@@ -62,14 +62,20 @@ def load(landing: Landing, warehouse: Warehouse) -> DataFrame:
     ``load_faults``. Merging the same runs again has no effect, so a load that was stopped is
     simply started again.
     """
-    reading = _prepare_and_read(warehouse, landing.runs(), landing.pages())
+    merge_all_runs(landing, warehouse)
+    return warehouse.read(LOAD_RUNS)
+
+
+def merge_all_runs(landing: Landing, warehouse: Warehouse) -> Reading:
+    """Do what ``load`` does, and return what was read for further questions."""
+    reading = _prepare_and_read(warehouse, landing, landing.runs())
     merges = merge_steps(warehouse, {feed: feed.table for feed in FEEDS}, reading)
     reports = [
         lambda: warehouse.table(LOAD_RUNS).replace(reading.summary()),
         lambda: warehouse.table(LOAD_FAULTS).replace(reading.faults()),
     ]
     in_parallel(warehouse.spark, merges + reports)
-    return warehouse.read(LOAD_RUNS)
+    return reading
 
 
 def load_stepwise(
@@ -86,7 +92,7 @@ def load_stepwise(
     """
     limits = {"num_repos": F.lit(num_repos), "max_commit_pages": F.lit(max_commit_pages)}
     runs = landing.runs().where(F.col("language") == language).withColumns(limits)
-    reading = _prepare_and_read(warehouse, runs, landing.pages_of(runs))
+    reading = _prepare_and_read(warehouse, landing, runs)
     merges = merge_steps(warehouse, TRACED_TABLES, reading, stepwise=True)
     reports = [lambda: warehouse.table(LOAD_FAULTS).replace(reading.faults())]
     in_parallel(warehouse.spark, merges + reports)
@@ -116,11 +122,11 @@ def merge_steps(
     def merge(feed):
         records = reading.submissions(feed, stepwise)
         keys = KeyFilter(reading.entries(feed), [feed.rule.key])
-        merge_into(warehouse.table(tables[feed]), records, feed.rule, "submission", keys)
+        merge_into(warehouse.table_to_change(tables[feed]), records, feed.rule, "submission", keys)
 
     return [partial(merge, feed) for feed in tables]
 
 
-def _prepare_and_read(warehouse: Warehouse, runs: DataFrame, pages: list[DataFrame]) -> Reading:
-    steps = [partial(Reading.stored, runs, *pages), partial(prepare_raw_tables, warehouse)]
+def _prepare_and_read(warehouse: Warehouse, landing: Landing, runs: DataFrame) -> Reading:
+    steps = [partial(Reading.stored, landing, runs), partial(prepare_raw_tables, warehouse)]
     return in_parallel(warehouse.spark, steps)[0]

@@ -1,5 +1,6 @@
 """Merge records into stored tables. Each changes whole or not at all, and repeats are safe."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,25 +9,31 @@ from pyspark.sql import functions as F
 from forgemart.feeds import Feed, stamped
 from forgemart.operators.joins import KeyFilter
 from forgemart.operators.merge import MergeRule, changes, merge
-from forgemart.runtime import checkpoint, in_parallel
+from forgemart.runtime import in_parallel, spool
 from forgemart.schemas import TableSpec
-from forgemart.sources.tables import Table
+from forgemart.sources.tables import Table, with_columns_of
 from forgemart.sources.warehouse import Warehouse
 
 
 def merge_into(
     table: Table, records: DataFrame, rule: MergeRule, position: str, keys: KeyFilter | None = None
 ) -> None:
-    """Apply records to a table. Once it has rows of its own, only those that change are written."""
-    stored = table.read()
+    """Apply records to a table. Once it has rows of its own, only those that change are written.
+
+    Columns that the records lack keep their stored values, and are null in new rows.
+    """
+    stored, given = table.read(), {*records.columns, f"first_{position}", f"last_{position}"}
+    records = records.withColumns(
+        {name: F.lit(None).cast(kind) for name, kind in table.spec.types.items() if name not in given}
+    )
     if not table.versions() or stored.isEmpty():
         table.replace(merge(stored, records, rule, position, keys))
     else:
-        store_changes(table, checkpoint(changes(stored, records, rule, position, keys)))
+        store_changes(table, spool(changes(stored, records, rule, position, keys)))
 
 
 def store_changes(table: Table, changed: DataFrame) -> None:
-    """Write checkpointed ``changes``. Pure inserts are appended, which costs readers nothing."""
+    """Write spooled ``changes``. Pure inserts are appended, which costs readers nothing."""
     rows, replacements = changed.select(F.count("*"), F.count("before")).first()
     if replacements:
         table.patch(changed)
@@ -45,13 +52,17 @@ def quarantine_of(feed: Feed) -> TableSpec:
     return TableSpec(f"quarantine_{feed.records.name}", feed.records.ddl, ("seq",))
 
 
-def merge_records(warehouse: Warehouse, feed: Feed, records: DataFrame) -> DataFrame:
+def merge_records(
+    warehouse: Warehouse, feed: Feed, records: DataFrame, load_time: datetime | None = None
+) -> DataFrame:
     """Merge flat records into their raw table, and return those that were quarantined instead."""
-    keyless = records.where(F.isnull(feed.rule.key)).distinct()
+    records = stamped(records, load_time)
+    keyless = records.where(F.isnull(feed.rule.key)).withColumnRenamed("fetched_at", "loaded_at")
+    keyless = with_columns_of(keyless, feed.records).distinct()
     in_parallel(
         warehouse.spark,
         [
-            partial(merge_into, warehouse.table(feed.table), stamped(records), feed.rule, "seq"),
+            lambda: merge_into(warehouse.table_to_change(feed.table), records, feed.rule, "seq"),
             partial(warehouse.table(quarantine_of(feed)).patch, keyless),
         ],
     )

@@ -1,6 +1,6 @@
 """Each job as a query: it runs on an input folder, in a temporary warehouse of its own."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +10,19 @@ from forgemart import clocks
 from forgemart.feeds import COMMITS, FEEDS, ISSUES, REPOS, Feed, stamped
 from forgemart.functions.dates import instant
 from forgemart.operators.joins import KeyFilter
-from forgemart.plans import build, daily, incremental, load, prepare
+from forgemart.plans import attribution, build, daily, incremental, load, prepare, snapshots
 from forgemart.plans.dashboard import refresh_dashboard
 from forgemart.plans.merging import merge_into, merge_records, with_positions
 from forgemart.quality.audits import row_counts
 from forgemart.quality.changes import version_diff
 from forgemart.quality.freshness import Freshness
-from forgemart.runtime import in_parallel, union_all
+from forgemart.runtime import checkpoint, in_parallel, union_all
 from forgemart.schemas import (
     COMMIT_RECORDS,
     ISSUE_RECORDS,
     LEGACY_COMMITS,
     LEGACY_ISSUES,
+    MARTS,
     RAW_COMMITS,
     RAW_ISSUES,
 )
@@ -87,9 +88,11 @@ def evolve_raw_schema(
     return warehouse.read(RAW_ISSUES)
 
 
-def stamp_fetched_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commit records as they are offered to the raw table, stamped with their load's time."""
-    return stamped(read_dataset(spark, data_dir, COMMIT_RECORDS))
+def stamp_fetched_at(
+    spark: SparkSession, data_dir: str, load_time: datetime | None = None
+) -> DataFrame:
+    """The commit records as offered to the raw table, stamped with the caller's time or their own."""
+    return stamped(read_dataset(spark, data_dir, COMMIT_RECORDS), load_time)
 
 
 def upsert_repos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +179,52 @@ def materialize_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the marts, and store and return the rows of the dashboard's three cards."""
-    return refresh_dashboard(Warehouse.temporary(spark, data_dir))
+    warehouse = Warehouse.temporary(spark, data_dir)
+    build.build_untested(warehouse)
+    return refresh_dashboard(warehouse)
+
+
+def publish_marts(
+    spark: SparkSession, data_dir: str, load_time: datetime = clocks.AFTER_LOADS
+) -> DataFrame:
+    """What readers find after a quarantined build, a plain one, a merge and another quarantined one."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    merge = partial(daily.merge_delivery, records=_all_records(spark, data_dir), load_time=load_time)
+    steps = [build.build_with_quarantine, build.build, merge, build.build_with_quarantine]
+
+    def describe(step: int, name: str, rows: DataFrame) -> DataFrame:
+        is_raw = "fetched_at" in rows.columns
+        recent = F.count_if(F.col("fetched_at") == instant(load_time)) if is_raw else F.lit(None)
+        return rows.select(
+            F.lit(step).alias("step"),
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(rows.columns[0]).alias("key_count"),
+            recent.cast("bigint").alias("stamped"),
+        )
+
+    found = []
+    for number, step in enumerate(steps, start=1):
+        step(warehouse)
+        # Marts are opened by their folder alone, as any other tool would open them.
+        marts = {spec.name: spark.read.parquet(f"{warehouse.root}/{spec.name}") for spec in MARTS}
+        tables = warehouse.read_raw_tables() | marts
+        found.append(checkpoint(union_all(describe(number, *table) for table in tables.items())))
+    return union_all(found)
+
+
+def attribute_shared_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, and give each commit and issue under a shared name the repository it was fetched for."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse.temporary(spark, data_dir)
+    return attribution.load_and_attribute(landing, warehouse).report
+
+
+def daily_repo_snapshots(
+    spark: SparkSession, data_dir: str, first_day: date = date.min, last_day: date = date.max
+) -> DataFrame:
+    """Every repository's stars, commits and issues as they were known after each load day."""
+    warehouse, records = Warehouse.temporary(spark, data_dir), _all_records(spark, data_dir)
+    return snapshots.snapshot_repos(warehouse, records, first_day, last_day)
 
 
 def incremental_fact_issues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,7 +175,7 @@ def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def repo_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every name, owner, language and description that a repository has had."""
     versions = changes.repo_versions(read_dataset(spark, data_dir, REPO_RECORDS))
-    return Warehouse.temporary(spark).save("repo_history", versions)
+    return Warehouse.temporary(spark).publish("repo_history", versions)
 
 
 def repo_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,11 @@ CHECKS = (
 
 def run_suite(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per test, with its failures. Every test runs, whatever the others find."""
-    return count_checks(models, CHECKS).select(
+    return as_report(count_checks(models, CHECKS))
+
+
+def as_report(counted: DataFrame) -> DataFrame:
+    return counted.select(
         F.col("table").alias("model"),
         F.col("column").alias("column_name"),
         F.col("kind").alias("check_name"),

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from urllib.parse import unquote
 
@@ -19,6 +20,9 @@ from forgemart.files import Location
 # Up to this size, dealing out a scan's rows costs less than finding out whether that is needed.
 SMALL_SCAN_BYTES = 8 * 1024 * 1024
 
+# The thread's Spark property that names its scratch scope. ``in_parallel`` hands it on.
+_SCOPE = "forgemart.scratchScope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which all executors reach and none takes down with it.
@@ -36,12 +40,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared one. It lasts as long as the application."""
-    folder = f"{shared_folder(spark).rstrip('/')}/forgemart-{uuid.uuid4().hex}"
+    """A new folder inside the shared one. It lasts as long as its scope, or the application."""
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or shared_folder(spark).rstrip("/")
+    folder = f"{parent}/forgemart-{uuid.uuid4().hex}"
     Location(spark, folder).make_temporary()
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders and spools that are made inside this block when it ends."""
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_SCOPE), scratch_folder(spark)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        Location(spark, folder).remove_if_own()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)

@@ -49,6 +49,8 @@ FETCH_RUNS = TableSpec(
     "fetch_runs",
     "batch_id bigint, loaded_at timestamp, language string, num_repos int, max_commit_pages int",
 )
+# How many pages of issues a run reads for each repository.
+MAX_ISSUE_PAGES = 1
 
 # Flat records waiting to be merged. They apply in the order of seq, and equal seq means a copy.
 REPO_RECORDS = TableSpec("repo_records", f"seq bigint, {_REPO}, loaded_at timestamp")

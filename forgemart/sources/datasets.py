@@ -1,5 +1,8 @@
 """Input tables: ``<folder>/<name>.<format>``, each a single file or a folder of files."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forgemart.files import Location
@@ -13,6 +16,9 @@ FORMATS = {
     "json": {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)},
 }
 
+# The file in a warehouse that names the folder whose raw tables it starts from.
+ORIGIN_FILE = "_ORIGIN"
+
 
 def dataset_path(folder: str, name: str, file_format: str = "parquet") -> str:
     return f"{folder}/{name}.{file_format}"
@@ -23,13 +29,47 @@ def read_dataset(
 ) -> DataFrame:
     """Read a table by name with its declared schema. The folder may also be a warehouse."""
     path = dataset_path(folder, spec.name, file_format)
-    stored = Table(spark, f"{folder}/{spec.name}", spec)
-    if not Location(spark, path).exists() and stored.exists():
+    if not Location(spark, path).exists() and (stored := open_table(spark, folder, spec)).exists():
         return stored.read()
     reader = spark.read.format(file_format).options(**FORMATS[file_format]).schema(spec.ddl)
     return reader.load(path)
 
 
+def open_table(
+    spark: SparkSession, root: str, spec: TableSpec, initial: Callable[[], DataFrame] | None = None
+) -> Table:
+    """A table of the warehouse at ``root``. A raw table starts as it is in the origin."""
+    origin = None if initial else _origin_of_table(spark, root, spec)
+    if origin and find_files(spark, origin, spec):
+        initial = partial(read_dataset, spark, origin, spec)
+    return Table(spark, f"{root}/{spec.name}", spec, initial)
+
+
+def find_files(spark: SparkSession, folder: str, spec: TableSpec) -> str | None:
+    """Where a table was last written whole: in a folder, a warehouse or its chain of origins."""
+    if Location(spark, path := dataset_path(folder, spec.name)).exists():
+        return path
+    versions = Table(spark, f"{folder}/{spec.name}", spec).versions()
+    if whole := [part.path for part in versions if part.kind == "full"]:
+        return whole[-1]
+    origin = _origin_of_table(spark, folder, spec)
+    return origin and find_files(spark, origin, spec)
+
+
+def recorded_origin(spark: SparkSession, root: str) -> str | None:
+    record = Location(spark, f"{root}/{ORIGIN_FILE}")
+    if not record.exists():
+        return None
+    if not Location(spark, origin := record.read_text()).exists():
+        raise FileNotFoundError(f"{origin}, the origin of the warehouse {root}")
+    return origin
+
+
+def _origin_of_table(spark: SparkSession, root: str, spec: TableSpec) -> str | None:
+    is_raw = any(spec.name == raw.name for raw in RAW_TABLES)
+    return recorded_origin(spark, root) if is_raw else None
+
+
 def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The raw repositories, commits and issues, in that order, by table name."""
     return {spec.name: read_dataset(spark, folder, spec) for spec in RAW_TABLES}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgemart.runtime import union_all
-from forgemart.schemas import FETCH_RUNS, PAGE_DDL, PAGE_TABLES, TableSpec
+from forgemart.schemas import FETCH_RUNS, MAX_ISSUE_PAGES, PAGE_DDL, PAGE_TABLES, TableSpec
 from forgemart.sources.datasets import dataset_path, read_dataset
 
 MAX_BROADCAST_RUNS = 1_000_000
@@ -32,16 +32,24 @@ class Landing:
         return [self.read(spec) for spec in PAGE_TABLES]
 
     def pages_of(self, runs: DataFrame) -> list[DataFrame]:
-        """The pages of these runs, and of no others unless the runs are too many to broadcast.
+        """The search, commit and issue pages of these runs that lie within their page limits.
 
-        Their range of ids lets the scan skip the partitions and row groups of other runs.
+        The ranges of ids and page numbers let the scan skip other partitions and row groups.
         """
-        count, lowest, highest = runs.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).head()
-        in_range = [pages.where(pages.batch_id.between(lowest, highest)) for pages in self.pages()]
-        if count > MAX_BROADCAST_RUNS:
-            return in_range
-        ids = F.broadcast(runs.select("batch_id"))
-        return [pages.join(ids, "batch_id", "left_semi") for pages in in_range]
+        # A search page that is followed has an element, so a run needs at most num_repos of them.
+        limits = [F.col("num_repos"), F.col("max_commit_pages"), F.lit(MAX_ISSUE_PAGES)]
+        figures = runs.agg(F.count("*"), F.min("batch_id"), F.max("batch_id"), *map(F.max, limits))
+        count, lowest, highest, *last_pages = figures.head()
+        runs = runs.selectExpr("batch_id AS run", "num_repos", "max_commit_pages")
+        if count <= MAX_BROADCAST_RUNS:
+            runs = F.broadcast(runs)
+        run, page = F.col("batch_id"), F.col("page")
+        return [
+            pages.where(run.between(lowest, highest) & page.between(1, last_page)).join(
+                runs, (run == F.col("run")) & (page <= limit), "left_semi"
+            )
+            for pages, limit, last_page in zip(self.pages(), limits, last_pages)
+        ]
 
     def add(self, spec: TableSpec, rows: DataFrame) -> None:
         """Land more rows in one of the tables."""

@@ -4,8 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgemart.models.catalog import derive_models
 from forgemart.runtime import in_parallel, scratch_folder, union_all
-from forgemart.schemas import COMMIT_PAGES, ISSUE_PAGES, PAGE_TABLES, RAW_ISSUES, REPO_PAGES
+from forgemart.schemas import COMMIT_PAGES, ISSUE_PAGES, MARTS, PAGE_TABLES, RAW_ISSUES, REPO_PAGES
 from forgemart.sources import pages
 from forgemart.sources.datasets import read_dataset
 from forgemart.sources.landing import Landing
@@ -13,8 +14,12 @@ from forgemart.sources.warehouse import Warehouse
 
 
 def scan_table(spark: SparkSession, data_dir: str, name: str = RAW_ISSUES.name) -> DataFrame:
-    """A raw table, found by its name and read with its declared schema."""
-    return Warehouse.temporary(spark, data_dir).read_raw_tables()[name]
+    """A raw table or a model by its name. A mart is derived unless the folder has published it."""
+    for spec in MARTS:
+        if spec.name == name and (mart := Warehouse(spark, data_dir).published(spec)).exists():
+            return mart.read()
+    raw = Warehouse.temporary(spark, data_dir).read_raw_tables()
+    return raw[name] if name in raw else derive_models(raw)[name]
 
 
 def scan_repo_pages(spark: SparkSession, data_dir: str) -> DataFrame:

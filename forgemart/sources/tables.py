@@ -3,7 +3,7 @@
 Spark cannot overwrite the Parquet files it is reading, and a failed overwrite leaves nothing. So
 every write goes to a new numbered partition, which counts once a marker file is put into it. It
 holds the whole table (``full``), new rows (``append``), or rows that take the place of those with
-their key (``patch``). Nothing is ever deleted. A table may have only one writer at a time.
+their key (``patch``). A table may have only one writer at a time.
 """
 
 import re
@@ -23,6 +23,8 @@ MAX_PATCHED_SHARE = 0.2
 MAX_INCREMENTS = 256
 # Patches up to this size on disk have their keys broadcast when the table is read.
 BROADCAST_BYTES = 16 * 1024 * 1024
+# A table can be read as it was from this many full versions ago.
+KEPT_FULL_VERSIONS = 2
 
 _NUMBER = "table_version"
 _MARKER = re.compile(rf"(.+/{_NUMBER}=(\d+))/_PUBLISHED-(full|append|patch)(?:-(\d+))?")
@@ -80,7 +82,7 @@ class Table:
         return bool(patches) and self._size(patches) > MAX_PATCHED_SHARE * self._size(parts)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or was at ``version``. Later writes do not affect the result."""
+        """The table as it is now, or was at ``version``, unaffected by the next write."""
         return self._combine(self._parts(version))
 
     def stage(self, rows: DataFrame, kind: str = "full", delivery: int | None = None) -> Version:
@@ -88,7 +90,7 @@ class Table:
         attempts = Location(self.spark, f"{self.folder}/{_NUMBER}=*").matches()
         number = max((int(path.rpartition("=")[2]) for path in attempts), default=0) + 1
         version = Version(number, kind, delivery, f"{self.folder}/{_NUMBER}={number}")
-        rows.select(*self.spec.columns).write.parquet(version.path)
+        write_new(rows.select(*self.spec.columns), version.path)
         return version
 
     def scan(self, version: Version) -> DataFrame:
@@ -100,8 +102,16 @@ class Table:
         return version
 
     def replace(self, rows: DataFrame, delivery: int | None = None) -> Version:
-        """Make ``rows`` the whole table."""
-        return self.publish(self.stage(rows, "full", delivery))
+        """Make ``rows`` the whole table, and remove the expired versions that this process wrote."""
+        version = self.publish(self.stage(rows, "full", delivery))
+        for expired in self.expired_versions():
+            Location(self.spark, expired).remove_if_own()
+        return version
+
+    def expired_versions(self) -> list[str]:
+        versions = self.versions()
+        kept = [part for part in versions if part.kind == "full"][-KEPT_FULL_VERSIONS:]
+        return [part.path for part in versions if kept and part < kept[0]]
 
     def append(self, rows: DataFrame) -> Version:
         """Add rows whose keys the table lacks."""
@@ -109,14 +119,16 @@ class Table:
             return self.replace(rows.select(*self.spec.columns).union(self.read()))
         return self.publish(self.stage(rows, "append"))
 
-    def patch(self, rows: DataFrame) -> Version:
+    def patch(self, rows: DataFrame, delivery: int | None = None) -> Version:
         """Add rows in place of all stored rows that have one of their keys."""
         if not self.exists():
-            return self.replace(rows)
-        increment = self.stage(rows, "patch")
-        if self.is_due_for_rewrite():
-            return self.replace(self._combine([*self._parts(), increment]))
-        return self.publish(increment)
+            return self.replace(rows, delivery)
+        increment = self.stage(rows, "patch", delivery)
+        if not self.is_due_for_rewrite():
+            return self.publish(increment)
+        version = self.replace(self._combine([*self._parts(), increment]), delivery)
+        Location(self.spark, increment.path).remove_if_own()
+        return version
 
     def _parts(self, version: int | None = None) -> list[Version]:
         """The last full version and the increments on top of it."""
@@ -159,6 +171,17 @@ class Table:
         return with_columns_of(rows, self.spec)
 
 
+def write_new(rows: DataFrame, path: str) -> None:
+    """Write Parquet into a new folder, which is removed again if the write fails."""
+    folder = Location(rows.sparkSession, path)
+    folder.make_folder()
+    try:
+        rows.write.mode("append").parquet(path)
+    except Exception:
+        folder.remove_if_own()
+        raise
+
+
 def with_columns_of(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows with exactly a table's columns and types; columns they lack are null."""
     present = rows.columns

@@ -2,14 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgemart.files import Location
 from forgemart.runtime import scratch_folder
 from forgemart.schemas import RAW_TABLES, TableSpec
-from forgemart.sources.datasets import dataset_path, read_dataset
+from forgemart.sources.datasets import ORIGIN_FILE, find_files, open_table, recorded_origin
+from forgemart.sources.published import PublishedTable
 from forgemart.sources.tables import Table, spec_of
 
 
@@ -19,7 +19,7 @@ class Warehouse:
 
     ``origin`` names an input folder or another warehouse with raw tables to start from. Such a
     table is read where it lies until the first change writes it into this warehouse. The origin
-    itself is never changed.
+    itself is never changed. The warehouse remembers it, so it need be named only once.
     """
 
     spark: SparkSession
@@ -27,8 +27,16 @@ class Warehouse:
     origin: str | None = None
 
     def __post_init__(self):
-        if self.origin and not Location(self.spark, self.origin).exists():
+        if not self.origin:
+            return
+        origin = Location(self.spark, self.origin)
+        if not origin.exists():
             raise FileNotFoundError(self.origin)
+        recorded = recorded_origin(self.spark, self.root)
+        if recorded and recorded != str(origin):
+            raise ValueError(f"the warehouse {self.root} was started from {recorded}")
+        if not recorded:
+            Location(self.spark, f"{self.root}/{ORIGIN_FILE}").write_text(str(origin))
 
     @classmethod
     def temporary(cls, spark: SparkSession, origin: str | None = None) -> "Warehouse":
@@ -37,12 +45,21 @@ class Warehouse:
 
     def table(self, spec: TableSpec, initial: Callable[[], DataFrame] | None = None) -> Table:
         """A table, which holds what ``initial`` returns for as long as it was never written."""
-        if not initial and self._files_in_origin(spec):
-            initial = partial(read_dataset, self.spark, self.origin, spec)
-        return Table(self.spark, f"{self.root}/{spec.name}", spec, initial)
+        return open_table(self.spark, self.root, spec, initial)
+
+    def table_to_change(self, spec: TableSpec) -> Table:
+        """A table with any further columns that are stored in it, so that writing keeps them."""
+        written = self.written_spec(spec) or spec
+        further = [f"{name} {kind}" for name, kind in written.types.items() if name not in spec.types]
+        return self.table(spec.extended(", ".join(further)) if further else spec)
+
+    def published(self, spec: TableSpec) -> PublishedTable:
+        """A mart or report, which any Parquet reader finds at ``<root>/<name>``."""
+        return PublishedTable(self.spark, self.root, spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+        table = self.table(spec)
+        return (table if table.exists() else self.published(spec)).read()
 
     def read_raw_tables(self) -> dict[str, DataFrame]:
         """The raw repositories, commits and issues, in that order, by table name."""
@@ -50,7 +67,7 @@ class Warehouse:
 
     def written_spec(self, spec: TableSpec) -> TableSpec | None:
         """The columns that a table's files really have; None if there is no such table."""
-        path = self._last_full_version(self.root, spec) or self._files_in_origin(spec)
+        path = find_files(self.spark, self.root, spec)
         return spec_of(spec.name, self.spark.read.parquet(path), spec.key) if path else None
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
@@ -58,18 +75,18 @@ class Warehouse:
         table = self.table(spec_of(name, rows))
         return table.scan(table.replace(rows))
 
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like ``save``, for a table that other tools read."""
+        return self.published(spec_of(name, rows)).replace(rows)
+
+    def expired_versions(self) -> list[str]:
+        """The folders that no table needs any more, left by earlier or stopped processes."""
+        folders = Location(self.spark, f"{self.root}/[^_]*").matches()
+        specs = [TableSpec(folder.rpartition("/")[2], "") for folder in folders]
+        tables = [open_as(spec) for spec in specs for open_as in (self.table, self.published)]
+        unpublished = Location(self.spark, f"{self.root}/_staged/*/*").matches()
+        return sorted(unpublished + [path for table in tables for path in table.expired_versions()])
+
     def progress_folder(self, stream: str) -> str:
         """Where a stream records what it has read, next to the tables it has written."""
         return f"{self.root}/_progress/{stream}"
-
-    def _files_in_origin(self, spec: TableSpec) -> str | None:
-        if not self.origin or all(spec.name != raw.name for raw in RAW_TABLES):
-            return None
-        path = dataset_path(self.origin, spec.name)
-        if Location(self.spark, path).exists():
-            return path
-        return self._last_full_version(self.origin, spec)
-
-    def _last_full_version(self, root: str, spec: TableSpec) -> str | None:
-        versions = Table(self.spark, f"{root}/{spec.name}", spec).versions()
-        return next((part.path for part in reversed(versions) if part.kind == "full"), None)

@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgemart.operators.joins import KeyFilter
+from forgemart.runtime import scratch_scope, union_all
 from forgemart.sources.tables import Table
 from forgemart.sources.warehouse import Warehouse
 
@@ -18,8 +20,13 @@ def drain(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None]
 ) -> None:
     """Hand all that arrived since the stream ``name`` last ran to ``handle``, then end."""
+
+    def handle_and_tidy(delivered: DataFrame, delivery: int) -> None:
+        with scratch_scope(warehouse.spark):
+            handle(delivered, delivery)
+
     (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_and_tidy)
         .option("checkpointLocation", warehouse.progress_folder(name))
         .trigger(availableNow=True)
         .start()
@@ -28,7 +35,7 @@ def drain(
 
 
 def add_to_counters(counters: Table, gains: DataFrame, delivery: int) -> None:
-    """Add a delivery's gains and losses to a table of counters, once. Rows that reach 0 leave.
+    """Add a delivery's gains and losses to the counters that it touches, once.
 
     Call this before changing the table that ``gains`` were measured against. A delivery that
     comes again then either finds its counters written, or measures the same gains.
@@ -37,14 +44,20 @@ def add_to_counters(counters: Table, gains: DataFrame, delivery: int) -> None:
     if versions and versions[-1].delivery == delivery:
         return
     key = counters.spec.key
-    measures = [name for name in counters.spec.columns if name not in key]
-    totals = (
-        counters.read()
-        .unionByName(gains)
-        .groupBy(*key)
-        .agg(*(F.sum(name).alias(name) for name in measures))
-    )
-    counters.replace(totals.where(" OR ".join(f"{name} <> 0" for name in measures)), delivery)
+    nearby = KeyFilter(gains, key).candidates(counters.read())
+    sums = (F.sum(name).alias(name) for name in _measures(counters))
+    both = union_all([nearby, gains.withColumn("touched", F.lit(True))])
+    totals = both.groupBy(*key).agg(*sums, F.bool_or("touched").alias("touched"))
+    counters.patch(totals.where("touched"), delivery)
+
+
+def read_counters(counters: Table) -> DataFrame:
+    """The counters, without the rows that have fallen to 0."""
+    return counters.read().where(" OR ".join(f"{name} <> 0" for name in _measures(counters)))
+
+
+def _measures(counters: Table) -> list[str]:
+    return [name for name in counters.spec.columns if name not in counters.spec.key]
 
 
 def signed_rows(changed: DataFrame) -> DataFrame:

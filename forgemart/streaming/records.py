@@ -18,7 +18,7 @@ from forgemart.operators.joins import KeyFilter, unseen
 from forgemart.operators.merge import changes
 from forgemart.plans.merging import merge_into, store_changes
 from forgemart.quality.changes import closure_changes
-from forgemart.runtime import checkpoint, union_all
+from forgemart.runtime import spool, union_all
 from forgemart.schemas import (
     FACT_COMMITS,
     ISSUE_STATES,
@@ -28,7 +28,7 @@ from forgemart.schemas import (
     TableSpec,
 )
 from forgemart.sources.warehouse import Warehouse
-from forgemart.streaming.deliveries import add_to_counters, drain, signed_rows
+from forgemart.streaming.deliveries import add_to_counters, drain, read_counters, signed_rows
 
 # What the streams remember.
 LIVE_REPOS = RAW_REPOS.extended("first_seq bigint, last_seq bigint", "live_repos")
@@ -96,7 +96,7 @@ def keep_commit_facts(records: DataFrame, warehouse: Warehouse) -> DataFrame:
         # A shared repository name repeats a commit's facts, and with them its change.
         new = _added_commits(known, measured.select(*columns, "seq"), warehouse).distinct()
         repos = staging.stg_repos(warehouse.read(RAW_REPOS))
-        store_changes(facts, checkpoint(marts.with_dimension_keys(new, repos, "committed_at")))
+        store_changes(facts, spool(marts.with_dimension_keys(new, repos, "committed_at")))
 
     drain(records, warehouse, ADDED_FACTS.name, handle)
     return facts.read().drop("first_seq")
@@ -114,7 +114,7 @@ def keep_commit_velocity(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def handle(delivered: DataFrame, delivery: int) -> None:
         dated = delivered.select("sha", date_day, "seq")
-        changed = checkpoint(_added_commits(days.read(), dated, warehouse, before=["date_day"]))
+        changed = spool(_added_commits(days.read(), dated, warehouse, before=["date_day"]))
         gains = signed_rows(changed).selectExpr(
             "date_day", "sign AS num_commits", "sign AS new_commits"
         )
@@ -122,7 +122,7 @@ def keep_commit_velocity(records: DataFrame, warehouse: Warehouse) -> DataFrame:
         store_changes(days, changed)
 
     drain(records, warehouse, VELOCITY.name, handle)
-    return counters.read()
+    return read_counters(counters)
 
 
 def keep_issue_closure(records: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -134,7 +134,7 @@ def keep_issue_closure(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def handle(delivered: DataFrame, delivery: int) -> None:
         counted = ["repo_name", "closed_at"]
-        changed = checkpoint(
+        changed = spool(
             changes(issues.read(), stamped(delivered), ISSUES.rule, "seq", before=counted)
         )
         gains = signed_rows(changed).selectExpr(
@@ -146,7 +146,7 @@ def keep_issue_closure(records: DataFrame, warehouse: Warehouse) -> DataFrame:
         store_changes(issues, changed)
 
     drain(records, warehouse, CLOSURE.name, handle)
-    return counters.read()
+    return read_counters(counters)
 
 
 def keep_issue_changes(records: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -175,7 +175,7 @@ def monitor_loads(streams: Mapping[Feed, DataFrame], warehouse: Warehouse) -> Da
         # The range of a delivery lets the scan skip most of what was seen before it.
         lowest, highest = delivered.select(F.min("seq"), F.max("seq")).first()
         nearby = seen.read().where(F.col("seq").between(lowest, highest))
-        new = checkpoint(unseen(delivered.distinct(), nearby, SEEN_RECORDS.key))
+        new = spool(unseen(delivered.distinct(), nearby, SEEN_RECORDS.key))
         # Every row counts as redelivered, and the first of its kind takes that back.
         arrivals = delivered.selectExpr(*LOAD_COUNTERS.key, "1 AS delivered", "1 AS redelivered")
         firsts = new.selectExpr(
@@ -190,7 +190,7 @@ def monitor_loads(streams: Mapping[Feed, DataFrame], warehouse: Warehouse) -> Da
 
     flagged = union_all(_flagged(feed, records) for feed, records in streams.items())
     drain(flagged, warehouse, LOAD_COUNTERS.name, handle)
-    return counters.read()
+    return read_counters(counters)
 
 
 def _flagged(feed: Feed, records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from forgemart.ingest.reading import Reading
 from forgemart.plans.load import LOAD_FAULTS, LOAD_RUNS, TRACED_TABLES, merge_steps
 from forgemart.plans.prepare import prepare_raw_tables
-from forgemart.runtime import checkpoint, in_parallel
+from forgemart.runtime import in_parallel, spool
 from forgemart.schemas import FETCH_RUNS
 from forgemart.sources.datasets import stream_dataset
 from forgemart.sources.landing import Landing
@@ -24,8 +24,8 @@ def load_new_runs(
     prepare_raw_tables(warehouse)
 
     def merge_runs(announced: DataFrame, _: int) -> None:
-        runs = checkpoint(announced.distinct())
-        reading = Reading.stored(runs, *landing.pages_of(runs))
+        runs = spool(announced.distinct())
+        reading = Reading.stored(landing, runs)
         reports = [
             lambda: warehouse.table(LOAD_RUNS).patch(reading.summary()),
             lambda: warehouse.table(LOAD_FAULTS).patch(reading.faults()),

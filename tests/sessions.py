@@ -10,6 +10,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",
     MIN_ROWS_SETTING: "0",
+    "spark.sql.maxMetadataStringLength": "1000",
 }
 
 

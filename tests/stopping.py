@@ -6,22 +6,27 @@ from unittest.mock import patch
 
 import pytest
 
+from forgemart.sources.published import PublishedTable
 from forgemart.sources.tables import Table
 
 
 @contextmanager
 def stopping_after(writes: int):
     """The job inside gets to publish this many table versions, and fails right after the last."""
-    publish, attempts = Table.publish, count(1)
+    attempts = count(1)
 
-    def publish_or_stop(table, version):
-        attempt = next(attempts)
-        if attempt <= writes:
-            publish(table, version)
-        if attempt >= writes:
-            raise RuntimeError("stopped on purpose")
-        return version
+    def stopping(kind):
+        publish = kind.publish
 
-    with patch.object(Table, "publish", publish_or_stop):
+        def publish_or_stop(*arguments):
+            attempt = next(attempts)
+            published = publish(*arguments) if attempt <= writes else None
+            if attempt >= writes:
+                raise RuntimeError("stopped on purpose")
+            return published
+
+        return patch.object(kind, "publish", publish_or_stop)
+
+    with stopping(Table), stopping(PublishedTable):
         with pytest.raises(Exception, match="stopped on purpose"):
             yield

@@ -36,7 +36,7 @@ def not_passing(result) -> dict:
 
 def test_failed_and_skipped_marts_keep_their_earlier_tables(spark, warehouse):
     assert not build(warehouse, raw_tables(spark, {})).failed
-    sound_facts = warehouse.table(FACT_COMMITS).versions()
+    sound_facts = sorted(warehouse.read(FACT_COMMITS).inputFiles())
 
     result = build(warehouse, raw_tables(spark, SECOND_ALPHA))
     assert result.failed
@@ -49,7 +49,7 @@ def test_failed_and_skipped_marts_keep_their_earlier_tables(spark, warehouse):
     assert not_passing(result) == {"stg_issues": ("fail", 1)} | skipped
     assert warehouse.read(DIM_REPOSITORIES).count() == 2
 
-    assert warehouse.table(FACT_COMMITS).versions() == sound_facts
+    assert sorted(warehouse.read(FACT_COMMITS).inputFiles()) == sound_facts
     assert spark.sql("SELECT * FROM fact_commits").count() == 3
 
 

@@ -1,11 +1,14 @@
 """Correcting a derived table gives what rebuilding it would, also after a stop."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from forgemart.functions.dates import instant, utc_day
+from forgemart.models import marts
 from forgemart.plans.incremental import DAILY_COMMITS, backfill_commits, update_issue_facts
-from forgemart.schemas import DIM_DATES, FACT_ISSUES, ISSUE_RECORDS, LEGACY_COMMITS, RAW_COMMITS
+from forgemart.schemas import DIM_DATES, ISSUE_RECORDS, LEGACY_COMMITS, RAW_COMMITS
 from forgemart.sources.datasets import read_dataset
 from tests.comparing import assert_matches_statement, assert_same_rows
 from tests.odd_data import odd_tables
@@ -21,19 +24,19 @@ def tables(inputs) -> dict:
     return made_up
 
 
-def test_issue_facts_are_written_only_for_issues_with_records(spark, inputs, warehouse, tables):
+def test_issue_facts_are_derived_only_for_issues_with_records(spark, inputs, warehouse, tables):
     records = read_dataset(spark, inputs, ISSUE_RECORDS)
     with stopping_after(writes=3):
         update_issue_facts(warehouse, records)
     update_issue_facts(warehouse, records)
-    facts = update_issue_facts(warehouse, records)
+    with patch.object(marts, "fact_issues", wraps=marts.fact_issues) as derive:
+        facts = update_issue_facts(warehouse, records)
 
     assert_matches_statement(facts.toArrow(), "incremental_fact_issues", inputs)
     days = facts.select("date_key").distinct()
     assert_same_rows(warehouse.read(DIM_DATES).select("date_key"), days)
-    table = warehouse.table(FACT_ISSUES)
-    rewritten = {row.issue_id for row in table.scan(table.versions()[1]).collect()}
-    assert rewritten and rewritten <= {record[1] for record in tables[ISSUE_RECORDS]}
+    derived = {row.issue_id for call in derive.call_args_list for row in call.args[0].collect()}
+    assert derived and derived <= {record[1] for record in tables[ISSUE_RECORDS]}
 
 
 @pytest.mark.parametrize("writes", [1, 2, 3])

@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from forgemart.feeds import FEEDS
+from forgemart.ingest.reading import Reading
 from forgemart.plans.daily import load_and_build, merge_delivery
 from forgemart.plans.load import LOAD_FAULTS, load, load_stepwise, stored_records
 from forgemart.plans.merging import quarantine_of
@@ -15,10 +16,12 @@ from forgemart.schemas import (
     FETCH_RUNS,
     ISSUE_PAGES,
     MARTS,
+    RAW_COMMITS,
     RAW_ISSUES,
     RAW_TABLES,
     REPO_PAGES,
 )
+from forgemart.sources import pages
 from forgemart.sources.datasets import read_dataset
 from forgemart.sources.landing import Landing
 from tests.comparing import assert_matches_statement, assert_same_rows
@@ -65,12 +68,32 @@ def test_the_daily_job_warns_of_a_rejected_run_and_goes_on(spark, inputs, wareho
     assert "rejected fetch runs: 1" in caplog.text
 
 
-@pytest.mark.parametrize("limit, expected", [(2, [1, 3]), (1, [1, 2, 3])])
-def test_runs_pick_their_pages_by_id_if_few_else_by_range(spark, inputs, limit, expected):
-    landing = Landing(spark, write_inputs(inputs, {REPO_PAGES: [(run, 1) for run in range(5)]}))
+@pytest.mark.parametrize("limit", [2, 1], ids=["broadcast", "shuffled"])
+def test_runs_pick_the_same_pages_at_any_size(spark, inputs, limit):
+    landed = [(run, page) for run in range(5) for page in range(4)]
+    landing = Landing(spark, write_inputs(inputs, {REPO_PAGES: landed}))
+    runs = frame(spark, FETCH_RUNS, [(1, MONDAY, "python", 1, 1), (3, MONDAY, "python", 2, 1)])
     with patch("forgemart.sources.landing.MAX_BROADCAST_RUNS", limit):
-        searches, _, _ = landing.pages_of(frame(spark, FETCH_RUNS, [(1,), (3,)]))
-    assert sorted(page.batch_id for page in searches.collect()) == expected
+        searches, _, _ = landing.pages_of(runs)
+    assert_same_rows(searches.drop("body"), [(1, 1), (3, 1), (3, 2)])
+
+
+def test_only_the_pages_that_runs_ask_for_reach_the_parser(spark, inputs):
+    unfinished = (3, "acme", "alpha", 1, "[]")
+    tables = TWO_DAYS | {COMMIT_PAGES: [*TWO_DAYS[COMMIT_PAGES], unfinished]}
+    landing = Landing(spark, write_inputs(inputs, tables))
+    with patch.object(pages, "commit_entries", wraps=pages.commit_entries) as parser:
+        Reading.lazy(landing, landing.runs())
+    parsed = parser.call_args.args[0].select("batch_id", "owner", "repo", "page").distinct()
+    assert_same_rows(parsed, [(1, "acme", "alpha", 1), (1, "acme", "beta", 1), (2, "acme", "beta2", 1)])
+
+
+def test_a_run_with_a_huge_message_is_loaded(spark, inputs, warehouse):
+    body = listing_body(commit_json("huge", "x" * 20_100_000))
+    tables = FAULTY_RUN | {COMMIT_PAGES: [(1, "acme", "a", 1, body)], ISSUE_PAGES: []}
+    summary = load(Landing(spark, write_inputs(inputs, tables)), warehouse)
+    assert_same_rows(summary, [(1, "loaded", 3, 1, 0)])
+    assert_same_rows(warehouse.read(RAW_COMMITS).selectExpr("length(message)"), [(20_100_000,)])
 
 
 def test_a_stepwise_load_keeps_what_precedes_the_fault(spark, inputs, warehouse):
@@ -101,7 +124,7 @@ def test_the_daily_job_can_end_after_the_load_of_json_lines(spark, tmp_path, war
         result.report.select("subject", "amount"),
         [("raw_repos", 5), ("raw_commits", 8), ("raw_issues", 7)],
     )
-    assert not any(warehouse.table(mart).exists() for mart in MARTS)
+    assert not any(warehouse.published(mart).exists() for mart in MARTS)
 
 
 @pytest.mark.parametrize("writes", [1, 4])

@@ -7,6 +7,7 @@ import pytest
 from forgemart.catalog import named_queries
 from forgemart.feeds import COMMITS, stamped
 from forgemart.operators.merge import changes
+from forgemart.plans.incremental import on_days_of
 from forgemart.sources.datasets import read_dataset
 from forgemart.sources.landing import Landing
 from tests.sessions import plan_of
@@ -71,7 +72,7 @@ def test_the_limit_per_repository_applies_before_the_shuffle(plan):
 
 
 def test_a_body_is_parsed_once(plan):
-    assert plan("scan_commit_pages").count("parseJson") == 1
+    assert plan("scan_commit_pages").count("from_json(ArrayType(VariantType") == 1
 
 
 @pytest.mark.parametrize("positions", [False, True], ids=["plain", "with positions"])
@@ -87,6 +88,30 @@ def test_new_commits_are_folded_and_found_without_reading_stored_text(large, dat
 
 def test_the_range_of_new_runs_reaches_the_scan_of_their_pages(large, data_root):
     landing = Landing(large, f"{data_root}/sf0.001")
-    for pages in landing.pages_of(large.range(3, 6).toDF("batch_id")):
+    runs = large.range(3, 6).selectExpr("id AS batch_id", "1 AS num_repos", "1 AS max_commit_pages")
+    for pages in landing.pages_of(runs):
         assert "GreaterThanOrEqual(batch_id,3), LessThanOrEqual(batch_id,5)" in plan_of(pages)
+        assert "LessThanOrEqual(page,1)" in plan_of(pages)
         assert not re.search(r"\bExchange ", plan_of(pages))
+
+
+def test_the_load_summary_parses_each_listing_once_and_the_search_beforehand(plan):
+    summary = plan("load_summary")
+    assert summary.count("from_json(ArrayType(VariantType") == 2 and "repo_pages" not in summary
+
+
+def test_commits_are_counted_by_name_only_behind_the_filter_of_shared_names(plan):
+    by_name = plan("commit_velocity").split("HashAggregate(keys=[repo_name")[2]
+    assert re.search(r"(?s)partial_count.*LeftSemi.*raw_commits", by_name)
+
+
+def test_the_end_of_the_forecast_reaches_the_scan(plan):
+    assert "LessThan(committed_at," in plan("forecast_commit_velocity")
+
+
+def test_a_backfill_recounts_only_the_days_that_it_touches(large, data_root):
+    commits = read_dataset(large, f"{data_root}/sf0.001", COMMITS.table)
+    touched = on_days_of(commits, commits.dropna().orderBy("sha").limit(1))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(committed_at", plan_of(touched))
+    assert 0 < touched.count() < commits.count() / 10
+    assert on_days_of(commits, commits.limit(0)).isEmpty()

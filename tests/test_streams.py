@@ -1,12 +1,14 @@
 """Streams end with the batch result, however their input is ordered, split and interrupted."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from forgemart.feeds import FEEDS
 from forgemart.plans.load import LOAD_FAULTS, stored_records
-from forgemart.schemas import COMMIT_RECORDS, FETCH_RUNS, ISSUE_RECORDS, REPO_RECORDS
+from forgemart.runtime import shared_folder
+from forgemart.schemas import COMMIT_RECORDS, FETCH_RUNS, ISSUE_RECORDS, RAW_ISSUES, REPO_RECORDS
 from forgemart.sources.datasets import stream_dataset
 from forgemart.sources.landing import Landing
 from forgemart.statements import statement
@@ -111,3 +113,16 @@ def test_a_backlog_is_handled_file_by_file_with_adaptive_plans(spark, inputs, wa
     drain(stream, warehouse, "backlog", note)
     drain(stream, warehouse, "backlog", note)
     assert seen == [(1, "true")] * 3
+
+
+def test_a_delivery_writes_only_its_own_counters_and_leaves_no_spools(spark, inputs, warehouse):
+    add_file(inputs, RAW_ISSUES, [(key, f"repo {key}") for key in range(200)])
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    spools = set(shared.glob("forgemart-*"))
+    for key in (1, 2):
+        add_file(inputs, ISSUE_RECORDS, [{"seq": key, "id": key, "closed_at": MONDAY}])
+        counts = records.keep_issue_closure(stream_dataset(spark, inputs, ISSUE_RECORDS), warehouse)
+    assert_same_rows(counts.groupBy().sum(), [(2, 198)])
+    counters = warehouse.table(records.CLOSURE)
+    assert_same_rows(counters.scan(counters.versions()[-1]), [("repo 2", 1, 0)])
+    assert set(shared.glob("forgemart-*")) == spools

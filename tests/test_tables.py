@@ -68,6 +68,12 @@ def test_increments_are_folded_into_a_new_full_version(table, scores, monkeypatc
     assert_same_rows(table.read(), [("a", 4), *((str(score), 0) for score in range(5))])
 
 
+def test_only_the_last_full_versions_are_kept(table, scores):
+    for score in range(4):
+        table.replace(scores(("a", score)))
+    assert [part.number for part in table.versions()] == [3, 4]
+
+
 def test_a_table_is_rewritten_only_after_a_good_part_of_it_has_changed(spark, table, scores):
     many = spark.range(5000).selectExpr("sha1(string(id)) AS name", "0 AS score")
     table.replace(many)
