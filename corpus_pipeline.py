@@ -3,14 +3,21 @@
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All
 but the last return rows with the columns that they were given, extra ones included. A table
 without rows passes through as one.
+
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgemart.llm import near_dedup, packing, pii, quality, toxicity
 from forgemart.llm.inputs import read_table, tokenizer_file, training_labels
-from forgemart.runtime import spool, spread
+from forgemart.runtime import scratch_folder, scratch_scope, spread
+from forgemart.session import build_session
+
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +57,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed. A null or empty text takes one token, its end mark.
     """
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=False)
+    return packing.pack_documents(docs, tokenizer_file(TOKENIZER), with_ids=False)
 
 
 STAGES = [
@@ -63,8 +70,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet for the next."""
+    """Apply the stages to the folder's ``documents``, and return where each piece was packed."""
+    return _apply(STAGES, spark, sf_dir, scratch_folder(spark))
+
+
+def export(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write each filtering stage's documents to ``output``, and the token ids to ``sequences``."""
+    docs = _apply(STAGES[:-1], spark, sf_dir, output)
+    packed = packing.pack_documents(docs, tokenizer_file(TOKENIZER))
+    packing.assemble(packed).write.parquet(f"{output}/sequences")
+
+
+def _apply(stages: list, spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = spool(stage(spark, docs, sf_dir))
+    for name, stage in stages:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=export.__doc__)
+    parser.add_argument("input", help="the folder with the tables documents and labels")
+    parser.add_argument("output", help="a new folder for the results")
+    arguments = parser.parse_args()
+    export(build_session(), arguments.input, arguments.output)
