@@ -13,7 +13,7 @@ import numpy as np
 
 
 class Placement(NamedTuple):
-    """``n_bins`` bins from ``first_bin`` on each take ``per_bin`` items of a length at ``offset``."""
+    """``n_bins`` bins from ``first_bin`` on each take ``per_bin`` equal items at ``offset``."""
 
     length: int
     first_bin: int

@@ -85,19 +85,9 @@ def fit_languages(
     highest = rates.groupBy("ngram").agg(F.max("rate").alias("highest"))
     typical = rates.join(highest, "ngram").where(F.col("rate") >= min_ratio * F.col("highest"))
 
-    def build_filter(ngrams: pa.Table) -> pa.Table:
-        bits = np.zeros(n_slots, bool)
-        bits[np.concatenate(_slots(ngrams["ngram"].to_numpy(), n_slots))] = True
-        return pa.table({"number": ngrams["number"][:1], "bits": [np.packbits(bits).tobytes()]})
-
-    masks = np.zeros((n_slots, len(totals) // 8 + 1), np.uint8)
-    filled = np.zeros(len(totals))
-    filters = typical.groupBy("number").applyInArrow(build_filter, "number int, bits binary")
-    for number, packed in filters.collect():
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8), count=n_slots)
-        masks[:, number // 8] |= bits << number % 8
-        filled[number] = bits.sum() / (n_slots + 1)
-    return LanguageFilters([row["lang"] for row in totals], masks, filled**N_HASHES)
+    masks, set_bits = _sliced_filters(typical, len(totals), n_slots)
+    false_positive_rates = (set_bits / (n_slots + 1)) ** N_HASHES
+    return LanguageFilters([row["lang"] for row in totals], masks, false_positive_rates)
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -120,6 +110,32 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     return documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
+def _sliced_filters(
+    ngrams: DataFrame, n_languages: int, n_slots: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The masks, and how many bits each language has set. Spark ORs the bits into 64-bit words."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slots in _slots(batch["ngram"].to_numpy(), n_slots):
+                yield pa.record_batch([batch["number"], slots], ["number", "slot"])
+
+    filled = (
+        ngrams.select("number", "ngram")
+        .mapInArrow(hashed, "number int, slot bigint")
+        .groupBy("number", F.expr("slot DIV 64"))
+        .agg(F.expr("bit_or(1L << int(slot % 64))"))
+    )
+    numbers, places, values = (column.to_numpy() for column in filled.toArrow().columns)
+    filters = np.zeros((n_languages, n_slots // 64 + 1), "<i8")
+    filters[numbers, places] = values
+
+    masks = np.zeros((n_slots, n_languages // 8 + 1), np.uint8)
+    for number, own in enumerate(filters.view(np.uint8)):
+        masks[:, number // 8] |= np.unpackbits(own, count=n_slots, bitorder="little") << number % 8
+    return masks, np.bitwise_count(filters.view(np.uint64)).sum(axis=1)
+
+
 def _slots(ngrams: np.ndarray, n_slots: int) -> list[np.ndarray]:
     """Double hashing on the two halves of each hash, scaled to the number of slots."""
     first, step = ngrams.view("<u4").reshape(-1, 2).T

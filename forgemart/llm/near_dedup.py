@@ -67,7 +67,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The kept document of each group, with all its columns, and once even if its row is repeated."""
+    """The kept document of each group with all its columns, once even if its row is repeated."""
     verdicts = spool(
         near_duplicate_groups(documents, similarity)
         .groupBy("doc_id")
@@ -89,7 +89,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """Sets are larger than their texts, so they are made again for just the nodes that need them."""
+    """Sets are larger than their texts, so they are made again for the nodes that need them."""
     found = with_keys(texts, F.col("doc_id"), wanted)
     found = found.groupBy(F.col("doc_id").alias("node")).agg(F.max("text").alias("text"))
     shingles = map_slices(whole_text(), similarity.shingles, "array<bigint>")
@@ -124,11 +124,12 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _in_open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The nodes that share a bucket with another group. A bucket of two has been compared in full."""
+    """The nodes that share a bucket with another group. A bucket of two is already settled."""
     placed = _with_component(members.where("n_members > 2"), groups)
     is_open = (F.min("component") < F.max("component")).alias("is_open")
     open_buckets = placed.groupBy("bucket").agg(is_open).where("is_open").select("bucket")
-    return lookup(placed, open_buckets, "bucket", "left_semi").select("node", "component").distinct()
+    unsettled = lookup(placed, open_buckets, "bucket", "left_semi")
+    return unsettled.select("node", "component").distinct()
 
 
 def _crossing_pairs(sets: DataFrame, ratio: Fraction) -> DataFrame:

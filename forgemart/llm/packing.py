@@ -39,7 +39,7 @@ def pack_documents(
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and an ``offset`` there.
+    """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and an ``offset``.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. ``by_reduction`` tells that
     a sequence was fixed as provably part of an optimal packing, and not filled by best fit.
@@ -73,7 +73,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """The sequences of packed pieces: ``sequence_id``, ``length``, ``doc_ids`` and joined ``ids``."""
+    """One row per sequence: ``sequence_id``, ``length``, ``doc_ids`` and the joined ``ids``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("p"))
     return sequences.select(

@@ -98,7 +98,8 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.nd
     while True:
         chances = sigmoid(votes @ np.log(reliabilities / (1 - reliabilities)))
         right = (telling * chances) @ (votes > 0) + (telling * (1 - chances)) @ (votes < 0)
-        updated = (right + PRIOR_VOTES * PRIOR_RELIABILITY) / (telling @ np.abs(votes) + PRIOR_VOTES)
+        cast = telling @ np.abs(votes)
+        updated = (right + PRIOR_VOTES * PRIOR_RELIABILITY) / (cast + PRIOR_VOTES)
         if np.abs(updated - reliabilities).max() < 1e-7:
             return updated, np.where(n_votes > 0, chances, 0)
         reliabilities = updated
@@ -115,7 +116,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel | None = None) ->
 
 
 def mask_personal_data(documents: DataFrame, model: SpanModel | None = None) -> DataFrame:
-    """All rows and columns, with the personal data in ``text`` masked. Other texts stay as they are."""
+    """All rows and columns, with the personal data in ``text`` masked and nothing else changed."""
     model = model or fit_span_model(documents)
     return documents.withColumn("text", model.masked(F.col("text")))
 

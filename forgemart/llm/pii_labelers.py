@@ -18,10 +18,10 @@ CONTEXT_CHARS = 32
 
 # Common given names and surnames in English, German, French and Spanish.
 GIVEN_NAMES = """Alice Anna Antonio Barbara Camille Carlos Carmen Charles Claire Daniel David
-    Elizabeth Emily Emma Francisco Hans Isabel James Javier Jean Jennifer John José Juan Julia Jürgen
-    Klaus Laura Linda Louis Lucía Luis Manuel Maria María Marie Mary Michael Monika Nathalie Nicolas
-    Patricia Paul Peter Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas
-    Ursula William Wolfgang"""
+    Elizabeth Emily Emma Francisco Hans Isabel James Javier Jean Jennifer John José Juan Julia
+    Jürgen Klaus Laura Linda Louis Lucía Luis Manuel Maria María Marie Mary Michael Monika
+    Nathalie Nicolas Patricia Paul Peter Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan
+    Susan Thomas Ursula William Wolfgang"""
 SURNAMES = """Becker Bernard Brown Davis Dubois Dupont Durand Fernández Fischer García González
     Johnson Jones López Martin Martínez Meyer Miller Moreau Müller Pérez Petit Rodríguez Sánchez
     Schmidt Schneider Smith Taylor Wagner Weber Williams Wilson"""

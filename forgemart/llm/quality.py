@@ -39,7 +39,9 @@ class Rules:
     host_confidence: float = 1.645
 
 
-def judge_documents(documents: DataFrame, rules: Rules = Rules(), host: str = "source") -> DataFrame:
+def judge_documents(
+    documents: DataFrame, rules: Rules = Rules(), host: str = "source"
+) -> DataFrame:
     """One row per input row with its counts, the rules that it breaks and its host's verdict.
 
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word

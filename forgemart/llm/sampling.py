@@ -15,20 +15,25 @@ def labelled_sample(
 ) -> pa.Table:
     """``text`` and ``label`` (0 or 1) of at most so many documents and bytes for each label.
 
-    Documents are drawn by a hash of their id, and one that no longer fits is passed over. Other
-    labels, null ids, and labels without a document are ignored.
+    Documents are drawn by a hash of their id. Copies of a text count once, and a text that no
+    longer fits is passed over. Other labels, null ids, and labels without a document are ignored.
     """
-    drawn = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().distinct()
-    drawn = drawn.withColumn("draw", F.xxhash64("doc_id", "label"))
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().distinct()
+    known = known.withColumn("draw", F.xxhash64("doc_id"))
     drawn = union_all(
-        drawn.where(F.col("label") == value).orderBy("draw").limit(max_documents) for value in (0, 1)
+        known.where(known.label == value).orderBy("draw").limit(max_documents) for value in (0, 1)
+    )
+    texts = spool(
+        documents.select("doc_id", "text")
+        .join(F.broadcast(drawn), "doc_id")
+        .select("label", whole_text().alias("text"))
+        .distinct()
+        .withColumn("draw", F.xxhash64("label", "text"))
     )
-    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    texts = spool(texts.select("draw", "label", whole_text().alias("text")))
 
     taken, fitting = Counter(), []
-    sizes = texts.groupBy("draw", "label").agg(F.sum(F.octet_length("text") + 1))
-    for draw, value, size in sorted(sizes.collect()):
+    sizes = texts.select("draw", "label", F.octet_length("text")).orderBy("draw")
+    for draw, value, size in sizes.take(2 * max_documents):
         if taken[value] + size <= max_bytes:
             taken[value] += size
             fitting.append({"draw": draw})

@@ -30,7 +30,10 @@ from forgemart.llm.splitting import lower_cased, words
 from forgemart.runtime import spool
 
 # A value that is assigned to a name like that of a credential.
-ASSIGNED = r"""(?i:passw(?:or)?d|pwd|secret|token|key)["']?[ \t]*[=:][ \t]*["']?([^ \t\r\n"',;]{6,})"""
+ASSIGNED = (
+    r"(?i:passw(?:or)?d|pwd|secret|token|key)"
+    r"""["']?[ \t]*[=:][ \t]*["']?([^ \t\r\n"',;]{6,})"""
+)
 # A run of 16 or more token characters with a digit or a capital after the first, unless it is a
 # name to which something is assigned.
 OPAQUE = (
@@ -74,7 +77,7 @@ class SecretModel:
 
 
 def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
-    """``doc_id``, ``path``, ``start``, ``end``, ``value``, ``before`` and ``after`` of each candidate.
+    """Each candidate's ``doc_id``, ``path``, ``start``, ``end``, ``value``, ``before``, ``after``.
 
     Offsets are code points, with an exclusive end. These rows, once labelled, train the forest.
     """
@@ -96,9 +99,9 @@ def frequent_words(documents: DataFrame, size: int = 20_000) -> list[str]:
 def fit_secret_model(
     findings: DataFrame, dictionary: Iterable[str], n_trees: int = 40, max_depth: int = 10
 ) -> SecretModel:
-    """Train on all findings (``value``, ``path``, ``before``, ``after``) that have an ``is_secret``.
+    """Train on the findings (``value``, ``path``, ``before``, ``after``) with an ``is_secret``.
 
-    Unless there are both true and false ones, nothing can be ruled out, and every candidate scores 1.
+    Unless there are both true and false ones, nothing can be ruled out: every candidate scores 1.
     """
     dictionary = sorted({*dictionary, *PLACEHOLDER_WORDS})
     described = _described(findings.where("is_secret IS NOT NULL"), dictionary)
@@ -140,7 +143,8 @@ def _candidates(texts: pa.Array) -> pa.Array:
         text = texts[row].as_py()
         for match in CANDIDATE.finditer(text):
             start, end = match.span(match.lastindex)
-            before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
+            before = text[max(start - CONTEXT_CHARS, 0) : start]
+            after = text[end : end + CONTEXT_CHARS]
             found[row].append((start, end, text[start:end], before, after))
     return pa.array(found, pa.list_(CANDIDATE_TYPE))
 
@@ -179,14 +183,15 @@ def _described(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         marked("after:", F.slice(words_of("after"), 1, NEIGHBOURS)),
     )
     shape = array_to_vector(map_slices(whole_text("value"), shapes, "array<double>"))
-    return findings.select(F.struct("*").alias("finding"), shape.alias("shape"), around.alias("words"))
+    return findings.select(F.struct("*"), shape, around).toDF("finding", "shape", "words")
 
 
 def value_shape(value: str, dictionary: ahocorasick.Automaton) -> list[float]:
     """Length, entropy, dictionary coverage, and the share of each transition between classes."""
     size = max(len(value), 1)
     entropy = -sum(n / size * math.log2(n / size) for n in Counter(value).values())
-    covered = {end - back for end, length in dictionary.iter(value.lower()) for back in range(length)}
+    found_words = dictionary.iter(value.lower())
+    covered = {end - back for end, length in found_words for back in range(length)}
     classes = [
         next((at for at, members in enumerate(CHARACTER_CLASSES) if character in members), -1)
         for character in value

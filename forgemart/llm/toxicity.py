@@ -119,7 +119,9 @@ def score_documents(
     return scored.select("doc_id", "found.score", predicted, "found.toxic_tokens", "found.spans")
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows whose text scores below the threshold, with all their columns."""
     return documents.where(model.scores(F.col("text"))["score"] < threshold)
 
@@ -191,7 +193,7 @@ def _spans(texts: pa.Array, tokens: Tokens, marginals: np.ndarray) -> pa.Array:
     data, text_bounds = flat_bytes(texts)
     follow_up_bytes = np.flatnonzero(data & 0xC0 == 0x80)
     origins = text_bounds[np.searchsorted(tokens.bounds, first, "right") - 1]
-    ends = tokens.starts[last] + pc.binary_length(tokens.distinct.take(tokens.rows[last])).to_numpy()
+    ends = tokens.starts[last] + pc.binary_length(tokens.distinct).to_numpy()[tokens.rows[last]]
     origin, start, end = (
         (at - np.searchsorted(follow_up_bytes, at)).astype(np.int32)
         for at in (origins, tokens.starts[first], ends)

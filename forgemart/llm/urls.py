@@ -38,7 +38,7 @@ class Rule(NamedTuple):
 def judge_urls(
     pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (), urls_per_block: int = 32
 ) -> DataFrame:
-    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``listed`` for each page's ``url``.
+    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``listed`` for each ``url``.
 
     The longest fitting rule decides, and of two equally long ones the one that blocks. Without a
     rule, a page is blocked if its canonical URL is that of a ``url`` in ``listed``.
@@ -100,7 +100,8 @@ def probe_bloom_filter(rows: DataFrame, entries: DataFrame, urls_per_block: int)
     blocks = entries.withColumns(hashed).groupBy("block").agg(*words)
     if n_blocks <= MAX_BROADCAST_BLOCKS:
         blocks = F.broadcast(blocks)
-    all_set = reduce(operator.and_, (bit.bitwiseAND(F.col(word)) != 0 for word, bit in bits.items()))
+    is_set = (bit.bitwiseAND(F.col(word)) != 0 for word, bit in bits.items())
+    all_set = reduce(operator.and_, is_set)
     probed = lookup(rows.withColumns(hashed), blocks, "block")
     return probed.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias("possible_hit"))
 

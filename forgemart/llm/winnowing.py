@@ -24,7 +24,7 @@ LAST_POSITION = 2**31 - 1
 
 @dataclass(frozen=True)
 class Winnowing:
-    """Passages of fewer than ``k`` tokens are noise. Those of ``k + window - 1`` are always found."""
+    """Passages of under ``k`` tokens are noise. Those of ``k + window - 1`` are always found."""
 
     k: int = 3
     window: int = 6
@@ -34,7 +34,7 @@ class Winnowing:
             raise ValueError("k must be from 1 to 32, and the window at least 1")
 
     def fingerprint(self, text: Column) -> Column:
-        """The chosen k-grams, in order, each as its ``hash`` and the ``position`` of its first token.
+        """The chosen k-grams in order, each as its ``hash`` and its first token's ``position``.
 
         Case, spacing and ASCII punctuation do not matter. Hashes are ranked by their upper 32 bits,
         and of equal ones a window takes the rightmost. A text shorter than a window is one window,
@@ -49,7 +49,7 @@ class Winnowing:
         )
 
     def _rolling_hashes(self, tokens: Column) -> Column:
-        """A polynomial hash over GF(2): each step shifts by a bit, adds a token and drops a token."""
+        """A polynomial hash over GF(2): each step shifts by a bit, adds a token and drops one."""
         last = F.greatest(F.size(tokens) - self.k, F.lit(0))
 
         def add(digest: Column, token: Column) -> Column:
@@ -73,7 +73,7 @@ class Winnowing:
 
         def minima(ranks: Column) -> Column:
             starts = F.sequence(F.lit(1), F.greatest(F.size(ranks) - (self.window - 1), F.lit(1)))
-            return F.transform(starts, lambda start: F.array_min(F.slice(ranks, start, self.window)))
+            return F.transform(starts, lambda at: F.array_min(F.slice(ranks, at, self.window)))
 
         def chosen(lowest: Column) -> Column:
             at = F.bitwise_not(lowest).bitwiseAND(LAST_POSITION).cast("int")

@@ -57,7 +57,8 @@ def test_a_full_memo_forgets_but_stays_right():
 
 def test_odd_rows_survive_a_round_trip(spark):
     encoded = bpe.encode(odd_documents(spark), RANKS)
-    assert_same_rows(encoded, [(key, LIBRARY.encode_ordinary(text or "")) for key, text in ODD_ROWS])
+    ids = [(key, LIBRARY.encode_ordinary(text or "")) for key, text in ODD_ROWS]
+    assert_same_rows(encoded, ids)
     decoded = [(key, (text or "").encode()) for key, text in ODD_ROWS]
     assert_same_rows(bpe.decode(encoded, RANKS), decoded)
     assert bpe.encode(documents(spark, []), RANKS).count() == 0

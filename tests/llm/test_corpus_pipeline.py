@@ -1,3 +1,5 @@
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ def test_every_stage_takes_effect(spark, data_root):
     docs = read_table(spark, folder, "documents")
     results = through_stages(spark, docs, folder)
     ids = {name: {row.doc_id for row in rows} for name, rows in results.items()}
-    assert ids["toxicity"] > ids["quality_rules"] > ids["near_dedup"] == ids["pii"] == ids["packing"]
+    assert ids["toxicity"] > ids["quality_rules"] > ids["near_dedup"]
+    assert ids["near_dedup"] == ids["pii"] == ids["packing"]
 
     labels = read_table(spark, folder, "labels").collect()
     clean, toxic = ({row.doc_id for row in labels if row.toxic == value} for value in (0, 1))
@@ -39,3 +42,14 @@ def test_odd_and_empty_tables_pass_through(spark, data_root, is_empty):
     long_enough = set() if is_empty else {13, 50, None, 2**63 - 1, -(2**63)}
     assert {row.doc_id for row in results["packing"]} == long_enough
     assert [list(row.asDict()) for row in results["pii"]] == [docs.columns] * len(long_enough)
+
+
+def test_exported_sequences_hold_the_pieces_that_the_run_lists(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    corpus_pipeline.export(spark, folder, str(tmp_path))
+    sequences = dict(spark.read.parquet(f"{tmp_path}/sequences")["sequence_id", "ids"].collect())
+    pieces = corpus_pipeline.run(spark, folder).collect()
+    assert sum(map(len, sequences.values())) == 4 * sum(piece.length for piece in pieces) > 0
+    for piece in pieces:
+        ids = sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32

@@ -30,9 +30,11 @@ def test_a_crowded_filter_does_not_win_by_false_positives(spark):
     rows = [(0, crowded, "crowded"), (1, prose(1, 200, "ba de"), "sparse")]
     filters = fit_languages(labelled(spark, rows), n_slots=2048)
     random = np.random.default_rng(0).integers(0, 2**64, 50_000, np.uint64)
-    assert filters.lookup(random).mean(axis=0) == pytest.approx(filters.false_positive_rates, abs=0.02)
+    observed = filters.lookup(random).mean(axis=0)
+    assert observed == pytest.approx(filters.false_positive_rates, abs=0.02)
     assert filters.false_positive_rates.max() > 0.6
-    half_known = documents(spark, [(0, f"{prose(3, 30, 'ba de')} {prose(3, 60, 'ki lo mu ri so')}")])
+    text = f"{prose(3, 30, 'ba de')} {prose(3, 60, 'ki lo mu ri so')}"
+    half_known = documents(spark, [(0, text)])
     assert identify_languages(half_known, filters).first().lang_pred == "sparse"
 
 

@@ -5,11 +5,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from forgemart.llm import near_dedup
+from forgemart.llm import near_dedup, queries
 from forgemart.llm.arrays import bounds_of, mix
 from forgemart.llm.superminhash import Similarity, signatures
 from forgemart.llm.union_find import components
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_statement, assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 
 
@@ -62,7 +62,8 @@ def test_early_stopping_changes_no_signature():
 
 def test_estimates_are_unbiased_and_vary_less_than_those_of_minhash():
     unions = mix(np.arange(2000 * 60, dtype=np.uint64)).reshape(2000, 60)
-    one, other = (signatures(part.ravel(), 45 * np.arange(2001), 128) for part in (unions[:, :45], unions[:, 15:]))
+    halves_shared = unions[:, :45], unions[:, 15:]
+    one, other = (signatures(sets.ravel(), 45 * np.arange(2001), 128) for sets in halves_shared)
     estimates = (one == other).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.6 * 0.5 * 0.5 / 128
@@ -113,3 +114,9 @@ def test_union_find_over_many_tasks_joins_chains_and_stars(spark):
     links = [(at, at + 1) for at in range(-50, 150)] + [(999, at) for at in range(500, 700)]
     found = components(spark.createDataFrame(links, "a long, b long"), links_per_task=100)
     assert dict(found.collect()) == lowest_reachable(links)
+
+
+def test_the_query_matches_its_statement(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    result = queries.near_duplicates(spark, folder).toArrow()
+    assert_matches_statement(result, "near_duplicates", folder)

@@ -1,12 +1,14 @@
 """All names, addresses and numbers here are made up for the tests."""
 
+import hashlib
 import random
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from forgemart.llm import pii
+from forgemart.llm import pii, queries
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents
 from tests.sessions import plan_of
@@ -28,7 +30,7 @@ BASE = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
 }
 FRAGMENTS = [
-    *("a@b.example", "x_y", "@", ".", "-", " ", " ", "+", "%", "\n", "\U0001f600", "\xe9", "7", "256"),
+    *("a@b.example", "x_y", "256", *"@.-  +%\n\U0001f600\xe97"),
     *("192.0.2.1", "0000000000001", "4111 1111 1111 1111", "+1 (202) 555-0100", "99999999999"),
 ]
 
@@ -94,5 +96,18 @@ def test_reliabilities_are_recovered_without_labels():
     draw, reliabilities = np.random.default_rng(1), np.array([0.95, 0.8, 0.6])
     truth = draw.choice([-1, 1], (50_000, 1))
     votes = np.where(draw.random((50_000, 3)) < reliabilities, truth, -truth)
-    patterns, counts = np.unique(votes * (draw.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    votes *= draw.random(votes.shape) < 0.7
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert pii.estimate_reliabilities(patterns, counts)[0] == pytest.approx(reliabilities, abs=0.03)
+
+
+def test_the_query_counts_and_digests_the_base_spans(spark, data_root):
+    def described(text):
+        spans = base_spans(text)
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        counts = (sum(span[0] == kind for span in spans) for kind in BASE)
+        return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+
+    rows = pq.read_table(f"{data_root}/sf0.01/documents.parquet").to_pylist()
+    expected = [(row["doc_id"], *described(row["text"])) for row in rows]
+    assert_same_rows(queries.personal_data(spark, f"{data_root}/sf0.01"), expected)

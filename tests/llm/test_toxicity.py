@@ -24,7 +24,8 @@ def model(spark):
         return f"{prose(key, 20 + key % 50)} {first} {prose(-key, key % 5)} {second}"
 
     corpus = documents(spark, [(key, text(key)) for key in range(400)] + ODD_ROWS[-6:])
-    known = [(key, int(key % 4 == 0)) for key in range(400)] + [(1, None), (None, 1), (4, 1), (999, 1)]
+    known = [(key, int(key % 4 == 0)) for key in range(400)]
+    known += [(1, None), (None, 1), (4, 1), (999, 1)]
     return toxicity.fit_toxicity(corpus, labels(spark, known))
 
 
@@ -51,7 +52,8 @@ def test_the_field_learns_that_a_word_is_toxic_only_next_to_another():
 
 
 def test_spans_are_in_code_points_and_reach_the_end_of_long_texts(spark, model):
-    texts = {1: "\U0001f600 \xe9t\xe9 Grumwit, ba snarfle zorblax", 2: f"{prose(9, 30_000)} zorblax"}
+    texts = {1: "\U0001f600 \xe9t\xe9 Grumwit, ba snarfle zorblax"}
+    texts[2] = f"{prose(9, 30_000)} zorblax"
     scored = toxicity.score_documents(documents(spark, texts.items()), model).collect()
     found = {row.doc_id: [texts[row.doc_id][s.start : s.end] for s in row.spans] for row in scored}
     assert found == {1: ["Grumwit", "snarfle zorblax"], 2: ["zorblax"]}
@@ -74,12 +76,18 @@ def test_labels_that_teach_nothing_reject_nothing(spark, known):
 
 
 def test_the_sample_keeps_to_both_bounds(spark):
-    corpus = documents(spark, [(key, "x" * (99 if key % 2 else 1)) for key in range(100)])
+    corpus = documents(spark, [(key, str(key).ljust(100 * (key % 2))) for key in range(100)])
     known = labels(spark, [(key, key % 2) for key in range(100)])
     sample = labelled_sample(corpus, known, "toxic", max_documents=10, max_bytes=350)
     assert sorted(sample["label"].to_pylist()) == [0] * 10 + [1] * 3
 
 
+def test_copies_take_one_place_in_the_sample(spark):
+    corpus = documents(spark, [(key, "the same") for key in range(100)])
+    known = labels(spark, [(key, 1) for key in range(100)])
+    assert len(labelled_sample(corpus, known, "toxic", max_documents=10, max_bytes=350)) == 1
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
     scores = queries.toxicity_scores(spark, folder).where("held_out")

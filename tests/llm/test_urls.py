@@ -24,11 +24,12 @@ CASES = [
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),
 ]
-LISTED = ["https://bad.example/a", "https://bad.example/a", "http://bad.example.org/listed", "", None]
+LISTED = [*["https://bad.example/a"] * 2, "http://bad.example.org/listed", "", None]
 
 
 def urls(spark, values):
-    rows = spark.createDataFrame([(at or None, url) for at, url in enumerate(values)], "i long, u string")
+    numbered = [(at or None, url) for at, url in enumerate(values)]
+    rows = spark.createDataFrame(numbered, "i long, u string")
     return rows.selectExpr("i AS page_id", "u AS url", "0 AS host", "0 AS block", "0 AS listed")
 
 

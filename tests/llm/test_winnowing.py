@@ -45,13 +45,15 @@ def test_every_shared_passage_of_the_guaranteed_length_is_located(spark):
         one = f"{prose(seed, 10)} {passage} {prose(seed, 30)}"
         pairs.append((one, f"{prose(seed, 25, 'xa yo zu')} {passage.upper()}"))
     found = matches(scheme.fingerprint(F.col("one")), scheme.fingerprint(F.col("other")))
-    for (places,) in spark.createDataFrame(pairs, "one string, other string").select(found).collect():
+    texts = spark.createDataFrame(pairs, "one string, other string")
+    for (places,) in texts.select(found).collect():
         assert places and all(10 <= at <= 15 and other == at + 15 for at, other in places)
 
 
 def test_likeness_follows_the_shared_part(spark):
     text, scheme = prose(1, 600), Winnowing()
-    pairs = [(text, text), (text, prose(1, 300)), (text, prose(2, 600, "xa yo")), (None, ""), (text, "")]
+    pairs = [(text, other) for other in (text, prose(1, 300), prose(2, 600, "xa yo"))]
+    pairs += [(None, ""), (text, "")]
     found = likeness(scheme.fingerprint(F.col("one")), scheme.fingerprint(F.col("other")))
     values = spark.createDataFrame(pairs, "one string, other string").select(found).collect()
     assert [row[0] for row in values] == [1, pytest.approx(0.5, abs=0.1), 0, 1, 0]
