@@ -1,14 +1,17 @@
 """Reports built on sketches, which shuffle a fixed amount per group however many rows it has."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgemart.functions.dates import utc_day
+from forgemart.runtime import union_all
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 # Quantiles are off by at most 1/2000 of the values.
 QUANTILE_ACCURACY = 2_000
+# Merging them in two levels adds at most one step in this many.
+QUANTILE_STEPS = 1_000
 # With this many counters, a count is off by at most 0.03% of the rows.
 FREQUENT_ITEMS = 10_000
 # The sketches of all tasks are merged in this many groups first, and only these in one task.
@@ -42,20 +45,31 @@ def active_authors(commits: DataFrame, window_days: int = 28) -> DataFrame:
 
 
 def close_time_quantiles(issues: DataFrame) -> DataFrame:
-    """The median and tail of the days to close a staged issue, per repository and overall."""
+    """The median and tail of the days to close a staged issue, per repository and overall.
+
+    Overall, each group of tasks boils its sketches down to evenly spaced quantiles, and these are
+    weighted by the group's issues.
+    """
     shares = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
-    estimates = F.percentile_approx("days_to_close", list(shares.values()), QUANTILE_ACCURACY)
-    scope = F.when(F.grouping("repo_name") == 1, "all").otherwise("repo")
-    return (
-        issues.where(F.isnotnull("days_to_close"))
-        .rollup("repo_name")
-        .agg(scope.alias("scope"), F.count("*").alias("closed_issues"), estimates.alias("days"))
-        .select(
-            "scope",
-            "repo_name",
-            "closed_issues",
-            *(F.col("days")[at].alias(name) for at, name in enumerate(shares)),
-        )
+    closed = issues.where(F.isnotnull("days_to_close"))
+    closed = closed.withColumn("part", F.spark_partition_id() % MERGE_GROUPS)
+
+    def sketched(group: str, wanted: Column) -> DataFrame:
+        days = F.percentile_approx("days_to_close", wanted, QUANTILE_ACCURACY)
+        return closed.groupBy(group).agg(F.count("*").alias("closed_issues"), days.alias("days"))
+
+    steps = ", ".join(f"{(step + 0.5) / QUANTILE_STEPS}D" for step in range(QUANTILE_STEPS))
+    parts = sketched("part", F.expr(f"array({steps})"))
+    overall = parts.select("closed_issues", F.explode("days").alias("step")).agg(
+        F.expr(f"sum(closed_issues) DIV {QUANTILE_STEPS} AS closed_issues"),
+        F.percentile("step", list(shares.values()), F.col("closed_issues")).alias("days"),
+    )
+    scopes = {"repo": sketched("repo_name", F.lit(list(shares.values()))), "all": overall.dropna()}
+    return union_all(rows.withColumn("scope", F.lit(name)) for name, rows in scopes.items()).select(
+        "scope",
+        "repo_name",
+        "closed_issues",
+        *(F.col("days")[at].alias(name) for at, name in enumerate(shares)),
     )
 
 

@@ -3,7 +3,7 @@
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # This process puts a file of this name into the folders that it creates, and removes no others.
 _OWN_MARK = f"_MADE-BY-{uuid.uuid4().hex}"
@@ -68,3 +68,14 @@ class Location:
         """Remove this folder if this process created it, and otherwise leave it alone."""
         if self._system.exists(self._path.suffix(f"/{_OWN_MARK}")):
             self._system.delete(self._path, True)
+
+
+def write_new(rows: DataFrame, path: str) -> None:
+    """Write Parquet into a new folder, which is removed again if the write fails."""
+    folder = Location(rows.sparkSession, path)
+    folder.make_folder()
+    try:
+        rows.write.mode("append").parquet(path)
+    except Exception:
+        folder.remove_if_own()
+        raise

@@ -5,6 +5,7 @@ and ``"7"``, ``7`` and ``7.0`` have three different types. The tests never retur
 """
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,10 +39,11 @@ def document_as(document: Column, schema: str) -> Column:
     return F.when(is_whole, F.get(document, 0).try_cast(schema))
 
 
-def oversized_as(text: Column, schema: str) -> Column:
+def read_oversized(text: Column, schema: str, pick: Callable[[Column], Column]) -> Column:
     """Read a document that is too large or too deep for one variant, skipping unwanted keys.
 
-    The result is null unless the text is one whole value whose objects and arrays fit the schema.
+    The result is what ``pick`` takes from the content. It is null unless the text is one whole
+    value whose objects and arrays fit the schema.
     """
     marked = F.concat(F.lit('{"content":['), text, F.lit(f'],"end":"{_END_MARK}"}}'))
     fields = f"content array<{schema}>, end string, error string"
@@ -51,7 +53,8 @@ def oversized_as(text: Column, schema: str) -> Column:
         is_one_value = F.size(found["content"]) == 1
         return found["error"].isNull() & (found["end"] == _END_MARK) & is_one_value
 
-    return F.get(F.filter(F.array(parsed), is_whole), 0)["content"][0]
+    accepted = F.filter(F.array(parsed), is_whole)
+    return F.get(F.transform(accepted, lambda found: pick(found["content"][0])), 0)
 
 
 def is_blank(value: Column) -> Column:

@@ -25,7 +25,7 @@ def segment_repos(
     """K-means on the standardized measures of staged repositories, counts on a log scale.
 
     Segments are numbered from the one with the fewest commits to the one with the most. Training
-    stops when the centres settle; ``max_iterations`` guards only against a run in which they never do.
+    stops when the centres settle; ``max_iterations`` only guards against their never doing so.
     """
     measures = checkpoint(_measures(repositories, commits, issues))
     features = [F.log1p(name) for name in ("commits", "authors", "issues", "stars")]

@@ -40,7 +40,8 @@ def title_topics(issues: DataFrame, vocabulary_size: int = 1000) -> DataFrame:
 
     together = _meetings(numbered, len(vocabulary))
     theme_of = group_words(together, total)
-    filed = numbered.withColumn("topic", F.coalesce(F.get(known, _theme(theme_of)), F.lit(NO_TOPIC)))
+    name = F.get(known, _theme(theme_of))
+    filed = numbered.withColumn("topic", F.coalesce(name, F.lit(NO_TOPIC)))
     members = {vocabulary[theme]: theme_of == theme for theme in np.unique(theme_of)}
     qualities = [
         {"topic": topic, "coherence": coherence(together[np.ix_(own, own)], total)}

@@ -131,9 +131,9 @@ def open_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     """
     tables = warehouse.read_raw_tables()
     is_screened = all(warehouse.published(model.table).has_mark(SCREENED) for model in FACTS)
-    staged_from = screen(tables)[0] if is_screened else tables
+    raw = screen(tables)[0] if is_screened else tables
     for model in MODELS:
-        tables[model.name] = warehouse.read(model.table) if model.table else model.derive(staged_from)
+        tables[model.name] = warehouse.read(model.table) if model.table else model.derive(raw)
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     return tables

@@ -84,7 +84,7 @@ def backfill_commits(warehouse: Warehouse, commits: DataFrame) -> DataFrame:
 
 
 def on_days_of(commits: DataFrame, others: DataFrame) -> DataFrame:
-    """The commits of the days on which ``others`` has some. The scan skips all outside their span."""
+    """The commits of the days on which ``others`` has some. Their span limits the scan."""
     time = F.col("committed_at")
     day_start = F.unix_micros(time) - F.pmod(F.unix_micros(time), F.lit(MICROS_PER_DAY))
     extent = F.min(day_start), F.max(day_start) + MICROS_PER_DAY, F.bool_or(time.isNull())

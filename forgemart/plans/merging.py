@@ -23,9 +23,8 @@ def merge_into(
     Columns that the records lack keep their stored values, and are null in new rows.
     """
     stored, given = table.read(), {*records.columns, f"first_{position}", f"last_{position}"}
-    records = records.withColumns(
-        {name: F.lit(None).cast(kind) for name, kind in table.spec.types.items() if name not in given}
-    )
+    lacking = {name: kind for name, kind in table.spec.types.items() if name not in given}
+    records = records.withColumns({name: F.lit(None).cast(kind) for name, kind in lacking.items()})
     if not table.versions() or stored.isEmpty():
         table.replace(merge(stored, records, rule, position, keys))
     else:

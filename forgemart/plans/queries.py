@@ -91,7 +91,7 @@ def evolve_raw_schema(
 def stamp_fetched_at(
     spark: SparkSession, data_dir: str, load_time: datetime | None = None
 ) -> DataFrame:
-    """The commit records as offered to the raw table, stamped with the caller's time or their own."""
+    """The commit records as offered to the raw table, with the caller's load time or their own."""
     return stamped(read_dataset(spark, data_dir, COMMIT_RECORDS), load_time)
 
 
@@ -187,9 +187,10 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_marts(
     spark: SparkSession, data_dir: str, load_time: datetime = clocks.AFTER_LOADS
 ) -> DataFrame:
-    """What readers find after a quarantined build, a plain one, a merge and another quarantined one."""
+    """What readers find after each step: a quarantined build, a plain one, a merge, a rebuild."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    merge = partial(daily.merge_delivery, records=_all_records(spark, data_dir), load_time=load_time)
+    records = _all_records(spark, data_dir)
+    merge = partial(daily.merge_delivery, records=records, load_time=load_time)
     steps = [build.build_with_quarantine, build.build, merge, build.build_with_quarantine]
 
     def describe(step: int, name: str, rows: DataFrame) -> DataFrame:
@@ -214,7 +215,7 @@ def publish_marts(
 
 
 def attribute_shared_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, and give each commit and issue under a shared name the repository it was fetched for."""
+    """Load, and give each record under a shared name the repository that it was fetched for."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.temporary(spark, data_dir)
     return attribution.load_and_attribute(landing, warehouse).report
 

@@ -7,7 +7,7 @@ a key held, and running totals of these spans give every day's counts.
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgemart.feeds import COMMITS, ISSUES, REPOS, Feed
@@ -37,7 +37,7 @@ def snapshot_repos(
     A day shows the raw tables merged with the records loaded up to it; the raw tables themselves
     do not change. Taking a day again replaces its rows and no others.
     """
-    load_days = union_all(rows.select(utc_day("loaded_at").alias("day")) for rows in records.values())
+    load_days = union_all(rows.select(utc_day("loaded_at")) for rows in records.values())
     # The calendar bounds this list.
     days = sorted(day for (day,) in load_days.distinct().collect() if first_day <= day <= last_day)
     table = warehouse.table(SNAPSHOTS)
@@ -56,10 +56,10 @@ def snapshot_repos(
 
 
 def _states(stored: DataFrame, records: DataFrame, feed: Feed, columns: Sequence[str]) -> DataFrame:
-    """Each key's merged ``columns`` from the day ``since`` to before ``until``. Null is no bound."""
+    """Each key's merged ``columns`` from the day ``since`` to before ``until``; null is open."""
     key, touched = feed.rule.key, KeyFilter(records, [feed.rule.key])
     stored = stored.select(key, *columns)
-    dated = records.dropna(subset=key).select(key, *columns, "seq", utc_day("loaded_at").alias("since"))
+    dated = records.dropna(subset=key).withColumn("since", utc_day("loaded_at"))
     # A stored row has neither a day nor a position, and so sorts before all records.
     values = F.struct("seq", *columns)
     per_day = union_all([touched.candidates(stored), dated]).groupBy(key, "since")
@@ -75,8 +75,10 @@ def _totals(commits: DataFrame, issues: DataFrame) -> DataFrame:
     """Per repository name, its counts during each span of days in which they stay the same."""
     span = ["repo_name", "since", "until"]
     kind = F.when(F.isnull("closed_at"), "open_issues").otherwise("closed_issues")
-    counted = commits.select(*span, F.lit("commits").alias("kind")).union(issues.select(*span, kind))
-    steps = counted.selectExpr("repo_name", "kind", "stack(2, since, 1, until, -1) AS (since, step)")
+    counted = issues.select(*span, kind.alias("kind"))
+    counted = counted.union(commits.select(*span, F.lit("commits")))
+    both_ends = "stack(2, since, 1, until, -1) AS (since, step)"
+    steps = counted.selectExpr("repo_name", "kind", both_ends)
     gains = steps.where("step = 1 OR since IS NOT NULL").groupBy("repo_name", "since")
     gains = gains.agg(*(F.sum(F.when(F.col("kind") == n, F.col("step"))).alias(n) for n in COUNTS))
     so_far = Window.partitionBy("repo_name").orderBy("since")
@@ -85,8 +87,9 @@ def _totals(commits: DataFrame, issues: DataFrame) -> DataFrame:
 
 
 def _on_days(spans: DataFrame, days: list[date]) -> DataFrame:
-    since, until = F.col("since"), F.col("until")
-    within = F.filter(
-        F.lit(days), lambda day: (since.isNull() | (day >= since)) & (until.isNull() | (day < until))
-    )
+    def holds_on(day: Column) -> Column:
+        since, until = F.col("since"), F.col("until")
+        return (since.isNull() | (day >= since)) & (until.isNull() | (day < until))
+
+    within = F.filter(F.lit(days), holds_on)
     return spans.withColumn("snapshot_day", F.explode(within)).drop("since", "until")

@@ -35,7 +35,10 @@ def shared_folder(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         if not named and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="forgemart-"))
+        folder = named or f"{tempfile.gettempdir()}/forgemart-{uuid.uuid4().hex}"
+        if not named:
+            Location(spark, folder).make_temporary()
+        context.setCheckpointDir(folder)
     return named or context.getCheckpointDir()
 
 

@@ -52,10 +52,12 @@ def search_items(pages: DataFrame, element: str = ANY_ELEMENT) -> DataFrame:
     """Search pages with their ``items``. An object that has none is an empty page."""
     result = json.document_as(F.col("document"), "struct<items: variant>")
     items, array = F.col("result.items"), f"array<{element}>"
-    listed = F.when(json.is_blank(items), F.array().cast(array)).otherwise(items.try_cast(array))
-    oversized = F.array_compact(F.array(json.oversized_as(F.col("body"), f"struct<items: {array}>")))
-    rescued = F.transform(oversized, lambda found: F.coalesce(found["items"], F.array().cast(array)))
-    items = F.when(F.isnotnull("result"), listed).otherwise(F.get(rescued, 0)).alias("items")
+    empty = F.array().cast(array)
+    listed = F.when(json.is_blank(items), empty).otherwise(items.try_cast(array))
+    oversized = json.read_oversized(
+        F.col("body"), f"struct<items: {array}>", lambda found: F.coalesce(found["items"], empty)
+    )
+    items = F.when(F.isnotnull("result"), listed).otherwise(oversized).alias("items")
     return _parsed(pages).withColumn("result", result).select(*SEARCH_PAGE, "failed", items)
 
 
@@ -63,7 +65,7 @@ def listing_items(pages: DataFrame, element: str = ANY_ELEMENT) -> DataFrame:
     """Commit or issue pages with the array that is their body as ``items``."""
     array = f"array<{element}>"
     usual = json.document_as(F.col("document"), array)
-    items = F.coalesce(usual, json.oversized_as(F.col("body"), array))
+    items = F.coalesce(usual, json.read_oversized(F.col("body"), array, lambda found: found))
     return _parsed(pages).select(*LISTING_PAGE, "failed", items.alias("items"))
 
 

@@ -1,4 +1,4 @@
-"""Tables for other tools to read: a fixed folder that holds the current Parquet files and no others.
+"""Tables for other tools to read: a fixed folder that holds only the current Parquet files.
 
 A new version is written elsewhere, can be tested there, and takes the folder's place by renaming.
 """
@@ -7,10 +7,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgemart.files import Location
+from forgemart.files import Location, write_new
 from forgemart.operators.joins import KeyFilter, lookup
 from forgemart.schemas import TableSpec
-from forgemart.sources.tables import with_columns_of, write_new
+from forgemart.sources.tables import with_columns_of
 
 # How many replaced versions are kept to go back to.
 KEPT_VERSIONS = 1
@@ -87,7 +87,7 @@ class PublishedTable:
         return self.replace(touched.others(stored).union(spared).unionByName(rows), mark)
 
     def _current(self) -> str | None:
-        """A job that stopped between the two renames has left the table as the last replaced one."""
+        """A job that stopped between its two renames left the table as the last replaced one."""
         if Location(self.spark, f"{self.folder}/{_PUBLISHED}").exists():
             return self.folder
         return max(self.replaced_versions(), default=None)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgemart.files import Location
+from forgemart.files import Location, write_new
 from forgemart.operators.joins import KeyFilter
 from forgemart.schemas import TableSpec
 
@@ -102,7 +102,7 @@ class Table:
         return version
 
     def replace(self, rows: DataFrame, delivery: int | None = None) -> Version:
-        """Make ``rows`` the whole table, and remove the expired versions that this process wrote."""
+        """Make ``rows`` the whole table. Expired versions go, if this process wrote them."""
         version = self.publish(self.stage(rows, "full", delivery))
         for expired in self.expired_versions():
             Location(self.spark, expired).remove_if_own()
@@ -171,17 +171,6 @@ class Table:
         return with_columns_of(rows, self.spec)
 
 
-def write_new(rows: DataFrame, path: str) -> None:
-    """Write Parquet into a new folder, which is removed again if the write fails."""
-    folder = Location(rows.sparkSession, path)
-    folder.make_folder()
-    try:
-        rows.write.mode("append").parquet(path)
-    except Exception:
-        folder.remove_if_own()
-        raise
-
-
 def with_columns_of(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows with exactly a table's columns and types; columns they lack are null."""
     present = rows.columns

@@ -49,8 +49,8 @@ class Warehouse:
 
     def table_to_change(self, spec: TableSpec) -> Table:
         """A table with any further columns that are stored in it, so that writing keeps them."""
-        written = self.written_spec(spec) or spec
-        further = [f"{name} {kind}" for name, kind in written.types.items() if name not in spec.types]
+        written = (self.written_spec(spec) or spec).types
+        further = [f"{name} {kind}" for name, kind in written.items() if name not in spec.types]
         return self.table(spec.extended(", ".join(further)) if further else spec)
 
     def published(self, spec: TableSpec) -> PublishedTable:

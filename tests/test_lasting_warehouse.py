@@ -127,7 +127,8 @@ def test_a_chain_of_origins_is_followed_and_remembered(spark, inputs, warehouse,
 
 
 def test_merges_keep_an_extra_column_and_take_the_callers_time(spark, warehouse):
-    warehouse.save(RAW_ISSUES.name, frame(spark, "id bigint, label string", [(1, "bug"), (2, "idea")]))
+    labelled = frame(spark, "id bigint, label string", [(1, "bug"), (2, "idea")])
+    warehouse.save(RAW_ISSUES.name, labelled)
     prepare_raw_tables(warehouse, MONDAY)
     for state in ("open", "closed"):
         records = frame(spark, ISSUE_RECORDS, [(key, key, None, None, state) for key in (1, 3)])
@@ -147,7 +148,8 @@ def test_attribution_gives_every_commit_one_fact_also_when_run_again(spark, inpu
         assert not result.failed
         assert_same_rows(as_others_see(warehouse, FACT_COMMITS.name, "sha", "repo_id"), expected)
     sighted = [(key, "acme", 1) for key in ("c1", "c2", "10", "11")]
-    assert_same_rows(result.report["record_key", "owner", "batch_id"], [("c0", None, None), *sighted])
+    reported = result.report.select("record_key", "owner", "batch_id")
+    assert_same_rows(reported, [("c0", None, None), *sighted])
 
 
 def test_taking_a_snapshot_again_replaces_only_its_day(spark, warehouse):
@@ -160,4 +162,5 @@ def test_taking_a_snapshot_again_replaces_only_its_day(spark, warehouse):
 
     snapshot_repos(warehouse, records(10))
     snapshots = snapshot_repos(warehouse, records(20), first_day=date(2024, 3, 5))
-    assert_same_rows(snapshots["snapshot_day", "stars"], [(MONDAY.date(), 10), (WEDNESDAY.date(), 21)])
+    expected = [(MONDAY.date(), 10), (WEDNESDAY.date(), 21)]
+    assert_same_rows(snapshots.select("snapshot_day", "stars"), expected)

@@ -85,7 +85,8 @@ def test_only_the_pages_that_runs_ask_for_reach_the_parser(spark, inputs):
     with patch.object(pages, "commit_entries", wraps=pages.commit_entries) as parser:
         Reading.lazy(landing, landing.runs())
     parsed = parser.call_args.args[0].select("batch_id", "owner", "repo", "page").distinct()
-    assert_same_rows(parsed, [(1, "acme", "alpha", 1), (1, "acme", "beta", 1), (2, "acme", "beta2", 1)])
+    asked_for = [(1, "acme", "alpha", 1), (1, "acme", "beta", 1), (2, "acme", "beta2", 1)]
+    assert_same_rows(parsed, asked_for)
 
 
 def test_a_run_with_a_huge_message_is_loaded(spark, inputs, warehouse):

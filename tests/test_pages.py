@@ -165,7 +165,7 @@ def test_long_strings_long_numbers_and_deep_nesting_lose_no_element(spark):
 
 def test_an_ignored_key_may_nest_deeper_than_any_stack(spark):
     deep = "[" * 200_000 + "]" * 200_000
-    commit, repo = with_extra(commit_json("a", name=None), deep), with_extra(repo_json(1, "a"), deep)
+    commit, repo = with_extra(commit_json("a"), deep), with_extra(repo_json(1, "a"), deep)
     bodies = [f"[{commit}]", f"[{commit}] trailing", f"[{commit}],[]", f"[{commit}"]
     found = parsed(spark, COMMIT_PAGES, bodies, "sha", "fault")
     assert found == [("a", None)] + [(None, BAD_BODY)] * 3

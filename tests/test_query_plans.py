@@ -26,12 +26,13 @@ SHUFFLES = {
     "dim_dates": 1,
     "recent_commits_per_repo": 1,
     "open_issue_aging": 1,
-    "approx_close_time_quantiles": 1,
     "fact_commits": 2,
     "fact_issues": 2,
     "rolling_commit_velocity": 2,
     "issue_backlog": 2,
     "pull_request_split": 2,
+    # One by repository, and two of fixed size for the overall row.
+    "approx_close_time_quantiles": 3,
 }
 
 COLUMNS_READ = {

@@ -69,7 +69,8 @@ def test_star_growth_goes_by_position_and_lets_ties_share_a_rank(ask):
     records = sightings(
         "id name stars",
         *((1, 1, 1, "old", 10), (2, 3, 1, "new", 15), (3, 4, 1, "unrated", None)),
-        *((4, 5, 2, "late", 0), (5, 2, 2, None, 5), (6, 1, 3, "once", 7), (7, 1, None, "keyless", 9)),
+        *((4, 5, 2, "late", 0), (5, 2, 2, None, 5)),
+        *((6, 1, 3, "once", 7), (7, 1, None, "keyless", 9)),
         *((8, 1, 4, "fallen", 2**31 - 1), (9, 2, 4, "fallen", -2)),
     )
     expected = [
@@ -191,8 +192,11 @@ def test_the_rollup_tells_subtotals_from_null_groups(ask):
 def test_weekdays_start_on_sunday_and_null_messages_have_no_length(ask):
     sunday = midnight(7)
     rows = commits(
-        *(("solo", None, sunday, "\U0001f600ab"), ("solo", None, sunday, ""), ("twin", None, sunday)),
-        *(("solo", None, sunday - TICK, "x"), ("solo", None, None, "undated")),
+        ("solo", None, sunday, "\U0001f600ab"),
+        ("solo", None, sunday, ""),
+        ("twin", None, sunday),
+        ("solo", None, sunday - TICK, "x"),
+        ("solo", None, None, "undated"),
     )
     expected = [("go", 0, 0, 3, 0.75, 1.5), ("go", 6, 23, 1, 0.25, 1.0), (None, 0, 0, 1, 1.0, None)]
     assert_same_rows(ask("weekday_activity", {RAW_REPOS: REPOS, RAW_COMMITS: rows}), expected)
@@ -201,7 +205,8 @@ def test_weekdays_start_on_sunday_and_null_messages_have_no_length(ask):
 def test_trailing_windows_hold_exactly_7_and_28_days(ask):
     dated = [("a", None, midnight(day)) for day in (1, 1, 7, 8, 28, 29)]
     rows = commits(*dated, ("a", None, None), (None, None, midnight(1)))
-    expected = [(1, 2, 2, 2, None), (7, 1, 3, 3, 5), (8, 1, 2, 4, 0), (28, 1, 1, 5, 19), (29, 1, 2, 4, 0)]
+    expected = [(1, 2, 2, 2, None), (7, 1, 3, 3, 5), (8, 1, 2, 4, 0)]
+    expected += [(28, 1, 1, 5, 19), (29, 1, 2, 4, 0)]
     found = ask("rolling_commit_velocity", {RAW_COMMITS: rows})
     assert_same_rows(found, [("a", jan(day), *counts) for day, *counts in expected])
 
@@ -210,7 +215,8 @@ def test_the_merge_audit_replays_by_position_and_reports_by_day(ask):
     tables = {
         RAW_REPOS: [{"id": 1, "name": "a", "stars": None}],
         REPO_RECORDS: sightings(
-            "id name stars", (1, 2, 1, "renamed", None), (2, 2, 1, "a", 5), (3, 1, 1, "a", 5), (4, 1, 2)
+            "id name stars",
+            *((1, 2, 1, "renamed", None), (2, 2, 1, "a", 5), (3, 1, 1, "a", 5), (4, 1, 2)),
         ),
         COMMIT_RECORDS: sightings("sha message", (1, 1, "c", "a"), (2, 1, "c", "b"), (3, 1, None)),
         ISSUE_RECORDS: sightings("id state", (1, 1, 7, "open"), (2, 1, 7, "Open"), (3, 1, 7, None)),
@@ -226,7 +232,8 @@ def test_the_merge_audit_replays_by_position_and_reports_by_day(ask):
 
 def test_a_return_to_earlier_values_is_a_new_version(ask):
     records = sightings(
-        "id name stars", (1, 3, 1, "a", 1), (2, 4, 1, "a", 2), (3, 2, 1, None), (4, 2, 1, "a"), (5, 1)
+        "id name stars",
+        *((1, 3, 1, "a", 1), (2, 4, 1, "a", 2), (3, 2, 1, None), (4, 2, 1, "a"), (5, 1)),
     )
     expected = [
         (1, 1, "a", None, None, None, midnight(3), midnight(2), False, 2),
@@ -240,7 +247,8 @@ def test_drift_compares_exactly_and_only_with_the_last_record(ask):
     tables = {
         RAW_REPOS: [{"id": 1, "name": "a", "owner": "o", "url": "u"}, {"id": 2, "name": "unseen"}],
         REPO_RECORDS: sightings(
-            "id name owner description", (2, 1, 1, "A", "o", ""), (1, 9, 1, "a", "x"), (3, 1, 3, "new")
+            "id name owner description",
+            *((2, 1, 1, "A", "o", ""), (1, 9, 1, "a", "x"), (3, 1, 3, "new")),
         ),
     }
     expected = [("name", "a", "A"), ("description", None, ""), ("url", "u", None)]
@@ -266,7 +274,7 @@ def test_half_and_twice_the_baseline_are_still_normal(ask):
     volumes = [4, 4, 4, 4, 4, 4, 4, 2, 8, 0, 9]
     times = [midnight(day) for day, volume in enumerate(volumes, 1) for _ in range(volume)]
     rows = [{"sha": str(key), "fetched_at": time} for key, time in enumerate([*times, None])]
-    verdicts = [(None, "no_baseline")] * 7 + [(4, word) for word in "normal normal low high".split()]
+    verdicts = [(None, "no_baseline")] * 7 + [(4, "normal"), (4, "normal"), (4, "low"), (4, "high")]
     expected = [("raw_commits", jan(n + 1), volumes[n], *verdicts[n]) for n in range(len(volumes))]
     assert_same_rows(ask("load_volume_alerts", {RAW_COMMITS: rows}), expected)
 
@@ -275,7 +283,8 @@ def test_lags_are_whole_days_rounded_down(ask):
     loaded, lags = midnight(20), [-TICK, DAY - TICK, DAY, 400 * DAY]
     times = [*(loaded - lag for lag in lags), None]
     rows = [{"id": key, "created_at": time, "fetched_at": loaded} for key, time in enumerate(times)]
-    assert_same_rows(ask("load_lag", {RAW_ISSUES: rows}), [("raw_issues", jan(1), 4, 1, 1, 0, 400, 400)])
+    expected = [("raw_issues", jan(1), 4, 1, 1, 0, 400, 400)]
+    assert_same_rows(ask("load_lag", {RAW_ISSUES: rows}), expected)
 
 
 def test_the_profile_counts_code_points_and_exact_values(ask):
@@ -294,7 +303,9 @@ def test_a_late_record_changes_only_the_snapshots_from_its_own_day_on(ask):
         RAW_REPOS: [(1, "a", None, 1), (2, None, None, 2)],
         RAW_COMMITS: commits(("a", None, None), (None, None, None)),
         RAW_ISSUES: issues(("a", None, None)),
-        REPO_RECORDS: sightings("id name stars", (5, 1, 1, "x", 7), (1, 2, 1, "y", 3), (6, 2, 3, "a")),
+        REPO_RECORDS: sightings(
+            "id name stars", (5, 1, 1, "x", 7), (1, 2, 1, "y", 3), (6, 2, 3, "a")
+        ),
         COMMIT_RECORDS: sightings("sha repo_name", (5, 1, "new", "a"), (1, 2, "new", "elsewhere")),
         ISSUE_RECORDS: sightings("id repo_name closed_at", (1, 2, 0, "moved", midnight(2))),
     }
