@@ -6,15 +6,8 @@ from pyspark.sql import functions as F
 from forgemart.feeds import COMMITS
 from forgemart.ingest import paging, selection
 from forgemart.ingest.activity import submitted_activity
-from forgemart.ingest.reading import Reading
-from forgemart.schemas import (
-    COMMIT_PAGES,
-    ISSUE_PAGES,
-    RAW_COMMITS,
-    RAW_ISSUES,
-    RAW_REPOS,
-    REPO_PAGES,
-)
+from forgemart.ingest.reading import Reading, search_and_listings
+from forgemart.schemas import COMMIT_PAGES, ISSUE_PAGES, RAW_COMMITS, RAW_ISSUES, RAW_REPOS
 from forgemart.sources import pages
 from forgemart.sources.datasets import read_dataset
 from forgemart.sources.landing import Landing
@@ -24,13 +17,15 @@ def page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commit and issue pages that their runs read, with the number of elements on each."""
     landing = Landing(spark, data_dir)
     table_name = paging.by_kind(COMMIT_PAGES.name, ISSUE_PAGES.name).alias("table_name")
-    kept = paging.kept_pages(landing.runs(), _listing_sizes(landing))
+    _, *listings = landing.pages_of(landing.runs())
+    kept = paging.kept_pages(landing.runs(), _listing_sizes(*listings))
     return kept.select(table_name, *pages.LISTING_PAGE, "elements")
 
 
 def tracked_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repositories each run tracks: the first entries of its search, in landed order."""
-    tracked = _search(Landing(spark, data_dir)).where(pages.is_record())
+    landing = Landing(spark, data_dir)
+    tracked = search_and_listings(landing, landing.runs())[0].where(pages.is_record())
     return tracked.select("batch_id", "repo_rank", "id", "name", "owner", "stars")
 
 
@@ -56,7 +51,8 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that failed or hit their page limit, with the page to go on from."""
     landing = Landing(spark, data_dir)
-    return paging.unfinished_requests(landing.runs(), _search(landing), _listing_sizes(landing))
+    search, *listings = search_and_listings(landing, landing.runs())
+    return paging.unfinished_requests(landing.runs(), search, _listing_sizes(*listings))
 
 
 def filter_language(spark: SparkSession, data_dir: str, language: str = "python") -> DataFrame:
@@ -97,11 +93,6 @@ def recent_issues_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     return recent.select("repo_name", "recency", "id", "title", "state", "created_at", "closed_at")
 
 
-def _search(landing: Landing) -> DataFrame:
-    return paging.ranked_search(landing.runs(), pages.repo_entries(landing.read(REPO_PAGES)))
-
-
-def _listing_sizes(landing: Landing) -> DataFrame:
-    commits = pages.listing_items(landing.read(COMMIT_PAGES))
-    issues = pages.listing_items(landing.read(ISSUE_PAGES))
+def _listing_sizes(commit_pages: DataFrame, issue_pages: DataFrame) -> DataFrame:
+    commits, issues = pages.listing_items(commit_pages), pages.listing_items(issue_pages)
     return pages.page_sizes(paging.both_kinds(commits, issues))

@@ -132,15 +132,19 @@ class Reading:
         return lookup(rows, self._stops(), "batch_id", "left_anti", condition=is_lost)
 
 
-def _parsed(landing: Landing, runs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The runs' ranked search entries, and the commit and issue entries that they may read.
+def search_and_listings(landing: Landing, runs: DataFrame) -> tuple[DataFrame, ...]:
+    """The runs' ranked search entries, and the commit and issue pages that they may read.
 
     Pages are picked by run, page limit and tracked repository before their bodies are parsed.
     """
     searches, *listings = (spread(found, pages.BYTES_PER_TASK) for found in landing.pages_of(runs))
     search = spool(paging.ranked_search(runs, spool(pages.repo_entries(searches))))
     tracked = KeyFilter(paging.tracked(search), paging.REPOSITORY)
-    commit_pages, issue_pages = map(tracked.candidates, listings)
+    return search, *map(tracked.candidates, listings)
+
+
+def _parsed(landing: Landing, runs: DataFrame) -> tuple[DataFrame, ...]:
+    search, commit_pages, issue_pages = search_and_listings(landing, runs)
     return search, pages.commit_entries(commit_pages), pages.issue_entries(issue_pages)
 
 
