@@ -43,15 +43,20 @@ def read_oversized(text: Column, schema: str, pick: Callable[[Column], Column])
     """Read a document that is too large or too deep for one variant, skipping unwanted keys.
 
     The result is what ``pick`` takes from the content. It is null unless the text is one whole
-    value whose objects and arrays fit the schema.
+    value whose objects and arrays fit the schema. Only a whole value can be both the one element
+    of an array and a member of an object.
     """
-    marked = F.concat(F.lit('{"content":['), text, F.lit(f'],"end":"{_END_MARK}"}}'))
-    fields = f"content array<{schema}>, end string, error string"
-    parsed = F.from_json(marked, fields, _OPTIONS | {"columnNameOfCorruptRecord": "error"})
+
+    def parsed_between(opening: str, closing: str, fields: str) -> Column:
+        marked = F.concat(F.lit(opening), text, F.lit(f'{closing},"end":"{_END_MARK}"}}'))
+        return F.from_json(marked, fields, _OPTIONS | {"columnNameOfCorruptRecord": "error"})
+
+    parsed = parsed_between('{"content":[', "]", f"content array<{schema}>, error string")
+    is_member = parsed_between('{"skipped":', "", "end string")["end"] == _END_MARK
 
     def is_whole(found: Column) -> Column:
-        is_one_value = F.size(found["content"]) == 1
-        return found["error"].isNull() & (found["end"] == _END_MARK) & is_one_value
+        is_one_value = (F.size(found["content"]) == 1) & F.get(found["content"], 0).isNotNull()
+        return found["error"].isNull() & is_one_value & is_member
 
     accepted = F.filter(F.array(parsed), is_whole)
     return F.get(F.transform(accepted, lambda found: pick(found["content"][0])), 0)

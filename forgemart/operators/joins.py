@@ -50,8 +50,9 @@ class KeyFilter:
     def __init__(self, keys: DataFrame, columns: Sequence[str]):
         self._words = None
         digest = f"xxhash64({', '.join(f'`{column}`' for column in columns)})"
-        (size,) = keys.selectExpr(f"approx_count_distinct({digest}, 0.1)").first()
-        if size <= MAX_FILTER_KEYS:
+        rows, estimate = keys.selectExpr("count(*)", f"approx_count_distinct({digest}, .1)").first()
+        # The margin covers the estimate's error.
+        if (size := min(rows, estimate * 5 // 4)) <= MAX_FILTER_KEYS:
             # A power of two, so that batches of like size share their generated code.
             word = f"({digest} >>> 18) % {1 << (size // KEYS_PER_WORD).bit_length()}"
             bits = " | ".join(f"(1L << int(({digest} >> {at}) & 63))" for at in (0, 6, 12))

@@ -76,3 +76,9 @@ def test_key_filter_loses_no_row_and_is_broadcast_only_within_its_limit(large, m
     new = unseen(keys, rows, ["id"])
     assert_same_rows(new, [(key,) for key in range(300, 600, 3)])
     assert ("Broadcast" in final_plan_of(new)) == (limit == 200)
+
+
+def test_key_filter_is_sized_by_distinct_keys_and_not_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_FILTER_KEYS", 200)
+    repeated = spark.range(5000).selectExpr("id % 100 AS id")
+    assert KeyFilter(repeated, ["id"]).others(spark.range(1000)).count() > 800

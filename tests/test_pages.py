@@ -83,6 +83,7 @@ LISTING_BODIES = [
     ("[]]", None, BAD_BODY),
     ("[{'sha': 'a'}]", None, BAD_BODY),
     ("[NaN]", None, BAD_BODY),
+    ('[]], "other": [', None, BAD_BODY),
 ]
 SEARCH_BODIES = [
     (None, None, None),
@@ -91,6 +92,11 @@ SEARCH_BODIES = [
     ('{"items": {}}', None, BAD_BODY),
     ('{"items": "[]"}', None, BAD_BODY),
     ("[]", None, BAD_BODY),
+    ("null", None, BAD_BODY),
+    ('""', None, BAD_BODY),
+    ('{"items": ""}', None, BAD_BODY),
+    ('{"items": [{"owner": {"login": NaN}}]}', None, BAD_BODY),
+    ('{}], "content": [{}', None, BAD_BODY),
 ]
 
 TIMES = {
