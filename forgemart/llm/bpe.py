@@ -35,7 +35,8 @@ def encode(documents: DataFrame, ranks: Mapping[bytes, int], round_trip: bool =
     """``doc_id`` and the token ``ids`` of each whole ``text``, without special tokens.
 
     With ``round_trip``, ``decoded`` has the bytes that those ids decode to. Every input row gives
-    one row, also if it is repeated or has a null id. A null or empty text has no ids. Other
+    one row, also if it is repeated or has a null id, and no rows give none. A null or empty text
+    has no ids, and a long one is never cut. Of merges that tie, the leftmost comes first. Other
     columns are ignored.
     """
     codec = share(documents.sparkSession, Codec(ranks))

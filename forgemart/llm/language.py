@@ -95,7 +95,8 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
     A text that is null or has no letter is ``und`` with a score of 0, and so is every text if no
     language was learned. A tie goes to the language with more training text. Every input row gives
-    one row, also if it is repeated or has a null id. Other columns are ignored.
+    one row, also if it is repeated or has a null id, and no rows give none. All n-grams of a text
+    count, however long it is. Other columns are ignored.
     """
     if not filters.languages:
         unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}

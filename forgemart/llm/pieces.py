@@ -26,7 +26,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id:
     and those ``ids`` as little-endian unsigned 32-bit integers.
 
     A null or empty text gives one piece with just ``end_id``. Every input row is cut, also if it is
-    repeated or has a null id. Other columns are ignored.
+    repeated or has a null id, and no rows give none. Other columns are ignored.
     """
     encoder = share(documents.sparkSession, _Encoder(tokenizer_path))
     pieces = map_slices(

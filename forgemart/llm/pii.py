@@ -108,8 +108,9 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.nd
 def find_personal_data(documents: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """``doc_id`` and the ``spans`` of each whole ``text``, by default under a model of these texts.
 
-    A null or empty text has no spans. Every input row gives one row, also if it is repeated or has
-    a null id. Other columns are ignored.
+    A null or empty text has no spans, and a long one is searched to its end. Every input row gives
+    one row, also if it is repeated or has a null id, and no rows give none. A candidate on which
+    the classifier is undecided does not count. Other columns are ignored.
     """
     model = model or fit_span_model(documents)
     return documents.select("doc_id", model.spans(F.col("text")).alias("spans"))

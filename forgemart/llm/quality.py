@@ -49,8 +49,9 @@ def judge_documents(
     twice or more). A document is ``kept`` unless it is too short or too repetitive
     (``base_failed``) or its host is rejected. The column ``host`` has host names or URLs.
 
-    A null text is empty, and so too short. A document with a null or empty host is judged alone.
-    Repeated rows each count. A value right at a limit passes. Other columns are ignored.
+    A null text is empty, and so too short; a long one is counted whole. A document with a null or
+    empty host is judged alone. Rows that are repeated or have a null id each count, and no rows
+    give none. A value right at a limit passes. Other columns are ignored.
     """
     return _judged(documents, rules, host).drop("row_key")
 

@@ -127,8 +127,9 @@ def scan_documents(
 
     The other columns are ``doc_id``, ``path``, ``start``, ``end``, ``score`` and a ``hint`` of the
     value's first quarter, up to four characters; the value itself is not passed on. A null or empty
-    text has no candidates, and a null path is empty. Repeated rows give repeated findings. Other
-    columns are ignored.
+    text has no candidates, a long one is searched to its end, and a null path is empty. Repeated
+    rows give repeated findings, a null id stays null, and no rows give none. Other columns are
+    ignored.
     """
     return model.judge(find_candidates(documents, path)).select(
         *("doc_id", "path", "start", "end", "score"),

@@ -29,9 +29,7 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 CUE_RATE_RATIO = 12
 CUE_EVIDENCE = 12
 
-# The field trains on all passages that have a word which is toxic somewhere, and so many others.
 PASSAGE_TOKENS = 8
-OTHER_PASSAGES = 15_000
 
 SCORE_FIELDS = (
     "score double, toxic_tokens double, spans array<struct<start: int, end: int, chance: double>>"
@@ -45,14 +43,18 @@ class Tagger:
     weights: crf.Weights
 
     @classmethod
-    def fit(cls, tokens: Tokens, tags: np.ndarray) -> "Tagger":
-        """Learn from tokens that are each tagged as toxic or not."""
+    def fit(cls, tokens: Tokens, tags: np.ndarray, other_passages: int = 15_000) -> "Tagger":
+        """Learn from tokens that are each tagged as toxic or not.
+
+        The field trains on every passage with a word that is toxic somewhere, and on at most
+        ``other_passages`` of the rest.
+        """
         toxic_words = np.unique(tokens.rows[tags])
         known_forms = [form.unique() for form in _forms(tokens.distinct.take(toxic_words))]
 
         passage = np.arange(len(tags)) // PASSAGE_TOKENS
         wanted = np.zeros(len(tags) // PASSAGE_TOKENS + 1, bool)
-        wanted[:: len(wanted) // OTHER_PASSAGES + 1] = True
+        wanted[:: len(wanted) // other_passages + 1] = True
         wanted[passage[np.isin(tokens.rows, toxic_words)]] = True
         used = wanted[passage]
         linked = (_linked(tokens) & np.roll(used, 1))[used]
@@ -112,7 +114,8 @@ def score_documents(
 
     ``predicted`` is 1 from the threshold up. A span is a run of tokens that are more likely toxic
     than not, in code points with an exclusive end. Every input row gives one row, also if it is
-    repeated or has a null id. A null text scores as an empty one. Other columns are ignored.
+    repeated or has a null id, and no rows give none. A null or empty text scores like one without
+    toxic words, and a long one is read to its end. Other columns are ignored.
     """
     scored = documents.select("doc_id", model.scores(F.col("text")).alias("found"))
     predicted = (F.col("found.score") >= threshold).cast("int").alias("predicted")

@@ -44,9 +44,12 @@ def judge_urls(
     rule, a page is blocked if its canonical URL is that of a ``url`` in ``listed``.
 
     A URL that is null or has no ``://`` has an empty host and path and is allowed; in the list it
-    is ignored. Every page row gives one row, however often it or its list entry is repeated. Other
-    columns are ignored. ``urls_per_block`` trades the filter's size against the rows that reach
-    the join (about 0.1% of the unlisted ones by default), and never changes the result.
+    is ignored. Long URLs are compared whole. Every page row gives one row, also with a null id and
+    however often it or its list entry is repeated. No pages give no rows, and an empty list blocks
+    nothing. Other columns are ignored.
+
+    ``urls_per_block`` trades the filter's size against the rows that reach the join (about 0.1% of
+    the unlisted ones by default), and never changes the result.
     """
     entries = listed.select(canonical_url(F.col("url")).alias("canonical"))
     entries = spool(entries.dropna().distinct())

@@ -85,7 +85,9 @@ class Winnowing:
 def fingerprint_documents(documents: DataFrame, scheme: Winnowing = Winnowing()) -> DataFrame:
     """Add the ``fingerprint`` of each whole ``text``, in place of any column of that name.
 
-    Rows are independent: repeated rows stay, and equal texts have equal fingerprints.
+    Rows are independent: all stay, with their other columns, also if they are repeated or have a
+    null id, and no rows give none. Equal texts have equal fingerprints. That of a null or empty
+    text is empty, and that of a long one grows with it.
     """
     return documents.withColumn("fingerprint", scheme.fingerprint(F.col("text")))
 
