@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgemart.llm.arrays import owners, per_run, structs
+from forgemart.llm.arrays import per_run, structs
 from forgemart.llm.batches import SLICE_BYTES, map_slices, share, slices
 from forgemart.llm.expressions import whole_text
 from forgemart.llm.splitting import character_ngrams, words

@@ -1,55 +1,49 @@
 import zlib
 
-import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from forgemart.llm.inputs import read_table
 from forgemart.runtime import spool
-from tests.llm.corpus import odd_documents
+from tests.llm.corpus import documents, odd_documents
 
 
-def through_stages(spark, docs, folder):
-    results = {}
-    for name, stage in corpus_pipeline.STAGES:
-        docs = spool(stage(spark, docs, folder))
-        results[name] = docs.collect()
-    return results
-
-
-def test_every_stage_takes_effect(spark, data_root):
+def test_every_stage_takes_effect_and_the_sequences_hold_every_piece(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.01"
-    docs = read_table(spark, folder, "documents")
-    results = through_stages(spark, docs, folder)
-    ids = {name: {row.doc_id for row in rows} for name, rows in results.items()}
-    assert ids["toxicity"] > ids["quality_rules"] > ids["near_dedup"]
-    assert ids["near_dedup"] == ids["pii"] == ids["packing"]
+    corpus_pipeline.export(spark, folder, str(tmp_path))
+    stored = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    assert all(docs.dtypes == read_table(spark, folder, "documents").dtypes for docs in stored)
+    harmless, good, unique, masked = (dict(docs["doc_id", "text"].collect()) for docs in stored)
+    assert set(harmless) > set(good) > set(unique) == set(masked)
 
     labels = read_table(spark, folder, "labels").collect()
     clean, toxic = ({row.doc_id for row in labels if row.toxic == value} for value in (0, 1))
-    assert len(clean & ids["toxicity"]) > 0.98 * len(clean)
-    assert len(toxic & ids["toxicity"]) < 0.2 * len(toxic)
-    assert len({row.text for row in results["near_dedup"]}) == len(results["near_dedup"])
-    assert any("@" in row.text for row in results["near_dedup"])
-    assert all("@" not in row.text and row.n_chars == len(row.text) for row in results["pii"])
-    assert list(results["pii"][0].asDict()) == docs.columns
-
-
-@pytest.mark.parametrize("is_empty", [False, True])
-def test_odd_and_empty_tables_pass_through(spark, data_root, is_empty):
-    docs = odd_documents(spark).withColumn("n_chars", F.lit(None).cast("long"))
-    results = through_stages(spark, docs.where(F.lit(not is_empty)), f"{data_root}/sf0.001")
-    long_enough = set() if is_empty else {13, 50, None, 2**63 - 1, -(2**63)}
-    assert {row.doc_id for row in results["packing"]} == long_enough
-    assert [list(row.asDict()) for row in results["pii"]] == [docs.columns] * len(long_enough)
-
+    assert len(clean & set(harmless)) > 0.98 * len(clean)
+    assert len(toxic & set(harmless)) < 0.2 * len(toxic)
+    assert len(set(unique.values())) == len(unique)
+    assert "@" in "".join(unique.values()) and "@" not in "".join(masked.values())
+    assert stored[-1].where("n_chars <> length(text)").isEmpty()
 
-def test_exported_sequences_hold_the_pieces_that_the_run_lists(spark, data_root, tmp_path):
-    folder = f"{data_root}/sf0.001"
-    corpus_pipeline.export(spark, folder, str(tmp_path))
+    pieces = corpus_pipeline.pack_sequences(spark, stored[-1], folder).collect()
     sequences = dict(spark.read.parquet(f"{tmp_path}/sequences")["sequence_id", "ids"].collect())
-    pieces = corpus_pipeline.run(spark, folder).collect()
-    assert sum(map(len, sequences.values())) == 4 * sum(piece.length for piece in pieces) > 0
+    assert {piece.doc_id for piece in pieces} == set(masked)
+    assert sum(map(len, sequences.values())) == 4 * sum(piece.length for piece in pieces)
     for piece in pieces:
         ids = sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
         assert zlib.crc32(ids) == piece.ids_crc32
+
+
+def test_odd_rows_pass_through_with_their_columns(spark, data_root):
+    docs = given = odd_documents(spark).withColumn("n_chars", F.lit(None).cast("long"))
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.columns == given.columns
+        docs = spool(stage(spark, docs, f"{data_root}/sf0.001"))
+    packed = [row.doc_id for row in docs.where("piece = 0").orderBy("doc_id").collect()]
+    assert packed == [None, -(2**63), 13, 50, 2**63 - 1]
+
+
+def test_empty_tables_give_no_pieces(spark, tmp_path):
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.range(0).selectExpr("id AS doc_id", "0 AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).select("sequence_id").isEmpty()
