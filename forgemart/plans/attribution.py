@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.feeds import COMMITS, ISSUES, Feed
-from forgemart.ingest.reading import Reading
 from forgemart.models import staging
 from forgemart.models.catalog import FACTS, Model
 from forgemart.models.marts import shared_names
