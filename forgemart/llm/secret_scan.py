@@ -184,7 +184,9 @@ def _described(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         marked("after:", F.slice(words_of("after"), 1, NEIGHBOURS)),
     )
     shape = array_to_vector(map_slices(whole_text("value"), shapes, "array<double>"))
-    return findings.select(F.struct("*"), shape, around).toDF("finding", "shape", "words")
+    # Besides evening out the findings, this spares a task from running two Python workers at once.
+    dealt = findings.hint("rebalance")
+    return dealt.select(F.struct("*"), shape, around).toDF("finding", "shape", "words")
 
 
 def value_shape(value: str, dictionary: ahocorasick.Automaton) -> list[float]:
