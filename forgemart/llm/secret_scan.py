@@ -87,13 +87,18 @@ def find_candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     return located.select("doc_id", "path", F.inline("found"))
 
 
-def frequent_words(documents: DataFrame, size: int = 20_000) -> list[str]:
-    """A dictionary for a corpus in any language: its ``size`` commonest words of some length."""
+def frequent_words(documents: DataFrame, min_share: float = 1e-5) -> list[str]:
+    """A dictionary for a corpus in any language, of at most ``1 / min_share`` words.
+
+    It has those that make up at least that share of all words of four letters or more.
+    """
     counted = documents.select(whole_text().alias("text")).mapInArrow(
         _count_words, "word string, n bigint"
     )
-    totals = counted.groupBy("word").agg(F.sum("n").alias("n"))
-    return [row["word"] for row in totals.orderBy(F.desc("n"), "word").take(size)]
+    totals = spool(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    (n_words,) = totals.select(F.sum("n")).first()
+    common = totals.where(F.col("n") >= min_share * (n_words or 0))
+    return sorted(row["word"] for row in common.collect())
 
 
 def fit_secret_model(

@@ -73,4 +73,4 @@ def test_the_quick_test_passes_every_text_with_a_candidate(parts):
 
 def test_the_dictionary_has_the_commonest_long_words(spark):
     corpus = documents(spark, enumerate(["the the the Stream stream", "cache buffer", None]))
-    assert secret_scan.frequent_words(corpus, size=2) == ["stream", "buffer"]
+    assert secret_scan.frequent_words(corpus, min_share=0.5) == ["stream"]
