@@ -24,6 +24,8 @@ from forgemart.runtime import spool
 
 # Every shingle of a short text keeps a permutation of the signature's slots in memory.
 SKETCH_SLICE_BYTES = 1 << 20
+# A shingle in the prefixes of more nodes than this is salted over several tasks.
+NODES_PER_SALT = 64
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -54,7 +56,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     groups = components(_confirmed(closest, sets, similarity.ratio))
     groups = regrouped(groups, _still_apart(hub_pairs, groups))
     unsettled = sets.join(_in_open_buckets(members, groups), "node")
-    groups = regrouped(groups, _crossing_pairs(unsettled, similarity.ratio))
+    groups = regrouped(groups, _crossing_pairs(_prefixes(unsettled, similarity.ratio)))
 
     by_digest = _with_component(nodes, groups).select("digest", "component")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
@@ -132,8 +134,8 @@ def _in_open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     return unsettled.select("node", "component").distinct()
 
 
-def _crossing_pairs(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """All pairs from different components that could be linked (Xiao, Wang, Lin and Yu, 2008).
+def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The shingles at which a set could first meet a linked one (Xiao, Wang, Lin and Yu, 2008).
 
     Put every set in one order, rarest shingle first. Two sets overlap by no more than what is left
     of each from their first common shingle on. That bounds the size of a partner that a set can
@@ -149,7 +151,7 @@ def _crossing_pairs(sets: DataFrame, ratio: Fraction) -> DataFrame:
     commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
     left = F.row_number().over(commonest_first).cast("long")
     top, bottom = ratio.as_integer_ratio()
-    prefixes = spool(
+    return spool(
         lookup(entries, shared.where("frequency > 1"), "shingle", "inner")
         .withColumn("left", left)
         .withColumn("max_partner", F.expr(f"left * {top + bottom} DIV {top} - size"))
@@ -157,14 +159,25 @@ def _crossing_pairs(sets: DataFrame, ratio: Fraction) -> DataFrame:
         .select("shingle", "node", "component", "size", "max_partner")
     )
 
-    # Only nodes outside a shingle's largest component look for partners.
+
+def _crossing_pairs(prefixes: DataFrame) -> DataFrame:
+    """The nodes of different components that meet in their prefixes and fit in size.
+
+    Only nodes outside a shingle's largest component look for partners.
+    """
     sizes = prefixes.groupBy("shingle", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    seekers = lookup(prefixes, sizes.groupBy("shingle").agg(largest), "shingle", "inner")
-    seekers = seekers.where("component <> largest").select("shingle", F.struct("*").alias("seeker"))
+    shingles = sizes.groupBy("shingle").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.ceil(F.sum("count") / NODES_PER_SALT).alias("salts"),
+    )
+    prefixes = spool(lookup(prefixes, shingles, "shingle", "inner"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    seekers = prefixes.where("component <> largest")
+    seekers = seekers.select("shingle", F.struct(*prefixes.columns).alias("seeker"), every_salt)
+    salted = prefixes.withColumn("salt", F.pmod(F.xxhash64("node"), "salts"))
     fits = F.expr(
-        "(component = seeker.largest OR component < seeker.component)"
+        "(component = largest OR component < seeker.component)"
         " AND size <= seeker.max_partner AND seeker.size <= max_partner"
     )
-    met = lookup(prefixes, seekers, "shingle", "inner", condition=fits)
+    met = lookup(salted, seekers, ["shingle", "salt"], "inner", condition=fits)
     return met.selectExpr("seeker.node AS a", "node AS b").distinct()
