@@ -79,7 +79,7 @@ class Memo:
     When it is full it forgets its newer half, since frequent strings tend to be met early.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 12 << 20):
         self._compute, self._max_bytes = compute, max_bytes
         self._keys = self._values = None
 

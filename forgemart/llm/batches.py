@@ -43,7 +43,11 @@ def map_slices(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, slices(batch, max_bytes))
+            for values in slices(batch, max_bytes):
+                yield function(values)
+                # A worker outlives its tasks, and both allocators would hold on to what they free.
+                pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     # Spark would otherwise be free to evaluate it once for a filter and again for the result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)
