@@ -67,10 +67,10 @@ def _changes(values: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
 def runs(data: np.ndarray, text_bounds: np.ndarray, inside: np.ndarray) -> Tokens:
     """The longest runs of bytes for which ``inside`` holds."""
-    cuts = np.flatnonzero(_changes(inside, text_bounds))
-    wanted = np.flatnonzero(inside[cuts[:-1]])
-    starts = cuts[wanted]
-    strings = byte_strings(data[inside], bounds_of(cuts[wanted + 1] - starts))
+    changes = _changes(inside, text_bounds)
+    starts = np.flatnonzero(changes[:-1] & inside)
+    bounds = bounds_of(np.flatnonzero(changes[1:] & inside) + 1 - starts)
+    strings = byte_strings(data[inside], bounds)
     return _tokens(strings, starts, text_bounds)
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.llm import crf
-from forgemart.llm.arrays import flat_bytes, hash_strings, lists, mix, owners, per_run, structs
-from forgemart.llm.batches import map_slices
+from forgemart.llm.arrays import flat_bytes, lists, mix, owners, per_run, structs
+from forgemart.llm.batches import map_slices, slices
 from forgemart.llm.expressions import whole_text
 from forgemart.llm.logistic import fit_logistic, sigmoid
 from forgemart.llm.sampling import labelled_sample
@@ -101,9 +101,11 @@ def fit_toxicity(
     if toxic.all() or not toxic.any():
         untrained = Tagger(_forms(pa.array([], pa.string())), crf.Weights(np.zeros(1), -30, 0))
         return ToxicityModel(untrained, np.array([-10.0, 0, 0]))
-    tokens = words(sample["text"].combine_chunks(), with_numbers=True)
+    texts = sample["text"].combine_chunks()
+    tokens = words(texts, with_numbers=True)
     tagger = Tagger.fit(tokens, tag_cues(tokens, toxic))
-    evidence = _evidence(tagger.marginals(tokens), tokens)
+    parts = (words(some, with_numbers=True) for some in slices(texts))
+    evidence = np.concatenate([_evidence(tagger.marginals(part), part) for part in parts])
     return ToxicityModel(tagger, fit_logistic(evidence, toxic, penalty=0.1))
 
 
@@ -135,9 +137,7 @@ def tag_cues(tokens: Tokens, toxic_texts: np.ndarray) -> np.ndarray:
     A word is counted once between the same two neighbours. Otherwise the copies of a toxic text
     would make cues of all its rare words.
     """
-    text = owners(tokens.bounds)
-    hashes = hash_strings(tokens.distinct)[tokens.rows]
-    _, counted = np.unique(mix(mix(np.roll(hashes, 1)) ^ hashes) ^ np.roll(hashes, -1), True)
+    text, counted = owners(tokens.bounds), _first_between_neighbours(tokens.rows)
     toxic, clean = counted[toxic_texts[text[counted]]], counted[~toxic_texts[text[counted]]]
     share = (len(toxic) + 1) / (len(counted) + 2)
 
@@ -158,6 +158,15 @@ def tag_cues(tokens: Tokens, toxic_texts: np.ndarray) -> np.ndarray:
     return is_cue[tokens.rows] & toxic_texts[text]
 
 
+def _first_between_neighbours(rows: np.ndarray) -> np.ndarray:
+    """The place of one token for each distinct run of three around it."""
+    contexts = mix(np.roll(rows, 1).astype(np.uint64) << 32 | rows.view(np.uint32))
+    contexts ^= np.roll(rows, -1).view(np.uint32)
+    order = np.argsort(contexts, kind="stable").astype(np.int32)
+    contexts.sort()
+    return order[np.diff(contexts, prepend=~contexts[:1]) != 0]
+
+
 def _forms(distinct: pa.Array) -> list[pa.Array]:
     lower = lower_cased(distinct)
     return [lower, *(pc.utf8_slice_codeunits(lower, 0, length) for length in STEM_LENGTHS)]
