@@ -7,9 +7,11 @@ import numpy as np
 MIN_LIFT = 1.1
 MIN_DEVIATIONS = 4.0
 STRONG_CORRELATION = 0.2
+# A word's companion is in at least this share of its titles, beyond those that chance explains.
+MIN_COMPANY = 0.02
 
 
-def group_words(together: np.ndarray, n_titles: int) -> np.ndarray:
+def group_words(together: np.ndarray, n_titles: float) -> np.ndarray:
     """For each word, the lowest word number in its theme.
 
     ``together[a, b]`` counts the titles with both words, and the diagonal those with each one.
@@ -17,7 +19,7 @@ def group_words(together: np.ndarray, n_titles: int) -> np.ndarray:
     other beside a third. Then whole groups merge for as long as their words belong together.
     """
     titles = np.diag(together)
-    observed, expected = together.astype(float), np.outer(titles, titles) / max(n_titles, 1)
+    observed, expected = together.astype(float), np.outer(titles, titles) / (n_titles or 1)
     needed = min(MIN_DEVIATIONS, STRONG_CORRELATION * n_titles**0.5)
     theme = np.arange(len(titles))
 
@@ -39,14 +41,16 @@ def group_words(together: np.ndarray, n_titles: int) -> np.ndarray:
 
     affinity = deviations(slice(None))
     np.fill_diagonal(affinity, 0)
-    for pair in [(word, row.argmax()) for word, row in enumerate(affinity) if row.max() > needed]:
-        unite(*pair)
+    companions = affinity * (observed - expected >= MIN_COMPANY * titles[:, None])
+    for word, row in enumerate(companions):
+        if row.max() > needed:
+            unite(word, row.argmax())
     while affinity.max(initial=0) > needed:
         unite(*divmod(affinity.argmax(), len(theme)))
     return theme
 
 
-def coherence(together: np.ndarray, n_titles: int) -> float | None:
+def coherence(together: np.ndarray, n_titles: float) -> float | None:
     """How surely each of a theme's words comes with another: 0 by chance alone, and 1 always.
 
     It is the mean, by frequency, of each word's best normalised pointwise mutual information with

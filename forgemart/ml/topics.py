@@ -19,6 +19,8 @@ NO_TOPIC = "(other)"
 # A topic shows this many words at most, if they are at least this common next to its commonest.
 TERMS_SHOWN = 5
 MIN_TERM_SHARE = 0.2
+# In a longer title all sorts of words meet, so it counts for the pairs of this many words.
+FOCUSED_WORDS = 8
 MEASURED = ("issue_id", "is_closed", "days_to_close")
 
 
@@ -38,13 +40,13 @@ def title_topics(issues: DataFrame, vocabulary_size: int = 1000) -> DataFrame:
     numbers = F.transform("words", lambda word: F.array_position(known, word).cast("int") - 1)
     numbered = titled.withColumn("numbers", F.sort_array(F.array_remove(numbers, -1)))
 
-    together = _meetings(numbered, len(vocabulary))
-    theme_of = group_words(together, total)
+    together, n_titles = _meetings(numbered, len(vocabulary))
+    theme_of = group_words(together, n_titles)
     name = F.get(known, _theme(theme_of))
     filed = numbered.withColumn("topic", F.coalesce(name, F.lit(NO_TOPIC)))
     members = {vocabulary[theme]: theme_of == theme for theme in np.unique(theme_of)}
     qualities = [
-        {"topic": topic, "coherence": coherence(together[np.ix_(own, own)], total)}
+        {"topic": topic, "coherence": coherence(together[np.ix_(own, own)], n_titles)}
         for topic, own in members.items()
     ]
     quality = summary_frame(issues.sparkSession, qualities, "topic string, coherence double")
@@ -78,13 +80,17 @@ def _vocabulary(titled: DataFrame, size: int) -> list[str]:
     return [row.word for row in best]
 
 
-def _meetings(numbered: DataFrame, size: int) -> np.ndarray:
-    """How many titles have each two words of the vocabulary, whose size bounds the result."""
-    pairs = numbered.withColumn("a", F.explode("numbers")).withColumn("b", F.explode("numbers"))
-    a, b, count = pairs.where("a <= b").groupBy("a", "b").count().toArrow().columns
-    together = np.zeros((size, size), np.int64)
-    together[a, b] = together[b, a] = count
-    return together
+def _meetings(numbered: DataFrame, size: int) -> tuple[np.ndarray, float]:
+    """The weight of the titles with each two of ``size`` words, and that of all titles."""
+    weight = F.pow(FOCUSED_WORDS / F.greatest(F.size("numbers"), F.lit(FOCUSED_WORDS)), 2)
+    # Decimals add up to the same in any order.
+    weighted = numbered.select("numbers", weight.cast("decimal(8, 7)").alias("weight"))
+    total = F.sum("weight").cast("double")
+    pairs = weighted.withColumn("a", F.explode("numbers")).withColumn("b", F.explode("numbers"))
+    a, b, met = pairs.where("a <= b").groupBy("a", "b").agg(total).toArrow().columns
+    together = np.zeros((size, size))
+    together[a, b] = together[b, a] = met
+    return together, weighted.select(total).first()[0] or 0.0
 
 
 def _theme(theme_of: np.ndarray) -> Column:

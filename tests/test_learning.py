@@ -241,3 +241,9 @@ def test_commits_of_any_age_reach_the_forecast(spark, inputs):
     write_inputs(inputs, {RAW_COMMITS: [{"committed_at": long_ago}]})
     forecast = [row[2] for row in sorted(rows_of(queries.forecast_commit_velocity(spark, inputs)))]
     assert [day for day, commits in enumerate(forecast) if commits > 0] == [0, 7, 14, 21]
+
+
+def test_a_few_very_long_titles_do_not_run_the_themes_together(spark, usual):
+    topics = queries.issue_topics(spark, usual).collect()
+    assert max(topic.issue_share for topic in topics) < 0.2
+    assert {"feature, request", "please, support"} <= {topic.top_terms for topic in topics}
