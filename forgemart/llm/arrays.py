@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 GOLDEN = 0x9E3779B97F4A7C15
 MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+MEMO_BYTES = 48 << 20
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers, one to one."""
@@ -79,7 +81,7 @@ class Memo:
     When it is full it forgets its newer half, since frequent strings tend to be met early.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 12 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = MEMO_BYTES):
         self._compute, self._max_bytes = compute, max_bytes
         self._keys = self._values = None
 

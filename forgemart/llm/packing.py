@@ -10,6 +10,7 @@ from collections import Counter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgemart.llm.arrays import MEMO_BYTES
 from forgemart.llm.bin_packing import lay_out
 from forgemart.llm.pieces import cut_pieces
 from forgemart.runtime import spool, summary_frame
@@ -27,13 +28,14 @@ def pack_documents(
     capacity: int = 2048,
     end_id: int = 0,
     with_ids: bool = True,
+    memo_bytes: int = MEMO_BYTES,
 ) -> DataFrame:
     """Tokenize, cut and pack documents. See ``cut_pieces`` and ``pack`` for columns and odd rows.
 
     Each piece also gets the checksum ``ids_crc32``. Without ``with_ids`` the result is a manifest:
     the ids themselves are left out, and so are neither stored nor shuffled.
     """
-    pieces = cut_pieces(documents, tokenizer_path, capacity, end_id)
+    pieces = cut_pieces(documents, tokenizer_path, capacity, end_id, memo_bytes)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
     return pack(pieces if with_ids else pieces.drop("ids"), capacity)
 

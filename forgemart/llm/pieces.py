@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forgemart.llm.arrays import Memo, bounds_of, byte_strings, lists, owners, places, structs
+from forgemart.llm.arrays import (
+    MEMO_BYTES,
+    Memo,
+    bounds_of,
+    byte_strings,
+    lists,
+    owners,
+    places,
+    structs,
+)
 from forgemart.llm.batches import map_slices, share, slices
 from forgemart.llm.bpe import ID_LISTS, ids_by_pre_token
 from forgemart.llm.expressions import whole_text
@@ -18,17 +27,24 @@ from forgemart.llm.expressions import whole_text
 BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
 
-def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(
+    documents: DataFrame,
+    tokenizer_path: str,
+    capacity: int,
+    end_id: int,
+    memo_bytes: int = MEMO_BYTES,
+) -> DataFrame:
     """The token ids of each whole ``text``, then ``end_id``, in pieces of at most ``capacity``.
 
     Only a longer document is cut, and all its pieces but the first are full. A piece has
     ``doc_id``, its number ``piece``, the ``start`` and ``length`` of its ids within the document,
-    and those ``ids`` as little-endian unsigned 32-bit integers.
+    and those ``ids`` as little-endian unsigned 32-bit integers. Each worker remembers up to
+    ``memo_bytes`` of tokenized words, which trades memory for time and never changes the result.
 
     A null or empty text gives one piece with just ``end_id``. Every input row is cut, also if it is
     repeated or has a null id, and no rows give none. Other columns are ignored.
     """
-    encoder = share(documents.sparkSession, _Encoder(tokenizer_path))
+    encoder = share(documents.sparkSession, _Encoder(tokenizer_path, memo_bytes))
     pieces = map_slices(
         whole_text(),
         lambda texts: _cut(encoder.value.encode(texts), capacity, end_id),
@@ -59,7 +75,7 @@ class _Encoder:
     other tokenizer, and any text that spells out an added token, takes the library's whole path.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memo_bytes: int):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -67,7 +83,7 @@ class _Encoder:
         splits_as_usual = BYTE_LEVEL.items() <= (settings["pre_tokenizer"] or {}).items()
         self._by_pre_token = splits_as_usual and not settings["normalizer"]
         self._added = [token["content"] for token in settings["added_tokens"]]
-        self._memo = Memo(self._encode_pre_tokens)
+        self._memo = Memo(self._encode_pre_tokens, memo_bytes)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         whole = np.full(len(texts), not self._by_pre_token)
