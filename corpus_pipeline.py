@@ -18,6 +18,8 @@ from forgemart.runtime import scratch_folder, scratch_scope, spread
 from forgemart.session import build_session
 
 TOKENIZER = "byte_bpe_50k.json"
+# By the last stage the executors' heaps are fully grown, which leaves Python workers little room.
+MEMO_BYTES = 12 << 20
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +59,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed. A null or empty text takes one token, its end mark.
     """
-    return packing.pack_documents(docs, tokenizer_file(TOKENIZER), with_ids=False)
+    tokenizer = tokenizer_file(TOKENIZER)
+    return packing.pack_documents(docs, tokenizer, with_ids=False, memo_bytes=MEMO_BYTES)
 
 
 STAGES = [
@@ -77,7 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def export(spark: SparkSession, sf_dir: str, output: str) -> None:
     """Write each filtering stage's documents to ``output``, and the token ids to ``sequences``."""
     docs = _apply(STAGES[:-1], spark, sf_dir, output)
-    packed = packing.pack_documents(docs, tokenizer_file(TOKENIZER))
+    packed = packing.pack_documents(docs, tokenizer_file(TOKENIZER), memo_bytes=MEMO_BYTES)
     packing.assemble(packed).write.parquet(f"{output}/sequences")
 
 
