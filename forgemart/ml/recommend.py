@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgemart.analytics.commits import by_people
@@ -11,6 +11,9 @@ from forgemart.operators.joins import lookup
 from forgemart.operators.ordering import numbered, scan_in_order, top_per_group
 from forgemart.runtime import checkpoint, spool, union_all
 
+# Each pass reads this many times as far into the lists of neighbours as the one before.
+DEPTH_GROWTH = 4
+
 
 def next_repos(commits: DataFrame, before: datetime, limit: int = 5) -> DataFrame:
     """For each author, the ``limit`` best repositories they had not committed to by ``before``.
@@ -20,10 +23,9 @@ def next_repos(commits: DataFrame, before: datetime, limit: int = 5) -> DataFram
     is the share of a repository's authors who made that move, in either direction. A candidate
     scores its highest affinity to one of the author's repositories. Popularity breaks ties, and
     fills the list: everybody also has a null repository whose neighbours are all, at affinity 0.
-
-    An author with n repositories can rule out only n neighbours of each, so their best lie among
-    the first n + ``limit`` and the result is that of scoring every candidate.
     """
+    if limit < 1:
+        raise ValueError("the limit must be at least 1")
     joined = checkpoint(
         by_people(commits)
         .where(F.col("committed_at") < instant(before))
@@ -33,24 +35,38 @@ def next_repos(commits: DataFrame, before: datetime, limit: int = 5) -> DataFram
     history = spool(
         scan_in_order(joined, ["author_name"], ["joined_at", "repo_name"], carry=["repo_name"])
     )
+    place = F.expr("struct(-affinity AS distance, -authors AS obscurity, repo_name) AS place")
+    offers = checkpoint(_neighbours(history).select("source", "repo_name", place))
+    best = _best_offers(history, spool(numbered(offers, ["source"], ["place"], "rank")), limit)
+    return best.select("author_name", "ordinal", "repo_name")
 
-    best_first = [F.desc("affinity"), F.desc("authors"), "repo_name"]
-    ranked = numbered(checkpoint(_neighbours(history)), ["source"], best_first, "rank")
-    offers = ranked.withColumn("tier", _tier(F.col("rank")))
-    own = history.select("author_name", "total", F.col("repo_name").alias("source"))
-    anywhere = history.where(F.col("running") == 1).select("author_name", "total")
-    tiers = F.explode(F.sequence(F.lit(0), _tier(F.col("total") + limit)))
-    wishes = union_all([own, anywhere]).withColumn("tier", tiers)
 
-    scored = (
-        lookup(wishes, offers, ["source", "tier"], "inner", match_nulls=True)
-        .where(F.col("rank") <= F.col("total") + limit)
-        .groupBy("author_name", "repo_name")
-        .agg(F.max("affinity").alias("affinity"), F.max("authors").alias("authors"))
-        .join(history, ["author_name", "repo_name"], "left_anti")
-    )
-    best = top_per_group(scored, ["author_name"], best_first, limit, "ordinal")
-    return best.select("author_name", "ordinal", "repo_name")
+def _best_offers(history: DataFrame, offers: DataFrame, limit: int) -> DataFrame:
+    """Each author's ``limit`` new repositories with the lowest ``place`` in any of their lists.
+
+    A list is read further only while its next offer would beat the author's last suggestion
+    (Fagin, Lotem and Naor, 2001). The result is that of scoring every candidate, but most lists
+    are left after their first few offers, however many repositories the author has.
+    """
+    own = history.select("author_name", F.col("repo_name").alias("source"))
+    open_lists = union_all([own, history.where("running = 1").select("author_name")])
+    pair, rank = ["author_name", "repo_name"], F.col("rank")
+    so_far, first, last = [], 1, 2 * limit
+    while True:
+        in_reach = offers.where(rank.between(first, last))
+        offered = lookup(open_lists, in_reach, "source", "inner", match_nulls=True)
+        scored = union_all([offered, *so_far]).groupBy(pair).agg(F.min("place").alias("place"))
+        new = scored.join(history.select(pair), pair, "left_anti")
+        best = spool(top_per_group(new, ["author_name"], ["place"], limit, "ordinal"))
+
+        ahead = offers.where(rank == last + 1)
+        ahead = lookup(open_lists, ahead, "source", "inner", match_nulls=True)
+        bars = best.where(F.col("ordinal") == limit).selectExpr("author_name", "place AS bar")
+        promising = lookup(ahead, bars, "author_name").where("bar IS NULL OR place < bar")
+        open_lists = spool(promising.select("author_name", "source"))
+        if open_lists.isEmpty():
+            return best
+        so_far, first, last = [best], last + 1, DEPTH_GROWTH * last
 
 
 def _neighbours(history: DataFrame) -> DataFrame:
@@ -68,8 +84,3 @@ def _neighbours(history: DataFrame) -> DataFrame:
     )
     everything = popularity.withColumn("affinity", F.lit(0.0))
     return union_all([lookup(affinities, popularity, "repo_name"), everything])
-
-
-def _tier(rank: Column) -> Column:
-    """Ranks 1 to 8, 9 to 16, 17 to 32 and so on, so that "the first n" is an equi-join."""
-    return F.greatest(F.length(F.bin(rank - 1)) - 3, F.lit(0))

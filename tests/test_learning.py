@@ -247,3 +247,16 @@ def test_a_few_very_long_titles_do_not_run_the_themes_together(spark, usual):
     topics = queries.issue_topics(spark, usual).collect()
     assert max(topic.issue_share for topic in topics) < 0.2
     assert {"feature, request", "please, support"} <= {topic.top_terms for topic in topics}
+
+
+def test_suggestions_are_found_behind_all_the_repositories_of_a_busy_author(spark, inputs):
+    links = [(f"solo-{number}", number) for number in range(60)]
+    links += [("busy", number) for number in range(50)]
+    commits = [
+        (f"{author}-{number}", f"r{number:02}", author, "", HOLDOUT_START - timedelta(99), None)
+        for author, number in links
+    ]
+    write_inputs(inputs, {RAW_COMMITS: commits})
+    found = suggestions(spark, inputs)
+    assert found["busy"] == ["r50", "r51", "r52", "r53", "r54"]
+    assert found["solo-20"] == ["r19", "r21", "r00", "r01", "r02"]
