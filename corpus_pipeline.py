@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All
 but the last return rows with the columns that they were given, extra ones included. A table
-without rows passes through as one.
+without rows passes through as one. A stage may be run by itself, so each one gives the session
+the small buffers of ``forgemart.llm.memory``.
 
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from forgemart.llm import near_dedup, packing, pii, quality, toxicity
 from forgemart.llm.inputs import read_table, tokenizer_file, training_labels
+from forgemart.llm.memory import use_small_buffers
 from forgemart.runtime import scratch_folder, scratch_scope, spread
 from forgemart.session import build_session
 
@@ -27,6 +29,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Each row is judged by its text alone, and a null text as an empty one.
     """
+    use_small_buffers(spark)
     labelled = read_table(spark, sf_dir, "documents")
     model = toxicity.fit_toxicity(labelled, training_labels(spark, sf_dir))
     return toxicity.drop_toxic(spread(docs), model)
@@ -37,6 +40,7 @@ def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A row without a source is judged alone. Repeated rows share their verdict.
     """
+    use_small_buffers(spark)
     return quality.keep_good(docs)
 
 
@@ -45,11 +49,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A repeated row stays once. Rows without an id or without words are in no group, and stay.
     """
+    use_small_buffers(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put tags in place of personal data and recount ``n_chars``. All rows stay, and nulls too."""
+    use_small_buffers(spark)
     masked = pii.mask_personal_data(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -59,6 +65,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed. A null or empty text takes one token, its end mark.
     """
+    use_small_buffers(spark)
     tokenizer = tokenizer_file(TOKENIZER)
     return packing.pack_documents(docs, tokenizer, with_ids=False, memo_bytes=MEMO_BYTES)
 
