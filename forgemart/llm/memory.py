@@ -1,5 +1,6 @@
-"""Session settings that keep an executor's memory outside its heap small while it reads texts."""
+"""Keep the memory outside Spark's heaps small while texts are read and models are fitted."""
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from forgemart.llm.batches import SLICE_BYTES
@@ -22,3 +23,9 @@ def use_small_buffers(spark: SparkSession) -> None:
     chosen = {key.removeprefix("spark.hadoop.") for key in spark.conf.getAll}
     for key in SMALL_BUFFERS.keys() - chosen:
         spark.conf.set(key, SMALL_BUFFERS[key])
+
+
+def release_freed_memory() -> None:
+    """Hand back what Arrow and NumPy have freed in this process, which their allocators keep."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -18,6 +18,7 @@ from forgemart.llm.arrays import flat_bytes, lists, mix, owners, per_run, struct
 from forgemart.llm.batches import map_slices, slices
 from forgemart.llm.expressions import whole_text
 from forgemart.llm.logistic import fit_logistic, sigmoid
+from forgemart.llm.memory import release_freed_memory
 from forgemart.llm.sampling import labelled_sample
 from forgemart.llm.splitting import Tokens, lower_cased, words
 
@@ -96,7 +97,12 @@ def fit_toxicity(
     At most ``max_documents`` and ``max_bytes`` of text are sampled for each of the two labels.
     Unless the sample has both labels, nothing can be learned, and every text scores below 0.001.
     """
-    sample = labelled_sample(documents, labels, "toxic", max_documents, max_bytes)
+    model = _fit_to_sample(labelled_sample(documents, labels, "toxic", max_documents, max_bytes))
+    release_freed_memory()
+    return model
+
+
+def _fit_to_sample(sample: pa.Table) -> ToxicityModel:
     toxic = sample["label"].to_numpy() == 1
     if toxic.all() or not toxic.any():
         untrained = Tagger(_forms(pa.array([], pa.string())), crf.Weights(np.zeros(1), -30, 0))

@@ -2,7 +2,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
+from forgemart.llm import toxicity
 from forgemart.llm.batches import SLICE_BYTES, map_slices
+from forgemart.llm.inputs import read_table, training_labels
 from forgemart.llm.memory import SMALL_BUFFERS, use_small_buffers
 
 BATCH_BYTES, VECTORED_READS = SMALL_BUFFERS
@@ -29,3 +31,12 @@ def test_a_batch_fits_into_a_slice_and_a_longer_text_stays_whole(spark):
     text = F.repeat(F.lit("x"), F.when(F.col("id") == 7, 3 * SLICE_BYTES).otherwise(1))
     lengths = rows.select(map_slices(text, pc.binary_length, "int").alias("bytes"))
     assert lengths.agg(F.sum("bytes")).first()[0] == 3 * SLICE_BYTES + 1999
+
+
+def test_a_fit_releases_memory_once_only_its_model_is_left(spark, data_root, monkeypatch):
+    folder, before, held = f"{data_root}/sf0.01", pa.total_allocated_bytes(), []
+    monkeypatch.setattr(
+        toxicity, "release_freed_memory", lambda: held.append(pa.total_allocated_bytes() - before)
+    )
+    toxicity.fit_toxicity(read_table(spark, folder, "documents"), training_labels(spark, folder))
+    assert len(held) == 1 and held[0] < 64 * 1024
