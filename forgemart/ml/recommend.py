@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgemart.analytics.commits import by_people
 from forgemart.functions.dates import instant
-from forgemart.operators.joins import lookup
+from forgemart.operators.joins import FanOut, lookup
 from forgemart.operators.ordering import numbered, scan_in_order, top_per_group
 from forgemart.runtime import checkpoint, spool, union_all
 
@@ -47,20 +47,25 @@ def _best_offers(history: DataFrame, offers: DataFrame, limit: int) -> DataFrame
     A list is read further only while its next offer would beat the author's last suggestion
     (Fagin, Lotem and Naor, 2001). The result is that of scoring every candidate, but most lists
     are left after their first few offers, however many repositories the author has.
+
+    A popular list has a large share of all readers, so they are dealt over the tasks. Offers are
+    sorted only in tasks whose number grows with theirs.
     """
     own = history.select("author_name", F.col("repo_name").alias("source"))
     open_lists = union_all([own, history.where("running = 1").select("author_name")])
     pair, rank = ["author_name", "repo_name"], F.col("rank")
-    so_far, first, last = [], 1, 2 * limit
+    so_far, first, last, tasks = [], 1, 2 * limit, 1
     while True:
-        in_reach = offers.where(rank.between(first, last))
-        offered = lookup(open_lists, in_reach, "source", "inner", match_nulls=True)
-        scored = union_all([offered, *so_far]).groupBy(pair).agg(F.min("place").alias("place"))
+        readers = FanOut(open_lists, "source", matches=last - first + 1)
+        offered = readers.join(offers.where(rank.between(first, last)))
+        # Later passes have fewer readers, but still carry everybody's best offers so far.
+        tasks = max(tasks, readers.tasks)
+        candidates = union_all([offered, *so_far]).repartition(tasks, *pair)
+        scored = candidates.groupBy(pair).agg(F.min("place").alias("place"))
         new = scored.join(history.select(pair), pair, "left_anti")
         best = spool(top_per_group(new, ["author_name"], ["place"], limit, "ordinal"))
 
-        ahead = offers.where(rank == last + 1)
-        ahead = lookup(open_lists, ahead, "source", "inner", match_nulls=True)
+        ahead = readers.join(offers.where(rank == last + 1))
         bars = best.where(F.col("ordinal") == limit).selectExpr("author_name", "place AS bar")
         promising = lookup(ahead, bars, "author_name").where("bar IS NULL OR place < bar")
         open_lists = spool(promising.select("author_name", "source"))

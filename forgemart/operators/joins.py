@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A key filter takes one 64-bit word for this many keys, and is built for no more keys than this.
 KEYS_PER_WORD = 8
 MAX_FILTER_KEYS = 32_000_000
+# A join that multiplies rows makes about this many in a task, from this many pieces or more.
+JOINED_ROWS_PER_TASK = 1_000_000
+PIECES_PER_TASK = 16
 
 
 def lookup(
@@ -37,6 +40,39 @@ def lookup(
     return rows.join(other.withColumnsRenamed(aliases), match, how).drop(*aliases.values())
 
 
+class FanOut:
+    """Lays out rows for inner joins in which each of them finds up to ``matches`` partners.
+
+    Adaptive execution sizes and splits tasks by what they read, which says little about what such
+    a join makes of it. Here the number of ``tasks`` follows from the joined rows. A key with many
+    rows is salted into pieces, and each piece gets a copy of its partners. Null keys match.
+
+    ``rows`` are read several times, and those that are equal in all columns stay together.
+    """
+
+    def __init__(self, rows: DataFrame, on: str, matches: int):
+        total, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        self.tasks = max(cores, 1 + total * matches // JOINED_ROWS_PER_TASK)
+        piece = 1 + total // (PIECES_PER_TASK * self.tasks)
+        pieces = rows.groupBy(on).agg(F.ceil(F.count("*") / piece).alias("_pieces"))
+        # Fewer than PIECES_PER_TASK keys for each task can be larger than a piece.
+        self._split = F.broadcast(pieces.where("_pieces > 1"))
+        self._rows, self._on = rows, on
+
+    def join(self, other: DataFrame) -> DataFrame:
+        """Each row with each of the rows of ``other`` that have its key."""
+        pieces = F.coalesce("_pieces", F.lit(1))
+        rows = self._salted(self._rows, F.pmod(F.xxhash64(*self._rows.columns), pieces))
+        partners = self._salted(other, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return rows.join(partners.drop(self._on), "_piece").drop("_piece")
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        salted = lookup(rows, self._split, self._on, match_nulls=True).withColumn("_salt", salt)
+        # Structs match on null fields too, and unlike a null-safe join keep these partitions.
+        keyed = salted.select(*rows.columns, F.struct(self._on, "_salt").alias("_piece"))
+        return keyed.repartition(self.tasks, "_piece")
+
+
 class KeyFilter:
     """Tells, without shuffling a large table, which of its rows may have one of some keys.
 

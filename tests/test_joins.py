@@ -82,3 +82,12 @@ def test_key_filter_is_sized_by_distinct_keys_and_not_by_rows(spark, monkeypatch
     monkeypatch.setattr(joins, "MAX_FILTER_KEYS", 200)
     repeated = spark.range(5000).selectExpr("id % 100 AS id")
     assert KeyFilter(repeated, ["id"]).others(spark.range(1000)).count() > 800
+
+
+@pytest.mark.parametrize("names", [[], ["hot"] * 300 + [None] * 200 + ["", "rare", "lost"]])
+def test_a_fan_out_gives_every_row_each_of_its_partners_once(large, names):
+    rows = [(name, number // 2) for number, name in enumerate(names)]
+    other = [("hot", 1), ("hot", 1), ("hot", 2), (None, 3), ("", 4), ("rare", 5), ("unread", 6)]
+    laid_out = joins.FanOut(frame(large, "name string, number int", rows), "name", matches=3)
+    expected = [(*row, key) for row in rows for name, key in other if name == row[0]]
+    assert_same_rows(laid_out.join(frame(large, "name string, id int", other)), expected)

@@ -9,9 +9,11 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from forgemart.clocks import FORECAST_START, HOLDOUT_END, HOLDOUT_START
 from forgemart.ml import queries
+from forgemart.runtime import union_all
 from forgemart.schemas import RAW_COMMITS, RAW_ISSUES, RAW_REPOS
 from forgemart.statements import statement
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -260,3 +262,23 @@ def test_suggestions_are_found_behind_all_the_repositories_of_a_busy_author(spar
     found = suggestions(spark, inputs)
     assert found["busy"] == ["r50", "r51", "r52", "r53", "r54"]
     assert found["solo-20"] == ["r19", "r21", "r00", "r01", "r02"]
+
+
+def test_no_task_makes_the_offers_of_a_list_that_all_authors_read(large, inputs, monkeypatch):
+    links = [(f"fan-{number}", "hub") for number in range(1000)]
+    links += [(f"fan-{number}", f"r{number:02}") for number in range(12)]
+    commits = [(f"{author} {repo}", repo, author, "", at("2024-01-01")) for author, repo in links]
+    per_task = []
+
+    def counting(frames):
+        for offers in frames:
+            if "place" in offers.columns:
+                sizes = offers.groupBy(F.spark_partition_id()).count()
+                per_task.extend(size for _, size in sizes.collect())
+        return union_all(frames)
+
+    monkeypatch.setattr("forgemart.operators.joins.JOINED_ROWS_PER_TASK", 1000)
+    monkeypatch.setattr("forgemart.ml.recommend.union_all", counting)
+    found = suggestions(large, write_inputs(inputs, {RAW_COMMITS: commits}))
+    assert sum(per_task) > 20_000 and max(per_task) < 2500
+    assert len(found) == 1000 and found["fan-1"] == ["r00", "r02", "r03", "r04", "r05"]
