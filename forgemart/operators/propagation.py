@@ -16,7 +16,9 @@ from forgemart.operators.skew import find_hot_keys
 from forgemart.runtime import checkpoint, in_parallel, session_with, spool
 
 TRIPS_PER_CHECKPOINT = 4
+# Links are dealt to an idle core from the first number on; a core gets more tasks from the second.
 MIN_LINKS_PER_TASK = 20_000
+MAX_LINKS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -105,10 +107,17 @@ class _Leg:
 
 
 def _loop_session(spark: SparkSession, links: int) -> SparkSession:
-    """A session in which all trips have one fixed plan, and so share their compiled code."""
+    """A session in which all trips have one fixed plan, and so share their compiled code.
+
+    On every leg, each task reports the metrics of that whole plan back, however few links it had.
+    So a leg has one task per core until these are full, and at most the session's partitions.
+    """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    waves = 1 + links // (cores * MAX_LINKS_PER_TASK)
+    tasks = min(partitions, 2 + links // MIN_LINKS_PER_TASK, waves * cores)
     settings = {
-        "spark.sql.shuffle.partitions": str(min(partitions, 2 + links // MIN_LINKS_PER_TASK)),
+        "spark.sql.shuffle.partitions": str(tasks),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.codegen.useIdInClassName": "false",

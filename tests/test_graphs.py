@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forgemart.operators.components import connected_components
 from forgemart.operators.propagation import Bipartite
 from forgemart.operators.similarity import candidate_pairs, rarest_first, similar_sets
+from forgemart.runtime import session_with
 from tests.comparing import assert_same_rows
 from tests.samples import frame
 
@@ -78,3 +79,22 @@ def test_round_trips_deliver_every_message_once_when_hot_nodes_are_salted(large)
         trips=5,
     )
     assert_same_rows(graph.left.join(walks, "node").select("name", "value"), expected.items())
+
+
+@pytest.mark.parametrize("full_task, tasks_per_core", [(1000, 1), (20, 2)])
+def test_a_core_gets_more_tasks_only_once_they_are_full(
+    spark, monkeypatch, full_task, tasks_per_core
+):
+    monkeypatch.setattr("forgemart.operators.propagation.MIN_LINKS_PER_TASK", 5)
+    monkeypatch.setattr("forgemart.operators.propagation.MAX_LINKS_PER_TASK", full_task)
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    session = session_with(spark, {"spark.sql.shuffle.partitions": str(5 * cores)})
+
+    def combine(messages):
+        tasks.append(messages.rdd.getNumPartitions())
+        return messages.groupBy("node").agg(F.sum("value").alias("value"))
+
+    graph = Bipartite.of(session.range(30 * cores).selectExpr("id DIV 3 AS repo", "id AS person"))
+    walks = graph.round_trips(graph.left.selectExpr("node", "1L AS value"), combine, trips=1)
+    assert tasks == [tasks_per_core * cores] * 2
+    assert_same_rows(walks.select("value"), [(3,)] * 10 * cores)
