@@ -38,12 +38,14 @@ def title_topics(issues: DataFrame, vocabulary_size: int = 1000) -> DataFrame:
     vocabulary = _vocabulary(titled, vocabulary_size)
     known = F.split(F.lit(" ".join(vocabulary)), " ")
     numbers = F.transform("words", lambda word: F.array_position(known, word).cast("int") - 1)
-    numbered = titled.withColumn("numbers", F.sort_array(F.array_remove(numbers, -1)))
+    numbered = spool(titled.withColumn("numbers", F.sort_array(F.array_remove(numbers, -1))))
 
     together, n_titles = _meetings(numbered, len(vocabulary))
     theme_of = group_words(together, n_titles)
-    name = F.get(known, _theme(theme_of))
-    filed = numbered.withColumn("topic", F.coalesce(name, F.lit(NO_TOPIC)))
+    themed = numbered.withColumn("themes", _themes(theme_of))
+    name = F.coalesce(F.get(known, _commonest(F.col("themes"))), F.lit(NO_TOPIC))
+    # Unless topics are stored, a filter on them works out a title's themes anew for every word.
+    filed = spool(themed.select(name.alias("topic"), "words", *MEASURED))
     members = {vocabulary[theme]: theme_of == theme for theme in np.unique(theme_of)}
     qualities = [
         {"topic": topic, "coherence": coherence(together[np.ix_(own, own)], n_titles)}
@@ -93,10 +95,12 @@ def _meetings(numbered: DataFrame, size: int) -> tuple[np.ndarray, float]:
     return together, weighted.select(total).first()[0] or 0.0
 
 
-def _theme(theme_of: np.ndarray) -> Column:
+def _themes(theme_of: np.ndarray) -> Column:
     listed = F.from_json(F.lit(str(theme_of.tolist())), "array<int>")
-    themes = F.transform("numbers", lambda number: listed[number])
+    return F.transform("numbers", lambda number: listed[number])
 
+
+def _commonest(themes: Column) -> Column:
     def support(theme: Column, at: Column) -> Column:
         n_words = F.size(themes) - F.size(F.array_remove(themes, theme))
         return F.struct(n_words.alias("words"), (-at).alias("salience"), theme.alias("theme"))

@@ -19,6 +19,7 @@ from forgemart.statements import statement
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.odd_data import odd_tables
 from tests.samples import at, write_inputs
+from tests.sessions import plan_of
 
 ODD = odd_tables(seed=7)
 
@@ -282,3 +283,19 @@ def test_no_task_makes_the_offers_of_a_list_that_all_authors_read(large, inputs,
     found = suggestions(large, write_inputs(inputs, {RAW_COMMITS: commits}))
     assert sum(per_task) > 20_000 and max(per_task) < 2500
     assert len(found) == 1000 and found["fan-1"] == ["r00", "r02", "r03", "r04", "r05"]
+
+
+def test_titles_are_not_filed_again_for_the_figures_of_hot_topics(spark, large, inputs):
+    opened = at("2024-01-01")
+    titles = ["Crash in parser"] * 41 + ["Typo in docs"] * 11 + [None]
+    issues = [
+        (key, "a", title, "closed", opened, opened + timedelta(key))
+        for key, title in enumerate(titles)
+    ]
+    topics = queries.issue_topics(large, write_inputs(inputs, {RAW_ISSUES: issues}))
+    assert "lambdafunction" not in plan_of(topics)
+    assert_same_rows(
+        topics.select("topic", "issues", "median_days_to_close"),
+        [("crash", 41, 20.0), ("typo", 11, 46.0), ("(other)", 1, 52.0)],
+    )
+    assert_same_rows(topics, queries.issue_topics(spark, inputs))
