@@ -66,24 +66,25 @@ def merge_delivery(
 ) -> DataFrame:
     """Merge flat records into the raw tables, which are created if need be.
 
-    Returns each table's rows and, as ``failures``, the records that were quarantined. After a stop
-    the job is started again: the merges that had finished find nothing left to change. A
-    ``load_time`` takes the place of the records' own.
+    Returns each table's rows and, as ``failures``, the records that were quarantined. Both are
+    counted when the report is read, on the versions that this merge left. After a stop the job is
+    started again: the merges that had finished find nothing left to change. A ``load_time`` takes
+    the place of the records' own.
     """
 
     def merge(feed):
         quarantined = merge_records(warehouse, feed, records[feed], load_time)
-        return {
-            "subject": feed.table.name,
-            "status": "merged",
-            "row_count": warehouse.read(feed.table).count(),
-            "failures": quarantined.count(),
-        }
+        return warehouse.read(feed.table).select(
+            F.lit(feed.table.name).alias("subject"),
+            F.lit("merged").alias("status"),
+            F.count("*").alias("row_count"),
+            quarantined.select(F.count("*")).scalar().alias("failures"),
+        )
 
     prepare_raw_tables(warehouse)
     merged = in_parallel(warehouse.spark, (partial(merge, feed) for feed in records))
     schema = "subject string, status string, row_count bigint, failures bigint"
-    return summary_frame(warehouse.spark, merged, schema)
+    return union_all([summary_frame(warehouse.spark, [], schema), *merged])
 
 
 def merge_and_build(

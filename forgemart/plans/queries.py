@@ -204,13 +204,21 @@ def publish_marts(
             recent.cast("bigint").alias("stamped"),
         )
 
-    found = []
+    found, counted_files = [], {}
     for number, step in enumerate(steps, start=1):
         step(warehouse)
         # Marts are opened by their folder alone, as any other tool would open them.
         marts = {spec.name: spark.read.parquet(f"{warehouse.root}/{spec.name}") for spec in MARTS}
         tables = warehouse.read_raw_tables() | marts
-        found.append(checkpoint(union_all(describe(number, *table) for table in tables.items())))
+        # Every write makes files of new names, so a table with the same files keeps its figures.
+        files = {name: set(rows.inputFiles()) for name, rows in tables.items()}
+        same = [name for name in tables if files[name] == counted_files.get(name)]
+        figures = [describe(number, name, tables[name]) for name in tables if name not in same]
+        if same:
+            kept = found[-1].where(F.col("table_name").isin(same))
+            figures.append(kept.withColumn("step", F.lit(number)))
+        found.append(checkpoint(union_all(figures)))
+        counted_files = files
     return union_all(found)
 
 
