attribute_shared_names: drop the passes that add nothing

Symptom: attribute_shared_names shuffled every key of five untested models for row counts that it threw away, and read the shared names, the runs and the repository dimension once per branch of its plans.
Evidence: On the large input (0.10 GB) the unused counts read 1.29 million rows and wrote 42 of 243 MB of shuffle. Commits and issues were attributed in two like plans of 23 stages together, and each fact table scanned the dimension twice.
Fix: The job counts only the models that it tests (build's new count_untested, on by default), attributes commits and issues in one plan, and lets both halves of a fact table share one shuffle of the dimension. All tables are written and all checks run as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 875 -> 770 s, shuffle 1.62 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 5.10 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3192 -> 2274 s, shuffle 22.15 -> 19.63 GB, spill 0.00 -> 0.00 GB, read 28.62 -> 26.01 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 707 -> 583 MB; with hot keys, at 1 GB of input CPU 888 -> 641 s, shuffle 1.53 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 4.89 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -18,7 +18,7 @@ from forgemart.operators.joins import KeyFilter, lookup
 from forgemart.plans.build import JobResult, build
 from forgemart.plans.load import merge_all_runs
 from forgemart.quality.suite import CHECKS
-from forgemart.runtime import in_parallel, spool, union_all
+from forgemart.runtime import spool, union_all
 from forgemart.schemas import RAW_REPOS
 from forgemart.sources.landing import Landing
 from forgemart.sources.warehouse import Warehouse
@@ -37,34 +37,39 @@ def load_and_attribute(landing: Landing, warehouse: Warehouse) -> JobResult:
     shared = spool(shared_names(staging.stg_repos(warehouse.read(RAW_REPOS))).select("repo_name"))
     names = KeyFilter(shared, ["repo_name"])
 
-    def attribute(feed: Feed) -> DataFrame:
-        key = [feed.rule.key, "repo_name"]
-        stored = names.candidates(warehouse.read(feed.table).select(*key))
-        sightings = names.candidates(reading.submissions(feed)).groupBy(*key)
-        firsts = sightings.agg(F.min("submission").alias("first")).select(*key, "first.*")
-        tracked = reading.search.selectExpr("batch_id", "repo_rank", "id AS repo_id", "owner")
-        sighted = lookup(firsts, tracked, ["batch_id", "repo_rank"], "inner")
-        found = lookup(lookup(stored, shared, "repo_name", "left_semi"), sighted, key)
-        return spool(found.select(*key, "repo_id", "owner", "batch_id"))
+    def candidates(feed: Feed, rows: DataFrame, *further: str) -> DataFrame:
+        return names.candidates(rows).select(
+            F.lit(feed.table.name).alias("table_name"),
+            F.col(feed.rule.key).cast("string").alias("record_key"),
+            "repo_name",
+            *further,
+        )
+
+    # Commits and issues go through one plan, which reads the names and the runs once for both.
+    key = ["table_name", "record_key", "repo_name"]
+    stored = union_all(candidates(feed, warehouse.read(feed.table)) for feed in ACTIVITY)
+    sightings = (candidates(feed, reading.submissions(feed), "submission") for feed in ACTIVITY)
+    firsts = union_all(sightings).groupBy(*key).agg(F.min("submission").alias("first"))
+    tracked = reading.search.selectExpr("batch_id", "repo_rank", "id AS repo_id", "owner")
+    sighted = lookup(firsts.select(*key, "first.*"), tracked, ["batch_id", "repo_rank"], "inner")
+    found = lookup(lookup(stored, shared, "repo_name", "left_semi"), sighted, key)
+    report = spool(found.select(*key, "repo_id", "owner", "batch_id"))
 
-    def facts(model: Model, found: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-        unambiguous = lookup(tables["dim_repositories"], shared, "repo_name", "left_anti")
+    def facts(model: Model, feed: Feed, tables: Mapping[str, DataFrame]) -> DataFrame:
+        # Spark infers this filter for one half of the union. With it, both share their shuffles.
+        repositories = tables["dim_repositories"].where("repo_id IS NOT NULL")
+        unambiguous = lookup(repositories, shared, "repo_name", "left_anti")
         plain = model.derive({**tables, "dim_repositories": unambiguous})
-        chosen = found.select(found.columns[0], "repo_id").toDF(*model.table.key, "sighted_in")
-        mended = lookup(plain.where("repo_id IS NULL"), chosen, model.table.key)
+        (fact_key,) = model.table.key
+        chosen = report.where(F.col("table_name") == feed.table.name).select(
+            F.col("record_key").try_cast(model.table.types[fact_key]).alias(fact_key),
+            F.col("repo_id").alias("sighted_in"),
+        )
+        mended = lookup(plain.where("repo_id IS NULL"), chosen, fact_key)
         mended = mended.withColumn("repo_id", F.col("sighted_in")).drop("sighted_in")
         return plain.where("repo_id IS NOT NULL").union(mended)
 
-    attributed = in_parallel(warehouse.spark, (partial(attribute, feed) for feed in ACTIVITY))
-    recipes = {model.name: partial(facts, model, found) for model, found in zip(FACTS, attributed)}
+    recipes = {model.name: partial(facts, model, feed) for model, feed in zip(FACTS, ACTIVITY)}
     checks = [check for check in CHECKS if check.table in recipes]
-    built = build(warehouse, checks=checks, recipes=recipes)
-    report = union_all(
-        found.select(
-            F.lit(feed.table.name).alias("table_name"),
-            F.col(feed.rule.key).cast("string").alias("record_key"),
-            *found.columns[1:],
-        )
-        for feed, found in zip(ACTIVITY, attributed)
-    )
+    built = build(warehouse, checks=checks, recipes=recipes, count_untested=False)
     return JobResult(report, built.failed)

@@ -51,19 +51,23 @@ def build(
     checks: Sequence[Check] = CHECKS,
     recipes: Recipes | None = None,
     mark: str | None = None,
+    count_untested: bool = True,
 ) -> JobResult:
     """Build and test the models layer by layer, from ``raw`` or the warehouse's own raw tables.
 
     A mart is written, tested as read back, and published only if it passes. So readers keep the
     earlier table of a mart that fails, or is skipped because something it depends on did.
+    Without ``count_untested``, a model that has no checks passes without being read for numbers.
     """
     tables = dict(raw or warehouse.read_raw_tables())
     results: dict[str, ModelResult] = {}
-    sound = set(tables)
+    sound, tested = set(tables), {check.table for check in checks}
     for layer in LAYERS:
         ready = [model for model in layer if sound.issuperset(model.depends_on)]
         staged = _stage_layer(warehouse, ready, tables, recipes or {})
-        results |= _test_layer(ready, tables, checks)
+        counted = [model for model in ready if count_untested or model.name in tested]
+        results |= {model.name: ModelResult(model.name, "pass") for model in ready}
+        results |= _test_layer(counted, tables, checks)
         for model in ready:
             if results[model.name].status == "pass":
                 sound.add(model.name)

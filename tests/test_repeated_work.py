@@ -7,12 +7,22 @@ from unittest.mock import patch
 
 from forgemart import clocks
 from forgemart.feeds import COMMITS
-from forgemart.plans import queries
+from forgemart.plans import attribution, build, queries
 from forgemart.plans.daily import merge_delivery
-from forgemart.schemas import COMMIT_RECORDS, MARTS, RAW_COMMITS, RAW_ISSUES, RAW_REPOS, RAW_TABLES
+from forgemart.schemas import (
+    COMMIT_RECORDS,
+    FACT_COMMITS,
+    FACT_ISSUES,
+    MARTS,
+    RAW_COMMITS,
+    RAW_ISSUES,
+    RAW_REPOS,
+    RAW_TABLES,
+)
+from forgemart.sources.landing import Landing
 from tests.comparing import assert_matches_statement, assert_same_rows
 from tests.samples import frame, write_inputs
-from tests.two_days import MONDAY
+from tests.two_days import MONDAY, TWO_DAYS
 
 STORED = {
     RAW_REPOS: [(1, "alpha"), (2, "beta"), (3, "beta")],
@@ -20,6 +30,7 @@ STORED = {
     RAW_ISSUES: [(10, "alpha", "a", "open", MONDAY), (11, "beta", "b", "open")],
 }
 DELIVERED = {COMMIT_RECORDS: [(1, "c4", "alpha"), (2, None, "alpha"), (2, None, "alpha")]}
+NAMESAKE = {RAW_REPOS: [(7, "alpha", "somebody else")]}
 
 
 def tables_read(rows) -> set[str]:
@@ -63,3 +74,47 @@ def test_a_merge_counts_only_when_its_report_is_read(spark, warehouse):
     assert_same_rows(first, [("raw_commits", "merged", 1, 1)])
     assert_same_rows(second, [("raw_commits", "merged", 2, 0)])
     assert merge_delivery(warehouse, {}).isEmpty()
+
+
+def test_attribution_reads_its_sightings_once_and_counts_only_tested_models(
+    spark, inputs, warehouse
+):
+    # The sha "10" reads like the id of an issue that was sighted under the same name.
+    odd = {RAW_COMMITS: [("10", "alpha"), ("c9", None)], RAW_ISSUES: [(-1, "alpha")]}
+    landing = Landing(spark, write_inputs(inputs, TWO_DAYS | NAMESAKE | odd))
+    with (
+        patch.object(attribution, "spool", wraps=attribution.spool) as spooling,
+        patch.object(build, "count_checks", wraps=build.count_checks) as counting,
+    ):
+        result = attribution.load_and_attribute(landing, warehouse)
+
+    assert not result.failed
+    assert_matches_statement(result.report.toArrow(), "attribute_shared_names", inputs)
+    assert_same_rows(
+        warehouse.read(FACT_COMMITS).select("sha", "repo_id"),
+        [("10", None), ("c1", 1), ("c2", 1), ("c3", 2), ("c4", 2), ("c5", None), ("c9", None)],
+    )
+    assert_same_rows(
+        warehouse.read(FACT_ISSUES).select("issue_id", "repo_id"),
+        [(-1, None), (10, 1), (11, 1), (12, 2)],
+    )
+    assert all(warehouse.published(mart).exists() for mart in MARTS)
+
+    counted = {check.table for call in counting.call_args_list for check in call.args[1]}
+    assert counted == {"fact_commits", "fact_issues"}
+    spooled = [tables_read(call.args[0]) for call in spooling.call_args_list]
+    assert spooled == [{"raw_repos"}, {"raw_commits", "raw_issues"}]
+
+
+def test_attribution_reports_repeated_and_missing_keys_and_publishes_no_such_facts(
+    spark, inputs, warehouse
+):
+    odd = {
+        RAW_REPOS: [(1, "alpha"), (2, "alpha"), (None, "beta"), (3, None), (4, None)],
+        RAW_COMMITS: [("c1", "alpha"), ("c1", "alpha"), (None, "alpha")],
+        RAW_ISSUES: [(10, "beta"), (11, None)],
+    }
+    result = attribution.load_and_attribute(Landing(spark, write_inputs(inputs, odd)), warehouse)
+    assert result.failed and not warehouse.published(FACT_COMMITS).exists()
+    assert_same_rows(result.report.select("record_key"), [("c1",), ("c1",), (None,)])
+    assert_same_rows(warehouse.read(FACT_ISSUES)["issue_id", "repo_id"], [(10, None), (11, None)])
