@@ -35,12 +35,25 @@ def both_kinds(commits: DataFrame, issues: DataFrame) -> DataFrame:
     )
 
 
+def outline_of(entries: DataFrame) -> DataFrame:
+    """The entries that open a page or have a fault. All others are valid elements."""
+    return entries.where(_opens_page() | F.isnotnull("fault"))
+
+
 def page_index(entries: DataFrame) -> DataFrame:
-    """One narrow row per listing page: its size, its valid ``records`` and if it is ``faulty``."""
-    copies = F.count_if(F.coalesce("pos", F.lit(0)) == 0)
+    """One narrow row per listing page: its size, its valid ``records`` and if it is ``faulty``.
+
+    ``faults`` lists the ``pos`` and ``fault`` of its invalid entries, once however often the page
+    landed. The outline of the entries gives the same rows as all of them.
+    """
+    copies = F.count_if(_opens_page())
+    landed = copies * F.coalesce("elements", F.lit(0))
+    invalid = F.count_if(F.isnotnull("pos") & ~is_record())
+    fault = F.when(F.isnotnull("fault"), F.struct("pos", "fault"))
     pages = entries.groupBy(*LISTING_PAGE, "elements").agg(
-        (F.count_if(is_record()) / copies).cast("bigint").alias("records"),
+        ((landed - invalid) / copies).cast("bigint").alias("records"),
         F.bool_or(F.isnotnull("fault")).alias("faulty"),
+        F.collect_set(fault).alias("faults"),
     )
     return pages.withColumn("malformed", F.isnull("elements") & F.col("faulty"))
 
@@ -112,6 +125,10 @@ def tracked(search: DataFrame) -> DataFrame:
     return search.where(is_record()).withColumnRenamed("name", "repo")
 
 
+def _opens_page() -> Column:
+    return F.coalesce("pos", F.lit(0)) == 0
+
+
 def _with_limit(runs: DataFrame, rows: DataFrame) -> DataFrame:
     of_runs = lookup(rows, runs.select("batch_id", "max_commit_pages"), "batch_id", "inner")
     limit = by_kind(F.col("max_commit_pages"), MAX_ISSUE_PAGES)

@@ -7,7 +7,7 @@ A run's work falls into numbered *units*: 0 is its search, and the commits and t
 repository at rank r are units 2r and 2r + 1.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,19 +30,24 @@ TEXTS = ("author_name", "message", "title", "state")
 
 @dataclass(frozen=True)
 class Reading:
-    """The runs, their ranked search entries, the listing entries, and the pages they visit."""
+    """The runs, their ranked search entries, the listing entries, and the pages they visit.
+
+    The ``outcomes`` have each run's numbers of records and the unit of its first fault.
+    """
 
     runs: DataFrame
     search: DataFrame
     commits: DataFrame
     issues: DataFrame
     visits: DataFrame
+    outcomes: DataFrame
 
     @classmethod
     def lazy(cls, landing: Landing, runs: DataFrame) -> "Reading":
         """A reading that is good for one question: every use parses the listings."""
         search, commits, issues = _parsed(landing, runs)
-        return cls(runs, search, commits, issues, _visits(runs, search, commits, issues))
+        visits = _visits(runs, search, commits, issues)
+        return cls(runs, search, commits, issues, visits, _outcomes(search, visits))
 
     @classmethod
     def stored(cls, landing: Landing, runs: DataFrame, with_texts: bool = True) -> "Reading":
@@ -50,14 +55,17 @@ class Reading:
         search, *listings = _parsed(landing, runs)
         kept = (entries if with_texts else entries.drop(*TEXTS) for entries in listings)
         commits, issues = in_parallel(landing.spark, (partial(spool, entries) for entries in kept))
-        return cls(runs, search, commits, issues, spool(_visits(runs, search, commits, issues)))
+        visits = spool(_visits(runs, search, paging.outline_of(commits), paging.outline_of(issues)))
+        return cls(runs, search, commits, issues, visits, _outcomes(search, visits))
+
+    def validated(self) -> "Reading":
+        """This reading with its outcomes stored, for a load in which every merge needs them."""
+        return replace(self, outcomes=spool(self.outcomes))
 
     def summary(self) -> DataFrame:
         """Per run: whether it is free of faults, and if so how many records it submits."""
-        totals = self._work().groupBy("batch_id")
-        totals = totals.agg(F.bool_or("faulty").alias("faulty"), *_sums())
-        rejected = F.col("faulty").eqNullSafe(True)
-        return self.runs.join(totals, "batch_id", "left").select(
+        rejected = F.isnotnull("stop_unit")
+        return self.runs.join(self.outcomes, "batch_id", "left").select(
             "batch_id",
             F.when(rejected, "rejected").otherwise("loaded").alias("status"),
             *(F.coalesce(F.when(~rejected, F.col(name)), F.lit(0)).alias(name) for name in COUNTS),
@@ -65,7 +73,8 @@ class Reading:
 
     def stepwise_summary(self) -> DataFrame:
         """Per run: where its first fault is, and how many records the units before it hold."""
-        totals = self._saved(self._work(), stepwise=True).groupBy("batch_id").agg(*_sums())
+        saved = self._saved(_work(self.search, self.visits), stepwise=True)
+        totals = saved.groupBy("batch_id").agg(*_sums())
         stop = F.col("stop_unit")
         return (
             self.runs.join(self._stops(), "batch_id", "left")
@@ -97,35 +106,16 @@ class Reading:
 
     def faults(self) -> DataFrame:
         """The faults that the runs meet. Those on pages that no run reads do not matter."""
-        faulty = self.visits.where("faulty")
+        listed = self.visits.where("faulty").select("kind", *LISTING_PAGE, F.inline("faults"))
         return union_all(
             [
                 pages.faults_of(self.search, REPO_PAGES.name),
-                pages.faults_of(_on_pages(self.commits, faulty, COMMIT), COMMIT_PAGES.name),
-                pages.faults_of(_on_pages(self.issues, faulty, ISSUE), ISSUE_PAGES.name),
+                pages.faults_of(listed, paging.by_kind(COMMIT_PAGES.name, ISSUE_PAGES.name)),
             ]
         ).distinct()
 
-    def _work(self) -> DataFrame:
-        """Every search entry and visited page, with its unit and its number of records."""
-        found = self.search.select(
-            "batch_id",
-            F.lit(0).alias("unit"),
-            F.isnotnull("fault").alias("faulty"),
-            pages.is_record().cast("bigint").alias("repos"),
-        )
-        listed = self.visits.select(
-            "batch_id",
-            "unit",
-            "faulty",
-            paging.by_kind(F.col("records"), 0).alias("commits"),
-            paging.by_kind(0, F.col("records")).alias("issues"),
-        )
-        return union_all([found, listed])
-
     def _stops(self) -> DataFrame:
-        faulty = self._work().where("faulty")
-        return faulty.groupBy("batch_id").agg(F.min("unit").alias("stop_unit"))
+        return self.outcomes.where(F.isnotnull("stop_unit")).select("batch_id", "stop_unit")
 
     def _saved(self, rows: DataFrame, stepwise: bool) -> DataFrame:
         is_lost = F.col("unit") >= F.col("stop_unit") if stepwise else None
@@ -151,9 +141,33 @@ def _parsed(landing: Landing, runs: DataFrame) -> tuple[DataFrame, ...]:
 def _visits(runs: DataFrame, search: DataFrame, commits: DataFrame, issues: DataFrame) -> DataFrame:
     index = paging.both_kinds(paging.page_index(commits), paging.page_index(issues))
     unit = F.col("repo_rank").cast("bigint") * 2 + paging.by_kind(0, 1)
+    found = ["records", "faulty", "faults"]
     return paging.visited_pages(search, paging.kept_pages(runs, index)).select(
-        "kind", *LISTING_PAGE, "repo_rank", "loaded_at", "records", "faulty", unit.alias("unit")
+        "kind", *LISTING_PAGE, "repo_rank", "loaded_at", *found, unit.alias("unit")
+    )
+
+
+def _work(search: DataFrame, visits: DataFrame) -> DataFrame:
+    """Every search entry and visited page, with its unit and its number of records."""
+    found = search.select(
+        "batch_id",
+        F.lit(0).alias("unit"),
+        F.isnotnull("fault").alias("faulty"),
+        pages.is_record().cast("bigint").alias("repos"),
     )
+    listed = visits.select(
+        "batch_id",
+        "unit",
+        "faulty",
+        paging.by_kind(F.col("records"), 0).alias("commits"),
+        paging.by_kind(0, F.col("records")).alias("issues"),
+    )
+    return union_all([found, listed])
+
+
+def _outcomes(search: DataFrame, visits: DataFrame) -> DataFrame:
+    stop = F.min(F.when(F.col("faulty"), F.col("unit")))
+    return _work(search, visits).groupBy("batch_id").agg(stop.alias("stop_unit"), *_sums())
 
 
 def _on_pages(entries: DataFrame, visits: DataFrame, kind: str) -> DataFrame:

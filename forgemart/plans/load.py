@@ -129,4 +129,4 @@ def merge_steps(
 
 def _prepare_and_read(warehouse: Warehouse, landing: Landing, runs: DataFrame) -> Reading:
     steps = [partial(Reading.stored, landing, runs), partial(prepare_raw_tables, warehouse)]
-    return in_parallel(warehouse.spark, steps)[0]
+    return in_parallel(warehouse.spark, steps)[0].validated()

@@ -171,7 +171,7 @@ def records_of(entries: DataFrame) -> DataFrame:
     return valid.withColumnRenamed("repo", "repo_name")
 
 
-def faults_of(entries: DataFrame, table_name: str) -> DataFrame:
+def faults_of(entries: DataFrame, table_name: str | Column) -> DataFrame:
     """The place and reason of each fault. Search pages have no ``owner`` and ``repo``."""
     if "repo" not in entries.columns:
         entries = entries.withColumns(dict.fromkeys(("owner", "repo"), F.lit(None).cast("string")))

@@ -25,7 +25,7 @@ def load_new_runs(
 
     def merge_runs(announced: DataFrame, _: int) -> None:
         runs = spool(announced.distinct())
-        reading = Reading.stored(landing, runs)
+        reading = Reading.stored(landing, runs).validated()
         reports = [
             lambda: warehouse.table(LOAD_RUNS).patch(reading.summary()),
             lambda: warehouse.table(LOAD_FAULTS).patch(reading.faults()),

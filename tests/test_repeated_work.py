@@ -9,19 +9,33 @@ from forgemart import clocks
 from forgemart.feeds import COMMITS
 from forgemart.plans import attribution, build, queries
 from forgemart.plans.daily import merge_delivery
+from forgemart.plans.load import LOAD_FAULTS
 from forgemart.schemas import (
+    COMMIT_PAGES,
     COMMIT_RECORDS,
     FACT_COMMITS,
     FACT_ISSUES,
+    FETCH_RUNS,
+    ISSUE_PAGES,
     MARTS,
     RAW_COMMITS,
     RAW_ISSUES,
     RAW_REPOS,
     RAW_TABLES,
+    REPO_PAGES,
 )
 from forgemart.sources.landing import Landing
+from forgemart.streaming import runs
 from tests.comparing import assert_matches_statement, assert_same_rows
-from tests.samples import frame, write_inputs
+from tests.samples import (
+    commit_json,
+    frame,
+    issue_json,
+    listing_body,
+    repo_json,
+    search_body,
+    write_inputs,
+)
 from tests.two_days import MONDAY, TWO_DAYS
 
 STORED = {
@@ -32,6 +46,25 @@ STORED = {
 DELIVERED = {COMMIT_RECORDS: [(1, "c4", "alpha"), (2, None, "alpha"), (2, None, "alpha")]}
 NAMESAKE = {RAW_REPOS: [(7, "alpha", "somebody else")]}
 
+# Run 1 meets a copied, an empty and a failed page; run 2 meets faults; run 3 has landed nothing.
+_SOUND = listing_body(commit_json("c1"), commit_json("c2"), commit_json("c1"))
+_DAMAGED = listing_body(commit_json(None), commit_json("c3"), commit_json("c4", message=None))
+_SEARCH = search_body(repo_json(1, "alpha"), repo_json(2, "beta"), repo_json(1, "alpha"))
+LANDED = {
+    FETCH_RUNS: [(run, MONDAY, "python", 3, 3) for run in (1, 2, 3, 3)],
+    REPO_PAGES: [(1, 1, _SEARCH), (2, 1, _SEARCH)],
+    COMMIT_PAGES: [
+        *[(1, "acme", "alpha", 1, _SOUND), (2, "acme", "alpha", 1, _DAMAGED)] * 2,
+        (1, "acme", "alpha", 2, "[]"),
+        (1, "acme", "alpha", 3, _DAMAGED),
+        (1, "acme", "beta", 1, None),
+    ],
+    ISSUE_PAGES: [
+        (1, "acme", "beta", 1, listing_body(issue_json(10), issue_json(11))),
+        (2, "acme", "alpha", 1, "no JSON"),
+    ],
+}
+
 
 def tables_read(rows) -> set[str]:
     files = " ".join(rows.inputFiles())
@@ -118,3 +151,36 @@ def test_attribution_reports_repeated_and_missing_keys_and_publishes_no_such_fac
     assert result.failed and not warehouse.published(FACT_COMMITS).exists()
     assert_same_rows(result.report.select("record_key"), [("c1",), ("c1",), (None,)])
     assert_same_rows(warehouse.read(FACT_ISSUES)["issue_id", "repo_id"], [(10, None), (11, None)])
+
+
+def test_a_load_finds_its_faults_and_rejected_runs_once(spark, inputs, warehouse):
+    merge_steps, files = runs.merge_steps, {}
+
+    def noting_files(warehouse, tables, reading):
+        frames = {
+            "entries": reading.commits.select("pos").union(reading.issues.select("pos")),
+            "search": reading.search,
+            "faults": reading.faults(),
+            "summary": reading.summary(),
+            "submissions": reading.submissions(COMMITS),
+        }
+        files.update({name: set(rows.inputFiles()) for name, rows in frames.items()})
+        return merge_steps(warehouse, tables, reading)
+
+    with patch.object(runs, "merge_steps", noting_files):
+        summary = runs.load_new_runs(Landing(spark, write_inputs(inputs, LANDED)), warehouse)
+
+    expected = [(1, "loaded", 3, 6, 2), (2, "rejected", 0, 0, 0), (3, "loaded", 0, 0, 0)]
+    assert_same_rows(summary, expected)
+    assert_same_rows(warehouse.read(RAW_COMMITS).select("sha"), [("c1",), ("c2",)])
+    assert_same_rows(
+        warehouse.read(LOAD_FAULTS),
+        [
+            ("commit_pages", 2, "acme", "alpha", 1, 0, "bad_key"),
+            ("commit_pages", 2, "acme", "alpha", 1, 2, "bad_value"),
+            ("issue_pages", 2, "acme", "alpha", 1, None, "bad_body"),
+        ],
+    )
+    assert all(files.values())
+    assert not files["entries"] & files["faults"]
+    assert not files["search"] & (files["summary"] | files["submissions"])
